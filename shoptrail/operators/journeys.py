@@ -86,6 +86,31 @@ def cart_recovery(events: DataFrame, within: timedelta = timedelta(weeks=1)) ->
     return followed.select(*abandoned.columns, recovered_at)
 
 
+def unanswered_carts(carts: DataFrame, purchases: DataFrame, wait: timedelta) -> DataFrame:
+    """The carts whose user doesn't buy the product from then until ``wait`` later, both included.
+
+    With the clock cut into ``wait``-long slices, only the last purchase of the cart's own slice and
+    the first of the next can decide, so each cart meets one row.
+    """
+    own_slice = time_slice("event_time", wait)
+    deciding = (
+        purchases.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(*_INTEREST, (own_slice - F.col("ahead")).alias("slice"))
+        .agg(
+            F.max(F.when(F.col("ahead") == 0, F.col("event_time"))).alias("last_here"),
+            F.min(F.when(F.col("ahead") == 1, F.col("event_time"))).alias("first_next"),
+        )
+    )
+    time = F.col("event_time")
+    answered = (F.col("last_here") >= time) | (F.col("first_next") - time <= F.lit(wait))
+    return (
+        carts.withColumn("slice", own_slice)
+        .join(deciding, [*_INTEREST, "slice"], "left")
+        .where(~F.coalesce(answered, F.lit(False)))
+        .select(carts.columns)
+    )
+
+
 def purchase_last_view(events: DataFrame) -> DataFrame:
     """Every purchase with the buyer's views of the product up to then, and the price last seen."""
     purchases = events.where(is_type("purchase")).select(*_INTEREST, "event_time", "price")

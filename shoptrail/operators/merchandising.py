@@ -157,7 +157,7 @@ def product_price_history(events: DataFrame) -> DataFrame:
         runs.where(at_edge)
         .withColumns(
             {
-                "changes": _price_changes(in_product),
+                "changes": (F.col("position") > 1) | _price_changes(in_product),
                 "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_product)),
             }
         )

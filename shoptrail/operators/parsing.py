@@ -103,6 +103,12 @@ def _parse(
     )
 
 
+def without_sound_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines slimmed for storing: only the faulty ones keep their text."""
+    text = F.when(F.col("reject_reason").isNotNull(), F.col("line_text"))
+    return parsed.withColumn("line_text", text).drop("file_path")
+
+
 def sound_rows(parsed: DataFrame) -> DataFrame:
     """``file_name`` and the staging columns of the lines without a fault."""
     return parsed.where(F.col("reject_reason").isNull()).select("file_name", *STAGING.names)

@@ -38,10 +38,7 @@ def monthly_spans(events: DataFrame) -> DataFrame:
 
 def as_pieces(spans: DataFrame) -> DataFrame:
     """Monthly spans in the columns of the sessions table, after ``event_month``."""
-    duration = rounded_seconds(F.col("session_start"), F.col("session_end"))
-    return spans.withColumn("session_duration_seconds", duration).select(
-        month_label("month").alias("event_month"), *SESSIONS.names
-    )
+    return _with_duration(spans).select(month_label("month").alias("event_month"), *SESSIONS.names)
 
 
 def monthly_sessions(events: DataFrame) -> DataFrame:
@@ -49,6 +46,27 @@ def monthly_sessions(events: DataFrame) -> DataFrame:
     return as_pieces(monthly_spans(events))
 
 
+def extend_sessions(spans: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Sessions that carry their monthly ``spans``, so that parts of months can be added later.
+
+    ``known`` are earlier results for the same sessions. A session has one span per month at most.
+    """
+    key = ["session_id", "user_id"]
+    if known is not None:
+        spans = spans.unionByName(known.select(*key, F.inline("spans")))
+    monthly = spans.groupBy(*key, "month").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *_summed_measures(),
+    )
+    span = F.struct(*(name for name in monthly.columns if name not in key))
+    return (
+        _with_duration(monthly)
+        .groupBy(key)
+        .agg(*_merged_measures(), F.collect_list(span).alias("spans"))
+    )
+
+
 def build_sessions(events: DataFrame) -> DataFrame:
     """One row per session. Two users' sessions stay apart even if their 60-bit ids collide."""
     return monthly_sessions(events).groupBy("session_id", "user_id").agg(*_merged_measures())
@@ -62,10 +80,21 @@ def merge_sessions(stored: DataFrame, *pieces: DataFrame) -> DataFrame:
     return rows.groupBy("session_id").agg(user, *_merged_measures())
 
 
+def _with_duration(spans: DataFrame) -> DataFrame:
+    duration = rounded_seconds(F.col("session_start"), F.col("session_end"))
+    return spans.withColumn("session_duration_seconds", duration)
+
+
 def _merged_measures() -> list[Column]:
     return [
         F.min("session_start").alias("session_start"),
         F.max("session_duration_seconds").alias("session_duration_seconds"),
+        *_summed_measures(),
+    ]
+
+
+def _summed_measures() -> list[Column]:
+    return [
         F.sum("event_count").alias("event_count"),
         F.bool_or("has_purchase").alias("has_purchase"),
         F.sum("total_revenue").cast(MONEY).alias("total_revenue"),

@@ -119,6 +119,5 @@ def reload_month(exports: CsvExports, warehouse: Warehouse, month: str) -> DataF
 
 
 def _parsed_once(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Spool parsed lines, since parsing costs more than rereading. Only faulty ones keep their text."""
-    text = F.when(F.col("reject_reason").isNotNull(), F.col("line_text"))
-    return spooled(parsed.withColumn("line_text", text).drop("file_path"))
+    """Spool parsed lines, since parsing them again would cost more than reading them back."""
+    return spooled(parsing.without_sound_text(parsed))

@@ -1,0 +1,147 @@
+"""Jobs that play recorded input through a stream, and return the table that it has kept."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from shoptrail.functions.times import MonthRange
+from shoptrail.queries import shared_sql as sql
+from shoptrail.queries.workspace import EXPORT_PERIOD, open_warehouse, take_over
+from shoptrail.schemas import SESSIONS
+from shoptrail.sources.shop import Shop
+from shoptrail.sources.warehouse import MONTH, Warehouse
+from shoptrail.streaming import ingest, totals, windows
+from shoptrail.streaming.replay import replay_exports, replay_feed
+
+
+def _replay(
+    stream: Callable[[DataFrame, Warehouse], DataStreamWriter],
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None,
+    *tables: str,
+) -> Warehouse:
+    warehouse = take_over(spark, data_dir, path, *tables)
+    inbox = warehouse.folder / "inbox" / stream.__name__
+    replay_feed(Shop(spark, data_dir).feed(), inbox.path, lambda feed: stream(feed, warehouse))
+    return warehouse
+
+
+def stream_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    period: MonthRange = EXPORT_PERIOD,
+) -> DataFrame:
+    """Load CSV files into the fact table as they land in a folder, quarantining faulty lines."""
+    archive = Shop(spark, data_dir).csv_lines()
+    warehouse = open_warehouse(spark, warehouse_dir)
+    inbox = warehouse.folder / "inbox" / "csv_files"
+    replay_exports(archive, inbox.path, lambda lines: ingest.csv_files(lines, warehouse, period))
+    return ingest.file_progress(warehouse)
+
+
+STREAM_CSV_FILES_SQL = f"""
+SELECT file_name, count(*) - count(reject_reason) AS loaded_rows,
+    count(reject_reason) AS rejected_rows,
+    count(DISTINCT event_time[:7]) FILTER (reject_reason IS NULL) AS months
+FROM ({sql.LINES_BY_POSITION}) GROUP BY file_name
+"""
+
+
+def stream_event_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append the live feed to the monthly fact table, each event exactly once."""
+    return _replay(ingest.event_fact, spark, data_dir, warehouse_dir).read("events")
+
+
+STREAM_EVENT_FACT_SQL = f"SELECT *, {sql.MONTH} AS event_month FROM {sql.FEED_EVENTS}"
+
+
+def stream_sales_funnel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the sales funnel current from the live feed."""
+    return _replay(totals.sales_funnel, spark, data_dir, warehouse_dir).read("live_sales_funnel")
+
+
+STREAM_SALES_FUNNEL_SQL = sql.funnel(sql.FEED_EVENTS)
+
+
+def stream_brand_trends(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the daily brand trends current from the live feed, correcting past days for late events."""
+    warehouse = _replay(totals.brand_trends, spark, data_dir, warehouse_dir, "brands")
+    return warehouse.read("live_brand_trends").drop(MONTH)
+
+
+STREAM_BRAND_TRENDS_SQL = sql.trends(sql.FEED_EVENTS)
+
+
+def stream_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep a sessions table current from the live feed."""
+    warehouse = _replay(totals.session_table, spark, data_dir, warehouse_dir)
+    return totals.live_sessions(warehouse).read().select(SESSIONS.names)
+
+
+STREAM_SESSIONS_SQL = sql.sessions(sql.FEED_EVENTS)
+
+
+def stream_product_counters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Add live views, carts and purchases to the counters of the stored products."""
+    warehouse = _replay(totals.product_counters, spark, data_dir, warehouse_dir, "products")
+    return totals.live_products(warehouse).read()
+
+
+STREAM_PRODUCT_COUNTERS_SQL = f"""
+SELECT DISTINCT product_id, live.category_id, live.brand_id, live.current_price,
+    coalesce(kept.total_views, 0) + live.total_views AS total_views,
+    coalesce(kept.total_carts, 0) + live.total_carts AS total_carts,
+    coalesce(kept.total_purchases, 0) + live.total_purchases AS total_purchases
+FROM stored_products AS kept JOIN ({sql.counted_products(sql.FEED_EVENTS)}) AS live USING (product_id)
+"""
+
+_TIMELY_EVENTS = """(
+    SELECT DISTINCT * FROM event_feed
+    WHERE event_time BETWEEN received_at - INTERVAL 2 HOUR AND received_at + INTERVAL 2 HOUR)"""
+
+
+def stream_cart_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Raise an alert for each cart event that no purchase follows within an hour."""
+    return windows.all_cart_alerts(_replay(windows.cart_alerts, spark, data_dir, warehouse_dir))
+
+
+STREAM_CART_ALERTS_SQL = f"""
+SELECT event_id, user_id, product_id, event_time AS cart_time, price FROM {_TIMELY_EVENTS} AS cart
+WHERE event_type = 'cart' AND NOT EXISTS (
+    FROM {_TIMELY_EVENTS}
+    WHERE event_type = 'purchase' AND user_id = cart.user_id AND product_id = cart.product_id
+        AND event_time BETWEEN cart.event_time AND cart.event_time + INTERVAL 60 MINUTE)
+"""
+
+
+def stream_trending_products(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show the five most viewed products of the last hour, every quarter of an hour."""
+    warehouse = _replay(windows.trending_products, spark, data_dir, warehouse_dir)
+    return warehouse.read("trending_products").drop(MONTH)
+
+
+STREAM_TRENDING_PRODUCTS_SQL = f"""
+SELECT window_start,
+    row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product_id)::INT
+        AS list_position,
+    product_id, count(*) AS views
+FROM (SELECT product_id, time_bucket(INTERVAL 15 MINUTE, event_time)
+          - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+      FROM {_TIMELY_EVENTS} WHERE event_type = 'view')
+GROUP BY window_start, product_id QUALIFY list_position <= 5
+"""
+
+
+def stream_visits(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Close and publish each user's visit after 30 minutes without activity."""
+    return windows.all_visits(_replay(windows.visits, spark, data_dir, warehouse_dir))
+
+
+STREAM_VISITS_SQL = f"SELECT * EXCLUDE (visit_no, tokens) FROM ({sql.visits(_TIMELY_EVENTS)})"

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import counters, sessions, views
-from shoptrail.plans import loading, reporting, updates
+from shoptrail.operators.facts import project_events
+from shoptrail.plans import reporting, updates
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.workspace import open_warehouse, take_over
 from shoptrail.sources.shop import Shop
@@ -13,7 +14,7 @@ from shoptrail.sources.warehouse import Warehouse
 
 # How each input of a view follows from the shop's tables.
 _VIEW_INPUTS = {
-    "events": Shop.events,
+    "events": lambda shop: project_events(shop.events()),
     "brands": Shop.brands,
     "categories": Shop.categories,
     "products": lambda shop: counters.product_counters(shop.products(), shop.events()),
@@ -152,8 +153,6 @@ def refresh_report_views(
 ) -> DataFrame:
     """Append the feed to the events and refresh the named views, going on past a failed one."""
     warehouse = _with_inputs(spark, data_dir, warehouse_dir, *reporting.VIEWS)
-    if not warehouse.table("events").current().version:
-        loading.write_events(Shop(spark, data_dir).events(), warehouse)
     reporting.store_missing_views(warehouse)
     updates.append_delivery(Shop(spark, data_dir).feed(), warehouse, delivery or data_dir)
     return reporting.refresh_views(warehouse, names).drop("error")

@@ -35,15 +35,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Readers can prune columns, and Spark plans their joins from the true size.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "table"))
+    return _written(rows, scratch_path(rows.sparkSession, "table"), rows.sparkSession)
 
 
 @contextmanager
-def spooled(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, which removes the folder it created."""
-    spark = rows.sparkSession
+def spooled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, which removes the folder it created.
+
+    The rows are read back by the session ``reader``, by default their own.
+    """
+    spark = reader or rows.sparkSession
     own_folder = scratch_path(spark, "spool")
-    spool = _written(rows, own_folder)
+    spool = _written(rows, own_folder, spark)
     try:
         yield spool
     finally:
@@ -57,6 +60,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,116 @@
+"""Jobs that learn from the events. Each stores its result, and its quality in ``model_quality``."""
+
+import logging
+from collections.abc import Mapping
+from dataclasses import asdict
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.models import (
+    cart_purchase,
+    classifier,
+    clusters,
+    departments,
+    forecast,
+    recommendations,
+    user_return,
+    vectors,
+)
+from shoptrail.queries.workspace import open_warehouse
+from shoptrail.session import run_together
+from shoptrail.sources.scratch import materialize
+from shoptrail.sources.shop import Shop
+from shoptrail.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+# The last month of the exports is held out to measure the models.
+HELD_OUT_FROM = date(2020, 4, 1)
+
+
+def _report(warehouse: Warehouse, model: str, figures: Mapping[str, float | None]) -> None:
+    log.info("quality of %s: %s", model, dict(figures))
+    row = warehouse.spark.range(1, numPartitions=1).select(
+        F.lit(model).alias("model"),
+        F.current_timestamp().alias("measured_at"),
+        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
+    )
+    warehouse.table("model_quality").append(row.unpivot(["model", "measured_at"], None, "measure", "value"))
+
+
+def cart_purchase_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = HELD_OUT_FROM
+) -> DataFrame:
+    """Predict, at the moment of carting, whether the product will be bought in that session."""
+    events, warehouse = Shop(spark, data_dir).events(), open_warehouse(spark, warehouse_dir)
+    scores = cart_purchase.score_carts(events, cutoff, warehouse.model_path("cart_purchase"))
+    stored = warehouse.replace("cart_scores", scores)
+    _report(warehouse, "cart_purchase", asdict(classifier.quality(stored, "bought")))
+    return stored
+
+
+def user_return_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = HELD_OUT_FROM
+) -> DataFrame:
+    """Predict which known users will come back next month, to spot those about to lapse."""
+    events, warehouse = Shop(spark, data_dir).events(), open_warehouse(spark, warehouse_dir)
+    scores = user_return.score_users(events, cutoff, warehouse.model_path("user_return"))
+    stored = warehouse.replace("return_scores", scores)
+    _report(warehouse, "user_return", asdict(classifier.quality(stored, "returned")))
+    return stored
+
+
+def recommend_products(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = HELD_OUT_FROM
+) -> DataFrame:
+    """Recommend to every user ten products they haven't met, and compare with the most popular."""
+    events, warehouse = Shop(spark, data_dir).events(), open_warehouse(spark, warehouse_dir)
+    stored, baseline_hits = run_together(
+        spark,
+        lambda: warehouse.replace("recommendations", recommendations.recommend_products(events, cutoff)),
+        lambda: recommendations.hits(recommendations.popular_products(events, cutoff), events, cutoff),
+    )
+    hits = recommendations.hits(stored, events, cutoff)
+    _report(warehouse, "recommendations", {"hits": hits, "baseline_hits": baseline_hits})
+    return stored
+
+
+def shopper_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Split users into five behavioural groups, and store the centres for assigning new users."""
+    shoppers = materialize(clusters.shopper_counts(Shop(spark, data_dir).events()))
+    centres = clusters.fit_clusters(shoppers).to_rows(spark)
+    stored = open_warehouse(spark, warehouse_dir).replace("shopper_cluster_centres", centres)
+    return clusters.ClusterModel.from_rows(stored).assign(shoppers)
+
+
+def brand_demand_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, start: date = date(2020, 4, 17)
+) -> DataFrame:
+    """Forecast every brand's daily views two weeks ahead, and compare with what happened."""
+    events, warehouse = Shop(spark, data_dir).events(), open_warehouse(spark, warehouse_dir)
+    stored = warehouse.replace("brand_forecasts", forecast.forecast_brand_views(events, start))
+    errors = forecast.squared_errors(stored)
+    _report(warehouse, "brand_forecast", {f"{name}_squared_error": errors[name] for name in errors})
+    return stored.drop("baseline_views")
+
+
+def infer_product_department(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    trained_before: date = date(2019, 12, 1),
+) -> DataFrame:
+    """Predict the department of new and uncategorized products from brand, price and browsing."""
+    events, warehouse = Shop(spark, data_dir).events(), open_warehouse(spark, warehouse_dir)
+    inferred = departments.infer_departments(events, trained_before, warehouse.model_path("departments"))
+    stored = warehouse.replace("inferred_departments", inferred)
+    _report(warehouse, "departments", departments.accuracy(stored))
+    return stored
+
+
+def product_vectors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Learn a vector for every product from the order of views, for similarity search and models."""
+    learned = vectors.product_vectors(Shop(spark, data_dir).events())
+    return open_warehouse(spark, warehouse_dir).replace("product_vectors", learned)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.schemas import TIME
 
 HOUR = timedelta(hours=1)
+MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,14 @@ def elapsed(time: str) -> Column:
     return F.col(time) - instant(date.min)
 
 
+def microseconds(time: str) -> Column:
+    """``elapsed`` as a whole number, which is what a window's range frame needs."""
+    return F.call_function("div", elapsed(time), F.lit(MICROSECOND))
+
+
 def time_slice(time: str, width: timedelta) -> Column:
     """The number of the slice of the clock, ``width`` long, that holds a time."""
-    return F.floor(elapsed(time).cast("long") / width.total_seconds())
+    return F.call_function("div", elapsed(time), F.lit(width))
 
 
 def slice_start(number: Column, width: timedelta) -> Column:

@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.arithmetic import or_zero
 from shoptrail.functions.catalog import department
 from shoptrail.functions.events import STAGES, is_type
 from shoptrail.functions.times import day_of, instant
-from shoptrail.operators.networks import usual_categories
 from shoptrail.operators.ordering import number_rows, top_per_group
 from shoptrail.sources.scratch import materialize
 
@@ -29,19 +29,24 @@ _SHOP_INTEREST = 30.0
 _POSITIONS_PER_ROW = 1000
 
 
+def learnable(events: DataFrame, cutoff: date) -> DataFrame:
+    """The views, carts and purchases before ``cutoff``."""
+    return events.where(is_type(*STAGES) & (F.col("event_time") < instant(cutoff)))
+
+
 def contacts(events: DataFrame, cutoff: date) -> DataFrame:
-    """Per user and product viewed, carted or bought before ``cutoff``: a ``weight`` that fades."""
+    """Per user and product that met before ``cutoff``: a ``weight`` that fades with time."""
     age = F.datediff(F.lit(cutoff), day_of(F.max("event_time")))
     # Whole numbers add up to the same total in any order, which keeps ties reproducible.
-    weight = F.ceil(F.pow(0.5, age / _HALF_LIFE_DAYS) * 1000)
-    past = events.where(is_type(*STAGES) & (F.col("event_time") < instant(cutoff)))
-    return past.groupBy(_CONTACT).agg(F.greatest(weight, F.lit(1)).alias("weight"))
+    weight = F.floor(F.pow(0.5, age / _HALF_LIFE_DAYS) * 1000) + 1
+    return materialize(learnable(events, cutoff).groupBy(_CONTACT).agg(weight.alias("weight")))
+
 
+def recommend_products(met: DataFrame, categories: DataFrame, limit: int = 10) -> DataFrame:
+    """For each user in the ``contacts``, the best products that only others have met.
 
-def recommend_products(events: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
-    """For each user with a contact before ``cutoff``, the best products that only others have met."""
-    met = materialize(contacts(events, cutoff))
-    past = events.where(is_type(*STAGES) & (F.col("event_time") < instant(cutoff)))
+    ``categories`` gives every product's ``category_code``, which may be null.
+    """
     shelves = F.array(
         F.lit("shop"),
         F.concat(F.lit("department "), department()),
@@ -50,7 +55,7 @@ def recommend_products(events: DataFrame, cutoff: date, limit: int = 10) -> Data
     stock = _ranked(
         met.groupBy("product_id")
         .agg(F.sum("weight").alias("popularity"))
-        .join(usual_categories(past), "product_id")
+        .join(categories, "product_id", "left")
         .select("product_id", "popularity", F.explode(F.array_compact(shelves)).alias("shelf"))
     )
     interest = F.when(F.col("shelf") == "shop", 0).otherwise(F.col("met")) / F.col("shelf_popularity")
@@ -58,9 +63,8 @@ def recommend_products(events: DataFrame, cutoff: date, limit: int = 10) -> Data
     return _best_unmet(met, stock, interest + shop_interest, limit)
 
 
-def popular_products(events: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
-    """The baseline: each user's unmet products with the most distinct users before ``cutoff``."""
-    met = materialize(contacts(events, cutoff))
+def popular_products(met: DataFrame, limit: int = 10) -> DataFrame:
+    """The baseline: each user's unmet products with the most distinct users."""
     counts = met.groupBy("product_id").agg(F.count("*").alias("popularity"))
     return _best_unmet(met, _ranked(counts.withColumn("shelf", F.lit("shop"))), F.lit(1.0), limit)
 
@@ -82,21 +86,30 @@ def _best_unmet(met: DataFrame, stock: DataFrame, interest: Column, limit: int)
         F.max("position").alias("end"),
         F.sum("popularity").alias("shelf_popularity"),
     )
-    last = F.least(F.col("first") + F.col("met") + limit - 1, "end")
-    # A crawler has met most of the shop, so its range of positions is unrolled in two steps.
-    starts = F.sequence("first", "last", F.lit(_POSITIONS_PER_ROW))
-    positions = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, "last"))
-    scores = (
+    score = F.col("interest") * F.col("popularity")
+    last = F.col("first") + F.col("met") + limit - 1
+    ranges = materialize(
         met.join(stock, "product_id")
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("met"))
         .join(shelves, "shelf")
-        .select("user_id", interest.alias("interest"), "first", last.alias("last"))
+        .select("user_id", interest.alias("interest"), "first", "end", last.alias("position"))
+        .join(stock, "position", "left")
+        .select("user_id", "interest", "first", F.least("position", "end").alias("last"), score.alias("floor"))
+    )
+    # A range that fits on its shelf holds enough unmet products, so nothing below its end is needed.
+    floors = ranges.groupBy("user_id").agg(or_zero(F.max("floor")).alias("needed"))
+    # A crawler has met most of the shop, so its range of positions is unrolled in two steps.
+    starts = F.sequence("first", "last", F.lit(_POSITIONS_PER_ROW))
+    positions = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, "last"))
+    scores = (
+        ranges.join(floors, "user_id")
         .withColumn("start", F.explode(starts))
         .withColumn("position", F.explode(positions))
         .join(stock, "position")
+        .where(score >= F.col("needed"))
         .groupBy(_CONTACT)
-        .agg(F.max(F.col("interest") * F.col("popularity")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(met, _CONTACT, "left_anti")
     )
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], limit)

@@ -8,15 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import SESSION, is_type
-from shoptrail.operators.cooccurrence import both_ways, shared_pairs, sightings
+from shoptrail.functions.events import SESSION, has_session, is_type
+from shoptrail.operators.cooccurrence import both_ways, shared_pairs
 from shoptrail.operators.ordering import top_per_group
 from shoptrail.sources.scratch import materialize
 
 
 def bought_together(events: DataFrame) -> DataFrame:
     """Pairs of products bought in the same session at least twice, with their lift."""
-    baskets = sightings(events.where(is_type("purchase")))
+    purchases = events.where(has_session() & is_type("purchase"))
+    baskets = materialize(purchases.select(*SESSION, "product_id").distinct())
     basket_count = baskets.agg(F.count_distinct(*SESSION)).scalar()
     holding = baskets.groupBy("product_id").count()
     lift = F.col("pair_baskets") / F.col("baskets_a") * basket_count / F.col("baskets_b")
@@ -33,7 +34,7 @@ def also_viewed(
     events: DataFrame, reach: timedelta = timedelta(minutes=5), limit: int = 10
 ) -> DataFrame:
     """For each product, the others that most users, two at least, viewed within ``reach`` of it."""
-    pairs = shared_pairs(sightings(events.where(is_type("view")), reach), ["user_id"], reach)
+    pairs = shared_pairs(events.where(has_session() & is_type("view")), ["user_id"], reach)
     partners = both_ways(pairs).toDF("product_id", "other_product_id", "shared_users")
     best = top_per_group(partners, ["product_id"], [F.desc("shared_users"), "other_product_id"], limit)
     return best.select("product_id", "list_position", "other_product_id", "shared_users")

@@ -1,92 +1,74 @@
 """Exact counts of the product pairs that at least two witnesses have seen together.
 
 A witness (a user, or a basket) links two products by having both in one session, close enough in
-time. Sessions are cut into cells as long as that reach, so a product only meets those of its own
-and the adjacent cells.
-
-That still leaves crowded cells, such as a crawler's, whose pairs are many and mostly seen by nobody
-else. Each product in a crowded cell therefore gets an *owner*: the biggest witness that has it in
-one. An owner's crowded cells aren't paired up for its own products. At most one witness of any pair
-is skipped that way, so a pair with two witnesses is still proposed by the other, and the skipped
-one is then simply looked up. Nothing is capped, and the biggest witness is never expanded.
+time. For an ordinary witness each row has a small, checked number of such neighbours, so listing
+its links is linear work.
+
+A *crowded* witness, such as a crawler, has a quadratic number of links, and mostly ones that nobody
+else has. Each of their products therefore gets an *owner*, the biggest crowded witness that has it,
+and an owner's links aren't listed for its own products. At most one witness of any pair is skipped
+that way. So a pair with two witnesses is still proposed by the other, and the skipped one is then
+looked up. Nothing is capped, and the biggest witness is never expanded.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import SESSION, has_session
-from shoptrail.functions.times import time_slice
+from shoptrail.functions.events import SESSION
+from shoptrail.functions.times import MICROSECOND, microseconds, time_slice
 from shoptrail.sources.scratch import materialize
 
+# A witness is crowded if it has more rows than this in one cell: a session, or the part of it in
+# one slice of the clock as long as the reach.
 CROWDED_ABOVE = 64
 
-# The pairing of one crowded cell is spread over this many tasks.
+# The listing of one crowded cell is spread over this many tasks.
 _LANES = 32
-_CELL = [*SESSION, "cell"]
-_PAIR = ["product_a", "product_b"]
-
 
-def sightings(events: DataFrame, reach: timedelta | None = None) -> DataFrame:
-    """One row per session, cell and product, with its ``first`` and ``last`` time.
+# Ordinary sessions are sorted in stretches of this many cells.
+_CELLS_PER_STRETCH = 24
 
-    Without a ``reach``, which is a whole number of seconds, each session is a single cell.
-    """
-    cell = F.lit(0) if reach is None else time_slice("event_time", reach)
-    return materialize(
-        events.where(has_session())
-        .groupBy(*SESSION, cell.alias("cell"), "product_id")
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-    )
+_CELL = [*SESSION, "cell"]
+_PAIR = ["product_a", "product_b"]
 
 
 def shared_pairs(
-    seen: DataFrame,
+    rows: DataFrame,
     witness: Sequence[str],
     reach: timedelta | None = None,
     crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
     """``product_a`` below ``product_b`` with their ``witnesses``, for pairs that have at least two.
 
-    ``seen`` are the ``sightings`` for the same ``reach``; ``witness`` names some session columns.
+    ``rows`` have a session and a product, and ``witness`` names some of the session's columns. With
+    a ``reach``, two rows are linked only if their ``event_time`` differs by at most that much.
     """
-    pairing = _Pairing(list(witness), reach)
-    crowded_cells = materialize(seen.groupBy(_CELL).count().where(F.col("count") > crowded_above))
-    if crowded_cells.isEmpty():
-        links = pairing.among(seen)
-    else:
-        ordinary = seen.join(crowded_cells, _CELL, "left_anti")
-        crowded = materialize(seen.join(crowded_cells, _CELL, "left_semi"))
-        holdings = materialize(_holdings(crowded, pairing.witness))
-        not_owned = crowded.join(holdings.where(~F.col("owns")), [*witness, "product_id"], "left_semi")
-        proposed = materialize(
-            pairing.among(ordinary)
-            .union(pairing.between(ordinary, crowded))
-            .union(pairing.among(not_owned, _LANES))
-            .distinct()
-        )
-        candidates = proposed.select(_PAIR).distinct()
-        links = proposed.union(pairing.confirmed_by_owners(candidates, crowded, holdings))
-    counts = links.distinct().groupBy(_PAIR).agg(F.count("*").alias("witnesses"))
-    return counts.where(F.col("witnesses") >= 2)
-
-
-def _holdings(crowded: DataFrame, witness: list[str]) -> DataFrame:
-    """Per witness and product in crowded cells: in how many ``cells``, and whether it ``owns`` it."""
-    sizes = crowded.groupBy(witness).agg(F.struct(F.count("*"), *witness).alias("standing"))
-    held = crowded.groupBy(*witness, "product_id").agg(F.count("*").alias("cells")).join(sizes, witness)
-    owners = held.groupBy("product_id").agg(F.max("standing").alias("highest"))
-    owns = (F.col("standing") == F.col("highest")).alias("owns")
-    return held.join(owners, "product_id").select(*witness, "product_id", "cells", owns)
-
-
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    """Rows whose per-product columns are named for one side of a pair."""
-    names = {name: f"{name}_{side}" for name in ("first", "last", "cells", "owns")}
-    return rows.withColumnsRenamed({"product_id": f"product_{side}", **names})
+    finder = _LinkFinder(list(witness), reach)
+    placed = finder.in_cells(rows)
+    cell_sizes = placed.groupBy(_CELL).count()
+    crowded = materialize(cell_sizes.where(F.col("count") > crowded_above).select(*witness).distinct())
+    if crowded.isEmpty():
+        return _counted(finder.neighbours(placed)).where(F.col("witnesses") >= 2)
+
+    sightings = materialize(
+        placed.join(crowded, finder.witness, "left_semi")
+        .groupBy(*_CELL, "product_id")
+        .agg(F.min("clock").alias("first"), F.max("clock").alias("last"))
+    )
+    holdings = materialize(_holdings(sightings, finder.witness))
+    not_owned = sightings.join(holdings.where(~F.col("owns")), [*witness, "product_id"], "left_semi")
+    ordinary = placed.join(crowded, finder.witness, "left_anti")
+    proposed = materialize(_counted(finder.neighbours(ordinary).union(finder.in_lanes(not_owned))))
+    confirmed = _counted(finder.of_owners(proposed.select(_PAIR), sightings, holdings))
+    return (
+        proposed.join(confirmed.withColumnRenamed("witnesses", "owners"), _PAIR, "left")
+        .selectExpr(*_PAIR, "witnesses + coalesce(owners, 0) AS witnesses")
+        .where(F.col("witnesses") >= 2)
+    )
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -96,63 +78,96 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Pairing:
+class _LinkFinder:
     """Ways of finding links: rows of a witness and a pair, possibly repeated."""
 
     witness: list[str]
     reach: timedelta | None
 
-    def among(self, seen: DataFrame, lanes: int = 1) -> DataFrame:
-        """Links within one set of sightings, each found from its earlier or lower end only."""
-        left, right = self._toward(_side(seen, "a"), 0, 1), _side(seen, "b")
-        keys = _CELL
-        if lanes > 1:
-            keys = [*_CELL, "lane"]
-            tasks = int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            lane = F.pmod(F.hash("product_a"), F.lit(lanes))
-            # The inputs are small next to the output, so Spark must not merge these partitions.
-            left = left.withColumn("lane", lane).repartition(tasks, *keys)
-            right = right.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        forward = (F.col("step") > 0) | (F.col("product_a") < F.col("product_b"))
-        return self._links(left.join(right, keys).where(forward))
+    @property
+    def ticks(self) -> int:
+        return self.reach // MICROSECOND if self.reach else 0
 
-    def between(self, ordinary: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Links from crowded cells to the ordinary cells next to them."""
+    def in_cells(self, rows: DataFrame) -> DataFrame:
+        """Rows with their ``cell`` and ``clock``. Without a reach, all happens at one instant."""
+        if self.reach is None:
+            return rows.withColumns({"cell": F.lit(0), "clock": F.lit(0)})
+        time = "event_time"
+        return rows.withColumns({"cell": time_slice(time, self.reach), "clock": microseconds(time)})
+
+    def neighbours(self, ordinary: DataFrame) -> DataFrame:
+        """Links from each row to the rows within reach after it, which two cells bound in number."""
+        # The first cell of a stretch also ends the stretch before.
+        stretches = (F.floor((F.col("cell") - step) / _CELLS_PER_STRETCH) for step in self._steps(0, 1))
+        ahead = Window.partitionBy(*SESSION, "stretch").orderBy("clock").rangeBetween(0, self.ticks)
         return self._links(
-            self._toward(_side(crowded, "a"), -1, 1).join(_side(ordinary, "b"), _CELL)
+            ordinary.withColumn("stretch", F.explode(F.array_distinct(F.array(*stretches))))
+            .withColumn("near", F.collect_list("product_id").over(ahead))
+            .withColumn("product_b", F.explode("near"))
+            .withColumnRenamed("product_id", "product_a")
+        )
+
+    def in_lanes(self, sightings: DataFrame) -> DataFrame:
+        """Links among crowded sightings, each found from its earlier or lower end only."""
+        keys = [*_CELL, "lane"]
+        # The inputs are small next to the output, so Spark must not merge these partitions.
+        tasks = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = (
+            self._toward(_side(sightings, "a"), 0, 1)
+            .withColumn("lane", F.pmod(F.hash("product_a"), F.lit(_LANES)))
+            .repartition(tasks, *keys)
         )
+        right = _side(sightings, "b").withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+        forward = (F.col("step") > 0) | (F.col("product_a") < F.col("product_b"))
+        return self._links(self._in_reach(left.join(right.hint("merge"), keys).where(forward)))
 
-    def confirmed_by_owners(
-        self, candidates: DataFrame, crowded: DataFrame, holdings: DataFrame
-    ) -> DataFrame:
-        """The links that owners have for the candidate pairs, searched from the rarer product."""
-        a_is_rarer = F.col("cells_a") <= F.col("cells_b")
+    def of_owners(self, pairs: DataFrame, sightings: DataFrame, holdings: DataFrame) -> DataFrame:
+        """The links that owners have for the given pairs, searched from their rarer product."""
         questions = (
-            both_ways(candidates)
+            both_ways(pairs)
             .join(_side(holdings.where("owns"), "a"), "product_a")
             .join(_side(holdings, "b"), [*self.witness, "product_b"])
-            .select(
+            .selectExpr(
                 *self.witness,
-                F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("product_a"),
-                F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("product_b"),
+                "if(cells_a <= cells_b, product_a, product_b) AS product_a",
+                "if(cells_a <= cells_b, product_b, product_a) AS product_b",
             )
         )
-        places = questions.join(_side(crowded, "a"), [*self.witness, "product_a"])
-        return self._links(
-            self._toward(places, -1, 0, 1).join(_side(crowded, "b"), [*_CELL, "product_b"])
-        )
+        places = questions.join(_side(sightings, "a"), [*self.witness, "product_a"])
+        met = self._toward(places, -1, 0, 1).join(_side(sightings, "b"), [*_CELL, "product_b"])
+        return self._links(self._in_reach(met))
+
+    def _steps(self, *steps: int) -> list[int]:
+        return list(steps) if self.reach else [0]
 
     def _toward(self, rows: DataFrame, *steps: int) -> DataFrame:
-        """Each row moved by every one of ``steps`` cells; unmoved if a session is one cell."""
-        if self.reach is None:
-            return rows.withColumn("step", F.lit(0))
-        moved = rows.withColumn("step", F.explode(F.lit(list(steps))))
+        """Each row moved by every one of ``steps`` cells."""
+        moved = rows.withColumn("step", F.explode(F.lit(self._steps(*steps))))
         return moved.withColumn("cell", F.col("cell") + F.col("step"))
 
+    def _in_reach(self, met: DataFrame) -> DataFrame:
+        return met.where(F.greatest("first_a", "first_b") - F.least("last_a", "last_b") <= self.ticks)
+
     def _links(self, met: DataFrame) -> DataFrame:
-        if self.reach is not None:
-            gap = F.greatest("first_a", "first_b") - F.least("last_a", "last_b")
-            met = met.where((F.col("step") == 0) | (gap <= F.lit(self.reach)))
         return met.where(F.col("product_a") != F.col("product_b")).select(
             *self.witness, F.least(*_PAIR).alias("product_a"), F.greatest(*_PAIR).alias("product_b")
         )
+
+
+def _counted(links: DataFrame) -> DataFrame:
+    return links.distinct().groupBy(_PAIR).agg(F.count("*").alias("witnesses"))
+
+
+def _holdings(sightings: DataFrame, witness: list[str]) -> DataFrame:
+    """Per crowded witness and product: in how many ``cells`` it has it, and whether it ``owns`` it."""
+    sizes = sightings.groupBy(witness).agg(F.struct(F.count("*"), *witness).alias("standing"))
+    held = sightings.groupBy(*witness, "product_id").agg(F.count("*").alias("cells")).join(sizes, witness)
+    owners = held.groupBy("product_id").agg(F.max("standing").alias("highest"))
+    owns = (F.col("standing") == F.col("highest")).alias("owns")
+    return held.join(owners, "product_id").select(*witness, "product_id", "cells", owns)
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """Rows whose per-product columns are named for one side of a pair."""
+    names = {name: f"{name}_{side}" for name in ("first", "last", "cells", "owns")}
+    return rows.withColumnsRenamed({"product_id": f"product_{side}", **names})

@@ -9,6 +9,7 @@ from shoptrail.functions.arithmetic import percentage
 from shoptrail.functions.events import SESSION, STAGES, has_session, is_type, stage_order, time_if
 from shoptrail.functions.times import HOUR, month_label, month_start, time_slice
 from shoptrail.operators.ordering import aggregate_as_of
+from shoptrail.operators.skew import per_key
 from shoptrail.sources.scratch import materialize
 
 # One product within one session.
@@ -72,14 +73,16 @@ def cart_recovery(events: DataFrame, within: timedelta = timedelta(weeks=1)) ->
         .where("cart_time IS NOT NULL AND (last_purchase IS NULL OR last_purchase < cart_time)")
         .drop("last_purchase")
     )
-    purchases = (
-        events.where(is_type("purchase"))
-        .select(*_INTEREST, F.col("event_time").alias("cart_time"))
-        .distinct()
-        .withColumn("next_purchase", F.col("cart_time"))
+    purchases = events.where(is_type("purchase")).selectExpr(
+        *_INTEREST, "event_time AS cart_time", "event_time AS next_purchase"
     )
     followed = aggregate_as_of(
-        abandoned, purchases, _INTEREST, "cart_time", {"next_purchase": F.min}, look_ahead=True
+        abandoned.unionByName(purchases, allowMissingColumns=True),
+        _INTEREST,
+        "cart_time",
+        {"next_purchase": F.min},
+        wanted=has_session(),
+        look_ahead=True,
     )
     in_time = F.col("next_purchase") - F.col("cart_time") <= F.lit(within)
     recovered_at = F.when(in_time, F.col("next_purchase")).alias("recovered_at")
@@ -113,43 +116,49 @@ def unanswered_carts(carts: DataFrame, purchases: DataFrame, wait: timedelta) ->
 
 def purchase_last_view(events: DataFrame) -> DataFrame:
     """Every purchase with the buyer's views of the product up to then, and the price last seen."""
-    purchases = events.where(is_type("purchase")).select(*_INTEREST, "event_time", "price")
-    views = (
-        events.where(is_type("view"))
-        .join(purchases.select(_INTEREST).distinct(), _INTEREST, "left_semi")
-        .groupBy(*_INTEREST, "event_time")
-        .agg(
-            F.count("*").alias("prior_views"),
-            F.col("event_time").alias("first_view_time"),
-            F.struct("event_time", F.min("price").alias("price")).alias("last_view"),
-        )
+    # The highest of these structs is the latest view, and its lowest known price.
+    view = F.struct("event_time", (-F.col("price")).alias("negated_price"))
+    timeline = events.where(is_type("view", "purchase")).select(
+        *_INTEREST,
+        "event_time",
+        "price",
+        is_type("purchase").alias("is_purchase"),
+        is_type("view").cast("long").alias("prior_views"),
+        time_if("view").alias("first_view_time"),
+        F.when(is_type("view"), view).alias("last_view"),
     )
     measures = {"prior_views": F.sum, "first_view_time": F.min, "last_view": F.max}
-    return aggregate_as_of(purchases, views, _INTEREST, "event_time", measures).select(
+    return aggregate_as_of(timeline, _INTEREST, "event_time", measures, F.col("is_purchase")).select(
         *_INTEREST,
         F.col("event_time").alias("purchase_time"),
         "price",
         "prior_views",
         "first_view_time",
         F.col("last_view.event_time").alias("last_view_time"),
-        F.col("last_view.price").alias("last_view_price"),
+        (-F.col("last_view.negated_price")).alias("last_view_price"),
     )
 
 
 def session_paths(events: DataFrame) -> DataFrame:
     """The routes that sessions take through the stages, such as 'view>cart>view', with counts.
 
-    A route is spelled one digit per step. It is built for each hour of a session first, so only
-    the already collapsed pieces of a very long session meet in one task.
+    A route is spelled one digit per step. That of a very long session is built for each hour first,
+    so only its already collapsed pieces meet in one task.
     """
-    routes = (
-        events.where(has_session() & is_type(*STAGES))
-        .select(*SESSION, "event_time", stage_order().alias("route"))
-        .distinct()
-        .groupBy(*SESSION, time_slice("event_time", HOUR).alias("slice"))
-        .agg(_joined_route("event_time"))
-        .groupBy(*SESSION)
-        .agg(_joined_route("slice"))
+    steps = events.where(has_session() & is_type(*STAGES)).select(
+        *SESSION, "event_time", stage_order().alias("route")
+    )
+    routes = per_key(
+        steps,
+        SESSION,
+        whole=lambda rows: rows.repartition(*SESSION).groupBy(*SESSION).agg(_joined_route("event_time")),
+        split=lambda rows: (
+            rows.distinct()
+            .groupBy(*SESSION, time_slice("event_time", HOUR).alias("slice"))
+            .agg(_joined_route("event_time"))
+            .groupBy(*SESSION)
+            .agg(_joined_route("slice"))
+        ),
     )
     path = F.col("route")
     for digit, stage in enumerate(STAGES, start=1):

@@ -8,11 +8,14 @@ from shoptrail.functions.catalog import CATEGORY_DEPTH, UNCATEGORIZED, departmen
 from shoptrail.functions.events import is_type, revenue, stage_counts
 from shoptrail.functions.times import HOUR, day_of, month_label, month_start, time_slice
 from shoptrail.operators.ordering import top_per_group
+from shoptrail.operators.skew import per_key
 from shoptrail.sources.scratch import materialize
 
 SMOOTHING_DAYS = 7
 BASELINE_DAYS = 28
 
+_PERIOD = ["product_id", "valid_from", "valid_to", "price", "observations"]
+
 
 def category_funnel_rollup(events: DataFrame) -> DataFrame:
     """Stage counts, exact users and buyers, and revenue at the root and three levels of the tree."""
@@ -121,56 +124,16 @@ def category_brand_share(events: DataFrame, leaders: int = 5) -> DataFrame:
 
 
 def product_price_history(events: DataFrame) -> DataFrame:
-    """Each product's periods of one price. Where prices clash at an instant, the highest counts.
-
-    Runs are found within each hour. Only an hour's first and last run can continue in another
-    hour, so only those are put in order per product and joined up.
-    """
-    instants = (
-        events.where(F.col("price").isNotNull())
-        .groupBy("product_id", F.col("event_time").alias("valid_from"))
-        .agg(F.max("price").alias("price"))
-        .withColumn("slice", time_slice("valid_from", HOUR))
+    """Each product's periods of one price. Where prices clash at an instant, the highest counts."""
+    prices = events.where(F.col("price").isNotNull()).select(
+        "product_id", F.col("event_time").alias("valid_from"), "price"
     )
-    in_hour = Window.partitionBy("product_id", "slice").orderBy("valid_from")
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = (
-        instants.withColumns(
-            {
-                "position": F.row_number().over(in_hour),
-                "past_end": F.count("*").over(whole_hour) + 1,
-                "changes": _price_changes(in_hour),
-            }
-        )
-        .where("changes")
-        .withColumns(
-            {
-                "valid_to": F.lead("valid_from").over(in_hour),
-                "observations": F.coalesce(F.lead("position").over(in_hour), "past_end")
-                - F.col("position"),
-            }
-        )
+    return per_key(
+        prices,
+        ["product_id"],
+        whole=lambda rows: _price_runs(rows, "product_id").select(_PERIOD),
+        split=_periods_by_hour,
     )
-    at_edge = (F.col("position") == 1) | F.col("valid_to").isNull()
-    in_product = Window.partitionBy("product_id").orderBy("valid_from")
-    joined_up = (
-        runs.where(at_edge)
-        .withColumns(
-            {
-                "changes": (F.col("position") > 1) | _price_changes(in_product),
-                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_product)),
-            }
-        )
-        .withColumn("period", F.count_if("changes").over(in_product))
-        .groupBy("product_id", "period", "price")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.sum("observations").alias("observations"),
-        )
-    )
-    columns = ["product_id", "valid_from", "valid_to", "price", "observations"]
-    return runs.where(~at_edge).select(columns).union(joined_up.select(columns))
 
 
 def price_sensitivity(events: DataFrame, min_days: int = 10) -> DataFrame:
@@ -197,8 +160,59 @@ def price_sensitivity(events: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
-def _price_changes(window: WindowSpec) -> Column:
-    return ~F.col("price").eqNullSafe(F.lag("price").over(window))
+def _price_runs(prices: DataFrame, *scope: str) -> DataFrame:
+    """The runs of one price within each scope, with the ``position`` of their first instant."""
+    # All three windows share one order, so the rows are sorted once.
+    in_order = Window.partitionBy(*scope).orderBy("valid_from", F.desc("price"))
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    next_position = F.coalesce(F.lead("position").over(in_order), F.col("instants") + 1)
+    return (
+        prices.withColumn("is_highest", _differs_from_previous("valid_from", in_order))
+        .where("is_highest")
+        .withColumns(
+            {
+                "position": F.row_number().over(in_order),
+                "instants": F.count("*").over(everything),
+                "changes": _differs_from_previous("price", in_order),
+            }
+        )
+        .where("changes")
+        .withColumns(
+            {
+                "valid_to": F.lead("valid_from").over(in_order),
+                "observations": next_position - F.col("position"),
+            }
+        )
+    )
+
+
+def _periods_by_hour(prices: DataFrame) -> DataFrame:
+    """The periods of hot products. Only an hour's first and last run can continue in another."""
+    instants = prices.groupBy("product_id", "valid_from").agg(F.max("price").alias("price"))
+    runs = _price_runs(instants.withColumn("hour", time_slice("valid_from", HOUR)), "product_id", "hour")
+    at_edge = (F.col("position") == 1) | F.col("valid_to").isNull()
+    in_order = Window.partitionBy("product_id").orderBy("valid_from")
+    joined_up = (
+        runs.where(at_edge)
+        .withColumns(
+            {
+                "changes": (F.col("position") > 1) | _differs_from_previous("price", in_order),
+                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+            }
+        )
+        .withColumn("period", F.count_if("changes").over(in_order))
+        .groupBy("product_id", "period", "price")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.sum("observations").alias("observations"),
+        )
+    )
+    return runs.where(~at_edge).select(_PERIOD).union(joined_up.select(_PERIOD))
+
+
+def _differs_from_previous(column: str, window: WindowSpec) -> Column:
+    return ~F.col(column).eqNullSafe(F.lag(column).over(window))
 
 
 def _without_noise(value: Column) -> Column:

@@ -19,10 +19,9 @@ def view_moves(events: DataFrame) -> DataFrame:
 
     A session's views are ordered by time, then product.
     """
-    order = ["event_time", "product_id"]
-    views = events.where(has_session() & is_type("view")).select(*SESSION, *order).distinct()
+    views = events.where(has_session() & is_type("view"))
     return (
-        with_next(views, SESSION, order)
+        with_next(views, SESSION, ["event_time", "product_id"])
         .select(F.col("product_id").alias("source"), F.col("next.product_id").alias("target"))
         .where("source <> target")
         .groupBy("source", "target")
@@ -53,12 +52,7 @@ def product_purchase_chance(events: DataFrame) -> DataFrame:
     row's product otherwise, and to the exit if nothing does.
     """
     order, purchase = ["event_time", "stage", "product_id"], len(STAGES)
-    steps = (
-        events.where(has_session() & is_type(*STAGES))
-        .withColumn("stage", stage_order())
-        .groupBy(*SESSION, *order)
-        .agg(F.count("*").alias("copies"))
-    )
+    steps = events.where(has_session() & is_type(*STAGES)).withColumn("stage", stage_order())
     # Of equal rows only the last moves on; the others lead back to the same product.
     outcomes = materialize(
         with_next(steps, SESSION, order)

@@ -1,102 +1,111 @@
-"""Order-dependent operations that never put a whole key, or a whole table, into one task.
+"""Order-dependent operations that never put a hot key, or a whole table, into one task.
 
 A window over one user or session sends all its rows to a single task, and one crawler can hold a
-third of the events. The operators here sort within hour-long slices of each key, then join the
-slices up through a second window that sees at most two rows per key and hour.
+third of the events. Such a key is sorted within hour-long slices instead, and the slices are joined
+up through a second window that sees at most two rows per hour.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import or_zero
 from shoptrail.functions.times import HOUR, time_slice
-from shoptrail.sources.scratch import checkpoint
+from shoptrail.operators.skew import per_key
+from shoptrail.sources.scratch import checkpoint, materialize
 
 # How the results of an aggregate over two stretches of time combine.
 _COMBINE = {
-    F.sum: lambda left, right: or_zero(left) + or_zero(right),
+    F.sum: lambda left, right: F.coalesce(F.col(left) + F.col(right), left, right),
     F.min: F.least,
     F.max: F.greatest,
 }
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``next``, the ``order`` columns of the key's following row; null on its last row.
+    """The ``keys`` and ``order`` columns with ``next``, the ``order`` columns of the following row.
 
-    ``order`` starts with a time and must tell the rows of a key apart.
+    ``order`` starts with a time, and ``next`` is null at a key's end. Equal rows are one step:
+    they come out once, with their number in ``copies``.
     """
-    following = F.lead(F.struct(*order))
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
-    marked = (
-        rows.withColumn("slice", time_slice(order[0], HOUR))
-        .withColumns({"next": following.over(in_slice), "opens": F.row_number().over(in_slice) == 1})
-        .withColumn("closes", F.col("next").isNull())
-    )
-    across_slices = (
-        marked.where(F.col("opens") | F.col("closes"))
-        .withColumn("next", following.over(Window.partitionBy(*keys).orderBy(*order)))
-        .where("closes")
-    )
-    return marked.where(~F.col("closes")).unionByName(across_slices).select(*rows.columns, "next")
+    step = F.struct(*order)
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    columns = [*keys, *order, "copies", "next"]
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        copies = (F.row_number().over(in_key) - F.rank().over(in_key) + 1).cast("long")
+        marked = ordinary.withColumns({"copies": copies, "next": F.lead(step).over(in_key)})
+        return marked.where(~step.eqNullSafe(F.col("next"))).select(columns)
+
+    def split(hot: DataFrame) -> DataFrame:
+        in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+        marked = (
+            hot.groupBy(*keys, *order)
+            .agg(F.count("*").alias("copies"))
+            .withColumn("slice", time_slice(order[0], HOUR))
+            .withColumns({"next": F.lead(step).over(in_slice), "place": F.row_number().over(in_slice)})
+            .withColumn("closes", F.col("next").isNull())
+        )
+        across_slices = (
+            marked.where((F.col("place") == 1) | F.col("closes"))
+            .withColumn("next", F.lead(step).over(in_key))
+            .where("closes")
+        )
+        return marked.where(~F.col("closes")).unionByName(across_slices).select(columns)
+
+    return per_key(rows.select(*keys, *order), keys, whole, split)
 
 
 def aggregate_as_of(
-    probes: DataFrame,
-    history: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     time: str,
     measures: Mapping[str, Callable[[str], Column]],
+    wanted: Column,
     look_ahead: bool = False,
 ) -> DataFrame:
-    """Add to each probe aggregates of the ``history`` rows of its key up to its time, inclusive.
+    """The ``wanted`` rows, with each measure aggregated over their key's rows up to their time.
 
-    ``history`` has one row per key and time. ``measures`` maps its other columns to ``F.sum``,
-    ``F.min`` or ``F.max``. With ``look_ahead`` the rows from the probe's time onward count instead.
-    The work is linear, where a range join would pair every probe with every earlier row.
+    ``measures`` maps columns to ``F.sum``, ``F.min`` or ``F.max``. Rows at the same time count.
+    With ``look_ahead``, the rows from that time onward count instead. The work is linear, where a
+    range join would pair every wanted row with every earlier one.
     """
     direction = F.desc if look_ahead else F.asc
-    instants = probes.select(*keys, time).distinct().withColumn("is_probe", F.lit(True))
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(direction(time), "is_probe")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (
-        history.withColumn("is_probe", F.lit(False))
-        .unionByName(instants, allowMissingColumns=True)
-        .withColumn("slice", time_slice(time, HOUR))
-        .withColumns(
-            {name: aggregate(name).over(so_far) for name, aggregate in measures.items()}
-            | {"closes": F.lead("is_probe").over(in_slice).isNull()}
-        )
-    )
-    earlier_slices = (
-        Window.partitionBy(*keys)
-        .orderBy(direction("slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = running.where("closes").select(
-        *keys,
-        "slice",
-        *(
-            aggregate(name).over(earlier_slices).alias(f"carried_{name}")
-            for name, aggregate in measures.items()
-        ),
-    )
-    answers = (
-        running.where("is_probe")
-        .join(carried, [*keys, "slice"])
-        .select(
-            *keys,
-            time,
+
+    def running(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(window) for name, aggregate in measures.items()}
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        in_key = Window.partitionBy(*keys).orderBy(direction(time))
+        return ordinary.withColumns(running(in_key)).where(wanted)
+
+    def split(hot: DataFrame) -> DataFrame:
+        totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+        sliced = hot.withColumn("slice", time_slice(time, HOUR))
+        earlier = Window.partitionBy(*keys).orderBy(direction("slice"))
+        before_slice = F.struct(
             *(
-                _COMBINE[aggregate](name, f"carried_{name}").alias(name)
-                for name, aggregate in measures.items()
-            ),
+                value.alias(name)
+                for name, value in running(earlier.rowsBetween(Window.unboundedPreceding, -1)).items()
+            )
         )
-    )
-    return probes.join(answers, [*keys, time])
+        carried = sliced.groupBy(*keys, "slice").agg(*totals).select(*keys, "slice", before_slice.alias("carried"))
+        answers = (
+            sliced.groupBy(*keys, "slice", time)
+            .agg(*totals, F.bool_or(wanted).alias("is_wanted"))
+            .withColumns(running(Window.partitionBy(*keys, "slice").orderBy(direction(time))))
+            .where("is_wanted")
+            .join(carried, [*keys, "slice"])
+            .withColumns(
+                {name: _COMBINE[how](name, f"carried.{name}") for name, how in measures.items()}
+            )
+            .select(*keys, time, *measures)
+        )
+        return hot.where(wanted).drop(*measures).join(materialize(answers), [*keys, time])
+
+    return per_key(rows, keys, whole, split)
 
 
 def with_running_total(

@@ -89,16 +89,17 @@ def _parse(
         "bad_number": any_of(unreadable(name) for name in _NUMBER_COLUMNS),
         **value_faults(period),
     }
-    # As a generator's output the split runs once per line. As a plain column, a later filter
-    # on the reason would be pushed below it and repeat the split for every field it looks at.
-    fields = F.explode(F.array(split_record(F.col("line_text"))))
+    # As a generator's output the reason is worked out once per line. As a plain column, a later
+    # filter on it would be pushed down and would repeat the parsing for every rule.
+    reason = F.explode(F.array(first_fault(faults)))
     return (
-        lines.withColumn("fields", fields)
+        lines.withColumn("fields", split_record(F.col("line_text")))
         .withColumns({f"{name}_text": text for name, text in texts.items()})
         .withColumns(
             {field.name: typed_value(F.col(f"{field.name}_text"), field.dataType) for field in STAGING}
         )
-        .withColumns({"reject_reason": first_fault(faults), "user_session": F.lower("user_session")})
+        .withColumn("reject_reason", reason)
+        .withColumn("user_session", F.lower("user_session"))
         .select(*lines.columns, *STAGING.names, "reject_reason")
     )
 

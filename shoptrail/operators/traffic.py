@@ -1,8 +1,4 @@
-"""Traffic over time: visits, concurrent sessions and machine-like bursts.
-
-Every window here runs over one slice of the clock, or over one row per slice, so its size is set
-by the calendar and not by the number of events.
-"""
+"""Traffic over time: visits, concurrent sessions and machine-like bursts."""
 
 from datetime import timedelta
 
@@ -11,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_total, or_zero
 from shoptrail.functions.events import SESSION, has_session, is_type, revenue
-from shoptrail.functions.times import HOUR, day_of, elapsed, slice_start, time_slice
+from shoptrail.functions.times import HOUR, MICROSECOND, day_of, microseconds, slice_start, time_slice
+from shoptrail.operators.skew import per_key
+from shoptrail.sources.scratch import materialize
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -19,36 +17,40 @@ VISIT_GAP = timedelta(minutes=30)
 def inactivity_visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Each user's events cut into numbered visits wherever more than ``gap`` passes.
 
-    Events in the same ``gap``-long slice of the clock are never that far apart, so only whole
-    slices need to be put in order. ``gap`` is a whole number of seconds.
+    Events in the same ``gap``-long slice of the clock are never that far apart, so only their
+    spans need to be put in order: one per token and slice, or for a hot user just one per slice.
     """
-    by_token = events.groupBy(
-        "user_id", time_slice("event_time", gap).alias("slice"), "user_session"
-    ).agg(
-        F.min("event_time").alias("first"),
-        F.max("event_time").alias("last"),
-        F.count("*").alias("events"),
-        revenue().alias("revenue"),
-    )
-    in_order = Window.partitionBy("user_id").orderBy("slice")
-    continues = F.col("first") - F.lag("last").over(in_order) <= F.lit(gap)
-    visit_numbers = (
-        by_token.groupBy("user_id", "slice")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .select("user_id", "slice", F.sum("opens").over(in_order).alias("visit_no"))
-    )
-    return (
-        by_token.join(visit_numbers, ["user_id", "slice"])
-        .groupBy("user_id", "visit_no")
-        .agg(
+    user_slice = ["user_id", "slice"]
+
+    def token_spans(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", time_slice("event_time", gap).alias("slice"), "user_session").agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("events"),
+            revenue().alias("revenue"),
+        )
+
+    def numbered(spans: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("user_id").orderBy("first")
+        last_seen = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.when(F.col("first") - last_seen <= F.lit(gap), 0).otherwise(1)
+        return spans.withColumn("opens", opens).withColumn("visit_no", F.sum("opens").over(in_order))
+
+    def totalled(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("user_id", "visit_no").agg(
             F.min("first").alias("visit_start"),
             F.max("last").alias("visit_end"),
             F.sum("events").alias("event_count"),
             F.count_distinct("user_session").alias("tokens"),
             money_total("revenue").alias("revenue"),
         )
-    )
+
+    def split(hot: DataFrame) -> DataFrame:
+        spans = token_spans(hot)
+        slices = spans.groupBy(user_slice).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        return totalled(spans.join(numbered(slices).select(*user_slice, "visit_no"), user_slice))
+
+    return per_key(events, ["user_id"], lambda rows: totalled(numbered(token_spans(rows))), split)
 
 
 def concurrent_sessions(events: DataFrame) -> DataFrame:
@@ -93,8 +95,15 @@ def crawler_days(
         raise ValueError(f"a burst lasts an hour at most, not {span}")
     user_day = ["user_id", "date"]
     dated = events.withColumn("date", day_of())
-    busy_days = dated.groupBy(user_day).count().where(F.col("count") >= min_events)
-    candidates = dated.join(busy_days, user_day, "left_semi")
+    # A span touches two slices of its own length, so one of them holds half of a burst.
+    suspects = materialize(
+        dated.groupBy(*user_day, time_slice("event_time", span))
+        .count()
+        .where(F.col("count") * 2 >= min_events)
+        .select(user_day)
+        .distinct()
+    )
+    candidates = dated.join(suspects, user_day, "left_semi")
 
     # An instant also counts in the hour before its own if a span from that hour reaches it.
     hours = F.array_distinct(F.array(time_slice("event_time", HOUR), time_slice("span_start", HOUR)))
@@ -102,14 +111,14 @@ def crawler_days(
         candidates.groupBy(*user_day, "event_time")
         .count()
         .withColumn("span_start", F.col("event_time") - F.lit(span))
+        .withColumn("clock", microseconds("event_time"))
         .withColumn("hour", F.explode(hours))
     )
-    microsecond = (elapsed("event_time").cast("decimal(18,6)") * 1_000_000).cast("long")
-    in_hour = Window.partitionBy(*user_day, "hour").orderBy(microsecond)
+    in_hour = Window.partitionBy(*user_day, "hour").orderBy("clock")
     # Two running totals take linear time, where a sliding frame is summed anew for every row.
     until_end, before_start = (
         F.sum("count").over(in_hour.rangeBetween(Window.unboundedPreceding, offset - 1))
-        for offset in (span // timedelta(microseconds=1), 0)
+        for offset in (span // MICROSECOND, 0)
     )
     peaks = (
         instants.withColumn("in_span", until_end - or_zero(before_start))

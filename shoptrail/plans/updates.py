@@ -15,7 +15,7 @@ from shoptrail.operators import counters, sessions, views
 from shoptrail.operators.facts import months_of, project_events, with_month
 from shoptrail.operators.views import TREND_KEY
 from shoptrail.sources.scratch import spooled
-from shoptrail.sources.warehouse import MONTH, Table, Warehouse
+from shoptrail.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -75,23 +75,18 @@ def upsert_users(events: DataFrame, warehouse: Warehouse, batch: str) -> DataFra
 
 
 def append_delivery(feed: DataFrame, warehouse: Warehouse, delivery: str) -> None:
-    """Append a delivery of the feed to ``events``, without the ids that any other one brought.
+    """Append a delivery of the feed to ``events``, without the events that it already holds.
 
-    The fact table has no event id, so ``delivered_ids`` remembers who brought each. It is written
-    first: after a stop in between, only the same delivery can still add those events.
+    These rows keep their ``event_id``. A redelivery has the time of the original, so only the
+    delivery's own months are searched for it.
     """
-    fact, claims = warehouse.table("events"), warehouse.table("delivered_ids")
+    fact = warehouse.table("events")
     if fact.includes(delivery):
         return
-    unseen = feed.distinct()
-    if claims.exists():
-        taken = claims.read(months_of(feed)).where(F.col("delivery") != delivery)
-        unseen = unseen.join(taken, "event_id", "left_anti")
-    rows = project_events(unseen, "event_id")
-    if not claims.includes(delivery):
-        ids = rows.select("event_id", F.lit(delivery).alias("delivery"), MONTH)
-        claims.append(ids, {delivery: 0})
-    fact.append(rows.drop("event_id").hint("rebalance", MONTH), {delivery: 0})
+    unseen = project_events(feed.distinct(), "event_id")
+    if fact.exists() and "event_id" in fact.read().columns:
+        unseen = unseen.join(fact.read(months_of(feed)), "event_id", "left_anti")
+    fact.append(unseen, {delivery: 0})
 
 
 def refresh_touched_brand_days(feed: DataFrame, warehouse: Warehouse, delivery: str) -> DataFrame:

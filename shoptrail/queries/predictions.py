@@ -18,6 +18,7 @@ from shoptrail.models import (
     user_return,
     vectors,
 )
+from shoptrail.operators.networks import usual_categories
 from shoptrail.queries.workspace import open_warehouse
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
@@ -67,10 +68,12 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend to every user ten products they haven't met, and compare with the most popular."""
     events, warehouse = Shop(spark, data_dir).events(), open_warehouse(spark, warehouse_dir)
+    met = recommendations.contacts(events, cutoff)
+    categories = usual_categories(recommendations.learnable(events, cutoff))
     stored, baseline_hits = run_together(
         spark,
-        lambda: warehouse.replace("recommendations", recommendations.recommend_products(events, cutoff)),
-        lambda: recommendations.hits(recommendations.popular_products(events, cutoff), events, cutoff),
+        lambda: warehouse.replace("recommendations", recommendations.recommend_products(met, categories)),
+        lambda: recommendations.hits(recommendations.popular_products(met), events, cutoff),
     )
     hits = recommendations.hits(stored, events, cutoff)
     _report(warehouse, "recommendations", {"hits": hits, "baseline_hits": baseline_hits})

@@ -95,7 +95,8 @@ def _best_unmet(met: DataFrame, stock: DataFrame, interest: Column, limit: int)
         .join(shelves, "shelf")
         .select("user_id", interest.alias("interest"), "first", "end", last.alias("position"))
         .join(stock, "position", "left")
-        .select("user_id", "interest", "first", F.least("position", "end").alias("last"), score.alias("floor"))
+        .withColumn("floor", F.when(F.col("position") <= F.col("end"), score))
+        .select("user_id", "interest", "first", F.least("position", "end").alias("last"), "floor")
     )
     # A range that fits on its shelf holds enough unmet products, so nothing below its end is needed.
     floors = ranges.groupBy("user_id").agg(or_zero(F.max("floor")).alias("needed"))
@@ -105,6 +106,7 @@ def _best_unmet(met: DataFrame, stock: DataFrame, interest: Column, limit: int)
     scores = (
         ranges.join(floors, "user_id")
         .withColumn("start", F.explode(starts))
+        .repartition("user_id", "start")
         .withColumn("position", F.explode(positions))
         .join(stock, "position")
         .where(score >= F.col("needed"))

@@ -15,7 +15,7 @@ _STEPS_PER_PASS = 6
 _MAX_PASSES = 500
 
 # Passes after which unsettled nodes count as slow, and the edges that shortcuts may always use.
-_PATIENCE = 8
+_PATIENCE = 5
 _SHORTCUT_ALLOWANCE = 5_000_000
 
 
@@ -96,29 +96,37 @@ def absorption_chance(endings: DataFrame, edges: DataFrame, tolerance: float = 1
     """The ``chance`` that a walk from each ``node`` ends in success, within a relative ``tolerance``.
 
     ``endings`` gives every node's share ``won`` of moves straight to success, and ``edges`` the
-    ``share`` from ``source`` to ``target``; the remainder ends in failure. The share of walks that
-    is still ``open`` is tracked too, and bounds the error.
+    ``share`` from ``source`` to ``target``; the remainder ends in failure.
+
+    Among the walks that end in one pass, each node has some rate of success. Walks that are still
+    ``open`` will succeed at an average of those rates, so the lowest and highest bound the error.
     """
     endings, flows = _without_loops(
         endings, edges.selectExpr("target AS giver", "source AS taker", "share")
     )
-    state = endings.withColumn("open", F.lit(1.0))
-    unsettled = F.col("open") > F.col("won") * (0.9 * tolerance)
-    reached = None
+    state, reached = endings.selectExpr("node", "0D AS won", "1D AS open"), None
     for passes in range(1, _MAX_PASSES):
-        constants = endings.withColumn("open", F.lit(0.0))
-        state = materialize(_walk(state, flows, constants, _STEPS_PER_PASS))
-        counts = state.agg(
-            F.count_if(F.col("won") > 0).alias("reached"),
-            F.count_if(unsettled).alias("unsettled"),
-            F.count_if(unsettled & (F.col("won") == 0)).alias("winless"),
+        before = state.selectExpr("node", "won AS had_won", "open AS was_open")
+        moved = _walk(state, flows, endings.withColumn("open", F.lit(0.0)), _STEPS_PER_PASS)
+        rate = "if(open < was_open, least(1, greatest(0, (won - had_won) / (was_open - open))), NULL)"
+        state = materialize(moved.join(before, "node").selectExpr("node", "won", "open", f"{rate} AS rate"))
+        seen = state.selectExpr(
+            "coalesce(min(rate), 0) AS low",
+            "coalesce(max(rate), 1) AS high",
+            "count_if(won > 0) AS reached",
+            "count_if(won = 0 AND open > 0) AS winless",
+            "coalesce(min(if(won > 0, try_divide(won, open), NULL)), double('inf')) AS decided",
         ).first()
         # Once a pass finds no new way to success, the nodes without one are settled at 0.
-        if counts.unsettled == (counts.winless if counts.reached == reached else 0):
-            return state.select("node", F.least("won", F.lit(1.0)).alias("chance"))
-        reached = counts.reached
+        decided = seen.decided if seen.winless == 0 or seen.reached == reached else 0.0
+        if (seen.high - seen.low) / 2 <= 0.9 * tolerance * (decided + seen.low):
+            expected = F.col("won") + F.col("open") * (seen.low + seen.high) / 2
+            chance = F.when((F.col("won") > 0) | F.lit(seen.low > 0), F.least(expected, F.lit(1.0)))
+            return state.select("node", or_zero(chance).alias("chance"))
+        reached = seen.reached
         if passes >= _PATIENCE:
-            endings, flows = _shortcut(endings, flows, state.where(unsettled).select("node"))
+            slow = state.where(F.col("open") > F.col("won") * tolerance).select("node")
+            endings, flows = _shortcut(endings, flows, slow)
     raise ConvergenceError(f"walks are still open after {_MAX_PASSES} passes")
 
 
@@ -147,7 +155,7 @@ def _without_loops(endings: DataFrame, flows: DataFrame) -> tuple[DataFrame, Dat
 def _shortcut(endings: DataFrame, flows: DataFrame, slow: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The same walks, with each move between slow nodes fused with the move after it.
 
-    This doubles the pace along long chains and round tight cycles. It is skipped where it would
+    This doubles the pace along long chains and in tight cycles. It is skipped where it would
     multiply the number of edges.
     """
     marked = flows
@@ -182,11 +190,11 @@ def modularity_communities(
     (volume,) = links.agg(total("weight")).first()
     penalty = F.lit(resolution / max(volume, 1))
     members = None
-    for _ in range(levels):
+    for level in range(1, levels + 1):
         alone = links.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community"))
         placed = _move_nodes(alone, links, penalty, sweeps)
         members = placed if members is None else _relabelled(members, "community", placed)
-        if placed.where("node <> community").isEmpty():
+        if level == levels or placed.where("node <> community").isEmpty():
             break
         links = _merged_links(_relabelled(_relabelled(links, "node", placed), "other", placed))
     return _move_nodes(members, finest, penalty, 2).select("node", "community")

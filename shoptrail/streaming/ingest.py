@@ -22,7 +22,11 @@ def csv_files(lines: DataFrame, warehouse: Warehouse, period: MonthRange | None)
     """Append sound CSV lines to ``events`` and faulty ones to ``quarantine``, with their file name."""
 
     def publish(batch: MicroBatch) -> None:
-        for name, rows in split_lines(batch.rows).items():
+        outputs = {
+            "events": project_events(parsing.sound_rows(batch.rows), "file_name"),
+            "quarantine": parsing.rejected_lines(batch.rows),
+        }
+        for name, rows in outputs.items():
             if batch.is_new_to(warehouse.table(name)):
                 warehouse.table(name).append(rows, batch.record)
 
@@ -30,16 +34,11 @@ def csv_files(lines: DataFrame, warehouse: Warehouse, period: MonthRange | None)
     return publishing(parsed, warehouse, "csv_files", publish)
 
 
-def split_lines(parsed: DataFrame) -> dict[str, DataFrame]:
-    """Parsed lines by the table that takes them."""
-    return {
-        "events": project_events(parsing.sound_rows(parsed), "file_name"),
-        "quarantine": parsing.rejected_lines(parsed),
-    }
-
-
 def file_progress(warehouse: Warehouse) -> DataFrame:
     """Per streamed file: its rows in ``events`` and in ``quarantine``, and the months it loaded."""
+    if not warehouse.table("quarantine").includes("csv_files"):
+        columns = "file_name string, loaded_rows long, rejected_rows long, months long"
+        return warehouse.spark.createDataFrame([], columns)
     loaded = warehouse.read("events").select("file_name", MONTH)
     rejected = warehouse.read("quarantine").select("file_name", "reject_reason")
     return (

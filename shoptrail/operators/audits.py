@@ -1,6 +1,7 @@
 """Reconciliation: figures that show whether a load or a build is complete and consistent."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_total, total
 from shoptrail.functions.events import STAGES, is_type
-from shoptrail.functions.times import month_label, month_start
+from shoptrail.functions.times import day_of, month_label, month_start, rounded_seconds
 from shoptrail.operators.counters import product_totals, user_totals
+from shoptrail.operators.ordering import top_per_group
+from shoptrail.operators.quality import first_fault
 from shoptrail.operators.reports import with_summary
+from shoptrail.operators.sessions import monthly_spans
+from shoptrail.schemas import MONEY
+from shoptrail.sources.scratch import materialize
 
 # Event columns, by the name under which their distinct or missing values are reported.
 _DISTINCT = {
@@ -102,6 +108,85 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     )
 
 
+def verdict_counts(checked: DataFrame) -> DataFrame:
+    """The ``row_count`` of validated events per month and ``verdict``: 'sound' or the reject reason."""
+    verdict = F.coalesce("reject_reason", F.lit("sound")).alias("verdict")
+    counts = checked.groupBy(month_start().alias("month"), verdict).agg(F.count("*").alias("row_count"))
+    return counts.select(month_label("month").alias("event_month"), "verdict", "row_count")
+
+
+def price_outliers(events: DataFrame, factor: int = 10) -> DataFrame:
+    """Prices that aren't positive, or are ``factor`` times off the product's usual price that month.
+
+    The usual price is the commonest positive one, the lowest among equals. ``excess_revenue`` is
+    what the purchases at the odd price add to revenue beyond the usual price.
+    """
+    key = ["product_id", "month"]
+    prices = materialize(
+        events.where(F.col("price").isNotNull())
+        .groupBy("product_id", month_start().alias("month"), "price")
+        .agg(F.count("*").alias("event_count"), F.count_if(is_type("purchase")).alias("purchases"))
+    )
+    price, usual = F.col("price"), F.col("usual_price")
+    commonest = top_per_group(prices.where(price > 0), key, [F.desc("event_count"), price], 1)
+    faults = {
+        "not_positive": price <= 0,
+        "too_high": price >= usual * factor,
+        "too_low": price * factor <= usual,
+    }
+    return (
+        prices.join(commonest.select(*key, price.alias("usual_price")), key, "left")
+        .select(
+            "product_id",
+            month_label("month").alias("event_month"),
+            price,
+            usual,
+            first_fault(faults).alias("fault"),
+            "event_count",
+            "purchases",
+            ((price - usual) * F.col("purchases")).cast(MONEY).alias("excess_revenue"),
+        )
+        .where(F.col("fault").isNotNull())
+    )
+
+
+def split_sessions(events: DataFrame) -> DataFrame:
+    """Sessions that cross a month end, with their stored duration beside their whole span."""
+    start, end = F.col("session_start"), F.col("session_end")
+    return (
+        monthly_spans(events)
+        .groupBy("session_id", "user_id")
+        .agg(
+            F.count("*").alias("months"),
+            F.max(rounded_seconds(start, end)).alias("stored_seconds"),
+            rounded_seconds(F.min(start), F.max(end)).alias("span_seconds"),
+            F.sum("event_count").alias("event_count"),
+        )
+        .where(F.col("months") > 1)
+    )
+
+
+def feed_lateness(feed: DataFrame, allowed_gap: timedelta) -> DataFrame:
+    """Per day of receipt: events, redeliveries, and how many come early, late or for a past month.
+
+    ``untimely_events`` are stamped more than ``allowed_gap`` from their receipt, either way.
+    """
+    delay = F.col("received_at") - F.col("event_time")
+    return (
+        feed.groupBy("event_id", "received_at", "event_time")
+        .count()
+        .groupBy(day_of("received_at").alias("date"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.sum(F.col("count") - 1).alias("redeliveries"),
+            F.count_if(F.col("event_time") > F.col("received_at")).alias("future_events"),
+            F.count_if(F.abs(delay) > F.lit(allowed_gap)).alias("untimely_events"),
+            F.count_if(month_start() < month_start("received_at")).alias("past_month_events"),
+            F.max(delay).cast("long").alias("longest_delay_seconds"),
+        )
+    )
+
+
 def counter_totals(products: DataFrame, users: DataFrame) -> DataFrame:
     """One row with both tables' totals. They count the same purchases, so the gap should be 0."""
     totals = with_summary(product_totals(products), user_totals(users))

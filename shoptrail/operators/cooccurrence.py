@@ -1,14 +1,15 @@
 """Exact counts of the product pairs that at least two witnesses have seen together.
 
 A witness (a user, or a basket) links two products by having both in one session, close enough in
-time. For an ordinary witness each row has a small, checked number of such neighbours, so listing
-its links is linear work.
-
-A *crowded* witness, such as a crawler, has a quadratic number of links, and mostly ones that nobody
-else has. Each of their products therefore gets an *owner*, the biggest crowded witness that has it,
-and an owner's links aren't listed for its own products. At most one witness of any pair is skipped
-that way. So a pair with two witnesses is still proposed by the other, and the skipped one is then
-looked up. Nothing is capped, and the biggest witness is never expanded.
+time. A session is cut into *cells* as long as that reach. In an ordinary cell each row has a small,
+checked number of neighbours, so listing its links is linear work.
+
+A *crowded* cell, such as a crawler's, has a quadratic number of links, and mostly ones that nobody
+else has. There, the biggest witness of a product may *own* it, and links aren't listed for owned
+products. At most one witness of any pair is skipped that way. So a pair with two witnesses is still
+proposed by the other, and the skipped one is then looked up. A product is owned if its cells hold
+more rows than it has elsewhere, which is when looking up costs less than listing; the rule follows
+Chiba and Nishizeki (1985). Nothing is capped.
 """
 
 from collections.abc import Sequence
@@ -22,8 +23,7 @@ from shoptrail.functions.events import SESSION
 from shoptrail.functions.times import MICROSECOND, microseconds, time_slice
 from shoptrail.sources.scratch import materialize
 
-# A witness is crowded if it has more rows than this in one cell: a session, or the part of it in
-# one slice of the clock as long as the reach.
+# A cell with more rows than this is crowded.
 CROWDED_ABOVE = 64
 
 # The listing of one crowded cell is spread over this many tasks.
@@ -49,26 +49,23 @@ def shared_pairs(
     """
     finder = _LinkFinder(list(witness), reach)
     placed = finder.in_cells(rows)
-    cell_sizes = placed.groupBy(_CELL).count()
-    crowded = materialize(cell_sizes.where(F.col("count") > crowded_above).select(*witness).distinct())
+    crowded = materialize(placed.groupBy(_CELL).count().where(F.col("count") > crowded_above))
     if crowded.isEmpty():
-        return _counted(finder.neighbours(placed)).where(F.col("witnesses") >= 2)
+        return _seen_twice(finder.neighbours(placed))
 
+    ordinary = placed.join(crowded, _CELL, "left_anti")
+    # The cells beside a crowded one are treated both ways, so no link across the border is lost.
+    around = materialize(finder.toward(crowded, -1, 0, 1).groupBy(_CELL).agg(F.max("count").alias("crowd")))
     sightings = materialize(
-        placed.join(crowded, finder.witness, "left_semi")
-        .groupBy(*_CELL, "product_id")
+        placed.join(around, _CELL)
+        .groupBy(*_CELL, "crowd", "product_id")
         .agg(F.min("clock").alias("first"), F.max("clock").alias("last"))
     )
-    holdings = materialize(_holdings(sightings, finder.witness))
+    holdings = materialize(_holdings(sightings, ordinary, finder.witness))
     not_owned = sightings.join(holdings.where(~F.col("owns")), [*witness, "product_id"], "left_semi")
-    ordinary = placed.join(crowded, finder.witness, "left_anti")
-    proposed = materialize(_counted(finder.neighbours(ordinary).union(finder.in_lanes(not_owned))))
-    confirmed = _counted(finder.of_owners(proposed.select(_PAIR), sightings, holdings))
-    return (
-        proposed.join(confirmed.withColumnRenamed("witnesses", "owners"), _PAIR, "left")
-        .selectExpr(*_PAIR, "witnesses + coalesce(owners, 0) AS witnesses")
-        .where(F.col("witnesses") >= 2)
-    )
+    proposed = materialize(finder.neighbours(ordinary).union(finder.in_lanes(not_owned)).distinct())
+    confirmed = finder.of_owners(proposed.select(_PAIR), sightings, holdings)
+    return _seen_twice(proposed.union(confirmed))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -113,7 +110,7 @@ class _LinkFinder:
         # The inputs are small next to the output, so Spark must not merge these partitions.
         tasks = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         left = (
-            self._toward(_side(sightings, "a"), 0, 1)
+            self.toward(_side(sightings, "a"), 0, 1)
             .withColumn("lane", F.pmod(F.hash("product_a"), F.lit(_LANES)))
             .repartition(tasks, *keys)
         )
@@ -132,19 +129,20 @@ class _LinkFinder:
                 "if(cells_a <= cells_b, product_a, product_b) AS product_a",
                 "if(cells_a <= cells_b, product_b, product_a) AS product_b",
             )
+            .distinct()
         )
         places = questions.join(_side(sightings, "a"), [*self.witness, "product_a"])
-        met = self._toward(places, -1, 0, 1).join(_side(sightings, "b"), [*_CELL, "product_b"])
+        met = self.toward(places, -1, 0, 1).join(_side(sightings, "b"), [*_CELL, "product_b"])
         return self._links(self._in_reach(met))
 
-    def _steps(self, *steps: int) -> list[int]:
-        return list(steps) if self.reach else [0]
-
-    def _toward(self, rows: DataFrame, *steps: int) -> DataFrame:
+    def toward(self, rows: DataFrame, *steps: int) -> DataFrame:
         """Each row moved by every one of ``steps`` cells."""
         moved = rows.withColumn("step", F.explode(F.lit(self._steps(*steps))))
         return moved.withColumn("cell", F.col("cell") + F.col("step"))
 
+    def _steps(self, *steps: int) -> list[int]:
+        return list(steps) if self.reach else [0]
+
     def _in_reach(self, met: DataFrame) -> DataFrame:
         return met.where(F.greatest("first_a", "first_b") - F.least("last_a", "last_b") <= self.ticks)
 
@@ -154,17 +152,28 @@ class _LinkFinder:
         )
 
 
-def _counted(links: DataFrame) -> DataFrame:
-    return links.distinct().groupBy(_PAIR).agg(F.count("*").alias("witnesses"))
+def _seen_twice(links: DataFrame) -> DataFrame:
+    counts = links.distinct().groupBy(_PAIR).agg(F.count("*").alias("witnesses"))
+    return counts.where(F.col("witnesses") >= 2)
 
 
-def _holdings(sightings: DataFrame, witness: list[str]) -> DataFrame:
-    """Per crowded witness and product: in how many ``cells`` it has it, and whether it ``owns`` it."""
-    sizes = sightings.groupBy(witness).agg(F.struct(F.count("*"), *witness).alias("standing"))
-    held = sightings.groupBy(*witness, "product_id").agg(F.count("*").alias("cells")).join(sizes, witness)
-    owners = held.groupBy("product_id").agg(F.max("standing").alias("highest"))
-    owns = (F.col("standing") == F.col("highest")).alias("owns")
-    return held.join(owners, "product_id").select(*witness, "product_id", "cells", owns)
+def _holdings(sightings: DataFrame, ordinary: DataFrame, witness: list[str]) -> DataFrame:
+    """Per witness and product in a crowd: in how many ``cells`` it has it, and whether it ``owns`` it."""
+    sizes = sightings.groupBy(witness).agg(F.struct(F.sum("crowd"), *witness).alias("standing"))
+    held = (
+        sightings.groupBy(*witness, "product_id")
+        .agg(F.count("*").alias("cells"), F.avg("crowd").alias("crowd"))
+        .join(sizes, witness)
+    )
+    products = (
+        held.unionByName(ordinary.select("product_id"), allowMissingColumns=True)
+        .groupBy("product_id", "standing")
+        .count()
+        .groupBy("product_id")
+        .agg(F.max("standing").alias("highest"), (F.sum("count") - 1).alias("elsewhere"))
+    )
+    owns = (F.col("standing") == F.col("highest")) & (F.col("crowd") > F.col("elsewhere"))
+    return held.join(products, "product_id").select(*witness, "product_id", "cells", owns.alias("owns"))
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:

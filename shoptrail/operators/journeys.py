@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import percentage
-from shoptrail.functions.events import SESSION, STAGES, has_session, is_type, stage_order, time_if
+from shoptrail.functions.arithmetic import money_total, percentage
+from shoptrail.functions.events import SESSION, STAGES, has_session, is_type, revenue, stage_order, time_if
 from shoptrail.functions.times import HOUR, month_label, month_start, time_slice
 from shoptrail.operators.ordering import aggregate_as_of
 from shoptrail.operators.skew import per_key
@@ -139,6 +139,35 @@ def purchase_last_view(events: DataFrame) -> DataFrame:
     )
 
 
+def landing_products(events: DataFrame) -> DataFrame:
+    """For each product that sessions start by viewing: how many bounce, how many buy, and for how much.
+
+    A session lands on its earliest view, the lowest product among equals. It bounces if all its
+    events are views of that product. Its whole revenue counts, whatever it bought.
+    """
+    first_view = F.min(F.when(is_type("view"), F.struct("event_time", "product_id")))
+    only_that = F.bool_and(is_type("view")) & (F.min("product_id") == F.max("product_id"))
+    return (
+        events.where(has_session())
+        .groupBy(*SESSION)
+        .agg(
+            first_view["product_id"].alias("landing"),
+            only_that.alias("bounced"),
+            F.bool_or(is_type("purchase")).alias("bought"),
+            revenue().alias("revenue"),
+        )
+        .where(F.col("landing").isNotNull())
+        .groupBy(F.col("landing").alias("product_id"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if("bounced").alias("bounces"),
+            F.count_if("bought").alias("purchasing_sessions"),
+            money_total("revenue").alias("revenue"),
+        )
+        .withColumn("bounce_rate", percentage(F.col("bounces"), F.col("sessions")))
+    )
+
+
 def session_paths(events: DataFrame) -> DataFrame:
     """The routes that sessions take through the stages, such as 'view>cart>view', with counts.
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import money_total, percentage
+from shoptrail.functions.arithmetic import money_total, percentage, whole_quotient
 from shoptrail.functions.catalog import CATEGORY_DEPTH, UNCATEGORIZED, department, non_empty
 from shoptrail.functions.events import is_type, revenue, stage_counts
 from shoptrail.functions.times import HOUR, day_of, month_label, month_start, time_slice
-from shoptrail.operators.ordering import top_per_group
+from shoptrail.operators.ordering import top_per_group, with_next, with_running_total
 from shoptrail.operators.skew import per_key
 from shoptrail.sources.scratch import materialize
 
@@ -123,6 +123,45 @@ def category_brand_share(events: DataFrame, leaders: int = 5) -> DataFrame:
     )
 
 
+def brand_switching(events: DataFrame) -> DataFrame:
+    """Per category, how often a purchase of one brand is followed by the buyer's next of another.
+
+    Only purchases with a code and a brand count, in order of time and then brand, and equal ones
+    count once. Staying with a brand is listed too, so ``share`` is then the brand's repeat rate.
+    """
+    purchases = events.where(is_type("purchase") & (F.col("brand") != "") & (F.col("category_code") != ""))
+    origin = ["category_code", "from_brand"]
+    flows = materialize(
+        with_next(purchases, ["user_id", "category_code"], ["event_time", "brand"])
+        .where(F.col("next").isNotNull())
+        .groupBy("category_code", F.col("brand").alias("from_brand"), F.col("next.brand").alias("to_brand"))
+        .agg(F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"))
+    )
+    leaving = flows.groupBy(origin).agg(F.sum("purchases").alias("all_purchases"))
+    share = percentage(F.col("purchases"), F.col("all_purchases")).alias("share")
+    return flows.join(leaving, origin).select(*flows.columns, share)
+
+
+def product_revenue_classes(events: DataFrame) -> DataFrame:
+    """Products with revenue, best first: class A until 80% of it is reached, B until 95%, then C."""
+    sales = materialize(
+        events.where(is_type("purchase"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("purchases"), revenue().alias("revenue"))
+        .where(F.col("revenue") > 0)
+    )
+    cents = (F.col("revenue") * 100).cast("long")
+    all_cents = sales.agg(F.sum(cents)).scalar()
+    ranked = with_running_total(sales, [F.desc("revenue"), "product_id"], cents, "reached")
+    share_before = whole_quotient((F.col("reached") - cents) * 100, all_cents)
+    revenue_class = F.when(share_before < 80, "A").when(share_before < 95, "B").otherwise("C")
+    return ranked.select(
+        *sales.columns,
+        percentage(F.col("reached"), all_cents).alias("cumulative_share"),
+        revenue_class.alias("revenue_class"),
+    )
+
+
 def product_price_history(events: DataFrame) -> DataFrame:
     """Each product's periods of one price. Where prices clash at an instant, the highest counts."""
     prices = events.where(F.col("price").isNotNull()).select(

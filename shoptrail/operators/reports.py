@@ -17,12 +17,13 @@ MAX_LIST_LENGTH = 100
 
 def funnel_report(funnel: DataFrame) -> DataFrame:
     """The stages that have events, from view to purchase."""
-    return funnel.select(
+    stages = funnel.select(
         F.col("event_type").alias("stage"),
         stage_order().alias("stage_order"),
         "event_count",
         "unique_users",
-    ).orderBy("stage_order")
+    )
+    return _three_rows_by("stage_order", stages)
 
 
 def top_converting_products(conversion: DataFrame, limit: int = 20) -> DataFrame:
@@ -55,20 +56,21 @@ def top_abandoned_products(abandoned: DataFrame, limit: int = 20) -> DataFrame:
 
 def session_report(segments: DataFrame) -> DataFrame:
     """The segments without revenue: purchasers, non-purchasers, then all users."""
-    return segments.select(
+    figures = segments.select(
         F.col("user_type").alias("user_segment"),
         place_in(SEGMENTS, "user_type").alias("segment_order"),
         F.col("avg_session_duration_seconds").cast("double"),
         F.col("avg_events_per_session").cast("double"),
         F.col("session_count").alias("total_sessions"),
         F.col("user_count").alias("total_users"),
-    ).orderBy("segment_order")
+    )
+    return _three_rows_by("segment_order", figures)
 
 
 def session_detail_report(segments: DataFrame) -> DataFrame:
     """The segments in alphabetical order, with revenue and with the duration also in minutes."""
     seconds = F.col("avg_session_duration_seconds")
-    return segments.select(
+    figures = segments.select(
         "user_type",
         place_in(tuple(sorted(SEGMENTS)), "user_type").alias("list_position"),
         "user_count",
@@ -78,7 +80,8 @@ def session_detail_report(segments: DataFrame) -> DataFrame:
         "avg_events_per_session",
         "avg_revenue_per_session",
         "total_revenue",
-    ).orderBy("list_position")
+    )
+    return _three_rows_by("list_position", figures)
 
 
 def brand_trend(
@@ -130,6 +133,11 @@ def brand_purchase_totals(trends: DataFrame) -> DataFrame:
     return trends.groupBy("brand").agg(F.sum("purchases").alias("total_purchases"))
 
 
+def _three_rows_by(order: str, rows: DataFrame) -> DataFrame:
+    """Sort a view of at most three rows in place, sparing the two jobs of a distributed sort."""
+    return rows.coalesce(1).sortWithinPartitions(order)
+
+
 def _checked(limit: int) -> int:
     if not 1 <= limit <= MAX_LIST_LENGTH:
         raise ValueError(f"limit must be between 1 and {MAX_LIST_LENGTH}, not {limit}")

@@ -54,6 +54,19 @@ def recount_users(warehouse: Warehouse) -> DataFrame:
     return users
 
 
+def recount_user_sessions(warehouse: Warehouse) -> DataFrame:
+    """Set the session totals of ``users`` from ``sessions``, leaving the other counters."""
+    table = warehouse.table("users")
+    return table.update(counters.user_session_counts(table.read(), warehouse.read("sessions")))
+
+
+def add_user_events(events: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
+    """Add a named batch to the event and purchase totals of the users that ``users`` has."""
+    return _apply_once(
+        warehouse.table("users"), batch, lambda users: counters.user_event_counters(users, events, reset=False)
+    )
+
+
 def upsert_products(events: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
     """Add a named batch of events to ``products``, inserting new products."""
     brands, categories = warehouse.read("brands"), warehouse.read("categories")

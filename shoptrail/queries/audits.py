@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import MonthRange
 from shoptrail.operators import audits, quality
 from shoptrail.queries import shared_sql as sql
+from shoptrail.queries.workspace import EXPORT_PERIOD
 from shoptrail.sources.shop import Shop
+from shoptrail.streaming.feed import MAX_CLOCK_GAP
 
 
 def _as_stored(shop: Shop) -> dict[str, DataFrame]:
@@ -115,3 +118,77 @@ SELECT {sql.MONTH} AS event_month, event_type, sum(copies)::BIGINT AS row_count,
     coalesce(sum(price * (copies - 1)), 0)::DECIMAL(20, 2) AS surplus_amount
 FROM (SELECT *, count(*) AS copies FROM shop_events GROUP BY ALL) GROUP BY 1, 2
 """
+
+
+def dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the events' distinct brands, category codes, users and products, to size a load."""
+    return audits.dimension_counts(Shop(spark, data_dir).events())
+
+
+DIMENSION_COUNTS_SQL = f"""
+SELECT brands, categories, users, products FROM ({EVENT_PROFILE_SQL}) WHERE event_month = 'all'
+"""
+
+
+def validate_events(spark: SparkSession, data_dir: str, period: MonthRange = EXPORT_PERIOD) -> DataFrame:
+    """Hold the typed staging rows to the fact table's rules, and count the verdicts per month."""
+    return audits.verdict_counts(quality.validate_events(Shop(spark, data_dir).events(), period))
+
+
+VALIDATE_EVENTS_SQL = f"""
+SELECT {sql.MONTH} AS event_month, CASE {sql.VALUE_FAULTS}
+        WHEN {sql.MONTH} NOT BETWEEN '2019-10' AND '2020-04' THEN 'out_of_range' ELSE 'sound'
+    END AS verdict, count(*) AS row_count
+FROM shop_events GROUP BY 1, 2
+"""
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """List prices that aren't positive or are tenfold off the usual one, and the revenue they distort."""
+    return audits.price_outliers(Shop(spark, data_dir).events(), factor)
+
+
+PRICE_OUTLIERS_SQL = f"""
+WITH prices AS (
+    SELECT product_id, {sql.MONTH} AS event_month, price, count(*) AS event_count,
+        count(*) FILTER (event_type = 'purchase') AS purchases
+    FROM shop_events WHERE price IS NOT NULL GROUP BY 1, 2, 3)
+SELECT product_id, event_month, price, usual_price,
+    CASE WHEN price <= 0 THEN 'not_positive' WHEN price >= 10 * usual_price THEN 'too_high'
+        WHEN 10 * price <= usual_price THEN 'too_low' END AS fault,
+    event_count, purchases, ((price - usual_price) * purchases)::DECIMAL(20, 2) AS excess_revenue
+FROM prices
+LEFT JOIN (SELECT product_id, event_month, first(price ORDER BY event_count DESC, price) AS usual_price
+           FROM prices WHERE price > 0 GROUP BY 1, 2) USING (product_id, event_month)
+WHERE fault IS NOT NULL
+"""
+
+
+def split_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List sessions that cross a month end, whose stored duration is only their longest piece."""
+    return audits.split_sessions(Shop(spark, data_dir).events())
+
+
+SPLIT_SESSIONS_SQL = f"""
+SELECT session_id, user_id, months, session_duration_seconds AS stored_seconds, span_seconds, event_count
+FROM ({sql.sessions()})
+JOIN (SELECT {sql.SESSION_ID} AS session_id, user_id, count(DISTINCT {sql.MONTH}) AS months,
+          (epoch_us(max(event_time)) - epoch_us(min(event_time)) + 500000) // 1000000 AS span_seconds
+      FROM shop_events GROUP BY user_session, user_id) USING (session_id, user_id)
+WHERE months > 1
+"""
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how late and how often the feed delivers, and so what the windowed streams ignore."""
+    return audits.feed_lateness(Shop(spark, data_dir).feed(), MAX_CLOCK_GAP)
+
+
+FEED_LATENESS_SQL = f"""
+SELECT received_at::DATE AS date, count(DISTINCT event_id) AS event_count,
+    count(*) - event_count AS redeliveries, count(DISTINCT event_id) FILTER (delay < 0) AS future_events,
+    count(DISTINCT event_id) FILTER (abs(delay) > 7200000000) AS untimely_events,
+    count(DISTINCT event_id) FILTER ({sql.MONTH} < strftime(received_at, '%Y-%m')) AS past_month_events,
+    max(delay) // 1000000 AS longest_delay_seconds
+FROM (SELECT *, epoch_us(received_at) - epoch_us(event_time) AS delay FROM event_feed) GROUP BY 1
+"""

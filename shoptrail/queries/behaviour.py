@@ -69,6 +69,22 @@ GROUP BY row_id, 1, 2, 3, 4
 """
 
 
+def landing_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each product as a way into the shop: sessions that start there, bounces and revenue."""
+    return journeys.landing_products(Shop(spark, data_dir).events())
+
+
+LANDING_PRODUCTS_SQL = f"""
+SELECT landing AS product_id, count(*) AS sessions, count(*) FILTER (kinds = 1) AS bounces,
+    count(*) FILTER (purchases > 0) AS purchasing_sessions, sum(paid)::DECIMAL(20, 2) AS revenue,
+    {sql.ratio("100 * bounces", "sessions")} AS bounce_rate
+FROM (SELECT first(product_id ORDER BY event_time, product_id) FILTER (event_type = 'view') AS landing,
+          count(DISTINCT (event_type, product_id)) AS kinds, {sql.stage_counts()}, {sql.REVENUE} AS paid
+      FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_id, user_session)
+WHERE landing IS NOT NULL GROUP BY 1
+"""
+
+
 def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the routes that sessions take through the view, cart and purchase stages."""
     return journeys.session_paths(Shop(spark, data_dir).events())

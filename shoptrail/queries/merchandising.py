@@ -65,6 +65,38 @@ FROM ranked AS leader WHERE place <= 5
 """
 
 
+def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which brands keep their buyers within a category, and to whom the others lose them."""
+    return merchandising.brand_switching(Shop(spark, data_dir).events())
+
+
+BRAND_SWITCHING_SQL = f"""
+SELECT * EXCLUDE (leaving), {sql.ratio("100 * purchases", "leaving")} AS share
+FROM (SELECT category_code, brand AS from_brand, to_brand, count(*) AS purchases,
+          count(DISTINCT user_id) AS buyers, sum(count(*)) OVER (PARTITION BY category_code, brand) AS leaving
+      FROM (SELECT *, lead(brand) OVER (
+                PARTITION BY user_id, category_code ORDER BY event_time, brand) AS to_brand
+            FROM (SELECT DISTINCT user_id, category_code, event_time, brand FROM shop_events
+                  WHERE event_type = 'purchase' AND brand <> '' AND category_code <> ''))
+      WHERE to_brand IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort products into the few that bring 80% of revenue, those that bring the next 15%, and the rest."""
+    return merchandising.product_revenue_classes(Shop(spark, data_dir).events())
+
+
+PRODUCT_REVENUE_CLASSES_SQL = f"""
+SELECT product_id, purchases, revenue, {sql.ratio("100 * reached", "whole")} AS cumulative_share,
+    CASE WHEN reached - revenue < 0.80 * whole THEN 'A' WHEN reached - revenue < 0.95 * whole THEN 'B'
+        ELSE 'C' END AS revenue_class
+FROM (SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_id) AS reached, sum(revenue) OVER () AS whole
+      FROM (SELECT product_id, count(*) AS purchases, {sql.REVENUE} AS revenue FROM shop_events
+            WHERE event_type = 'purchase' GROUP BY 1 HAVING revenue > 0))
+"""
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each product's price periods from the events; the product table keeps one price."""
     return merchandising.product_price_history(Shop(spark, data_dir).events())

@@ -128,6 +128,11 @@ def _is_bad_id(column: str) -> str:
 
 _PARSED_TIME = "try_strptime(event_time[:19], '%Y-%m-%d %H:%M:%S')"
 
+VALUE_FAULTS = """
+    WHEN length(event_type) > 20 OR length(category_code) > 500 OR length(brand) > 255 THEN 'too_long'
+    WHEN NOT regexp_full_match(user_session, '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}')
+        THEN 'bad_session'"""
+
 _FORMAT_FAULT = f"""CASE
     WHEN whole IS NOT TRUE THEN 'field_count'
     WHEN (event_time || event_type || product_id || user_id) IS NULL THEN 'missing_value'
@@ -137,10 +142,7 @@ _FORMAT_FAULT = f"""CASE
         OR price IS NOT NULL AND (try_cast(price AS DECIMAL(10, 2)) IS NULL
             OR abs(try_cast(price AS DECIMAL(18, 2))) >= 100000000
             OR NOT regexp_full_match(price, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')) THEN 'bad_number'
-    WHEN length(event_type) > 20 OR length(category_code) > 500 OR length(brand) > 255
-        THEN 'too_long'
-    WHEN NOT regexp_full_match(user_session, '(?i)[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}')
-        THEN 'bad_session' END"""
+    {VALUE_FAULTS} END"""
 
 # Data lines read by position, as text, with the fault in their format and their reject reason.
 LINES_BY_POSITION = f"""

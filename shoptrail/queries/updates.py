@@ -73,6 +73,36 @@ GROUP BY 1, 2, 3
 """
 
 
+def user_session_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Repair the stored users' session totals from the sessions table, without reading any event."""
+    return updates.recount_user_sessions(take_over(spark, data_dir, warehouse_dir, "users", "sessions"))
+
+
+USER_SESSION_COUNTS_SQL = """
+SELECT DISTINCT * REPLACE (
+    (SELECT count(DISTINCT session_id) FROM stored_sessions WHERE user_id = u.user_id) AS total_sessions)
+FROM stored_users AS u
+"""
+
+
+def user_event_counters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Add one delivery of the feed to the stored users' event and purchase totals, without a reset."""
+    events, warehouse = Shop(spark, data_dir).feed().distinct(), take_over(spark, data_dir, warehouse_dir, "users")
+    return updates.add_user_events(events, warehouse, delivery or f"feed of {data_dir}")
+
+
+USER_EVENT_COUNTERS_SQL = f"""
+SELECT DISTINCT user_id, first_seen, last_seen, total_sessions,
+    coalesce(total_events, 0) + coalesce(events, 0) AS total_events,
+    coalesce(total_purchases, 0) + coalesce(purchases, 0) AS total_purchases
+FROM stored_users
+LEFT JOIN (SELECT user_id, count(*) AS events, {sql.stage_counts()} FROM {sql.FEED_EVENTS} GROUP BY 1)
+    USING (user_id)
+"""
+
+
 def upsert_users(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Rates and means that are right to the last printed digit.
 
-``round(a / b, 2)`` rounds twice, once in the division and once afterwards, and can be off by
+A quotient that is rounded twice, once in the division and once afterwards, can be off by
 0.01. These helpers use a single integer division instead.
 """
 

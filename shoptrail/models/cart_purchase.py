@@ -14,6 +14,7 @@ from shoptrail.functions.events import STAGES, has_session, is_type, time_if
 from shoptrail.functions.times import instant, month_start
 from shoptrail.models.classifier import Classifier
 from shoptrail.operators.journeys import JOURNEY
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import materialize
 
 _TRACK_RECORDS = ("user_id", "product_id", "brand")
@@ -28,7 +29,8 @@ def score_carts(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     period = F.when(is_past, month_start("cart_time")).otherwise(F.lit(cutoff))
     carts = described = materialize(_carts(events, cutoff).withColumn("period", period))
     for key in _TRACK_RECORDS:
-        described = described.join(_track_record(carts, key, is_past), [key, "period"], "left")
+        record = materialize(_track_record(carts, key, is_past))
+        described = lookup_join(described, record, [key, "period"], "left")
     model = Classifier(
         model_path,
         {

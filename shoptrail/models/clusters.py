@@ -70,9 +70,10 @@ class ClusterModel:
 def fit_clusters(shoppers: DataFrame, clusters: int = 5) -> ClusterModel:
     """Cluster ``shopper_counts``. There are fewer clusters only if there are fewer distinct points."""
     logs = [F.log1p(name) for name in COUNTS]
+    spreads = (F.when(F.max(x) > F.min(x), F.stddev_pop(x)).otherwise(0.0) for x in logs)
     summary = shoppers.agg(
         F.array(*map(F.avg, logs)).alias("means"),
-        F.array(*(F.when(F.max(x) > F.min(x), F.stddev_pop(x)).otherwise(0.0) for x in logs)).alias("spreads"),
+        F.array(*spreads).alias("spreads"),
         F.array(*map(F.max, logs)).alias("highest"),
     ).first()
     if None in summary.means:
@@ -118,7 +119,8 @@ def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
         groups = sorted(placed.groupBy("own.cluster").agg(_mean_point()).collect())
         means = [mean for _, mean in groups]
         if len(means) < clusters:
-            worst = points.select(_nearest(means)["distance"].alias("gap"), "point").orderBy(F.desc("gap")).first()
+            gaps = points.withColumn("gap", _nearest(means)["distance"])
+            worst = gaps.orderBy(F.desc("gap"), "point").first()
             if worst.gap < 1e-24:
                 return sorted(means)
             means.append(worst.point)

@@ -5,7 +5,7 @@ level is its recent share of the shop's views, which a sale day hardly changes,
 median day, which a sale day doesn't change at all.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from statistics import mean, median
 
 from pyspark.sql import DataFrame
@@ -69,5 +69,5 @@ def _typical_week(views_by_age: dict[int, int]) -> list[float]:
     """The shop's median recent views on each weekday, beginning with that of the first forecast."""
     ages = range(1, min(max(views_by_age, default=1), _RHYTHM_WEEKS * _WEEK) + 1)
     any_day = mean(views_by_age.get(age, 0) for age in ages)
-    weekdays = ([views_by_age.get(age, 0) for age in ages if (age + day) % _WEEK == 0] for day in range(_WEEK))
+    weekdays = ([views_by_age.get(age, 0) for age in ages[_WEEK - 1 - day :: _WEEK]] for day in range(_WEEK))
     return [float(median(views or [any_day])) for views in weekdays]

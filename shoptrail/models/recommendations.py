@@ -18,6 +18,7 @@ from shoptrail.functions.catalog import department
 from shoptrail.functions.events import STAGES, is_type
 from shoptrail.functions.times import day_of, instant
 from shoptrail.operators.ordering import number_rows, top_per_group
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import materialize
 
 _CONTACT = ["user_id", "product_id"]
@@ -88,13 +89,17 @@ def _best_unmet(met: DataFrame, stock: DataFrame, interest: Column, limit: int)
     )
     score = F.col("interest") * F.col("popularity")
     last = F.col("first") + F.col("met") + limit - 1
-    ranges = materialize(
-        met.join(stock, "product_id")
+    placings = stock.groupBy("product_id").agg(F.collect_list("shelf").alias("shelves"))
+    use = (
+        lookup_join(met, placings, ["product_id"])
+        .withColumn("shelf", F.explode("shelves"))
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("met"))
-        .join(shelves, "shelf")
-        .select("user_id", interest.alias("interest"), "first", "end", last.alias("position"))
-        .join(stock, "position", "left")
+    )
+    reach = lookup_join(use, shelves, ["shelf"]).withColumns({"interest": interest, "position": last})
+    offers = stock.drop("shelf")
+    ranges = materialize(
+        lookup_join(reach, offers, ["position"], "left")
         .withColumn("floor", F.when(F.col("position") <= F.col("end"), score))
         .select("user_id", "interest", "first", F.least("position", "end").alias("last"), "floor")
     )
@@ -103,12 +108,14 @@ def _best_unmet(met: DataFrame, stock: DataFrame, interest: Column, limit: int)
     # A crawler has met most of the shop, so its range of positions is unrolled in two steps.
     starts = F.sequence("first", "last", F.lit(_POSITIONS_PER_ROW))
     positions = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, "last"))
-    scores = (
+    candidates = (
         ranges.join(floors, "user_id")
         .withColumn("start", F.explode(starts))
         .repartition("user_id", "start")
         .withColumn("position", F.explode(positions))
-        .join(stock, "position")
+    )
+    scores = (
+        lookup_join(candidates, offers, ["position"])
         .where(score >= F.col("needed"))
         .groupBy(_CONTACT)
         .agg(F.max(score).alias("score"))

@@ -54,9 +54,8 @@ def product_vectors(events: DataFrame, size: int = 32, sweeps: int = 6) -> DataF
         numItemBlocks=blocks,
         seed=0,
     ).fit(contexts)
-    learned = materialize(
-        browsed.join(model.userFactors, "id").select("product_id", "moves", _unit(F.col("features")).alias("vector"))
-    )
+    factors = model.userFactors.select("id", _unit(F.col("features")).alias("vector"))
+    learned = materialize(browsed.join(factors, "id"))
     mean = learned.agg(F.array(*(F.avg(F.col("vector")[axis]) for axis in range(size))).alias("mean"))
     return everything.join(learned, "product_id", "left").select(
         "product_id",
@@ -68,7 +67,8 @@ def product_vectors(events: DataFrame, size: int = 32, sweeps: int = 6) -> DataF
 def similar_products(vectors: DataFrame, product_id: int, limit: int = 10) -> DataFrame:
     """The other products whose vectors have the highest cosine ``similarity`` to one product's."""
     is_wanted = F.col("product_id") == product_id
-    others = vectors.where(~is_wanted).withColumn("wanted", vectors.where(is_wanted).select("vector").scalar())
+    wanted = vectors.where(is_wanted).select("vector").scalar()
+    others = vectors.where(~is_wanted).withColumn("wanted", wanted)
     scored = others.select("product_id", _dot(F.col("vector"), F.col("wanted")).alias("similarity"))
     return top_rows(scored.dropna(), [F.desc("similarity"), "product_id"], limit)
 

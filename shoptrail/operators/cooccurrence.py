@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import SESSION
 from shoptrail.functions.times import MICROSECOND, microseconds, time_slice
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import materialize
 
 # A cell with more rows than this is crowded.
@@ -53,11 +54,11 @@ def shared_pairs(
     if crowded.isEmpty():
         return _seen_twice(finder.neighbours(placed))
 
-    ordinary = placed.join(crowded, _CELL, "left_anti")
+    ordinary = lookup_join(placed, crowded, _CELL, "left_anti")
     # The cells beside a crowded one are treated both ways, so no link across the border is lost.
     around = materialize(finder.toward(crowded, -1, 0, 1).groupBy(_CELL).agg(F.max("count").alias("crowd")))
     sightings = materialize(
-        placed.join(around, _CELL)
+        lookup_join(placed, around, _CELL)
         .groupBy(*_CELL, "crowd", "product_id")
         .agg(F.min("clock").alias("first"), F.max("clock").alias("last"))
     )

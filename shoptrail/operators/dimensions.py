@@ -11,6 +11,7 @@ from shoptrail.functions.arithmetic import exact_ratio, or_zero
 from shoptrail.functions.catalog import category_levels, display_labels, non_empty
 from shoptrail.functions.times import elapsed, month_label, month_start
 from shoptrail.operators.ordering import number_rows
+from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import BRANDS, CATEGORIES, PRICE, PRODUCTS, TEXT, TIME
 
 PRODUCT_COUNTERS = ("total_views", "total_carts", "total_purchases")
@@ -74,23 +75,27 @@ def product_attributes(product_listings: DataFrame) -> DataFrame:
 def dim_products(attributes: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Product attributes with ids in place of names, and counters at 0."""
     return (
-        with_category_id(with_brand_id(attributes, brands), categories)
+        with_lookup_ids(attributes, brands, categories)
         .withColumns({"current_price": F.col("price"), **_zeros(PRODUCT_COUNTERS)})
         .select(PRODUCTS.names)
     )
 
 
-def with_brand_id(rows: DataFrame, brands: DataFrame) -> DataFrame:
-    """Add the id of each row's ``brand``: the lowest if there are several, null if unknown."""
-    ids = brands.groupBy(F.col("brand_name").alias("brand")).agg(F.min("brand_id").alias("brand_id"))
-    return rows.join(ids, "brand", "left")
+def brand_ids(brands: DataFrame) -> DataFrame:
+    """Each ``brand`` name with its id; the lowest if it has several."""
+    return brands.groupBy(F.col("brand_name").alias("brand")).agg(F.min("brand_id").alias("brand_id"))
 
 
-def with_category_id(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add the lowest id of each row's ``category_code``; that of "no category" if unknown."""
+def with_lookup_ids(rows: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add the lowest ids of each row's ``brand`` and ``category_code``.
+
+    An unknown brand has no id, and an unknown code has that of "no category".
+    """
     lowest_id = F.min("category_id").alias("category_id")
     no_category = categories.where(F.col("category_code").isNull()).agg(lowest_id).scalar()
-    keyed = rows.join(categories.groupBy("category_code").agg(lowest_id), "category_code", "left")
+    branded = lookup_join(rows, brand_ids(brands), ["brand"], "left")
+    category_ids = categories.groupBy("category_code").agg(lowest_id)
+    keyed = lookup_join(branded, category_ids, ["category_code"], "left")
     return keyed.withColumn("category_id", F.coalesce("category_id", no_category))
 
 
@@ -106,13 +111,15 @@ def product_labels(products: DataFrame, brands: DataFrame, categories: DataFrame
 
 def new_brands(events: DataFrame, brands: DataFrame) -> DataFrame:
     """Rows for the brands that the lookup lacks, numbered on from its highest id."""
-    unknown = events.join(brands, F.col("brand") == F.col("brand_name"), "left_anti")
+    named = events.select("brand").distinct().join(brand_ids(brands), "brand", "left")
+    unknown = named.where(F.col("brand_id").isNull())
     return _continue_ids(dim_brands(unknown), brands, "brand_id")
 
 
 def new_categories(events: DataFrame, categories: DataFrame) -> DataFrame:
     """Rows for the category codes that the lookup lacks, numbered on from its highest id."""
-    unknown = events.join(categories, "category_code", "left_anti")
+    codes = events.groupBy("category_code").agg(F.min("event_time").alias("event_time"))
+    unknown = codes.join(categories, "category_code", "left").where(F.col("category_id").isNull())
     added = dim_categories(unknown).where(F.col("category_code").isNotNull())
     return _continue_ids(added, categories, "category_id").select(CATEGORIES.names)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import session_id
 from shoptrail.functions.times import month_label, month_start
-from shoptrail.operators.dimensions import with_brand_id, with_category_id
+from shoptrail.operators.dimensions import with_lookup_ids
 from shoptrail.schemas import EVENTS, KEYED_EVENTS
 
 
@@ -30,6 +30,6 @@ def normalized_events(events: DataFrame, brands: DataFrame, categories: DataFram
 
     ``event_id`` is unique within one evaluation; write the result once to make it permanent.
     """
-    keyed = with_category_id(with_brand_id(events.select(EVENTS.names), brands), categories)
+    keyed = with_lookup_ids(events.select(EVENTS.names), brands, categories)
     ids = {"event_id": F.monotonically_increasing_id(), "session_id": session_id()}
     return keyed.withColumns(ids).select(KEYED_EVENTS.names)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import or_zero, total
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import materialize
 
 # Steps of a walk that run as one Spark plan between two convergence checks.
@@ -46,7 +47,7 @@ def _mirrored(links: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
-    return links.join(lowest, "node")
+    return lookup_join(links, materialize(lowest), ["node"])
 
 
 def _forms_stars(links: DataFrame) -> bool:

@@ -9,7 +9,7 @@ from shoptrail.functions.arithmetic import money_total, percentage
 from shoptrail.functions.events import SESSION, STAGES, has_session, is_type, revenue, stage_order, time_if
 from shoptrail.functions.times import HOUR, month_label, month_start, time_slice
 from shoptrail.operators.ordering import aggregate_as_of
-from shoptrail.operators.skew import per_key
+from shoptrail.operators.skew import lookup_join, per_key
 from shoptrail.sources.scratch import materialize
 
 # One product within one session.
@@ -22,36 +22,43 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     """Per month of first views: journeys viewed, then carted, then purchased, in that order.
 
     A journey is purchased exactly if one of its carts lies between its first view and its last
-    purchase, so aggregates decide it and no session has to be sorted. Equal times are in order.
+    purchase, equal times included. Its first and last cart nearly always settle that, so no session
+    is sorted; the carts in between are looked at only where those two lie on either side.
     """
+
+    def converts(cart_time: str) -> Column:
+        return F.col(cart_time).between(F.col("first_view"), F.col("last_purchase"))
+
     steps = events.where(has_session() & is_type(*STAGES))
-    journeys = (
+    is_open = F.expr("first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart")
+    open_case = F.when(is_open, F.struct(*JOURNEY, "first_view", "last_purchase")).alias("open_case")
+    tallies = materialize(
         steps.groupBy(JOURNEY)
         .agg(
             F.min(time_if("view")).alias("first_view"),
+            F.min(time_if("cart")).alias("first_cart"),
             F.max(time_if("cart")).alias("last_cart"),
             F.max(time_if("purchase")).alias("last_purchase"),
         )
         .where(F.col("first_view").isNotNull())
-        .withColumn("carted", F.col("last_cart") >= F.col("first_view"))
-        .withColumn("may_convert", F.col("carted") & (F.col("last_purchase") >= F.col("first_view")))
+        .groupBy(month_start("first_view").alias("month"), open_case)
+        .agg(
+            F.count("*").alias("viewed"),
+            F.count_if(F.col("last_cart") >= F.col("first_view")).alias("carted"),
+            F.count_if(converts("first_cart") | converts("last_cart")).alias("purchased"),
+        )
     )
-    purchased = (
-        steps.where(is_type("cart"))
-        .join(journeys.where("may_convert"), JOURNEY)
-        .where(F.col("event_time").between(F.col("first_view"), F.col("last_purchase")))
-        .select(*JOURNEY, "first_view", F.lit(True).alias("purchased"))
+    open_cases = tallies.where(F.col("open_case").isNotNull()).select("month", "open_case.*")
+    closed_cases = (
+        lookup_join(steps.where(is_type("cart")), open_cases, JOURNEY)
+        .where(converts("event_time"))
+        .select(*JOURNEY, "month", F.lit(1).alias("purchased"))
         .distinct()
     )
     return (
-        journeys.unionByName(purchased, allowMissingColumns=True)
-        .groupBy(month_start("first_view").alias("event_month"))
-        .agg(
-            F.count_if(F.col("purchased").isNull()).alias("viewed"),
-            F.count_if("carted").alias("carted"),
-            F.count("purchased").alias("purchased"),
-        )
-        .withColumn("event_month", month_label("event_month"))
+        tallies.unionByName(closed_cases, allowMissingColumns=True)
+        .groupBy(month_label("month").alias("event_month"))
+        .agg(*(F.sum(name).alias(name) for name in ("viewed", "carted", "purchased")))
         .withColumn("conversion_rate", percentage(F.col("purchased"), F.col("viewed")))
     )
 

@@ -8,6 +8,7 @@ from shoptrail.functions.catalog import department, non_empty
 from shoptrail.functions.events import SESSION, STAGES, has_session, is_type, stage_order
 from shoptrail.operators import graphs
 from shoptrail.operators.ordering import top_per_group, with_next
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import materialize
 
 # Tokens that stand for "no session" and so link nobody.
@@ -133,18 +134,18 @@ def linked_users(events: DataFrame) -> DataFrame:
     A token's users are linked to its lowest user rather than to each other, so links stay linear.
     """
     uses = events.where(~F.col("user_session").isin(*PLACEHOLDER_TOKENS)).select(*SESSION)
-    shared_tokens = (
+    shared_tokens = materialize(
         uses.groupBy("user_session")
         .agg(F.min("user_id").alias("lowest"), F.max("user_id").alias("highest"))
         .where("lowest < highest")
     )
-    links = uses.distinct().join(shared_tokens, "user_session").select("user_id", "lowest")
+    links = lookup_join(uses, shared_tokens, ["user_session"]).select("user_id", "lowest")
     linked = graphs.connected_components(links).toDF("user_id", "group_id")
-    return (
+    grouped = (
         events.select("user_id")
         .distinct()
         .join(linked, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
-        .join(linked.groupBy("group_id").count(), "group_id", "left")
-        .select("user_id", "group_id", (or_zero("count") + 1).alias("group_size"))
     )
+    sized = lookup_join(grouped, linked.groupBy("group_id").count(), ["group_id"], "left")
+    return sized.select("user_id", "group_id", (or_zero("count") + 1).alias("group_size"))

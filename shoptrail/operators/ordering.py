@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, time_slice
-from shoptrail.operators.skew import per_key
+from shoptrail.operators.skew import lookup_join, per_key
 from shoptrail.sources.scratch import checkpoint, materialize
 
 # How the results of an aggregate over two stretches of time combine.
@@ -84,14 +84,13 @@ def aggregate_as_of(
     def split(hot: DataFrame) -> DataFrame:
         totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
         sliced = hot.withColumn("slice", time_slice(time, HOUR))
-        earlier = Window.partitionBy(*keys).orderBy(direction("slice"))
-        before_slice = F.struct(
-            *(
-                value.alias(name)
-                for name, value in running(earlier.rowsBetween(Window.unboundedPreceding, -1)).items()
-            )
+        by_slice = Window.partitionBy(*keys).orderBy(direction("slice"))
+        carried = (
+            sliced.groupBy(*keys, "slice")
+            .agg(*totals)
+            .withColumns(running(by_slice.rowsBetween(Window.unboundedPreceding, -1)))
+            .select(*keys, "slice", F.struct(*measures).alias("carried"))
         )
-        carried = sliced.groupBy(*keys, "slice").agg(*totals).select(*keys, "slice", before_slice.alias("carried"))
         answers = (
             sliced.groupBy(*keys, "slice", time)
             .agg(*totals, F.bool_or(wanted).alias("is_wanted"))
@@ -103,7 +102,7 @@ def aggregate_as_of(
             )
             .select(*keys, time, *measures)
         )
-        return hot.where(wanted).drop(*measures).join(materialize(answers), [*keys, time])
+        return lookup_join(hot.where(wanted).drop(*measures), materialize(answers), [*keys, time])
 
     return per_key(rows, keys, whole, split)
 

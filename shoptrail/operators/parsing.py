@@ -15,7 +15,9 @@ from shoptrail.functions.catalog import non_empty
 from shoptrail.functions.fields import split_record, typed_value
 from shoptrail.functions.times import MonthRange
 from shoptrail.operators.quality import REQUIRED_COLUMNS, any_of, first_fault, value_faults
+from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import LONG, PRICE, STAGING
+from shoptrail.sources.scratch import materialize
 
 # The ways in which spreadsheets and data-frame libraries spell a missing value.
 MISSING_VALUE_TOKENS = (
@@ -72,8 +74,8 @@ def parse_by_header(
         return F.when(~text.isin(absent), text)
 
     texts = {name: text_of(name) for name in STAGING.names}
-    parsed = _parse(lines.join(layouts, "file_path", "left"), texts, F.col("width"), period=None)
-    return parsed.drop("width", "place")
+    laid_out = lookup_join(lines, materialize(layouts), ["file_path"], "left")
+    return _parse(laid_out, texts, F.col("width"), period=None).drop("width", "place")
 
 
 def _parse(

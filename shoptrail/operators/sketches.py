@@ -61,7 +61,7 @@ def brand_overlap(events: DataFrame, brands: int = 20) -> DataFrame:
     counts = events.where(F.col("brand").isNotNull()).groupBy("brand").count()
     busiest = counts.orderBy(F.desc("count"), "brand").limit(brands)
     audiences = (
-        events.join(busiest, "brand", "left_semi")
+        events.join(F.broadcast(busiest), "brand", "left_semi")
         .groupBy("brand")
         .agg(F.theta_sketch_agg("user_id", _LOG_SLOTS).alias("users"))
         .agg(F.sort_array(F.collect_list(F.struct("brand", "users"))).alias("audiences"))

@@ -1,4 +1,8 @@
-"""Sending the few very large keys down a path that splits them, and all others down a cheaper one."""
+"""Keeping hot keys out of single tasks, while all other keys take the cheapest path.
+
+Adaptive execution splits a skewed join only if nothing before or after it relies on its partitions,
+and never splits a window. These helpers don't depend on it.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,28 +11,68 @@ from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import materialize
 
-# The session setting for the number of rows above which a key is split, and its default.
+# The session setting for the number of rows above which a key is hot, and its default.
 HOT_KEY_SETTING = "spark.shoptrail.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
+# The session setting for the most rows of a narrow table that are broadcast, and its default.
+BROADCAST_SETTING = "spark.shoptrail.broadcastRows"
+BROADCAST_ROWS = 300_000
+
 # A key at the limit has about this many rows in the sample, so one of twice the size is missed
 # less than once in ten million times.
 _SAMPLED_AT_LIMIT = 50
 
+# This bounds the broadcast list of hot keys. Any further key holds under 0.001% of the rows.
+_MOST_HOT_KEYS = 100_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], whole: Transform, split: Transform) -> DataFrame:
     """Apply ``whole`` to the rows of ordinary keys and ``split`` to those of hot keys.
 
-    The two compute the same result, but only ``whole`` may gather a key in one task. A sample
-    estimates the keys' sizes; it picks the path, while every row is processed on one of them.
+    The two compute the same result, but only ``whole`` may gather a key in one task.
+    """
+    hot = _hot_keys(rows, keys)
+    if hot is None:
+        return whole(rows)
+    return whole(_matched(rows, hot, "left_anti")).unionByName(split(_matched(rows, hot, "left_semi")))
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of rows that may be skewed to a narrow ``table`` with one row per key.
+
+    A table that is counted and found small is broadcast. Of a larger one only the hot keys' rows
+    are, and the rest is joined by shuffling. ``table`` is read twice, so it should be stored.
     """
     keys = list(keys)
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    if table.count() <= _setting(rows, BROADCAST_SETTING, BROADCAST_ROWS):
+        return rows.join(F.broadcast(table), keys, how)
+    hot = _hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
+    hot_entries = F.broadcast(_matched(table, hot, "left_semi"))
+    shuffled = _matched(rows, hot, "left_anti").join(table, keys, how)
+    return shuffled.unionByName(_matched(rows, hot, "left_semi").join(hot_entries, keys, how))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with many rows, if any. Their sizes are estimated, which picks a path but drops no row."""
+    limit = _setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sizes = rows.select(keys).sample(fraction, seed=0).groupBy(keys).count()
-    hot = materialize(sizes.where(F.col("count") > limit * fraction).select(keys))
-    if hot.isEmpty():
-        return whole(rows)
-    return whole(rows.join(hot, keys, "left_anti")).unionByName(split(rows.join(hot, keys, "left_semi")))
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    large = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    hot = materialize(large.select(*keys))
+    return None if hot.isEmpty() else hot
+
+
+def _matched(rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to the hot keys, among which there may be null."""
+    listed = hot.toDF(*(f"hot_{key}" for key in hot.columns))
+    same = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in hot.columns]
+    return rows.join(F.broadcast(listed), same, how)
+
+
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arithmetic import money_total, or_zero
 from shoptrail.functions.events import SESSION, has_session, is_type, revenue
 from shoptrail.functions.times import HOUR, MICROSECOND, day_of, microseconds, slice_start, time_slice
-from shoptrail.operators.skew import per_key
+from shoptrail.operators.skew import lookup_join, per_key
 from shoptrail.sources.scratch import materialize
 
 VISIT_GAP = timedelta(minutes=30)
@@ -48,7 +48,8 @@ def inactivity_visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFram
     def split(hot: DataFrame) -> DataFrame:
         spans = token_spans(hot)
         slices = spans.groupBy(user_slice).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        return totalled(spans.join(numbered(slices).select(*user_slice, "visit_no"), user_slice))
+        numbers = materialize(numbered(slices).select(*user_slice, "visit_no"))
+        return totalled(lookup_join(spans, numbers, user_slice))
 
     return per_key(events, ["user_id"], lambda rows: totalled(numbered(token_spans(rows))), split)
 
@@ -103,7 +104,7 @@ def crawler_days(
         .select(user_day)
         .distinct()
     )
-    candidates = dated.join(suspects, user_day, "left_semi")
+    candidates = lookup_join(dated, suspects, user_day, "left_semi")
 
     # An instant also counts in the hour before its own if a span from that hour reaches it.
     hours = F.array_distinct(F.array(time_slice("event_time", HOUR), time_slice("span_start", HOUR)))

@@ -10,9 +10,10 @@ from shoptrail.functions.events import revenue
 from shoptrail.functions.times import MonthRange, month_label
 from shoptrail.operators import audits, parsing
 from shoptrail.operators.facts import project_events
+from shoptrail.operators.skew import lookup_join
 from shoptrail.session import run_together
 from shoptrail.sources.exports import CsvExports
-from shoptrail.sources.scratch import checkpoint, materialize, spooled
+from shoptrail.sources.scratch import checkpoint, spooled
 from shoptrail.sources.warehouse import Warehouse
 
 OUTSIDE = "outside"
@@ -39,8 +40,8 @@ def accepted_files(
             lambda: warehouse.replace("file_report", verdicts),
             lambda: warehouse.replace("quarantine", parsing.rejected_lines(parsed)),
         )
-        refused = report.where(~F.col("accepted"))
-        yield parsing.sound_rows(parsed).join(refused, "file_name", "left_anti")
+        refused = report.where(~F.col("accepted")).select("file_name")
+        yield lookup_join(parsing.sound_rows(parsed), refused, ["file_name"], "left_anti")
 
 
 def load_strict(exports: CsvExports, warehouse: Warehouse) -> DataFrame:
@@ -56,9 +57,7 @@ def load_strict(exports: CsvExports, warehouse: Warehouse) -> DataFrame:
 
 def load_lenient(exports: CsvExports, warehouse: Warehouse) -> DataFrame:
     """Replace ``staging`` with every sound line, read by header, and ``quarantine`` with the rest."""
-    # Once the headers' size is known, Spark broadcasts them instead of shuffling the lines.
-    headers = materialize(exports.headers())
-    with _parsed_once(parsing.parse_by_header(exports.data_lines(), headers)) as parsed:
+    with _parsed_once(parsing.parse_by_header(exports.data_lines(), exports.headers())) as parsed:
         staging, _ = run_together(
             warehouse.spark,
             lambda: warehouse.replace("staging", parsing.sound_rows(parsed)),

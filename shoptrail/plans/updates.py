@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import day_of
 from shoptrail.operators import counters, sessions, views
 from shoptrail.operators.facts import months_of, project_events, with_month
+from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.views import TREND_KEY
 from shoptrail.sources.scratch import spooled
 from shoptrail.sources.warehouse import Table, Warehouse
@@ -63,7 +64,9 @@ def recount_user_sessions(warehouse: Warehouse) -> DataFrame:
 def add_user_events(events: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
     """Add a named batch to the event and purchase totals of the users that ``users`` has."""
     return _apply_once(
-        warehouse.table("users"), batch, lambda users: counters.user_event_counters(users, events, reset=False)
+        warehouse.table("users"),
+        batch,
+        lambda users: counters.user_event_counters(users, events, reset=False),
     )
 
 
@@ -114,9 +117,8 @@ def refresh_touched_brand_days(feed: DataFrame, warehouse: Warehouse, delivery:
     if not changes.includes(delivery):
         with spooled(feed.select(day_of().alias("date"), "brand").distinct()) as touched:
             events = warehouse.read("events", months).withColumn("date", day_of())
-            fresh = views.brand_daily_trends(
-                events.join(touched, key, "left_semi"), warehouse.read("brands")
-            )
+            affected = lookup_join(events, touched, key, "left_semi")
+            fresh = views.brand_daily_trends(affected, warehouse.read("brands"))
             known = trends.read(months).select(*key, F.lit(False).alias("is_new"))
             changes.replace(fresh.join(known, key, "left").fillna({"is_new": True}), {delivery: 0})
     if not trends.includes(delivery):

@@ -91,7 +91,8 @@ PRODUCT_REVENUE_CLASSES_SQL = f"""
 SELECT product_id, purchases, revenue, {sql.ratio("100 * reached", "whole")} AS cumulative_share,
     CASE WHEN reached - revenue < 0.80 * whole THEN 'A' WHEN reached - revenue < 0.95 * whole THEN 'B'
         ELSE 'C' END AS revenue_class
-FROM (SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_id) AS reached, sum(revenue) OVER () AS whole
+FROM (SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_id) AS reached,
+          sum(revenue) OVER () AS whole
       FROM (SELECT product_id, count(*) AS purchases, {sql.REVENUE} AS revenue FROM shop_events
             WHERE event_type = 'purchase' GROUP BY 1 HAVING revenue > 0))
 """

@@ -89,7 +89,8 @@ def user_event_counters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Add one delivery of the feed to the stored users' event and purchase totals, without a reset."""
-    events, warehouse = Shop(spark, data_dir).feed().distinct(), take_over(spark, data_dir, warehouse_dir, "users")
+    events = Shop(spark, data_dir).feed().distinct()
+    warehouse = take_over(spark, data_dir, warehouse_dir, "users")
     return updates.add_user_events(events, warehouse, delivery or f"feed of {data_dir}")
 
 

@@ -12,6 +12,7 @@ together, which is what makes every job safe to rerun. A table has one writer at
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -165,8 +166,8 @@ class Table:
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite what appends have scattered over more than ``max_folders`` folders."""
         current = self.current()
-        months = [_month_of(folder) for folder in current.folders]
-        scattered = {month for month in months if months.count(month) > max_folders}
+        folder_counts = Counter(map(_month_of, current.folders))
+        scattered = {month for month, count in folder_counts.items() if count > max_folders}
         if None in scattered:
             self.update(current.read().hint("rebalance"))
         elif scattered:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.times import elapsed
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.exports import CsvExports, restore_exports
 from shoptrail.streaming.feed import read_feed
 
@@ -40,7 +41,7 @@ def replay_feed(recording: DataFrame, inbox: str, stream: Stream, deliveries: in
 def replay_exports(lines: DataFrame, inbox: str, stream: Stream, deliveries: int = DELIVERIES) -> None:
     """Land the archived CSV exports that ``inbox`` doesn't hold yet, a share of them at a time."""
     exports = CsvExports(lines.sparkSession, inbox)
-    missing = lines.join(exports.file_names(), "file_name", "left_anti")
+    missing = lookup_join(lines, exports.file_names(), ["file_name"], "left_anti")
     writer = None
     for part in range(deliveries):
         restore_exports(missing.where(F.pmod(F.hash("file_name"), F.lit(deliveries)) == part), inbox)

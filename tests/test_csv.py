@@ -16,7 +16,7 @@ from shoptrail.sources.exports import CsvExports, restore_exports
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
-from tests.shops import HEADER, event, frame, token
+from tests.shops import HEADER, NOON, event, frame, token
 
 SOUND = ["2020-01-15 12:00:00 UTC", "view", "1", "2", "a.b", "acme", "9.99", "3", token(1)]
 JANUARY = MonthRange("2020-01", "2020-01")
@@ -62,7 +62,7 @@ def test_a_line_is_refused_for_its_first_fault(spark):
 def test_values_are_unquoted_rounded_and_not_trimmed(spark):
     text = line(category_code=" NA ", brand='"say ""hi"", ok"', price="-1.005", user_session=token(1).upper())
     row = parsed(spark, [text]).select(schemas.STAGING.names).first()
-    assert row == (datetime(2020, 1, 15, 12), "view", 1, 2, " NA ", 'say "hi", ok', Decimal("-1.01"), 3, token(1))
+    assert row == (NOON, "view", 1, 2, " NA ", 'say "hi", ok', Decimal("-1.01"), 3, token(1))
 
 
 def test_typed_events_are_held_to_the_same_rules(spark):
@@ -115,7 +115,8 @@ def test_a_file_split_over_many_tasks_keeps_its_one_header(spark, folder, tmp_pa
         return ",".join(text.split(",")[::-1])
 
     records = [mirrored(line(user_id=str(user))) for user in range(300)]
-    (folder / "a.csv").write_text("\n".join([mirrored(HEADER), *records[:150], *[HEADER] * 60, *records[150:]]))
+    records[150:150] = [HEADER] * 60
+    (folder / "a.csv").write_text("\n".join([mirrored(HEADER), *records]))
     session = child_session(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
     exports, warehouse = CsvExports(session, str(folder)), Warehouse(session, str(tmp_path / "warehouse"))
     assert exports.data_lines().rdd.getNumPartitions() > 10

@@ -92,7 +92,8 @@ def crowd(spark):
 def test_large_audiences_are_estimated_within_a_few_percent(crowd):
     assert sketches.funnel_reach(crowd).first().approx_users == pytest.approx(300_000, rel=0.03)
     assert sketches.brand_overlap(crowd).first()[2:] == pytest.approx((300_000, 100_000), abs=9000)
-    ten_days = sketches.brand_reach_between(sketches.brand_day_sketches(crowd), date(2020, 1, 3), date(2020, 1, 12))
+    daily = sketches.brand_day_sketches(crowd)
+    ten_days = sketches.brand_reach_between(daily, date(2020, 1, 3), date(2020, 1, 12))
     assert [row[1:] for row in ten_days.collect()] == [(10, pytest.approx(100_000, rel=0.03))] * 2
 
 

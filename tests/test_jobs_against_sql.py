@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shoptrail.cli import jobs
-from shoptrail.operators.skew import HOT_KEY_SETTING
+from shoptrail.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from shoptrail.session import child_session
 from tests.comparison import assert_matches_sql, statement_of
 
@@ -14,6 +14,7 @@ JOBS = jobs()
 # On the odd shop, plan as if the data were large: split keys, no broadcasts, no merged partitions.
 AS_IF_LARGE = {
     HOT_KEY_SETTING: "8",
+    BROADCAST_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -95,7 +95,7 @@ def test_departments_are_inferred_without_the_products_own_codes(spark, events,
 
 
 @pytest.mark.parametrize("trained_before, expected", [(date(2020, 2, 1), "toys"), (date(2019, 1, 1), None)])
-def test_a_product_without_clues_gets_a_department_if_any_is_known(spark, warehouse, trained_before, expected):
+def test_a_product_without_clues_gets_any_known_department(spark, warehouse, trained_before, expected):
     rows = [event(product=1, category_code="toys.cars"), event(product=2, user=2, category_code=".odd")]
     inferred = departments.infer_departments(frame(spark, rows), trained_before, warehouse.model_path("tiny"))
     assert inferred.where("product_id = 2").collect() == [(2, None, expected, 1.0 if expected else 0.0)]

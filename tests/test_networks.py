@@ -44,10 +44,12 @@ def assert_exact_chances(events):
         for (_, stage, product), following in zip(steps, [*steps[1:], (None, 0, "exit")]):
             if stage < 2:
                 moves[product]["success" if following[1] == 2 else following[2]] += 1
-    shares = np.array([[out[target] / out.total() for target in [*moves, "success"]] for out in moves.values()])
+    targets = [*moves, "success"]
+    shares = np.array([[out[target] / out.total() for target in targets] for out in moves.values()])
     exact = dict(zip(moves, np.linalg.solve(np.eye(len(moves)) - shares[:, :-1], shares[:, -1])))
     found = networks.product_purchase_chance(events).collect()
-    assert_same_rows([row[:3] for row in found], [(p, out.total(), out["success"]) for p, out in moves.items()])
+    counts = [(product, out.total(), out["success"]) for product, out in moves.items()]
+    assert_same_rows([row[:3] for row in found], counts)
     assert {row.product_id: row.purchase_chance for row in found} == pytest.approx(exact, rel=1e-3, abs=1e-15)
 
 
@@ -89,8 +91,9 @@ def test_cliques_joined_by_single_moves_are_separate_communities(spark):
     cliques = [range(start, start + 6) for start in (10, 20, 30)]
     pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [(15, 20), (25, 30), (99,)]
     rows = [row for session, pair in enumerate(pairs) for row in walk(session, pair)]
-    found = networks.product_communities(frame(spark, rows)).select("product_id", "community_id", "community_size")
-    assert_same_rows(found, [(product, clique[0], 6) for clique in cliques for product in clique] + [(99, 99, 1)])
+    found = networks.product_communities(frame(spark, rows))
+    expected = [(product, clique[0], 6) for clique in cliques for product in clique] + [(99, 99, 1)]
+    assert_same_rows(found.select("product_id", "community_id", "community_size"), expected)
 
 
 def test_communities_fit_the_browsing_better_than_the_departments_do(spark, sample_dir):

@@ -12,7 +12,7 @@ from shoptrail.cli import jobs
 from shoptrail.functions.events import SESSION
 from shoptrail.operators.cooccurrence import shared_pairs
 from shoptrail.operators.ordering import number_rows, with_next
-from shoptrail.operators.skew import HOT_KEY_SETTING, per_key
+from shoptrail.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, lookup_join, per_key
 from shoptrail.session import child_session
 from tests.comparison import assert_matches_sql, assert_same_rows, statement_of
 from tests.shops import event, frame, token
@@ -35,6 +35,19 @@ def test_only_a_hot_key_takes_the_split_path(spark):
     assert dict(paths.collect()) == {"split": 200_000, "whole": 400_000}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_is_joined_without_gathering_hot_or_null_keys(spark, how):
+    settings = {HOT_KEY_SETTING: "100", BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = child_session(spark, {**settings, "spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = session.range(3000, numPartitions=8).selectExpr(key, "id")
+    table = session.range(1500).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, table, ["key"], how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    tasks = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 400
+
+
 @pytest.mark.parametrize("hot_above", ["1", "1000000"])
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
 def test_a_job_gives_one_answer_on_either_path(spark, odd_dir, name, hot_above):
@@ -59,7 +72,7 @@ def test_the_next_row_is_found_across_empty_hours(spark, hot_above):
 
 
 def test_rows_are_numbered_across_many_ranges(spark):
-    session = child_session(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"})
+    session = child_session(spark, {"spark.sql.adaptive.enabled": "false"})
     numbered = number_rows(session.range(1000), [F.desc("id")], "number")
     assert_same_rows(numbered, [(value, 1000 - value) for value in range(1000)])
 

@@ -41,7 +41,8 @@ def test_a_redelivery_is_dropped_months_later_but_a_late_event_is_kept(deliver,
 def test_the_funnel_is_readable_after_each_batch_and_counts_a_user_once_a_month(deliver, spark):
     deliver(totals.sales_funnel, event(event_id=1))
     assert spark.table("live_sales_funnel").collect() == [("view", 1, 1, 1)]
-    deliver(totals.sales_funnel, event(event_id=1), event(product=2, event_id=2), event(at=30 * DAY, event_id=3))
+    next_month = event(at=30 * DAY, event_id=3)
+    deliver(totals.sales_funnel, event(event_id=1), event(product=2, event_id=2), next_month)
     assert spark.table("live_sales_funnel").collect() == [("view", 3, 2, 3)]
 
 

@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.operators.facts import project_events
 from shoptrail.sources.folders import Folder
@@ -35,7 +34,7 @@ def test_drafts_and_failed_writes_stay_invisible(spark, warehouse):
     table.replace(spark.range(3))
     table.draft(spark.range(5))
     with pytest.raises(Exception, match="broken row"):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("broken row")).otherwise(1)))
+        table.replace(spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) AS id"))
     assert table.read().count() == 3
     assert len(table.superseded_paths()) == 2
 
@@ -67,7 +66,7 @@ def test_replacing_a_month_leaves_the_files_of_the_others(spark, warehouse):
 def test_appends_remember_their_batches_until_a_rebuild(spark, warehouse):
     table = warehouse.table("events")
     table.append(events_in(spark, 1), {"feed": 4})
-    table.append(events_in(spark, 1).withColumn("event_id", F.lit(7)), {"late": 0})
+    table.append(events_in(spark, 1).selectExpr("*", "7 AS event_id"), {"late": 0})
     table.compact()
     assert [table.includes("feed", batch) for batch in (3, 4, 5)] == [True, True, False]
     assert len(table.current().folders) == 1

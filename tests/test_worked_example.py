@@ -149,7 +149,8 @@ def test_a_day_of_only_unpriced_purchases_has_no_revenue(built):
 
 
 def test_a_brand_matches_in_any_case_between_inclusive_dates(built):
-    trend = reports.brand_trend(built.read("brand_daily_trends"), "ACME", date(2019, 11, 1), date(2019, 11, 3))
+    start, end = date(2019, 11, 1), date(2019, 11, 3)
+    trend = reports.brand_trend(built.read("brand_daily_trends"), "ACME", start, end)
     assert lines(trend) == [
         "2019-11-01 Acme 0 0 0 0.0 1",
         "2019-11-01 acme 1 0 1 20.0 1",

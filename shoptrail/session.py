@@ -12,9 +12,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Most joins here feed an aggregation; split their hot keys even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small input, such as one delivery, spread over more than one or two tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Refreshes, streams and iterations run the same plans again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Iterative jobs write a checkpoint per pass; Spark drops each once it is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression doubles the time to build a plan.
+    # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

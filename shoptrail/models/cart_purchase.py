@@ -23,15 +23,9 @@ _TRACK_RECORDS = ("user_id", "product_id", "brand")
 _PRIOR_CARTS = 4
 
 
-def score_carts(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Learn from the events before ``cutoff``, store the model, and score the carts from then on."""
-    is_past = F.col("cart_time") < instant(cutoff)
-    period = F.when(is_past, month_start("cart_time")).otherwise(F.lit(cutoff))
-    carts = described = materialize(_carts(events, cutoff).withColumn("period", period))
-    for key in _TRACK_RECORDS:
-        record = materialize(_track_record(carts, key, is_past))
-        described = lookup_join(described, record, [key, "period"], "left")
-    model = Classifier(
+def cart_classifier(model_path: str) -> Classifier:
+    """The model that is, or will be, stored at ``model_path``."""
+    return Classifier(
         model_path,
         {
             "log_price": F.log1p(F.greatest("price", F.lit(0))),
@@ -40,6 +34,17 @@ def score_carts(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
             **{f"{key}_odds": F.col(f"{key}_odds") for key in _TRACK_RECORDS},
         },
     )
+
+
+def score_carts(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+    """Learn from the events before ``cutoff``, store the model, and score the carts from then on."""
+    is_past = F.col("cart_time") < instant(cutoff)
+    period = F.when(is_past, month_start("cart_time")).otherwise(F.lit(cutoff))
+    carts = described = materialize(_carts(events, cutoff).withColumn("period", period))
+    for key in _TRACK_RECORDS:
+        record = materialize(_track_record(carts, key, is_past))
+        described = lookup_join(described, record, [key, "period"], "left")
+    model = cart_classifier(model_path)
     model.train(described.where(is_past), F.col("bought_by_cutoff"))
     return model.score(described.where(~is_past)).select(*JOURNEY, "cart_time", "bought", "score")
 

@@ -81,29 +81,39 @@ def _ranked(stock: DataFrame) -> DataFrame:
     return materialize(number_rows(stock, ["shelf", F.desc("popularity"), "product_id"], "position"))
 
 
-def _best_unmet(met: DataFrame, stock: DataFrame, interest: Column, limit: int) -> DataFrame:
+def _score() -> Column:
+    return F.col("interest") * F.col("popularity")
+
+
+def _ranges(met: DataFrame, stock: DataFrame, interest: Column, limit: int) -> DataFrame:
+    """Per user and used shelf, the ``first`` and ``last`` position at which its best unmet products lie.
+
+    A range that fits on its shelf holds ``limit`` unmet products that score its ``floor`` or more.
+    """
+    placings = stock.groupBy("product_id").agg(F.collect_list("shelf").alias("shelves"))
     shelves = stock.groupBy("shelf").agg(
         F.min("position").alias("first"),
         F.max("position").alias("end"),
         F.sum("popularity").alias("shelf_popularity"),
     )
-    score = F.col("interest") * F.col("popularity")
-    last = F.col("first") + F.col("met") + limit - 1
-    placings = stock.groupBy("product_id").agg(F.collect_list("shelf").alias("shelves"))
     use = (
         lookup_join(met, placings, ["product_id"])
         .withColumn("shelf", F.explode("shelves"))
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("met"))
     )
-    reach = lookup_join(use, shelves, ["shelf"]).withColumns({"interest": interest, "position": last})
-    offers = stock.drop("shelf")
-    ranges = materialize(
-        lookup_join(reach, offers, ["position"], "left")
-        .withColumn("floor", F.when(F.col("position") <= F.col("end"), score))
+    reach = lookup_join(use, shelves, ["shelf"]).withColumns(
+        {"interest": interest, "position": F.col("first") + F.col("met") + limit - 1}
+    )
+    return (
+        lookup_join(reach, stock.select("position", "popularity"), ["position"], "left")
+        .withColumn("floor", F.when(F.col("position") <= F.col("end"), _score()))
         .select("user_id", "interest", "first", F.least("position", "end").alias("last"), "floor")
     )
-    # A range that fits on its shelf holds enough unmet products, so nothing below its end is needed.
+
+
+def _best_unmet(met: DataFrame, stock: DataFrame, interest: Column, limit: int) -> DataFrame:
+    ranges = materialize(_ranges(met, stock, interest, limit))
     floors = ranges.groupBy("user_id").agg(or_zero(F.max("floor")).alias("needed"))
     # A crawler has met most of the shop, so its range of positions is unrolled in two steps.
     starts = F.sequence("first", "last", F.lit(_POSITIONS_PER_ROW))
@@ -115,10 +125,10 @@ def _best_unmet(met: DataFrame, stock: DataFrame, interest: Column, limit: int)
         .withColumn("position", F.explode(positions))
     )
     scores = (
-        lookup_join(candidates, offers, ["position"])
-        .where(score >= F.col("needed"))
+        lookup_join(candidates, stock.drop("shelf"), ["position"])
+        .where(_score() >= F.col("needed"))
         .groupBy(_CONTACT)
-        .agg(F.max(score).alias("score"))
+        .agg(F.max(_score()).alias("score"))
         .join(met, _CONTACT, "left_anti")
     )
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], limit)

@@ -18,14 +18,10 @@ _TRAINING_MONTHS = 2
 _RECENT_DAYS = (14, 30, 60)
 
 
-def score_users(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Learn from the events before ``cutoff``, store the model, and score every user seen by then.
-
-    ``returned`` says whether the user has an event in the month that starts at ``cutoff``.
-    """
-    histories = materialize(_histories(events, cutoff))
+def return_classifier(model_path: str) -> Classifier:
+    """The model that is, or will be, stored at ``model_path``."""
     idle, tenure = (F.datediff("as_of", day_of(name)) for name in ("last_seen", "first_seen"))
-    model = Classifier(
+    return Classifier(
         model_path,
         {
             "idle": F.log(idle),
@@ -38,6 +34,15 @@ def score_users(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
             **{f"days_{span}": F.log1p(f"days_{span}") for span in _RECENT_DAYS},
         },
     )
+
+
+def score_users(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+    """Learn from the events before ``cutoff``, store the model, and score every user seen by then.
+
+    ``returned`` says whether the user has an event in the month that starts at ``cutoff``.
+    """
+    histories = materialize(_histories(events, cutoff))
+    model = return_classifier(model_path)
     model.train(histories.where(F.col("as_of") < cutoff), F.col("returned"))
     scored = model.score(histories.where(F.col("as_of") == cutoff))
     return scored.select("user_id", "last_seen", "returned", "score")

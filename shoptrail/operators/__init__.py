@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them touches the warehouse."""
+"""Transformations from DataFrames to DataFrames. None of them touches the warehouse.
+
+Most only build a plan. Those that iterate, reuse a result or check sizes run Spark jobs when called.
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import SESSION, has_session, is_type
 from shoptrail.operators.cooccurrence import both_ways, shared_pairs
 from shoptrail.operators.ordering import top_per_group
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import materialize
 
 
@@ -60,7 +61,7 @@ def frequent_category_sets(
 
     # A row is a set that some equal baskets hold, with their categories that sort after it.
     held = materialize(
-        bought.join(common_codes, "category_code", "left_semi")
+        lookup_join(bought, common_codes, ["category_code"], "left_semi")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("category_code")).alias("rest"))
         .where(F.size("rest") > 1)
@@ -78,7 +79,7 @@ def frequent_category_sets(
             counts = held.groupBy(members).agg(F.sum("buyers").alias("buyers"))
             frequent = materialize(counts.where(F.col("buyers") >= needed))
             found.append(frequent.select(F.array(*members).alias("category_codes"), "buyers"))
-            held = held.join(frequent, members, "left_semi")
+            held = lookup_join(held, frequent, members, "left_semi")
     return reduce(DataFrame.union, found).select(
         "category_codes",
         F.size("category_codes").alias("set_size"),

@@ -83,6 +83,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
             ),
         )
     )
+    # This window has no partitions, but only one row per day of the calendar.
     counts = {name: F.sum(name).over(Window.orderBy("date")) for name in _ROLLING_COUNTS}
     return changes.withColumns(counts).where("has_events").drop("has_events")
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import STAGES, is_type
@@ -11,6 +11,7 @@ from shoptrail.operators.views import with_segments
 
 # Sketches have 2**14 slots, which gives a relative standard error of about 0.8%.
 _LOG_SLOTS = 14
+_MERGE_LANES = 512
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -19,11 +20,18 @@ def funnel_reach(events: DataFrame) -> DataFrame:
     """Per stage: exact events, and estimated distinct users and products over the whole period."""
     return (
         events.where(is_type(*STAGES))
+        .withColumn("lane", _merge_lane())
+        .groupBy("event_type", "lane")
+        .agg(
+            F.count("*").alias("events"),
+            F.hll_sketch_agg("user_id", _LOG_SLOTS).alias("users"),
+            F.hll_sketch_agg("product_id", _LOG_SLOTS).alias("products"),
+        )
         .groupBy("event_type")
         .agg(
-            F.count("*").alias("event_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _LOG_SLOTS)).alias("approx_users"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("product_id", _LOG_SLOTS)).alias("approx_products"),
+            F.sum("events").alias("event_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+            F.hll_sketch_estimate(F.hll_union_agg("products")).alias("approx_products"),
         )
     )
 
@@ -62,8 +70,11 @@ def brand_overlap(events: DataFrame, brands: int = 20) -> DataFrame:
     busiest = counts.orderBy(F.desc("count"), "brand").limit(brands)
     audiences = (
         events.join(F.broadcast(busiest), "brand", "left_semi")
-        .groupBy("brand")
+        .withColumn("lane", _merge_lane())
+        .groupBy("brand", "lane")
         .agg(F.theta_sketch_agg("user_id", _LOG_SLOTS).alias("users"))
+        .groupBy("brand")
+        .agg(F.theta_union_agg("users", _LOG_SLOTS).alias("users"))
         .agg(F.sort_array(F.collect_list(F.struct("brand", "users"))).alias("audiences"))
     )
     later = F.slice("audiences", F.col("index") + 2, brands)
@@ -110,17 +121,26 @@ def heavy_products(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     cut = 0.9 * min_share
     counters, most_above_cut = int(40 / min_share), int(1 / (0.8 * min_share)) + 1
-    leaders = F.expr(f"approx_top_k(product_id, {most_above_cut}, {counters})")
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {counters})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(products), {most_above_cut})")
     return (
         events.where(is_type("view"))
-        .groupBy(month_start().alias("month"))
-        .agg(F.count("*").alias("month_views"), leaders.alias("leaders"))
+        .withColumn("lane", _merge_lane())
+        .groupBy(month_start().alias("month"), "lane")
+        .agg(F.count("*").alias("views"), sketch.alias("products"))
+        .groupBy("month")
+        .agg(F.sum("views").alias("month_views"), leaders.alias("leaders"))
         .select("month", "month_views", F.inline("leaders").alias("product_id", "approx_views"))
         .where(F.col("approx_views") >= F.col("month_views") * cut)
         .select(month_label("month").alias("event_month"), "product_id", "month_views", "approx_views")
     )
 
 
+def _merge_lane() -> Column:
+    """Spreads the merging of one group's sketches, of which every input task yields one."""
+    return F.spark_partition_id() % _MERGE_LANES
+
+
 def _reach(sketches: DataFrame, *keys: str) -> DataFrame:
     return sketches.groupBy(*keys).agg(
         F.count("*").alias("active_days"),

@@ -5,8 +5,9 @@ and never splits a window. These helpers don't depend on it.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import materialize
@@ -19,11 +20,7 @@ HOT_KEY_ROWS = 50_000
 BROADCAST_SETTING = "spark.shoptrail.broadcastRows"
 BROADCAST_ROWS = 300_000
 
-# A key at the limit has about this many rows in the sample, so one of twice the size is missed
-# less than once in ten million times.
-_SAMPLED_AT_LIMIT = 50
-
-# This bounds the broadcast list of hot keys. Any further key holds under 0.001% of the rows.
+# A hot key must also hold one part in this many of all hot rows, which bounds their number.
 _MOST_HOT_KEYS = 100_000
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -34,14 +31,14 @@ def per_key(rows: DataFrame, keys: Sequence[str], whole: Transform, split: Trans
 
     The two compute the same result, but only ``whole`` may gather a key in one task.
     """
-    hot = _hot_keys(rows, keys)
+    hot = _HotKeys.find(rows, keys)
     if hot is None:
         return whole(rows)
-    return whole(_matched(rows, hot, "left_anti")).unionByName(split(_matched(rows, hot, "left_semi")))
+    return whole(hot.exclude(rows)).unionByName(split(hot.keep(rows)))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join of rows that may be skewed to a narrow ``table`` with one row per key.
+    """An inner, left, semi or anti join of skewed rows to a narrow ``table`` with one row per key.
 
     A table that is counted and found small is broadcast. Of a larger one only the hot keys' rows
     are, and the rest is joined by shuffling. ``table`` is read twice, so it should be stored.
@@ -49,29 +46,36 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     keys = list(keys)
     if table.count() <= _setting(rows, BROADCAST_SETTING, BROADCAST_ROWS):
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows, keys)
+    hot = _HotKeys.find(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
-    hot_entries = F.broadcast(_matched(table, hot, "left_semi"))
-    shuffled = _matched(rows, hot, "left_anti").join(table, keys, how)
-    return shuffled.unionByName(_matched(rows, hot, "left_semi").join(hot_entries, keys, how))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with many rows, if any. Their sizes are estimated, which picks a path but drops no row."""
-    limit = _setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    large = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    hot = materialize(large.select(*keys))
-    return None if hot.isEmpty() else hot
-
-
-def _matched(rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join to the hot keys, among which there may be null."""
-    listed = hot.toDF(*(f"hot_{key}" for key in hot.columns))
-    same = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in hot.columns]
-    return rows.join(F.broadcast(listed), same, how)
+    shuffled = hot.exclude(rows).join(table, keys, how)
+    return shuffled.unionByName(hot.keep(rows).join(F.broadcast(hot.keep(table)), keys, how))
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """The hashes of the keys with many rows. A collision merely treats one more key as hot."""
+
+    key_hash: Column
+    hashes: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "_HotKeys | None":
+        # The cast makes another table's keys hash alike even if their type is narrower.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        sizes = rows.groupBy(key_hash.alias("hot_hash")).count()
+        large = materialize(sizes.where(F.col("count") > _setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)))
+        (hot_rows,) = large.agg(F.sum("count")).first()
+        if hot_rows is None:
+            return None
+        return cls(key_hash, large.where(F.col("count") * _MOST_HOT_KEYS >= hot_rows).select("hot_hash"))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.hashes), self.key_hash == F.col("hot_hash"), "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.hashes), self.key_hash == F.col("hot_hash"), "left_anti")
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

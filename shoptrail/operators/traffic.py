@@ -79,6 +79,7 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(F.sum("starts").alias("starts"), F.sum("change").alias("change"), peak.alias("peak"))
     )
+    # This window has no partitions, but only one row per hour of the calendar.
     open_before = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
     return hours.select(
         slice_start(F.col("hour"), HOUR).alias("hour_start"),

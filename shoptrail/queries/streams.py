@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.times import MonthRange
@@ -12,20 +12,18 @@ from shoptrail.schemas import SESSIONS
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.warehouse import MONTH, Warehouse
 from shoptrail.streaming import ingest, totals, windows
-from shoptrail.streaming.replay import replay_exports, replay_feed
+from shoptrail.streaming.replay import receipt_order, recorded_order, replay_exports, replay_feed
 
 
 def _replay(
     stream: Callable[[DataFrame, Warehouse], DataStreamWriter],
-    spark: SparkSession,
+    order: Column,
     data_dir: str,
-    path: str | None,
-    *tables: str,
-) -> Warehouse:
-    warehouse = take_over(spark, data_dir, path, *tables)
+    warehouse: Warehouse,
+) -> None:
+    recording = Shop(warehouse.spark, data_dir).feed()
     inbox = warehouse.folder / "inbox" / stream.__name__
-    replay_feed(Shop(spark, data_dir).feed(), inbox.path, lambda feed: stream(feed, warehouse))
-    return warehouse
+    replay_feed(recording, order, inbox.path, lambda feed: stream(feed, warehouse))
 
 
 def stream_csv_files(
@@ -52,7 +50,9 @@ FROM ({sql.LINES_BY_POSITION}) GROUP BY file_name
 
 def stream_event_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the live feed to the monthly fact table, each event exactly once."""
-    return _replay(ingest.event_fact, spark, data_dir, warehouse_dir).read("events")
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _replay(ingest.event_fact, recorded_order(), data_dir, warehouse)
+    return warehouse.read("events")
 
 
 STREAM_EVENT_FACT_SQL = f"SELECT *, {sql.MONTH} AS event_month FROM {sql.FEED_EVENTS}"
@@ -60,7 +60,9 @@ STREAM_EVENT_FACT_SQL = f"SELECT *, {sql.MONTH} AS event_month FROM {sql.FEED_EV
 
 def stream_sales_funnel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the sales funnel current from the live feed."""
-    return _replay(totals.sales_funnel, spark, data_dir, warehouse_dir).read("live_sales_funnel")
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _replay(totals.sales_funnel, recorded_order(), data_dir, warehouse)
+    return warehouse.read("live_sales_funnel")
 
 
 STREAM_SALES_FUNNEL_SQL = sql.funnel(sql.FEED_EVENTS)
@@ -68,7 +70,8 @@ STREAM_SALES_FUNNEL_SQL = sql.funnel(sql.FEED_EVENTS)
 
 def stream_brand_trends(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the daily brand trends current from the live feed, correcting past days for late events."""
-    warehouse = _replay(totals.brand_trends, spark, data_dir, warehouse_dir, "brands")
+    warehouse = take_over(spark, data_dir, warehouse_dir, "brands")
+    _replay(totals.brand_trends, recorded_order(), data_dir, warehouse)
     return warehouse.read("live_brand_trends").drop(MONTH)
 
 
@@ -77,7 +80,8 @@ STREAM_BRAND_TRENDS_SQL = sql.trends(sql.FEED_EVENTS)
 
 def stream_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a sessions table current from the live feed."""
-    warehouse = _replay(totals.session_table, spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _replay(totals.session_table, recorded_order(), data_dir, warehouse)
     return totals.live_sessions(warehouse).read().select(SESSIONS.names)
 
 
@@ -88,7 +92,8 @@ def stream_product_counters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add live views, carts and purchases to the counters of the stored products."""
-    warehouse = _replay(totals.product_counters, spark, data_dir, warehouse_dir, "products")
+    warehouse = take_over(spark, data_dir, warehouse_dir, "products")
+    _replay(totals.product_counters, recorded_order(), data_dir, warehouse)
     return totals.live_products(warehouse).read()
 
 
@@ -107,7 +112,9 @@ _TIMELY_EVENTS = """(
 
 def stream_cart_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Raise an alert for each cart event that no purchase follows within an hour."""
-    return windows.all_cart_alerts(_replay(windows.cart_alerts, spark, data_dir, warehouse_dir))
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _replay(windows.cart_alerts, receipt_order(), data_dir, warehouse)
+    return windows.all_cart_alerts(warehouse)
 
 
 STREAM_CART_ALERTS_SQL = f"""
@@ -123,7 +130,8 @@ def stream_trending_products(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Show the five most viewed products of the last hour, every quarter of an hour."""
-    warehouse = _replay(windows.trending_products, spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _replay(windows.trending_products, receipt_order(), data_dir, warehouse)
     return warehouse.read("trending_products").drop(MONTH)
 
 
@@ -141,7 +149,9 @@ GROUP BY window_start, product_id QUALIFY list_position <= 5
 
 def stream_visits(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Close and publish each user's visit after 30 minutes without activity."""
-    return windows.all_visits(_replay(windows.visits, spark, data_dir, warehouse_dir))
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _replay(windows.visits, receipt_order(), data_dir, warehouse)
+    return windows.all_visits(warehouse)
 
 
 STREAM_VISITS_SQL = f"SELECT * EXCLUDE (visit_no, tokens) FROM ({sql.visits(_TIMELY_EVENTS)})"

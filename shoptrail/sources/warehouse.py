@@ -15,6 +15,7 @@ import json
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -224,5 +225,5 @@ class Warehouse:
         return stored
 
     def model_path(self, name: str) -> str:
-        """A new location for a trained model; earlier ones stay where they are."""
-        return (self.folder / "_models" / name / uuid4().hex).path
+        """A new location for a trained model. Earlier ones stay, and their names sort by age."""
+        return (self.folder / "models" / name / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}").path

@@ -16,6 +16,9 @@ MAX_CLOCK_GAP = timedelta(hours=2)
 # How far first deliveries may be out of ``received_at`` order for those jobs.
 MAX_DISORDER = timedelta(minutes=10)
 
+# The session setting for a stream's number of state partitions. It is fixed at the first start.
+STATE_PARTITIONS_SETTING = "spark.shoptrail.statePartitions"
+
 _STREAM_SETTINGS = {
     # Watermarks need zoned timestamps, and only UTC converts every zone-less one without loss.
     "spark.sql.session.timeZone": "UTC",
@@ -36,12 +39,11 @@ _STREAM_SETTINGS = {
 def stream_session(spark: SparkSession) -> SparkSession:
     """A child session set up for stateful streams.
 
-    A stream keeps the number of state partitions that it first starts with. That is
-    ``spark.sql.shuffle.partitions`` where it has been set, and otherwise one per core.
+    Every state partition costs files in every batch, and none are merged at run time. So there is
+    one per core, unless ``STATE_PARTITIONS_SETTING`` says otherwise.
     """
-    key = "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(key, None) or str(spark.sparkContext.defaultParallelism)
-    return child_session(spark, {**_STREAM_SETTINGS, key: partitions})
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    return child_session(spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions})
 
 
 def read_feed(spark: SparkSession, folder: str, **source_options: str) -> DataFrame:

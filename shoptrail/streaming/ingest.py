@@ -19,12 +19,12 @@ def event_fact(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def csv_files(lines: DataFrame, warehouse: Warehouse, period: MonthRange | None) -> DataStreamWriter:
-    """Append sound CSV lines to ``events`` and faulty ones to ``quarantine``, with their file name."""
+    """Append sound CSV lines to ``events`` and faulty ones to ``stream_quarantine``, with their file name."""
 
     def publish(batch: MicroBatch) -> None:
         outputs = {
             "events": project_events(parsing.sound_rows(batch.rows), "file_name"),
-            "quarantine": parsing.rejected_lines(batch.rows),
+            "stream_quarantine": parsing.rejected_lines(batch.rows),
         }
         for name, rows in outputs.items():
             if batch.is_new_to(warehouse.table(name)):
@@ -35,12 +35,12 @@ def csv_files(lines: DataFrame, warehouse: Warehouse, period: MonthRange | None)
 
 
 def file_progress(warehouse: Warehouse) -> DataFrame:
-    """Per streamed file: its rows in ``events`` and in ``quarantine``, and the months it loaded."""
-    if not warehouse.table("quarantine").includes("csv_files"):
+    """Per streamed file: its rows in ``events`` and in ``stream_quarantine``, and the months it loaded."""
+    if not warehouse.table("stream_quarantine").includes("csv_files"):
         columns = "file_name string, loaded_rows long, rejected_rows long, months long"
         return warehouse.spark.createDataFrame([], columns)
     loaded = warehouse.read("events").select("file_name", MONTH)
-    rejected = warehouse.read("quarantine").select("file_name", "reject_reason")
+    rejected = warehouse.read("stream_quarantine").select("file_name", "reject_reason")
     return (
         loaded.where(F.col("file_name").isNotNull())
         .unionByName(rejected, allowMissingColumns=True)

@@ -5,8 +5,9 @@ Every delivery after the first therefore resumes from the checkpoint.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,15 +26,27 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay_feed(recording: DataFrame, inbox: str, stream: Stream, deliveries: int = DELIVERIES) -> None:
-    """Land a recorded feed in ``inbox`` in order of receipt, in parts of about equal size."""
-    timed = recording.withColumn("second", elapsed("received_at").cast("long"))
+def recorded_order() -> Column:
+    """Each row's place in its file of the recording, in which redeliveries come after the original."""
+    return F.col("_metadata.row_index")
+
+
+def receipt_order() -> Column:
+    """The second of first receipt: the order that streams with time windows rely on."""
+    return elapsed("received_at").cast("long")
+
+
+def replay_feed(
+    recording: DataFrame, order: Column, inbox: str, stream: Stream, deliveries: int = DELIVERIES
+) -> None:
+    """Land a recorded feed in ``inbox`` in a numeric ``order``, in parts of about equal size."""
+    placed = recording.withColumn("place", order)
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = [float("-inf"), *timed.approxQuantile("second", shares, 0.01), float("inf")]
+    cuts = [float("-inf"), *placed.approxQuantile("place", shares, 0.01), float("inf")]
     writer = None
-    for start, end in zip(cuts, cuts[1:]):
-        part = timed.where((F.col("second") >= start) & (F.col("second") < end))
-        part.drop("second").write.mode("append").parquet(inbox)
+    for start, end in pairwise(cuts):
+        part = placed.where((F.col("place") >= start) & (F.col("place") < end))
+        part.drop("place").write.mode("append").parquet(inbox)
         writer = writer or stream(read_feed(recording.sparkSession, inbox))
         catch_up(writer)
 

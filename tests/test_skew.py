@@ -41,7 +41,7 @@ def test_a_large_lookup_is_joined_without_gathering_hot_or_null_keys(spark, how)
     session = child_session(spark, {**settings, "spark.sql.adaptive.enabled": "false"})
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
     rows = session.range(3000, numPartitions=8).selectExpr(key, "id")
-    table = session.range(1500).selectExpr("id AS key", "-id AS value")
+    table = session.range(1500).selectExpr("int(id) AS key", "-id AS value")
     joined = lookup_join(rows, table, ["key"], how)
     assert_same_rows(joined, rows.join(table, "key", how))
     tasks = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())

@@ -1,4 +1,4 @@
-"""The whole warehouse in one run: CSV exports to fact table, dimensions, sessions and views."""
+"""The whole warehouse in one run: built anew from CSV exports, or extended by further months."""
 
 import logging
 from collections.abc import Mapping
@@ -10,7 +10,7 @@ from shoptrail.functions.arithmetic import total
 from shoptrail.functions.times import MonthRange
 from shoptrail.operators import audits, counters, quality, sessions
 from shoptrail.operators.facts import project_events
-from shoptrail.plans import dimensions, loading, reporting
+from shoptrail.plans import dimensions, loading, reporting, updates
 from shoptrail.session import run_together
 from shoptrail.sources.exports import CsvExports
 from shoptrail.sources.warehouse import Snapshot, Warehouse
@@ -51,10 +51,28 @@ def build_warehouse(
     check_integrity({name: draft.read() for name, draft in drafts.items()})
     tables = dimensions.publish(drafts, warehouse) | reporting.store_views(warehouse)
     log.info("published %s for the months %s", list(tables), fact.months)
-    event_totals = {
-        name: [total(F.expr(events)).alias("event_total")] for name, events in _EVENTS_PER_ROW.items()
-    }
-    return audits.row_counts(tables, event_totals)
+    return _contents(tables)
+
+
+def extend_warehouse(staging: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
+    """Add a named batch of complete, new months to every table, keeping all ids, then store the views.
+
+    Each step skips what it has applied before, so a stopped run is finished by starting it again.
+    Users come before sessions, because they count the sessions that aren't stored yet.
+    """
+    run_together(
+        warehouse.spark,
+        lambda: loading.write_events(staging, warehouse),
+        lambda: dimensions.extend_lookups(staging, warehouse),
+        lambda: updates.upsert_users(staging, warehouse, batch),
+    )
+    run_together(
+        warehouse.spark,
+        lambda: updates.upsert_products(staging, warehouse, batch),
+        lambda: updates.merge_sessions(warehouse),
+    )
+    tables = {name: warehouse.read(name) for name in ("events", *quality.KEYS)}
+    return _contents(tables | reporting.store_views(warehouse))
 
 
 def check_integrity(tables: Mapping[str, DataFrame]) -> None:
@@ -67,6 +85,13 @@ def check_integrity(tables: Mapping[str, DataFrame]) -> None:
         raise IntegrityError(f"broken keys, such as {[tuple(fault) for fault in examples]}")
 
 
+def _contents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    event_totals = {
+        name: [total(F.expr(events)).alias("event_total")] for name, events in _EVENTS_PER_ROW.items()
+    }
+    return audits.row_counts(tables, event_totals)
+
+
 def _draft_sessions_and_users(fact: Snapshot, warehouse: Warehouse) -> dict[str, Snapshot]:
     events, merged_months = fact.read(), dict.fromkeys(fact.months, 0)
     all_sessions = warehouse.table("sessions").draft(sessions.build_sessions(events), merged_months)

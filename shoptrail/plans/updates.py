@@ -32,7 +32,7 @@ def merge_sessions(warehouse: Warehouse, months: Sequence[str] | None = None) ->
     """Fold complete months of events into ``sessions``: by default, all that it lacks."""
     fact, table = warehouse.table("events"), warehouse.table("sessions")
     merged = table.current().batches
-    pending = [month for month in months or fact.months() if month not in merged]
+    pending = [month for month in fact.months() if month not in merged and (not months or month in months)]
     if merged and not pending:
         return table.read()
     pieces = sessions.monthly_sessions(fact.read(pending))

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import sessions
-from shoptrail.plans import loading, reporting, updates
+from shoptrail.plans import build, loading, reporting, updates
 from shoptrail.queries import shared_sql as sql
-from shoptrail.queries.dimensions import PRODUCT_ATTRIBUTES_SQL
+from shoptrail.queries.dimensions import EXTEND_LOOKUP_KEYS_SQL, PRODUCT_ATTRIBUTES_SQL
 from shoptrail.queries.workspace import take_over
 from shoptrail.sources.shop import Shop
 
@@ -156,6 +156,34 @@ LEFT JOIN (SELECT product_id, {sql.stage_counts()} FROM shop_events GROUP BY 1)
 """
 
 
+def extend_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """The monthly run: add the events to all stored tables, store the views, and report what each holds."""
+    tables = ("brands", "categories", "products", "users", "sessions")
+    warehouse = take_over(spark, data_dir, warehouse_dir, *tables)
+    return build.extend_warehouse(Shop(spark, data_dir).events(), warehouse, batch or data_dir)
+
+
+EXTEND_WAREHOUSE_SQL = f"""
+WITH lookups AS ({EXTEND_LOOKUP_KEYS_SQL}), catalog AS ({UPSERT_PRODUCTS_SQL})
+SELECT table_name, row_count, event_total::BIGINT AS event_total FROM (
+    SELECT 'events' AS table_name, count(*) AS row_count, count(*) AS event_total FROM shop_events
+    UNION ALL SELECT 'brands', count(*), NULL FROM lookups WHERE lookup_name = 'brand'
+    UNION ALL SELECT 'categories', count(*), NULL FROM lookups WHERE lookup_name = 'category'
+    UNION ALL SELECT 'users', count(*), coalesce(sum(total_events), 0) FROM ({UPSERT_USERS_SQL})
+    UNION ALL SELECT 'sessions', count(*), coalesce(sum(event_count), 0) FROM ({MERGE_SESSIONS_SQL})
+    UNION ALL SELECT 'products', count(*), coalesce(sum(total_views + total_carts + total_purchases), 0)
+        FROM catalog
+    UNION ALL SELECT 'sales_funnel', count(*), coalesce(sum(event_count), 0) FROM ({sql.funnel()})
+    UNION ALL SELECT 'product_conversion', least(count(*), 1000), NULL FROM catalog WHERE total_views >= 100
+    UNION ALL SELECT 'abandoned_carts', least(count(*), 1000), NULL FROM catalog WHERE total_carts > 10
+    UNION ALL SELECT 'session_segments', 3, NULL
+    UNION ALL SELECT 'brand_daily_trends', count(*), coalesce(sum(views + carts + purchases), 0)
+        FROM ({sql.trends()}))
+"""
+
+
 def refresh_touched_brand_days(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:

@@ -19,9 +19,8 @@ MAX_DISORDER = timedelta(minutes=10)
 # The session setting for a stream's number of state partitions. It is fixed at the first start.
 STATE_PARTITIONS_SETTING = "spark.shoptrail.statePartitions"
 
-_STREAM_SETTINGS = {
-    # Watermarks need zoned timestamps, and only UTC converts every zone-less one without loss.
-    "spark.sql.session.timeZone": "UTC",
+# These apply unless the session has its own value.
+_STREAM_DEFAULTS = {
     # State lives on disk rather than on the heap, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +42,10 @@ def stream_session(spark: SparkSession) -> SparkSession:
     one per core, unless ``STATE_PARTITIONS_SETTING`` says otherwise.
     """
     partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
-    return child_session(spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions})
+    settings = {key: spark.conf.get(key, default) for key, default in _STREAM_DEFAULTS.items()}
+    # Watermarks need zoned timestamps, and only UTC converts every zone-less one without loss.
+    settings |= {"spark.sql.session.timeZone": "UTC", "spark.sql.shuffle.partitions": partitions}
+    return child_session(spark, settings)
 
 
 def read_feed(spark: SparkSession, folder: str, **source_options: str) -> DataFrame:

@@ -30,7 +30,11 @@ class MicroBatch:
         return {self.stream: self.number}
 
     def is_new_to(self, table: Table) -> bool:
-        return not table.includes(self.stream, self.number)
+        """Whether the table lacks this batch. Only its very last batch can be a replay."""
+        last = table.current().batches.get(self.stream, -1)
+        if last > self.number:
+            raise RuntimeError(f"{table.folder.path} is ahead of the checkpoint of stream {self.stream}")
+        return last < self.number
 
 
 def checkpoint_path(warehouse: Warehouse, stream: str) -> str:

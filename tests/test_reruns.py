@@ -22,6 +22,8 @@ JOBS = jobs()
 # Jobs, each with the number of a table version that its run publishes and is stopped at.
 STOPS = [
     ("build_warehouse", 5),
+    ("extend_warehouse", 2),
+    ("extend_warehouse", 6),
     ("load_csv_strict", 3),
     ("load_csv_lenient", 1),
     ("load_dimensions", 4),

@@ -9,7 +9,7 @@ from shoptrail import schemas
 from shoptrail.streaming import ingest, totals, windows
 from shoptrail.streaming.feed import read_feed
 from shoptrail.streaming.replay import catch_up
-from shoptrail.streaming.sinks import KeyedTable
+from shoptrail.streaming.sinks import KeyedTable, MicroBatch
 from tests.comparison import assert_same_rows
 from tests.shops import NOON, event, frame
 
@@ -103,3 +103,11 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, warehouse
     assert_same_rows(keyed.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert_same_rows(keyed.lookup(spark.range(2)), [(0, 0), (1, 1)])
     assert len(keyed.table.current().folders) <= 3
+
+
+def test_a_stream_whose_checkpoint_was_lost_fails_instead_of_skipping_batches(spark, warehouse):
+    table = warehouse.table("events")
+    table.append(spark.range(1), {"feed": 5})
+    assert [MicroBatch("feed", number, spark.range(1)).is_new_to(table) for number in (5, 6)] == [False, True]
+    with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
+        MicroBatch("feed", 0, spark.range(1)).is_new_to(table)

@@ -1,73 +1,100 @@
-"""Each brand's daily views over the coming days, as its recent level times the shop's weekly rhythm.
+"""Each brand's daily views over the coming days, as its share of a forecast for the whole shop.
 
-Most brands have too few views for a weekly pattern of their own, so all share the shop's. A brand's
-level is its recent share of the shop's views, which a sale day hardly changes, times the shop's
-median day, which a sale day doesn't change at all.
+Most brands have too few views for a trend or a weekly rhythm of their own, so all take the shop's.
+Those are fitted with medians, which a sale day doesn't move. A brand's share is a fading mean, and
+it fades faster the more views the brand has to go by.
 """
 
 from datetime import date
-from statistics import mean, median
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import or_zero
+from shoptrail.functions.arithmetic import or_zero, total
 from shoptrail.operators.merchandising import daily_brand_views
 from shoptrail.sources.scratch import materialize
 
 _WEEK = 7
-_RHYTHM_WEEKS = 8
-_SHARE_DAYS = 112
-_HALF_LIFE_DAYS = 28
+_HISTORY_DAYS = 16 * _WEEK
+_LEVEL_DAYS = 4 * _WEEK
+_SHORT_HALF_LIFE, _LONG_HALF_LIFE = 5, 28
+
+# The number of recent views at which a brand's short and long memory count the same.
+_EVEN_VIEWS = 5000
 
 
 def forecast_brand_views(events: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """For each brand viewed before ``start``, and each of the days from then: the ``actual_views``,
-    ``forecast_views``, and the ``baseline_views`` of repeating the last week before ``start``.
+    """One row for each brand viewed before ``start`` and each of the ``days`` from then.
+
+    It holds the ``actual_views``, the ``forecast_views``, and the ``baseline_views`` that repeating
+    the last week before ``start`` would give.
     """
     daily = materialize(
         daily_brand_views(events)
         .where(F.col("views") > 0)
         .withColumn("age", F.datediff(F.lit(start), "date"))
     )
-    in_window = F.col("age").between(1, _SHARE_DAYS)
-    shop_views = dict(daily.where(in_window).groupBy("age").sum("views").collect())
-    faded_total = sum(views * 0.5 ** (age / _HALF_LIFE_DAYS) for age, views in sorted(shop_views.items()))
-    faded = F.when(in_window, F.col("views") * F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS))
-    last_week = (or_zero(F.sum(F.when(F.col("age") == age, F.col("views")))) for age in range(_WEEK, 0, -1))
-    weekday = F.col("ahead") % _WEEK
+    age, views = F.col("age"), F.col("views")
+    shop_views = dict(daily.where(age.between(1, _HISTORY_DAYS)).groupBy(age).agg(F.sum(views)).collect())
+    last_week = F.array(*(total(F.when(age == back, views)) for back in range(_WEEK, 0, -1)))
+    shop_forecast = F.lit(_extrapolate(shop_views, days))
     forecasts = (
-        daily.where(F.col("age") > 0)
+        daily.where(age > 0)
         .groupBy("brand")
-        .agg(
-            (or_zero(F.sum(faded.cast("decimal(28,9)"))) / (faded_total or 1.0)).alias("share"),
-            F.array(*last_week).alias("last_week"),
-        )
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .agg(_share(shop_views).alias("share"), last_week.alias("last_week"))
+        .select("*", F.posexplode(shop_forecast).alias("ahead", "shop_views"))
         .select(
             "brand",
             F.date_add(F.lit(start), "ahead").alias("date"),
-            (F.col("share") * F.get(F.lit(_typical_week(shop_views)), weekday)).alias("forecast_views"),
-            F.get("last_week", weekday).alias("baseline_views"),
+            (F.col("share") * F.col("shop_views")).alias("forecast_views"),
+            F.get("last_week", F.col("ahead") % _WEEK).alias("baseline_views"),
         )
     )
     return forecasts.join(daily, ["brand", "date"], "left").select(
-        "brand", "date", or_zero("views").alias("actual_views"), "forecast_views", "baseline_views"
+        "brand", "date", or_zero(views).alias("actual_views"), "forecast_views", "baseline_views"
     )
 
 
 def squared_errors(forecasts: DataFrame) -> dict[str, float]:
     """The summed squared error of the forecast and of the repeated week."""
     errors = (
-        or_zero(F.sum((F.col(f"{name}_views") - F.col("actual_views")) ** 2)).alias(name)
+        total((F.col(f"{name}_views") - F.col("actual_views")) ** 2).alias(name)
         for name in ("forecast", "baseline")
     )
     return forecasts.agg(*errors).first().asDict()
 
 
-def _typical_week(views_by_age: dict[int, int]) -> list[float]:
-    """The shop's median recent views on each weekday, beginning with that of the first forecast."""
-    ages = range(1, min(max(views_by_age, default=1), _RHYTHM_WEEKS * _WEEK) + 1)
-    any_day = mean(views_by_age.get(age, 0) for age in ages)
-    weekdays = ([views_by_age.get(age, 0) for age in ages[_WEEK - 1 - day :: _WEEK]] for day in range(_WEEK))
-    return [float(median(views or [any_day])) for views in weekdays]
+def _share(shop_views: dict[int, int]) -> Column:
+    """Aggregate: a brand's recent share of the shop's views, which are given by age in days."""
+
+    def faded(half_life: int) -> tuple[Column, float]:
+        weighted = F.col("views") * F.pow(0.5, F.col("age") / half_life)
+        # Decimals add up to the same sum in any order, which keeps forecasts reproducible.
+        own = total(F.when(F.col("age") <= _HISTORY_DAYS, weighted.cast("decimal(28,12)")))
+        shop = sum(views * 0.5 ** (age / half_life) for age, views in sorted(shop_views.items()))
+        return own.cast("double"), shop or 1.0
+
+    (short, shop_short), (long, shop_long) = faded(_SHORT_HALF_LIFE), faded(_LONG_HALF_LIFE)
+    trust = short / (short + _EVEN_VIEWS)
+    return trust * short / shop_short + (1 - trust) * long / shop_long
+
+
+def _extrapolate(views_by_age: dict[int, int], days: int) -> list[float]:
+    """Continue a daily series as a weekly rhythm times a straight line (Theil, 1950; Sen, 1968)."""
+    known_days = max(views_by_age, default=1)
+    if known_days < _WEEK:
+        return [sum(views_by_age.values()) / known_days] * days
+    past, future = np.arange(-(known_days // _WEEK) * _WEEK, 0), np.arange(days)
+    views = np.array([views_by_age.get(-day, 0) for day in past], dtype=float)
+    # Pairs of the same weekday show the growth free of the rhythm.
+    growth = [(views[lag:] - views[:-lag]) / lag for lag in range(_LEVEL_DAYS, len(views), _WEEK)]
+    slope = np.median(np.concatenate(growth).reshape(-1, _WEEK), axis=0).mean() if growth else 0.0
+    by_week = np.array([week for week in views.reshape(-1, _WEEK) if week.any()])
+    if not by_week.size:
+        return [0.0] * days
+    means = by_week.mean(axis=1, keepdims=True)
+    rhythm = np.median(by_week / np.maximum(means + slope * (np.arange(_WEEK) - 3), means / 2), axis=0)
+    recent = [day for day in past[-_LEVEL_DAYS:] if rhythm[day % _WEEK] > 0]
+    level = np.median([views[day] / rhythm[day % _WEEK] - slope * day for day in recent] or [0.0])
+    return np.maximum((level + slope * future) * rhythm[future % _WEEK], 0.0).tolist()

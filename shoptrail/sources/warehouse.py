@@ -30,6 +30,8 @@ MONTH = "event_month"
 # For each source of rows, the number of its last batch that a table includes.
 Batches = Mapping[str, int]
 
+_VERSION_FILES = "[0-9]*.json"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -74,7 +76,7 @@ class Table:
 
     def current(self) -> Snapshot:
         """The latest published version; version 0 if there is none."""
-        name = self._versions.last_name("[0-9]*.json")
+        name = self._versions.last_name(_VERSION_FILES)
         if name is None:
             return Snapshot(self.folder)
         entry = json.loads(self._versions.read_text(name))
@@ -175,10 +177,11 @@ class Table:
             self.replace_months(current.read(scattered).hint("rebalance", MONTH))
 
     def superseded_paths(self) -> list[str]:
-        """Written folders that the current version doesn't use, for a retention job to expire."""
+        """The folders and version files that the current version doesn't need, for a retention job."""
         in_use = {folder.partition("/")[0] for folder in self.current().folders}
-        writes = self.folder.names("write=*")
-        return [(self.folder / name).path for name in writes if name not in in_use]
+        folders = [self.folder / name for name in self.folder.names("write=*") if name not in in_use]
+        versions = [self._versions / name for name in self._versions.names(_VERSION_FILES)[:-1]]
+        return [entry.path for entry in folders + versions]
 
     def _add_version(
         self, previous: Snapshot, schema: StructType, folders: Sequence[str], batches: Batches

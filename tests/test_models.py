@@ -153,6 +153,17 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly_despite_a_sale(spark):
     assert forecast.squared_errors(forecasts) == pytest.approx({"forecast": 0, "baseline": 0}, abs=1e-9)
 
 
+def test_the_forecast_follows_a_growing_shop_where_a_repeated_week_lags(spark):
+    days = spark.range(126).selectExpr("id", "explode(sequence(1, (100 + id) * (2 + id % 7)))")
+    views = days.selectExpr(
+        "timestamp_ntz'2020-01-01' + make_dt_interval(int(id)) AS event_time",
+        "'view' AS event_type",
+        "if(col % 3 = 0, 'small', 'large') AS brand",
+    )
+    errors = forecast.squared_errors(forecast.forecast_brand_views(views, date(2020, 4, 22)))
+    assert errors["forecast"] < 0.01 * errors["baseline"]
+
+
 def best_spread(points: np.ndarray, starts: int = 100) -> float:
     """The lowest sum of squares that plain k-means with five centres reaches from random starts."""
     random, best = np.random.default_rng(5), np.inf

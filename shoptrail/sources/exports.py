@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoptrail.sources.folders import Folder, literal_glob
 
 _EXPORT_FOLDER = "file_name="
+_PART_LINES = (5_000, 1_000_000)
 _LINE_SCHEMA = "line_text string, whole_line string"
 
 # The CSV source drops headers and blank lines while it splits large files over many tasks.
@@ -110,11 +111,16 @@ def _decoded(text: Column) -> Column:
     return F.when(text.contains("%"), F.url_decode(plus_kept)).otherwise(text)
 
 
-def restore_exports(lines: DataFrame, location: str, lines_per_part: int = 1_000_000) -> CsvExports:
+def restore_exports(lines: DataFrame, location: str, lines_per_part: int | None = None) -> CsvExports:
     """Write archived lines back out as CSV exports, adding to those already in ``location``.
 
-    Each export is cut into parts under its own header, so no task writes a large one alone.
+    Each export is cut into parts under its own header, so no task writes a large one alone. By
+    default a part holds one core's share of all lines, within ``_PART_LINES``.
     """
+    if lines_per_part is None:
+        fewest, most = _PART_LINES
+        share = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_part = min(max(share, fewest), most)
     is_header = F.col("line_no") == 1
     numbered = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     headers = lines.where(is_header & (F.trim("line_text") != "")).select("file_name", "line_text")

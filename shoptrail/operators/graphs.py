@@ -135,7 +135,8 @@ def _walk(values: DataFrame, flows: DataFrame, constants: DataFrame, steps: int)
     """Repeatedly set each node's values to its constants plus its shares of its givers' values."""
     names = [name for name in constants.columns if name != "node"]
     for _ in range(steps):
-        inflow = values.withColumnRenamed("node", "giver").join(flows, "giver")
+        # Hashing the nodes lets every step stream the same shuffled edges without sorting them.
+        inflow = flows.join(values.withColumnRenamed("node", "giver").hint("shuffle_hash"), "giver")
         shares = inflow.selectExpr("taker AS node", *(f"share * {name} AS {name}" for name in names))
         values = shares.unionByName(constants).groupBy("node").sum(*names).toDF("node", *names)
     return values

@@ -187,7 +187,7 @@ def session_paths(events: DataFrame) -> DataFrame:
     routes = per_key(
         steps,
         SESSION,
-        whole=lambda rows: rows.repartition(*SESSION).groupBy(*SESSION).agg(_joined_route("event_time")),
+        whole=lambda rows: rows.groupBy(*SESSION).agg(_joined_route("event_time")),
         split=lambda rows: (
             rows.distinct()
             .groupBy(*SESSION, time_slice("event_time", HOUR).alias("slice"))

@@ -36,11 +36,10 @@ def build_session(
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the SQL settings of ``spark`` plus ``settings``; ``spark`` is unchanged."""
     child = spark.newSession()
-    inherited = {
-        key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)
-    }
-    for key, value in {**inherited, **settings}.items():
-        child.conf.set(key, value)
+    defaults = child.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            child.conf.set(key, value)
     return child
 
 

@@ -29,10 +29,12 @@ class MonthRange:
 
     @property
     def months(self) -> list[str]:
+        """All months of the range, in order."""
         numbers = range(_month_number(self.first), _month_number(self.last) + 1)
         return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
 
     def contains(self, time: Column | str = "event_time") -> Column:
+        """Whether a time lies in one of the months."""
         first, last = (F.to_date(F.lit(f"{month}-01")) for month in (self.first, self.last))
         return month_start(time).between(first, last)
 

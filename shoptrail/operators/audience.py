@@ -3,19 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import percentage, whole_quotient
+from shoptrail.functions.arithmetic import percentage, total, whole_quotient
 from shoptrail.functions.events import is_type, revenue
 from shoptrail.functions.times import day_of
 from shoptrail.operators.ordering import with_running_total
 from shoptrail.sources.scratch import materialize
 
-# For each rolling count: how many days it looks back, and whether only purchases count.
-_ROLLING_COUNTS = {
-    "users_1d": (1, False),
-    "users_7d": (7, False),
-    "users_30d": (30, False),
-    "buyers_30d": (30, True),
-}
+# The numbers of days over which active users are counted; buyers are counted over the longest.
+ROLLING_SPANS = (1, 7, 30)
 
 RFM_LEVELS = 5
 
@@ -39,53 +34,37 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 def rolling_active_users(events: DataFrame) -> DataFrame:
     """Exact distinct users over the 1, 7 and 30 days up to each date with events, and 30-day buyers.
 
-    An active day keeps its user counted until the span runs out or their next active day takes
-    over. Each such stretch is one step up and one step down, so no day is copied thirty times.
+    On any date a user is counted through their latest active day, so once. An active day stays the
+    latest until the next one, and days with the same gaps are counted up before they are spread out.
     """
-    days = events.groupBy("user_id", day_of().alias("date")).agg(
-        F.bool_or(is_type("purchase")).alias("bought")
-    )
-    later_days = (
-        Window.partitionBy("user_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    longest = max(span for span, _ in _ROLLING_COUNTS.values())
-
-    def days_until(next_date: Column) -> Column:
-        return F.least(F.datediff(F.min(next_date).over(later_days), "date"), F.lit(longest))
-
-    stretches = (
-        days.select(
-            "date",
-            days_until(F.col("date")).alias("to_next_day"),
-            F.when(F.col("bought"), days_until(F.when(F.col("bought"), F.col("date"))))
-            .otherwise(0)
-            .alias("to_next_purchase"),
-        )
-        .groupBy("date", "to_next_day", "to_next_purchase")
+    longest = max(ROLLING_SPANS)
+    later = Window.partitionBy("user_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    day, age = F.col("day"), F.col("age")
+
+    def days_until(next_day: Column) -> Column:
+        return F.least(F.datediff(F.min(next_day).over(later), day), F.lit(longest))
+
+    def users_within(gap: str, span: int) -> Column:
+        return total(F.when(age < F.least(gap, F.lit(span)), F.col("count")))
+
+    gaps = {
+        "activity_gap": days_until(day),
+        "purchase_gap": F.when(F.col("bought"), days_until(F.when(F.col("bought"), day))).otherwise(0),
+    }
+    return (
+        events.groupBy("user_id", day_of().alias("day"))
+        .agg(F.bool_or(is_type("purchase")).alias("bought"))
+        .withColumns(gaps)
+        .groupBy(day, *gaps)
         .count()
-    )
-    steps = [
-        F.struct(F.date_add("date", offset), F.lit(name), F.col("count") * sign)
-        for name, (span, buyers) in _ROLLING_COUNTS.items()
-        for offset, sign in (
-            (0, 1),
-            (F.least("to_next_purchase" if buyers else "to_next_day", F.lit(span)), -1),
-        )
-    ]
-    changes = (
-        stretches.select(F.inline(F.array(*steps)).alias("date", "name", "change"))
-        .groupBy("date")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.greatest(*gaps) - 1)))
+        .groupBy(F.date_add(day, age).alias("date"))
         .agg(
-            F.bool_or(F.col("change") > 0).alias("has_events"),
-            *(
-                F.sum(F.when(F.col("name") == name, F.col("change"))).alias(name)
-                for name in _ROLLING_COUNTS
-            ),
+            *(users_within("activity_gap", span).alias(f"users_{span}d") for span in ROLLING_SPANS),
+            users_within("purchase_gap", longest).alias(f"buyers_{longest}d"),
         )
+        .where(F.col("users_1d") > 0)
     )
-    # This window has no partitions, but only one row per day of the calendar.
-    counts = {name: F.sum(name).over(Window.orderBy("date")) for name in _ROLLING_COUNTS}
-    return changes.withColumns(counts).where("has_events").drop("has_events")
 
 
 def buyer_rfm_scores(events: DataFrame) -> DataFrame:

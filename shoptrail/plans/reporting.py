@@ -1,7 +1,7 @@
 """Building, refreshing and checking the stored report views."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -82,32 +82,14 @@ def refresh_views(warehouse: Warehouse, names: Sequence[str] = tuple(VIEWS)) ->
     unknown = sorted(set(names) - set(VIEWS))
     if unknown or not names:
         raise ValueError(f"expected some of the views {list(VIEWS)}, not {unknown}")
-    errors: dict[str, str] = {}
-
-    def attempt(name: str, job: Callable[[], DataFrame], inputs: Sequence[str] = ()) -> None:
-        try:
-            stale = [table for table in inputs if table in errors]
-            if stale:
-                raise RuntimeError(f"{stale[0]} is out of date: {errors[stale[0]]}")
-            job()
-        except Exception as error:
-            log.exception("%s keeps its old rows", name)
-            errors[name] = f"{type(error).__name__}: {error}".splitlines()[0]
-
+    names = list(dict.fromkeys(names))
     before = view_sizes(warehouse, names).select("view_name", F.col("row_count").alias("rows_before"))
-    needed = {table for name in names for table in VIEWS[name].inputs} & set(_DERIVED_TABLES)
-    run_together(
-        warehouse.spark,
-        *(partial(attempt, table, partial(_DERIVED_TABLES[table], warehouse)) for table in needed),
-    )
-    run_together(
-        warehouse.spark,
-        *(
-            partial(attempt, name, partial(store_view, warehouse, name), VIEWS[name].inputs)
-            for name in set(names)
-        ),
-    )
-    outcomes = F.create_map(*(F.lit(part) for name in set(names) for part in (name, errors.get(name))))
+    uses = [(name, table) for name in names for table in VIEWS[name].inputs if table in _DERIVED_TABLES]
+    stale = _attempt(warehouse, {table: _DERIVED_TABLES[table] for _, table in uses})
+    errors = {name: f"{table} is out of date: {stale[table]}" for name, table in uses if table in stale}
+    ready = [name for name in names if name not in errors]
+    errors |= _attempt(warehouse, {name: partial(store_view, name=name) for name in ready})
+    outcomes = F.create_map(*(F.lit(part) for name in names for part in (name, errors.get(name))))
     error = outcomes[F.col("view_name")].cast("string")
     return before.join(view_sizes(warehouse, names), "view_name").select(
         "view_name",
@@ -139,3 +121,18 @@ def verify_views(warehouse: Warehouse) -> DataFrame:
     for view in view_sizes(warehouse, VERIFIED_VIEWS).collect():
         log.info("%s has %d rows", view.view_name, view.row_count)
     return audits.reconcile_views(warehouse.read("events"), *map(warehouse.read, VERIFIED_VIEWS))
+
+
+def _attempt(warehouse: Warehouse, jobs: Mapping[str, Callable[[Warehouse], DataFrame]]) -> dict[str, str]:
+    """Run jobs side by side, and return the error of each that failed, by its name."""
+
+    def error_of(name: str) -> str | None:
+        try:
+            jobs[name](warehouse)
+        except Exception as error:
+            log.exception("%s keeps its old rows", name)
+            return f"{type(error).__name__}: {error}".splitlines()[0]
+        return None
+
+    errors = run_together(warehouse.spark, *(partial(error_of, name) for name in jobs))
+    return {name: error for name, error in zip(jobs, errors) if error}

@@ -33,6 +33,7 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._file_system.open(self._entry(name))
         try:
             return stream.readAllBytes().decode()

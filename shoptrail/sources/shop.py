@@ -32,9 +32,11 @@ class Shop:
         return self._read("keyed_events", schemas.KEYED_EVENTS)
 
     def brands(self) -> DataFrame:
+        """Stored brands. Ids are unique, but a name may have several."""
         return self._read("stored_brands", schemas.BRANDS)
 
     def categories(self) -> DataFrame:
+        """Stored categories. A row without a code stands for events that have none."""
         return self._read("stored_categories", schemas.CATEGORIES)
 
     def products(self, repeats: bool = False) -> DataFrame:

@@ -45,6 +45,7 @@ class Snapshot:
 
     @property
     def months(self) -> list[str]:
+        """The months that have a folder, sorted."""
         return sorted({_month_of(folder) for folder in self.folders} - {None})
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
@@ -83,6 +84,7 @@ class Table:
         return Snapshot(self.folder, **{**entry, "schema": StructType.fromJson(entry["schema"])})
 
     def exists(self) -> bool:
+        """Whether there is anything to read, published or taken over."""
         return self._starting_rows is not None or self.current().version > 0
 
     def includes(self, source: str, batch: int = 0) -> bool:
@@ -207,12 +209,15 @@ class Warehouse:
         self._starting_rows = starting_rows or {}
 
     def table(self, name: str) -> Table:
+        """The table of that name, which needn't exist yet."""
         return Table(self.folder / name, self._starting_rows.get(name))
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
+        """``Table.read`` by name."""
         return self.table(name).read(months)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """``Table.replace`` by name."""
         return self.table(name).replace(rows)
 
     def store_view(self, name: str, rows: DataFrame) -> DataFrame:

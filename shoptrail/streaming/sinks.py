@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.ordering import top_per_group
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import spooled
 from shoptrail.sources.warehouse import Batches, Table, Warehouse
 
@@ -27,6 +28,7 @@ class MicroBatch:
 
     @property
     def record(self) -> Batches:
+        """What a table stores to remember that it includes this batch."""
         return {self.stream: self.number}
 
     def is_new_to(self, table: Table) -> bool:
@@ -97,7 +99,8 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The newest rows of just the given keys."""
-        return self._newest(self.table.read().join(keys, list(self.key), "left_semi"))
+        wanted = keys.select(*self.key).distinct()
+        return self._newest(lookup_join(self.table.read(), wanted, self.key, "left_semi"))
 
     def upsert(self, rows: DataFrame, batches: Batches | None = None) -> None:
         """Insert new keys and supersede the rows of known ones."""

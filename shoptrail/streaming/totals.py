@@ -94,7 +94,7 @@ def product_counters(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def publish(batch: MicroBatch) -> None:
         if batch.is_new_to(target.table):
-            touched = target.lookup(batch.rows.select("product_id").distinct())
+            touched = target.lookup(batch.rows)
             target.upsert(counters.product_counters(touched, batch.rows, reset=False), batch.record)
 
     events = feed.where(is_type(*STAGES)).select("event_id", "event_type", "product_id")

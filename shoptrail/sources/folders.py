@@ -23,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full name, which means the same on every machine and to other libraries."""
+        return self._file_system.makeQualified(self._path_class(self.path)).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -41,11 +46,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_bytes`` for UTF-8 text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a new file that readers see whole or not at all."""
         draft, target = self._entry(f"_draft-{uuid4().hex}"), self._entry(name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

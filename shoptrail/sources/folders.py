@@ -13,6 +13,24 @@ def literal_glob(name: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
 
 
+class OwnFolders:
+    """Folders that this run has named and written. Nothing else is ever removed by this library."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+
+    def new(self, parent: "Folder", prefix: str) -> "Folder":
+        """A folder in ``parent`` that nothing has used yet."""
+        folder = parent / f"{prefix}{uuid4()}"
+        self._paths.add(folder.path)
+        return folder
+
+    def remove(self, folder: "Folder") -> None:
+        """Remove one of these folders, or a folder directly within one. Any other is left alone."""
+        if folder.path in self._paths or folder.path.rpartition("/")[0] in self._paths:
+            folder._file_system.delete(folder._path_class(folder.path), True)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder named by a local path or a Hadoop URI such as ``hdfs://`` or ``s3a://``."""
@@ -23,6 +41,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last piece of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The full name, which means the same on every machine and to other libraries."""
@@ -37,6 +60,14 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._file_system.exists(self._entry(name))
+
+    def size(self) -> int:
+        """The bytes of all files beneath this folder."""
+        return self._file_system.getContentSummary(self._path_class(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._file_system.open(self._entry(name))

@@ -11,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.sources.folders import Folder, OwnFolders
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -38,20 +40,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "table"), rows.sparkSession)
 
 
+class Passes:
+    """The state of an iteration. Storing a pass removes the one before, so scratch holds two at most."""
+
+    def __init__(self):
+        self._own, self._latest = OwnFolders(), None
+
+    def store(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+        """``materialize`` the next pass. Nothing may read the previous one afterwards."""
+        spark = reader or rows.sparkSession
+        folder = self._own.new(Folder(spark, shared_folder(spark)) / "shoptrail", "spool-")
+        stored = _written(rows, folder.path, spark)
+        self.discard()
+        self._latest = folder
+        return stored
+
+    def discard(self) -> None:
+        """Remove the latest pass."""
+        if self._latest is not None:
+            self._own.remove(self._latest)
+
+
 @contextmanager
 def spooled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, which removes the folder it created.
 
     The rows are read back by the session ``reader``, by default their own.
     """
-    spark = reader or rows.sparkSession
-    own_folder = scratch_path(spark, "spool")
-    spool = _written(rows, own_folder, spark)
+    spool = Passes()
     try:
-        yield spool
+        yield spool.store(rows, reader)
     finally:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        spool.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

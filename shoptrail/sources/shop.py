@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail import schemas
+from shoptrail.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -15,6 +16,10 @@ class Shop:
     spark: SparkSession
     folder: str
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table of that name."""
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def events(self) -> DataFrame:
         """Typed staging rows. They have no key, and repeated rows are separate events."""
         return self._read("shop_events", schemas.STAGING)

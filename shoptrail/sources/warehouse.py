@@ -9,12 +9,13 @@ that now make up the table::
 
 The version file also records which batches the table includes. Rows and that record appear
 together, which is what makes every job safe to rerun. A table has one writer at a time.
+Versions of several tables that belong together await one empty file in ``_releases``.
 """
 
 import json
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.sources.folders import Folder
+from shoptrail.sources.folders import Folder, OwnFolders
 
 # Rows that have this column are stored in one partition per value.
 MONTH = "event_month"
@@ -31,6 +32,7 @@ MONTH = "event_month"
 Batches = Mapping[str, int]
 
 _VERSION_FILES = "[0-9]*.json"
+_RELEASES = "_releases"
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,14 @@ class Snapshot:
         """The months that have a folder, sorted."""
         return sorted({_month_of(folder) for folder in self.folders} - {None})
 
+    def folders_of(self, months: Collection[str] | None = None) -> list[str]:
+        """The folders of some months, or all."""
+        return [folder for folder in self.folders if months is None or _month_of(folder) in months]
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows; given ``months``, the other months' folders aren't even listed."""
         spark = self.table.spark
-        paths = [
-            (self.table / folder).path
-            for folder in self.folders
-            if months is None or _month_of(folder) in months
-        ]
+        paths = [(self.table / folder).path for folder in self.folders_of(months)]
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return spark.range(0).select(nulls)
@@ -67,21 +69,26 @@ def _month_of(folder: str) -> str | None:
     return folder.partition(f"/{MONTH}=")[2] or None
 
 
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Table:
     """One table of the warehouse. Until its first version, it reads as ``starting_rows``."""
 
-    def __init__(self, folder: Folder, starting_rows: DataFrame | None = None):
-        self.folder = folder
-        self._starting_rows = starting_rows
-        self._versions = folder / "_versions"
+    def __init__(self, home: Folder, name: str, own: OwnFolders, starting_rows: DataFrame | None = None):
+        self.folder = home / name
+        self._own, self._starting_rows = own, starting_rows
+        self._versions, self._releases = self.folder / "_versions", home / _RELEASES
 
     def current(self) -> Snapshot:
         """The latest published version; version 0 if there is none."""
-        name = self._versions.last_name(_VERSION_FILES)
-        if name is None:
-            return Snapshot(self.folder)
-        entry = json.loads(self._versions.read_text(name))
-        return Snapshot(self.folder, **{**entry, "schema": StructType.fromJson(entry["schema"])})
+        for version in range(self._last_version(), 0, -1):
+            entry = json.loads(self._versions.read_text(_version_file(version)))
+            awaited = entry.pop("awaits", None)
+            if awaited is None or self._releases.has(awaited):
+                return Snapshot(self.folder, **{**entry, "schema": StructType.fromJson(entry["schema"])})
+        return Snapshot(self.folder)
 
     def exists(self) -> bool:
         """Whether there is anything to read, published or taken over."""
@@ -111,19 +118,35 @@ class Table:
 
     def draft(self, rows: DataFrame, batches: Batches | None = None) -> Snapshot:
         """Write rows where no reader looks yet, so that they can be checked before ``publish``."""
-        name = f"write={uuid4()}"
-        target = self.folder / name
+        target = self._own.new(self.folder, "write=")
         if MONTH in rows.columns:
             rows.write.partitionBy(MONTH).parquet(target.path)
-            folders = [f"{name}/{month}" for month in target.names(f"{MONTH}=*")]
+            folders = [f"{target.name}/{month}" for month in target.names(f"{MONTH}=*")]
         else:
             rows.write.parquet(target.path)
-            folders = [name]
+            folders = [target.name]
         return Snapshot(self.folder, rows.schema.toNullable(), folders, batches or {})
 
-    def publish(self, draft: Snapshot) -> None:
+    def publish(self, draft: Snapshot, awaits: str | None = None) -> None:
         """Make a draft the whole table, which then includes exactly the draft's batches."""
-        self._add_version(self.current(), draft.schema, draft.folders, draft.batches)
+        version = self._last_version() + 1
+        entry = {
+            "version": version,
+            "awaits": awaits,
+            "schema": draft.schema.jsonValue(),
+            "folders": list(draft.folders),
+            "batches": dict(draft.batches),
+        }
+        self._versions.create_text(_version_file(version), json.dumps(entry, indent=1))
+
+    def exchange(self, before: Snapshot, dropped: Collection[str], draft: Snapshot) -> None:
+        """Publish the version ``before`` with a draft's rows and batches in place of some folders."""
+        if self.current().version != before.version:
+            raise FileExistsError(f"{self.folder.path} was changed by another writer")
+        added = [column for column in draft.schema if column.name not in before.schema.names]
+        folders = [*(folder for folder in before.folders if folder not in dropped), *draft.folders]
+        batches = {**before.batches, **draft.batches}
+        self.publish(Snapshot(self.folder, StructType([*before.schema, *added]), folders, batches))
 
     def replace(self, rows: DataFrame, batches: Batches | None = None) -> DataFrame:
         """Rebuild the table from ``rows``, and return them as read back."""
@@ -145,16 +168,8 @@ class Table:
         """Add ``rows`` and drop the old rows of ``months``, by default the months of ``rows``."""
         if self._starting_rows is not None and self.current().version == 0:
             self.replace(self._starting_rows)
-        current, draft = self.current(), self.draft(rows)
-        dropped = draft.months if months is None else months
-        kept = [folder for folder in current.folders if _month_of(folder) not in dropped]
-        added = [column for column in draft.schema if column.name not in current.schema.names]
-        self._add_version(
-            current,
-            StructType([*current.schema, *added]),
-            [*kept, *draft.folders],
-            {**current.batches, **(batches or {})},
-        )
+        current, draft = self.current(), self.draft(rows, batches)
+        self.exchange(current, current.folders_of(draft.months if months is None else months), draft)
 
     def merge(
         self,
@@ -168,34 +183,45 @@ class Table:
         merged = rows if untouched is None else rows.unionByName(untouched)
         self.replace_months(merged.hint("rebalance", MONTH), months, batches)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite what appends have scattered over more than ``max_folders`` folders."""
-        current = self.current()
-        folder_counts = Counter(map(_month_of, current.folders))
-        scattered = {month for month, count in folder_counts.items() if count > max_folders}
-        if None in scattered:
-            self.update(current.read().hint("rebalance"))
-        elif scattered:
-            self.replace_months(current.read(scattered).hint("rebalance", MONTH))
+    def compact(self, max_folders: int = 1, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge what appends have scattered over more than ``max_folders`` folders of a month.
+
+        While there is room, a folder that outweighs all smaller ones together stays as it is. So a row
+        is rewritten a logarithmic number of times. ``condense`` may drop needless rows of those merged.
+        """
+        by_month = defaultdict(list)
+        for folder in self.current().folders:
+            by_month[_month_of(folder)].append(folder)
+        for folders in (folders for folders in by_month.values() if len(folders) > max_folders):
+            sizes = {folder: (self.folder / folder).size() for folder in folders}
+            merged, current = sorted(folders, key=sizes.get), self.current()
+            for _ in range(max_folders // 2):
+                if 2 * sizes[merged[-1]] > sum(map(sizes.get, merged)):
+                    merged.pop()
+            rows = replace(current, folders=merged).read()
+            self.exchange(current, merged, self.draft((condense(rows) if condense else rows).hint("rebalance")))
 
     def superseded_paths(self) -> list[str]:
         """The folders and version files that the current version doesn't need, for a retention job."""
-        in_use = {folder.partition("/")[0] for folder in self.current().folders}
-        folders = [self.folder / name for name in self.folder.names("write=*") if name not in in_use]
-        versions = [self._versions / name for name in self._versions.names(_VERSION_FILES)[:-1]]
-        return [entry.path for entry in folders + versions]
+        latest = _version_file(self.current().version)
+        versions = [self._versions / name for name in self._versions.names(_VERSION_FILES) if name < latest]
+        return [entry.path for entry in self._superseded_folders() + versions]
 
-    def _add_version(
-        self, previous: Snapshot, schema: StructType, folders: Sequence[str], batches: Batches
-    ) -> None:
-        version = previous.version + 1
-        entry = {
-            "version": version,
-            "schema": schema.jsonValue(),
-            "folders": list(folders),
-            "batches": dict(batches),
-        }
-        self._versions.create_text(f"{version:010d}.json", json.dumps(entry, indent=1))
+    def clear_own_superseded(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return the paths of those of other runs."""
+        for folder in self._superseded_folders():
+            self._own.remove(folder)
+        return [folder.path for folder in self._superseded_folders()]
+
+    def _superseded_folders(self) -> list[Folder]:
+        in_use, unused = set(self.current().folders), []
+        for write in self.folder.names("write=*"):
+            months = [f"{write}/{month}" for month in (self.folder / write).names(f"{MONTH}=*")]
+            unused += [write] if in_use.isdisjoint([write, *months]) else sorted(set(months) - in_use)
+        return [self.folder / name for name in unused]
+
+    def _last_version(self) -> int:
+        return int((self._versions.last_name(_VERSION_FILES) or "0").removesuffix(".json"))
 
 
 class Warehouse:
@@ -207,10 +233,22 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._starting_rows = starting_rows or {}
+        self._own = OwnFolders()
 
     def table(self, name: str) -> Table:
         """The table of that name, which needn't exist yet."""
-        return Table(self.folder / name, self._starting_rows.get(name))
+        return Table(self.folder, name, self._own, self._starting_rows.get(name))
+
+    def table_names(self) -> list[str]:
+        """The tables that can be read, published or taken over, sorted."""
+        return sorted(name for name in {*self.folder.names(), *self._starting_rows} if self.table(name).exists())
+
+    def publish(self, drafts: Mapping[str, Snapshot]) -> None:
+        """Make drafts of several tables visible in one step, or after a stop not at all."""
+        release = uuid4().hex
+        for name, draft in drafts.items():
+            self.table(name).publish(draft, awaits=release)
+        (self.folder / _RELEASES).create_text(release, "")
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         """``Table.read`` by name."""

@@ -22,6 +22,16 @@ _SHAPES = {
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line holds only spaces and ASCII control characters. Spark's CSV source skips just those."""
+    return line.rlike(r"\A[\x00-\x20]*+\z")
+
+
+def without_line_end(line: Column) -> Column:
+    """A line without the carriage return of a Windows line end. Any other one is part of the record."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def split_record(line: Column) -> Column:
     """The fields of one CSV record with doubled-quote escaping; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))

@@ -67,9 +67,8 @@ def load_lenient(exports: CsvExports, warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse, period: MonthRange | None) -> DataFrame:
-    """Replace ``quarantine`` with the archived lines that the fact table would refuse."""
-    records = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
-    rejected = parsing.rejected_lines(parsing.parse_by_position(records, period))
+    """Replace ``quarantine`` with the data lines that the fact table would refuse."""
+    rejected = parsing.rejected_lines(parsing.parse_by_position(lines, period))
     return warehouse.replace("quarantine", rejected)
 
 

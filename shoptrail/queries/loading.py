@@ -9,7 +9,7 @@ from shoptrail.operators import facts
 from shoptrail.plans import build, dimensions, loading
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.workspace import EXPORT_PERIOD, open_warehouse
-from shoptrail.sources.exports import CsvExports, restore_exports
+from shoptrail.sources.exports import CsvExports, archived_data_lines, restore_exports
 from shoptrail.sources.scratch import scratch_path
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.warehouse import MONTH
@@ -88,7 +88,7 @@ def validate_csv_lines(
     period: MonthRange = EXPORT_PERIOD,
 ) -> DataFrame:
     """Quarantine and list every CSV line that the fact table would refuse, with the reason."""
-    lines, warehouse = Shop(spark, data_dir).csv_lines(), open_warehouse(spark, warehouse_dir)
+    lines, warehouse = archived_data_lines(Shop(spark, data_dir).csv_lines()), open_warehouse(spark, warehouse_dir)
     return loading.quarantine_lines(lines, warehouse, period).drop("line_text")
 
 

@@ -118,7 +118,9 @@ _CSV_RECORDS = """
     SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN [
         nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
         FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
-    ] END AS fields FROM csv_lines WHERE trim(line_text) <> ''"""
+    ] END AS fields
+    FROM (SELECT * REPLACE (regexp_replace(line_text, '\\r$', '') AS line_text) FROM csv_lines)
+    WHERE regexp_matches(line_text, '[^\\x00-\\x20]')"""
 
 
 def _is_bad_id(column: str) -> str:

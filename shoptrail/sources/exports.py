@@ -1,8 +1,8 @@
 """The shop's CSV exports, on a local disk or an object store.
 
 An export is either one file, or a folder ``file_name=<name>`` of parts that each start with the
-header. Lines are read whole, so that a faulty one can be set aside with its text;
-``operators.parsing`` turns them into typed columns.
+header. Lines end at a line feed only, and are read whole, so that a faulty one can be set aside with
+its text; ``operators.parsing`` turns them into typed columns.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.fields import is_blank, without_line_end
 from shoptrail.sources.folders import Folder, literal_glob
 
 _EXPORT_FOLDER = "file_name="
@@ -26,6 +27,7 @@ _LINE_OPTIONS = {
     "header": "true",
     "sep": "\u0001",
     "quote": "",
+    "lineSep": "\n",
     "columnNameOfCorruptRecord": "whole_line",
     "recursiveFileLookup": "true",
 }
@@ -59,10 +61,10 @@ class CsvExports:
 
         That condition lets each task reduce its lines to a few candidates before the shuffle.
         """
-        lines = self.spark.read.text(self._paths(), recursiveFileLookup=True)
+        lines = self.spark.read.text(self._paths(), lineSep="\n", recursiveFileLookup=True)
         candidates = lines.where(F.col("_metadata.file_block_start") == 0).select(
             F.col("_metadata.file_path").alias("file_path"),
-            F.when(F.col("value").contains("event_time"), F.col("value")).alias("header"),
+            F.when(F.col("value").contains("event_time"), without_line_end(F.col("value"))).alias("header"),
             F.monotonically_increasing_id().alias("position"),
         )
         return (
@@ -102,7 +104,7 @@ def _with_origin(lines: DataFrame) -> DataFrame:
     return lines.select(
         _decoded(name.otherwise(F.col("_metadata.file_name"))).alias("file_name"),
         path.alias("file_path"),
-        F.coalesce("whole_line", "line_text").alias("line_text"),
+        without_line_end(F.coalesce("whole_line", "line_text")).alias("line_text"),
     )
 
 
@@ -111,6 +113,12 @@ def _decoded(text: Column) -> Column:
     return F.when(text.contains("%"), F.url_decode(plus_kept)).otherwise(text)
 
 
+def archived_data_lines(lines: DataFrame) -> DataFrame:
+    """Archived lines as ``CsvExports.data_lines`` would read them from files, with their ``line_no``."""
+    text = F.col("line_text")
+    return lines.where((F.col("line_no") > 1) & ~is_blank(text)).withColumn("line_text", without_line_end(text))
+
+
 def restore_exports(lines: DataFrame, location: str, lines_per_part: int | None = None) -> CsvExports:
     """Write archived lines back out as CSV exports, adding to those already in ``location``.
 
@@ -123,7 +131,7 @@ def restore_exports(lines: DataFrame, location: str, lines_per_part: int | None
         lines_per_part = min(max(share, fewest), most)
     is_header = F.col("line_no") == 1
     numbered = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    headers = lines.where(is_header & (F.trim("line_text") != "")).select("file_name", "line_text")
+    headers = lines.where(is_header & ~is_blank(F.col("line_text"))).select("file_name", "line_text")
     # A part always needs a first line, even if the archive has lost the header.
     part_headers = (
         numbered.select("file_name", "part")

@@ -86,6 +86,9 @@ _STARTS = [
 
 _DAMAGE = [
     lambda line: "",
+    lambda line: " \t",
+    lambda line: line + "\r",
+    lambda line: line.replace(",", "\r,", 1),
     lambda line: line + ",extra",
     lambda line: line[:30],
     lambda line: line + '"',

@@ -7,16 +7,17 @@ from decimal import Decimal
 import pytest
 
 from shoptrail import schemas
+from shoptrail.cli import jobs
 from shoptrail.functions.times import MonthRange
 from shoptrail.operators.parsing import parse_by_position
 from shoptrail.operators.quality import validate_events
 from shoptrail.plans.loading import load_lenient, load_strict
 from shoptrail.session import child_session
-from shoptrail.sources.exports import CsvExports, restore_exports
+from shoptrail.sources.exports import CsvExports, archived_data_lines, restore_exports
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
-from tests.shops import HEADER, NOON, event, frame, token
+from tests.shops import HEADER, NOON, event, frame, token, write_shop
 
 SOUND = ["2020-01-15 12:00:00 UTC", "view", "1", "2", "a.b", "acme", "9.99", "3", token(1)]
 JANUARY = MonthRange("2020-01", "2020-01")
@@ -127,6 +128,22 @@ def test_a_file_split_over_many_tasks_keeps_its_one_header(spark, folder, tmp_pa
 def test_archived_lines_survive_being_restored_in_parts(spark, odd_dir, folder):
     archive = Shop(spark, odd_dir).csv_lines()
     exports = restore_exports(archive, str(folder), lines_per_part=50)
-    data_lines = archive.where("line_no > 1 AND line_text <> ''").drop("line_no")
+    data_lines = archived_data_lines(archive).drop("line_no")
     assert_same_rows(exports.data_lines().drop("file_path"), data_lines)
     assert_same_rows(exports.file_names(), archive.select("file_name").distinct())
+
+
+def test_validator_loaders_build_and_stream_agree_on_what_a_line_is(spark, tmp_path):
+    files = {
+        "sound.csv": [HEADER + "\r", "\t", " \t\r", line(brand='"car\rriage"'), line(brand="windows") + "\r"],
+        "faulty.csv": [HEADER, line() + "\r" + line(), line() + "\r\r"],
+    }
+    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+    shop, job = write_shop(tmp_path, csv_lines=lines), jobs()
+    faults = [("faulty.csv", 2, "field_count"), ("faulty.csv", 3, "bad_session")]
+    assert_same_rows(job["validate_csv_lines"](spark, shop), faults)
+    verdicts = [("sound.csv", 2, 0, True, 2), ("faulty.csv", 2, 2, False, 0)]
+    assert_same_rows(job["load_csv_strict"](spark, shop), verdicts)
+    assert_same_rows(job["load_csv_lenient"](spark, shop).select("brand"), [("car\rriage",), ("windows",)])
+    assert_same_rows(job["stream_csv_files"](spark, shop), [("sound.csv", 2, 0, 1), ("faulty.csv", 0, 2, 0)])
+    assert job["build_warehouse"](spark, shop).where("table_name = 'events'").first().row_count == 2

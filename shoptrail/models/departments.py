@@ -86,7 +86,8 @@ def _peer_votes(products: DataFrame) -> DataFrame:
     turnout = voters.groupBy(group).agg(F.count("*").alias("turnout"))
     own_vote = F.col("candidate").eqNullSafe(F.col("label")).cast("int")
     share = (F.col("votes") - own_vote) / (F.col("turnout") + F.col("label").isNull().cast("int"))
-    return memberships.join(tallies.join(turnout, group), group).select(
+    # Everyone is in one group, so its few tallies must come to the products and not the other way round.
+    return lookup_join(memberships, materialize(tallies.join(turnout, group)), group).select(
         "product_id", "candidate", "kind", share.alias("share")
     )
 
@@ -94,9 +95,9 @@ def _peer_votes(products: DataFrame) -> DataFrame:
 def _browsing_votes(moves: DataFrame, products: DataFrame) -> DataFrame:
     """Each department's ``share`` of the training products that are browsed next to a product."""
     labels = products.where(F.col("label").isNotNull()).selectExpr("product_id AS other", "label")
+    neighbours = materialize(moves).selectExpr("stack(2, source, target, target, source) AS (product_id, other)")
     tallies = materialize(
-        moves.selectExpr("stack(2, source, target, target, source) AS (product_id, other)")
-        .join(labels, "other")
+        lookup_join(neighbours, labels, ["other"])
         .groupBy("product_id", F.col("label").alias("candidate"))
         .agg(F.count("*").alias("votes"))
     )

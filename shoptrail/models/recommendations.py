@@ -90,23 +90,23 @@ def _ranges(met: DataFrame, stock: DataFrame, interest: Column, limit: int) -> D
 
     A range that fits on its shelf holds ``limit`` unmet products that score its ``floor`` or more.
     """
-    placings = stock.groupBy("product_id").agg(F.collect_list("shelf").alias("shelves"))
+    placings = materialize(stock.groupBy("product_id").agg(F.collect_list("shelf").alias("shelves")))
     shelves = stock.groupBy("shelf").agg(
         F.min("position").alias("first"),
         F.max("position").alias("end"),
         F.sum("popularity").alias("shelf_popularity"),
     )
-    use = (
+    use = materialize(
         lookup_join(met, placings, ["product_id"])
         .withColumn("shelf", F.explode("shelves"))
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("met"))
     )
-    reach = lookup_join(use, shelves, ["shelf"]).withColumns(
+    reach = lookup_join(use, materialize(shelves), ["shelf"]).withColumns(
         {"interest": interest, "position": F.col("first") + F.col("met") + limit - 1}
     )
     return (
-        lookup_join(reach, stock.select("position", "popularity"), ["position"], "left")
+        lookup_join(materialize(reach), stock.select("position", "popularity"), ["position"], "left")
         .withColumn("floor", F.when(F.col("position") <= F.col("end"), _score()))
         .select("user_id", "interest", "first", F.least("position", "end").alias("last"), "floor")
     )

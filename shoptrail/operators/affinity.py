@@ -57,7 +57,7 @@ def frequent_category_sets(
     )
     basket_count = bought.select("user_id").distinct().count()
     needed = max(min_buyers, math.ceil(basket_count * Fraction(str(min_support))))
-    common_codes = bought.groupBy("category_code").count().where(F.col("count") >= needed)
+    common_codes = materialize(bought.groupBy("category_code").count().where(F.col("count") >= needed))
 
     # A row is a set that some equal baskets hold, with their categories that sort after it.
     held = materialize(

@@ -147,5 +147,5 @@ def linked_users(events: DataFrame) -> DataFrame:
         .join(linked, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
     )
-    sized = lookup_join(grouped, linked.groupBy("group_id").count(), ["group_id"], "left")
+    sized = lookup_join(grouped, materialize(linked.groupBy("group_id").count()), ["group_id"], "left")
     return sized.select("user_id", "group_id", (or_zero("count") + 1).alias("group_size"))

@@ -20,6 +20,12 @@ HOT_KEY_ROWS = 50_000
 BROADCAST_SETTING = "spark.shoptrail.broadcastRows"
 BROADCAST_ROWS = 300_000
 
+# Nor is a table broadcast whose texts and binaries together exceed this many bytes.
+_BROADCAST_BYTES = 32 << 20
+
+# Hot keys are found in a sample that holds about so many rows of each. They change only the plan.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
+
 # A hot key must also hold one part in this many of all hot rows, which bounds their number.
 _MOST_HOT_KEYS = 100_000
 
@@ -40,11 +46,11 @@ def per_key(rows: DataFrame, keys: Sequence[str], whole: Transform, split: Trans
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of skewed rows to a narrow ``table`` with one row per key.
 
-    A table that is counted and found small is broadcast. Of a larger one only the hot keys' rows
+    A table that is measured and found small is broadcast. Of a larger one only the hot keys' rows
     are, and the rest is joined by shuffling. ``table`` is read twice, so it should be stored.
     """
     keys = list(keys)
-    if table.count() <= _setting(rows, BROADCAST_SETTING, BROADCAST_ROWS):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = _HotKeys.find(rows, keys)
     if hot is None:
@@ -53,6 +59,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return shuffled.unionByName(hot.keep(rows).join(F.broadcast(hot.keep(table)), keys, how))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a narrow table is small enough, in rows and in bytes, to be sent to every executor."""
+    lengths = [f"nvl(sum(octet_length(`{name}`)), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
+    rows, text_bytes = table.selectExpr("count(*)", " + ".join(["0", *lengths])).first()
+    return rows <= _setting(table, BROADCAST_SETTING, BROADCAST_ROWS) and text_bytes <= _BROADCAST_BYTES
+
+
+def hot_key_rows(rows: DataFrame) -> int:
+    """The number of rows above which a key is hot in the session of ``rows``."""
+    return _setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
+
+
 @dataclass(frozen=True)
 class _HotKeys:
     """The hashes of the keys with many rows. A collision merely treats one more key as hot."""
@@ -64,8 +82,9 @@ class _HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "_HotKeys | None":
         # The cast makes another table's keys hash alike even if their type is narrower.
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        sizes = rows.groupBy(key_hash.alias("hot_hash")).count()
-        large = materialize(sizes.where(F.col("count") > _setting(rows, HOT_KEY_SETTING, HOT_KEY_ROWS)))
+        share = _SAMPLED_ROWS_PER_HOT_KEY / max(hot_key_rows(rows), _SAMPLED_ROWS_PER_HOT_KEY)
+        sizes = rows.select(key_hash.alias("hot_hash")).sample(share, seed=0).groupBy("hot_hash").count()
+        large = materialize(sizes.where(F.col("count") > hot_key_rows(rows) * share))
         (hot_rows,) = large.agg(F.sum("count")).first()
         if hot_rows is None:
             return None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import SESSION, has_session, is_type, revenue, session_id
 from shoptrail.functions.times import month_label, month_start, rounded_seconds
+from shoptrail.operators.skew import fits_broadcast
 from shoptrail.schemas import MONEY, SESSIONS
 
 
@@ -80,6 +81,15 @@ def merge_sessions(stored: DataFrame, *pieces: DataFrame) -> DataFrame:
     return rows.groupBy("session_id").agg(user, *_merged_measures())
 
 
+def upsert_sessions(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``merge_sessions`` for stored pieces. If they are few, the untouched sessions pass without a shuffle."""
+    touched = pieces.select("session_id")
+    if not fits_broadcast(touched):
+        return merge_sessions(stored, pieces)
+    merged = merge_sessions(stored.join(F.broadcast(touched), "session_id", "left_semi"), pieces)
+    return merged.unionByName(stored.join(F.broadcast(touched), "session_id", "left_anti"))
+
+
 def _with_duration(spans: DataFrame) -> DataFrame:
     duration = rounded_seconds(F.col("session_start"), F.col("session_end"))
     return spans.withColumn("session_duration_seconds", duration)

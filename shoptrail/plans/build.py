@@ -11,6 +11,7 @@ from shoptrail.functions.times import MonthRange
 from shoptrail.operators import audits, counters, quality, sessions
 from shoptrail.operators.facts import project_events
 from shoptrail.plans import dimensions, loading, reporting, updates
+from shoptrail.plans.deliveries import Delivery
 from shoptrail.session import run_together
 from shoptrail.sources.exports import CsvExports
 from shoptrail.sources.warehouse import Snapshot, Warehouse
@@ -41,7 +42,8 @@ def build_warehouse(
     the old warehouse in place. Returns each table's rows and the events that it accounts for.
     """
     with loading.accepted_files(exports, warehouse, period) as rows:
-        fact = warehouse.table("events").draft(project_events(rows))
+        loaded = loading.export_delivery(warehouse.read("file_report").where("accepted AND data_lines > 0"))
+        fact = warehouse.table("events").draft(project_events(rows), loaded.record)
     catalog, people = run_together(
         warehouse.spark,
         lambda: dimensions.draft_catalog(fact.read(), warehouse, counted=True),
@@ -54,21 +56,21 @@ def build_warehouse(
     return _contents(tables)
 
 
-def extend_warehouse(staging: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
-    """Add a named batch of complete, new months to every table, keeping all ids, then store the views.
+def extend_warehouse(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
+    """Add a delivery of staged events, late ones too, to every table, keeping all ids; then store the views.
 
     Each step skips what it has applied before, so a stopped run is finished by starting it again.
     Users come before sessions, because they count the sessions that aren't stored yet.
     """
     run_together(
         warehouse.spark,
-        lambda: loading.write_events(staging, warehouse),
-        lambda: dimensions.extend_lookups(staging, warehouse),
-        lambda: updates.upsert_users(staging, warehouse, batch),
+        lambda: loading.append_events(delivery, warehouse),
+        lambda: dimensions.extend_lookups(delivery.rows, warehouse),
+        lambda: updates.upsert_users(delivery, warehouse),
     )
     run_together(
         warehouse.spark,
-        lambda: updates.upsert_products(staging, warehouse, batch),
+        lambda: updates.upsert_products(delivery, warehouse),
         lambda: updates.merge_sessions(warehouse),
     )
     tables = {name: warehouse.read(name) for name in ("events", *quality.KEYS)}

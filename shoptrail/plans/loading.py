@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import revenue
 from shoptrail.functions.times import MonthRange, month_label
 from shoptrail.operators import audits, parsing
-from shoptrail.operators.facts import project_events
+from shoptrail.operators.facts import months_of, project_events
 from shoptrail.operators.skew import lookup_join
+from shoptrail.plans.deliveries import LOAD, Delivery, append_load, content_name
+from shoptrail.schemas import EVENTS
 from shoptrail.session import run_together
 from shoptrail.sources.exports import CsvExports
 from shoptrail.sources.scratch import checkpoint, spooled
@@ -80,6 +82,35 @@ def write_events(staging: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table("events").replace_months(project_events(staging))
 
 
+def append_events(delivery: Delivery, warehouse: Warehouse) -> None:
+    """Append to ``events`` the batches of staging rows that it lacks, each row in its own month.
+
+    Rows that are exactly what their months hold were loaded by ``write_events``, and are only recorded.
+    """
+    fact = warehouse.table("events")
+    staging = delivery.new_to(fact)
+    if staging is None:
+        return
+    rows = project_events(staging)
+    if fact.exists() and not fact.current().batches:
+        stored = fact.read(months_of(rows))
+        stored = stored.where(F.col(LOAD).isNull()) if LOAD in stored.columns else stored
+        if content_name(stored.select(EVENTS.names)) == content_name(rows.select(EVENTS.names)):
+            rows = rows.limit(0)
+    append_load(fact, rows, delivery.record)
+
+
+def export_batch(file_name: str) -> str:
+    """The name under which ``events`` records an export, wherever that lies."""
+    return f"export {file_name}"
+
+
+def export_delivery(rows: DataFrame) -> Delivery:
+    """Rows with a ``file_name`` as one batch per export."""
+    names = {name: export_batch(name) for (name,) in rows.select("file_name").distinct().collect()}
+    return Delivery(rows.withColumnRenamed("file_name", "part"), names)
+
+
 def scan_months(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
     """The events of the named months, without opening any other month's folder."""
     return warehouse.read("events", months)
@@ -88,7 +119,9 @@ def scan_months(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
 def load_event_fact(staging: DataFrame, warehouse: Warehouse, period: MonthRange) -> DataFrame:
     """Load staging whole or not at all, and compare staged with loaded rows for each month.
 
-    Nothing is written if staging is empty or holds a time outside ``period``.
+    Nothing is written if staging is empty or holds a time outside ``period``. Rows replace their
+    months, unless they have a ``file_name``: an export may hold stray rows of other months, so each
+    is appended, once, and ``loaded_rows`` then includes what the month held before.
     """
     labels = [*period.months, OUTSIDE]
     label = F.when(period.contains(), month_label()).otherwise(OUTSIDE).alias("event_month")
@@ -96,7 +129,10 @@ def load_event_fact(staging: DataFrame, warehouse: Warehouse, period: MonthRange
     sizes = dict(staged.collect())
     if sizes[OUTSIDE] or not any(sizes.values()):
         return staged.withColumn("loaded_rows", F.lit(0).cast("long"))
-    write_events(staging, warehouse)
+    if "file_name" in staging.columns:
+        append_events(export_delivery(staging), warehouse)
+    else:
+        write_events(staging, warehouse)
     written = scan_months(warehouse, [month for month, size in sizes.items() if size])
     return staged.join(audits.partition_counts(written, labels, "loaded_rows"), "event_month")
 

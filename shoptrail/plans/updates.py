@@ -1,7 +1,7 @@
 """Keeping sessions, counters and brand trends in step with the events.
 
-A recount starts from nothing, so it can simply be repeated. An incremental job names its batch,
-and the table records that name with the new rows, so a batch that comes again is skipped.
+A recount starts from nothing, so it can simply be repeated. An incremental job has its table record
+what it has taken up together with the new rows, so whatever comes again is skipped.
 """
 
 import logging
@@ -10,33 +10,50 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import SESSION
 from shoptrail.functions.times import day_of
 from shoptrail.operators import counters, sessions, views
 from shoptrail.operators.facts import months_of, project_events, with_month
 from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.views import TREND_KEY
-from shoptrail.sources.scratch import spooled
-from shoptrail.sources.warehouse import Table, Warehouse
+from shoptrail.plans.deliveries import LOAD, Delivery, append_unseen, appended_since, content_name
+from shoptrail.sources.scratch import materialize, spooled
+from shoptrail.sources.warehouse import MONTH, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def rebuild_sessions(warehouse: Warehouse) -> DataFrame:
-    """Replace ``sessions`` with those of all events. Their months then count as merged."""
+    """Replace ``sessions`` with those of all events, which then count as merged."""
     fact = warehouse.table("events")
-    merged = dict.fromkeys(fact.months(), 0)
+    merged = dict.fromkeys(fact.months(), fact.current().version)
     return warehouse.table("sessions").replace(sessions.build_sessions(fact.read()), merged)
 
 
 def merge_sessions(warehouse: Warehouse, months: Sequence[str] | None = None) -> DataFrame:
-    """Fold complete months of events into ``sessions``: by default, all that it lacks."""
+    """Fold into ``sessions`` the events that it lacks: new months, and late rows of merged ones.
+
+    The table records for each month the version of ``events`` that it has merged.
+    """
     fact, table = warehouse.table("events"), warehouse.table("sessions")
-    merged = table.current().batches
-    pending = [month for month in fact.months() if month not in merged and (not months or month in months)]
-    if merged and not pending:
+    version, merged = fact.current().version, table.current().batches
+    behind = [month for month in fact.months() if merged.get(month, -1) < version and (not months or month in months)]
+    if merged and not behind:
         return table.read()
-    pieces = sessions.monthly_sessions(fact.read(pending))
-    return table.update(sessions.merge_sessions(table.read(), pieces), dict.fromkeys(pending, 0))
+    pieces = sessions.monthly_sessions(fact.read([month for month in behind if month not in merged]))
+    late = appended_since(fact, {month: merged[month] for month in behind if month in merged})
+    if late is not None:
+        pieces = pieces.union(sessions.monthly_sessions(late))
+        pieces = pieces.unionByName(_lengthened_pieces(late, fact), allowMissingColumns=True)
+    with spooled(pieces) as stored_pieces:
+        return table.update(sessions.upsert_sessions(table.read(), stored_pieces), dict.fromkeys(behind, version))
+
+
+def _lengthened_pieces(late: DataFrame, fact: Table) -> DataFrame:
+    """The durations of the monthly pieces that late rows belong to. All other figures simply add up."""
+    touched = materialize(late.select(*SESSION, MONTH).distinct())
+    whole = lookup_join(fact.read(months_of(late)), touched, [*SESSION, MONTH], "left_semi")
+    return sessions.monthly_sessions(whole).select("session_id", "session_duration_seconds")
 
 
 def recount_products(warehouse: Warehouse) -> DataFrame:
@@ -61,57 +78,51 @@ def recount_user_sessions(warehouse: Warehouse) -> DataFrame:
     return table.update(counters.user_session_counts(table.read(), warehouse.read("sessions")))
 
 
-def add_user_events(events: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
-    """Add a named batch to the event and purchase totals of the users that ``users`` has."""
-    return _apply_once(
-        warehouse.table("users"),
-        batch,
-        lambda users: counters.user_event_counters(users, events, reset=False),
-    )
+def add_user_events(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the feed's events, each id once in all runs, to the totals of the users that ``users`` has.
+
+    The events are noted in ``counted_events``, and ``users`` records how far it has taken that up.
+    """
+    counted, users = warehouse.table("counted_events"), warehouse.table("users")
+    append_unseen(counted, with_month(feed.select("event_id", "event_time", "event_type", "user_id")))
+    added = counted.read().where(F.col(LOAD) > users.current().batches.get("counted_events", 0))
+    rows = counters.user_event_counters(users.read(), added, reset=False)
+    return users.update(rows, {"counted_events": counted.current().version})
 
 
-def upsert_products(events: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
-    """Add a named batch of events to ``products``, inserting new products."""
-    brands, categories = warehouse.read("brands"), warehouse.read("categories")
+def upsert_products(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
+    """Add a delivery's events to ``products``, inserting new products."""
+    lookups = warehouse.read("brands"), warehouse.read("categories")
     return _apply_once(
         warehouse.table("products"),
-        batch,
-        lambda products: counters.upsert_products(products, events, brands, categories),
+        delivery,
+        lambda products, events: counters.upsert_products(products, events, *lookups),
     )
 
 
-def upsert_users(events: DataFrame, warehouse: Warehouse, batch: str) -> DataFrame:
-    """Add a named batch of events to ``users``. Run it before the batch reaches ``sessions``."""
+def upsert_users(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
+    """Add a delivery's events to ``users``. Run it before they reach ``sessions``."""
     known_sessions = warehouse.read("sessions")
     return _apply_once(
         warehouse.table("users"),
-        batch,
-        lambda users: counters.upsert_users(users, events, known_sessions),
+        delivery,
+        lambda users, events: counters.upsert_users(users, events, known_sessions),
     )
 
 
-def append_delivery(feed: DataFrame, warehouse: Warehouse, delivery: str) -> None:
-    """Append a delivery of the feed to ``events``, without the events that it already holds.
-
-    These rows keep their ``event_id``. A redelivery has the time of the original, so only the
-    delivery's own months are searched for it.
-    """
-    fact = warehouse.table("events")
-    if fact.includes(delivery):
-        return
-    unseen = project_events(feed.distinct(), "event_id")
-    if fact.exists() and "event_id" in fact.read().columns:
-        unseen = unseen.join(fact.read(months_of(feed)), "event_id", "left_anti")
-    fact.append(unseen, {delivery: 0})
+def append_delivery(feed: DataFrame, warehouse: Warehouse) -> None:
+    """Append a delivery of the feed to ``events``, with its ``event_id``, leaving out the ids held already."""
+    append_unseen(warehouse.table("events"), project_events(feed, "event_id"))
 
 
-def refresh_touched_brand_days(feed: DataFrame, warehouse: Warehouse, delivery: str) -> DataFrame:
+def refresh_touched_brand_days(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append a delivery, then recompute just the days and brands of the trends that it touches.
 
     Distinct users can't be added up, so those rows are counted again from their months of the
     fact table. Returns them, with ``is_new`` for the ones that the trends lacked.
     """
-    append_delivery(feed, warehouse, delivery)
+    append_delivery(feed, warehouse)
+    delivery = content_name(feed)
     trends, changes = warehouse.table("brand_daily_trends"), warehouse.table("brand_trend_changes")
     key, months = list(TREND_KEY), months_of(feed)
     if not changes.includes(delivery):
@@ -127,7 +138,6 @@ def refresh_touched_brand_days(feed: DataFrame, warehouse: Warehouse, delivery:
     return changes.read()
 
 
-def _apply_once(table: Table, batch: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    if table.includes(batch):
-        return table.read()
-    return table.update(change(table.read()), {batch: 0})
+def _apply_once(table: Table, delivery: Delivery, change: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    events = delivery.new_to(table)
+    return table.read() if events is None else table.update(change(table.read(), events), delivery.record)

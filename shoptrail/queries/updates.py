@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import sessions
 from shoptrail.plans import build, loading, reporting, updates
+from shoptrail.plans.deliveries import Delivery
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.dimensions import EXTEND_LOOKUP_KEYS_SQL, PRODUCT_ATTRIBUTES_SQL
 from shoptrail.queries.workspace import take_over
 from shoptrail.sources.shop import Shop
 
 
+def _delivery(spark: SparkSession, data_dir: str, batch: str | None) -> Delivery:
+    events = Shop(spark, data_dir).events()
+    return Delivery.named(events, batch) if batch else Delivery.of_files(events)
+
+
 def monthly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each session within each month: the pieces that the sessions table is merged from."""
     return sessions.monthly_sessions(Shop(spark, data_dir).events())
@@ -85,13 +91,9 @@ FROM stored_users AS u
 """
 
 
-def user_event_counters(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
-) -> DataFrame:
-    """Add one delivery of the feed to the stored users' event and purchase totals, without a reset."""
-    events = Shop(spark, data_dir).feed().distinct()
-    warehouse = take_over(spark, data_dir, warehouse_dir, "users")
-    return updates.add_user_events(events, warehouse, delivery or f"feed of {data_dir}")
+def user_event_counters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add the feed's new events to the stored users' event and purchase totals, without a reset."""
+    return updates.add_user_events(Shop(spark, data_dir).feed(), take_over(spark, data_dir, warehouse_dir, "users"))
 
 
 USER_EVENT_COUNTERS_SQL = f"""
@@ -107,9 +109,9 @@ LEFT JOIN (SELECT user_id, count(*) AS events, {sql.stage_counts()} FROM {sql.FE
 def upsert_users(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch: str | None = None
 ) -> DataFrame:
-    """Fold the events into the stored users as one batch, by default named after the data folder."""
+    """Fold the events into the stored users once: each file by its content, or all as a named batch."""
     warehouse = take_over(spark, data_dir, warehouse_dir, "users", "sessions")
-    return updates.upsert_users(Shop(spark, data_dir).events(), warehouse, batch or data_dir)
+    return updates.upsert_users(_delivery(spark, data_dir, batch), warehouse)
 
 
 UPSERT_USERS_SQL = f"""
@@ -133,9 +135,9 @@ FULL JOIN (
 def upsert_products(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch: str | None = None
 ) -> DataFrame:
-    """Add the events to the stored products' counters as one batch, and insert new products."""
+    """Add the events to the stored products' counters once, and insert new products."""
     warehouse = take_over(spark, data_dir, warehouse_dir, "products", "brands", "categories")
-    return updates.upsert_products(Shop(spark, data_dir).events(), warehouse, batch or data_dir)
+    return updates.upsert_products(_delivery(spark, data_dir, batch), warehouse)
 
 
 UPSERT_PRODUCTS_SQL = f"""
@@ -162,7 +164,7 @@ def extend_warehouse(
     """The monthly run: add the events to all stored tables, store the views, and report what each holds."""
     tables = ("brands", "categories", "products", "users", "sessions")
     warehouse = take_over(spark, data_dir, warehouse_dir, *tables)
-    return build.extend_warehouse(Shop(spark, data_dir).events(), warehouse, batch or data_dir)
+    return build.extend_warehouse(_delivery(spark, data_dir, batch), warehouse)
 
 
 EXTEND_WAREHOUSE_SQL = f"""
@@ -184,16 +186,14 @@ SELECT table_name, row_count, event_total::BIGINT AS event_total FROM (
 """
 
 
-def refresh_touched_brand_days(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
-) -> DataFrame:
+def refresh_touched_brand_days(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the feed to the fact table, and update just the brand days that it touches."""
     shop, warehouse = Shop(spark, data_dir), take_over(spark, data_dir, warehouse_dir, "brands")
     if not warehouse.table("events").exists():
         loading.write_events(shop.events(), warehouse)
     if not warehouse.table("brand_daily_trends").exists():
         reporting.store_view(warehouse, "brand_daily_trends")
-    return updates.refresh_touched_brand_days(shop.feed(), warehouse, delivery or data_dir)
+    return updates.refresh_touched_brand_days(shop.feed(), warehouse)
 
 
 REFRESH_TOUCHED_BRAND_DAYS_SQL = f"""

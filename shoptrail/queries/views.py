@@ -149,13 +149,15 @@ def refresh_report_views(
     data_dir: str,
     warehouse_dir: str | None = None,
     names: Sequence[str] = tuple(reporting.VIEWS),
-    delivery: str | None = None,
 ) -> DataFrame:
-    """Append the feed to the events and refresh the named views, going on past a failed one."""
+    """Append the feed to the events and refresh the named views, going on past a failed one.
+
+    The result is also stored as ``refresh_report``, with the ``error`` of any view that failed.
+    """
     warehouse = _with_inputs(spark, data_dir, warehouse_dir, *reporting.VIEWS)
     reporting.store_missing_views(warehouse)
-    updates.append_delivery(Shop(spark, data_dir).feed(), warehouse, delivery or data_dir)
-    return reporting.refresh_views(warehouse, names).drop("error")
+    updates.append_delivery(Shop(spark, data_dir).feed(), warehouse)
+    return warehouse.replace("refresh_report", reporting.refresh_views(warehouse, names)).drop("error")
 
 
 REFRESH_REPORT_VIEWS_SQL = f"""

@@ -108,7 +108,7 @@ def test_overlapping_deliveries_leave_the_trends_of_a_full_rebuild(spark, odd_di
     shop, warehouse = Shop(spark, odd_dir), take_over(spark, odd_dir, str(tmp_path), "events", "brands")
     reporting.store_view(warehouse, "brand_daily_trends")
     for delivery in ("event_id % 3 < 2", "event_id % 3 > 0", "event_id % 3 < 2"):
-        updates.refresh_touched_brand_days(shop.feed().where(delivery), warehouse, delivery)
+        updates.refresh_touched_brand_days(shop.feed().where(delivery), warehouse)
     everything = shop.events().unionByName(shop.feed().distinct(), allowMissingColumns=True)
     rebuilt = views.brand_daily_trends(everything, shop.brands())
     assert_same_rows(warehouse.read("brand_daily_trends").drop("event_month"), rebuilt)
@@ -120,7 +120,7 @@ def test_a_failed_view_keeps_its_rows_while_the_others_are_refreshed(spark, odd_
         JOBS[name](spark, odd_dir, str(tmp_path))
     without_catalog = take_over(spark, odd_dir, str(tmp_path), "events")
     before = {row.view_name: row for row in reporting.view_sizes(without_catalog, names).collect()}
-    updates.append_delivery(Shop(spark, odd_dir).feed(), without_catalog, "feed")
+    updates.append_delivery(Shop(spark, odd_dir).feed(), without_catalog)
     after = {row.view_name: row for row in reporting.refresh_views(without_catalog, names).collect()}
     assert [after[name].refreshed for name in names] == [True, False, False]
     assert [after[name].total_after == before[name].control_total for name in names] == [False, True, True]

@@ -18,6 +18,7 @@ JOB_MODULES = (
     "loading",
     "dimensions",
     "updates",
+    "upkeep",
     "views",
     "reports",
     "audits",

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import money_total, total
-from shoptrail.functions.events import STAGES, is_type
+from shoptrail.functions.arithmetic import money_total, or_zero, total
+from shoptrail.functions.events import STAGES, is_type, revenue, stage_counts
 from shoptrail.functions.times import day_of, month_label, month_start, rounded_seconds
 from shoptrail.operators.counters import product_totals, user_totals
 from shoptrail.operators.ordering import top_per_group
@@ -55,6 +55,39 @@ def row_counts(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)
 
 
+def wrong_counters(products: DataFrame, users: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Each stored counter that is null or differs from a recount over events with a ``session_id``.
+
+    A row has ``table_name``, ``row_id``, ``counter_name``, ``stored_value`` and ``recounted_value``.
+    """
+    purchases = F.count_if(is_type("purchase")).alias("total_purchases")
+    by_user = events.groupBy("user_id").agg(F.count("*").alias("total_events"), purchases)
+    session_counts = sessions.groupBy("user_id").agg(F.count("*").alias("total_sessions"))
+    by_session = events.groupBy("session_id").agg(F.count("*").alias("event_count"), revenue().alias("total_revenue"))
+    return (
+        _differences("products", products, events.groupBy("product_id").agg(*stage_counts("total_")))
+        .union(_differences("users", users, by_user.join(session_counts, "user_id", "full")))
+        .union(_differences("sessions", sessions, by_session))
+    )
+
+
+def _differences(table_name: str, stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    key, *counters = recounted.columns
+    comparisons = (
+        F.struct(
+            F.lit(name).alias("counter_name"),
+            F.col(name).cast("decimal(22,2)").alias("stored_value"),
+            or_zero(f"recount.{name}").cast("decimal(22,2)").alias("recounted_value"),
+        )
+        for name in counters
+    )
+    return (
+        stored.join(recounted.select(key, F.struct(*counters).alias("recount")), key, "left")
+        .select(F.lit(table_name).alias("table_name"), F.col(key).alias("row_id"), F.inline(F.array(*comparisons)))
+        .where("stored_value IS DISTINCT FROM recounted_value")
+    )
+
+
 def dimension_counts(events: DataFrame) -> DataFrame:
     """One row: the numbers of distinct non-null brands, category codes, users and products."""
     return events.agg(*(F.count_distinct(column).alias(name) for name, column in _DISTINCT.items()))

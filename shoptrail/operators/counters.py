@@ -24,6 +24,19 @@ def product_counters(products: DataFrame, events: DataFrame, reset: bool = True)
     return _apply_counts(products, counts, "product_id", reset)
 
 
+def listed_product_counters(products: DataFrame, listings: DataFrame) -> DataFrame:
+    """``product_counters`` from the events' ``listings``, which spares another scan of the events."""
+    counts = listings.groupBy("product_id").agg(*(F.sum(name).alias(name) for name in PRODUCT_COUNTERS))
+    return _apply_counts(products, counts, "product_id", reset=True)
+
+
+def without_events(products: DataFrame, events: DataFrame) -> DataFrame:
+    """Take events off the products' counters. A null counter stays null, and none is clamped at 0."""
+    counts = events.groupBy("product_id").agg(*stage_counts("gone_total_"))
+    lowered = {name: F.col(name) - or_zero(f"gone_{name}") for name in PRODUCT_COUNTERS}
+    return products.join(counts, "product_id", "left").withColumns(lowered).select(products.columns)
+
+
 def user_event_counters(users: DataFrame, events: DataFrame, reset: bool = True) -> DataFrame:
     """Count each user's events of any type and their purchases, like ``product_counters``."""
     return _apply_counts(users, events.groupBy("user_id").agg(*_event_counts()), "user_id", reset)

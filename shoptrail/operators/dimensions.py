@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import exact_ratio, or_zero
 from shoptrail.functions.catalog import category_levels, display_labels, non_empty
+from shoptrail.functions.events import stage_counts
 from shoptrail.functions.times import elapsed, month_label, month_start
 from shoptrail.operators.ordering import number_rows
 from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import BRANDS, CATEGORIES, PRICE, PRODUCTS, TEXT, TIME
+from shoptrail.sources.scratch import materialize
 
 PRODUCT_COUNTERS = ("total_views", "total_carts", "total_purchases")
 USER_COUNTERS = ("total_sessions", "total_events", "total_purchases")
 
+# For each lookup: its id, its text, and the column that reports a text which a rebuild has lost.
+LOOKUPS = {
+    "brands": ("brand_id", "brand_name", "lost_brand"),
+    "categories": ("category_id", "category_code", "lost_category"),
+}
+
 
 def listings(events: DataFrame) -> DataFrame:
     """One row per product, month, category code and brand, with its earliest ``event_time``.
@@ -27,6 +35,7 @@ def listings(events: DataFrame) -> DataFrame:
         F.min("event_time").alias("event_time"),
         F.sum("price").alias("price_sum"),
         F.count("price").alias("price_count"),
+        *stage_counts("total_"),
     )
 
 
@@ -99,6 +108,20 @@ def with_lookup_ids(rows: DataFrame, brands: DataFrame, categories: DataFrame) -
     return keyed.withColumn("category_id", F.coalesce("category_id", no_category))
 
 
+def renumbered(rows: DataFrame, lookup: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows whose ids into the ``old`` version of a lookup point to the same text in the ``new`` one.
+
+    A text that the new one lacks is kept in ``lost_brand`` or ``lost_category``. Its rows, and those
+    with a null or unknown id, get no brand or "no category".
+    """
+    key, text, lost = LOOKUPS[lookup]
+    new_ids = new.groupBy(text).agg(F.min(key).alias("new_id"))
+    changes = old.join(new_ids, text, "left").withColumn(lost, F.when(F.col("new_id").isNull(), F.col(text)))
+    fallback = new.where(F.col(text).isNull()).agg(F.min(key)).scalar()
+    changed = lookup_join(rows, materialize(changes.select(key, "new_id", lost)), [key], "left")
+    return changed.withColumn(key, F.coalesce("new_id", fallback)).select(*rows.columns, lost)
+
+
 def with_lookups(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Add each product's brand and category columns; null where its id is null or unknown."""
     return products.join(brands, "brand_id", "left").join(categories, "category_id", "left")

@@ -1,12 +1,19 @@
 """The fact table, in its plain and its keyed form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.catalog import non_empty
 from shoptrail.functions.events import session_id
-from shoptrail.functions.times import month_label, month_start
+from shoptrail.functions.times import elapsed, month_label, month_start
 from shoptrail.operators.dimensions import with_lookup_ids
+from shoptrail.operators.ordering import aggregate_as_of
+from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import EVENTS, KEYED_EVENTS
+from shoptrail.sources.scratch import materialize
+
+# The labels that can be filled in, each with the column that marks the rows where that was done.
+FILLED_FLAGS = {"brand": "brand_filled", "category_code": "category_filled"}
 
 
 def with_month(rows: DataFrame, time: str = "event_time") -> DataFrame:
@@ -33,3 +40,34 @@ def normalized_events(events: DataFrame, brands: DataFrame, categories: DataFram
     keyed = with_lookup_ids(events.select(EVENTS.names), brands, categories)
     ids = {"event_id": F.monotonically_increasing_id(), "session_id": session_id()}
     return keyed.withColumns(ids).select(KEYED_EVENTS.names)
+
+
+def fill_labels(events: DataFrame) -> DataFrame:
+    """Events whose null or empty brand and code are taken from the same product's other events.
+
+    The source is the latest event that has the label and isn't later, else the product's earliest one;
+    of equal times the smallest text. Complete rows pass without a shuffle.
+    """
+    events = events.select(EVENTS.names)
+    has_gap = non_empty("brand").isNull() | non_empty("category_code").isNull()
+
+    def source(label: str, order: Column) -> Column:
+        return F.when(F.col(label) != "", F.struct(order.alias("order"), F.col(label).alias("text")))
+
+    latest = {f"latest_{label}": source(label, -elapsed("event_time")) for label in FILLED_FLAGS}
+    slim = events.withColumns({**latest, "gap": F.when(has_gap, F.struct("*"))})
+    slim = slim.select("product_id", "event_time", "gap", *latest)
+    gaps = aggregate_as_of(slim, ["product_id"], "event_time", dict.fromkeys(latest, F.min), F.col("gap").isNotNull())
+    earliest = (F.min(source(label, F.col("event_time")))["text"].alias(f"earliest_{label}") for label in FILLED_FLAGS)
+    firsts = events.groupBy("product_id", *FILLED_FLAGS).agg(F.min("event_time").alias("event_time"))
+    filled = lookup_join(
+        materialize(gaps.select("gap.*", *(F.col(f"{name}.text").alias(name) for name in latest))),
+        materialize(firsts.groupBy("product_id").agg(*earliest)),
+        ["product_id"],
+    )
+    for label, flag in FILLED_FLAGS.items():
+        found = F.coalesce(f"latest_{label}", f"earliest_{label}")
+        was_missing = non_empty(label).isNull()
+        filled = filled.withColumns({flag: was_missing & found.isNotNull(), label: F.coalesce(non_empty(label), found)})
+    complete = events.where(~has_gap).withColumns(dict.fromkeys(FILLED_FLAGS.values(), F.lit(False)))
+    return complete.union(filled.select(complete.columns))

@@ -27,6 +27,7 @@ KEYS = {
 FOREIGN_KEYS = {
     "sessions": ("user_id",),
     "products": ("category_id", "brand_id"),
+    "events": ("product_id", "user_id", "session_id"),
     "keyed_events": ("product_id", "category_id", "brand_id", "user_id", "session_id"),
 }
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arithmetic import exact_ratio
 from shoptrail.functions.catalog import display_labels
 from shoptrail.functions.events import place_in, stage_order
-from shoptrail.operators.ordering import top_rows
+from shoptrail.functions.times import month_label
+from shoptrail.operators.ordering import top_per_group, top_rows
 from shoptrail.operators.views import SEGMENTS, TREND_KEY, abandonment_order, conversion_order
 from shoptrail.schemas import MONEY
 
@@ -128,6 +129,13 @@ def top_brands(trends: DataFrame, limit: int = 10) -> DataFrame:
     return top_rows(totals, [F.desc("total_purchases"), "brand"], limit)
 
 
+def monthly_top_brands(trends: DataFrame) -> DataFrame:
+    """For each ``event_month`` with a branded purchase, the ``top_brand`` by purchases; of equals the first."""
+    totals = trends.groupBy(month_label("date").alias("event_month"), "brand").agg(F.sum("purchases").alias("sold"))
+    best = top_per_group(totals.where("sold > 0"), ["event_month"], [F.desc("sold"), "brand"], 1)
+    return best.selectExpr("event_month", "brand AS top_brand")
+
+
 def brand_purchase_totals(trends: DataFrame) -> DataFrame:
     """Every brand's purchases over all days."""
     return trends.groupBy("brand").agg(F.sum("purchases").alias("total_purchases"))

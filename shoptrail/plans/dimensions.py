@@ -1,16 +1,42 @@
 """Rebuilding and extending the dimension tables."""
 
+import logging
 from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators import audits, counters, dimensions
+from shoptrail.operators import audits, counters, dimensions, views
+from shoptrail.operators.dimensions import LOOKUPS
+from shoptrail.operators.facts import with_month
 from shoptrail.operators.quality import KEYS
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import spooled
 from shoptrail.sources.warehouse import Snapshot, Warehouse
 
+log = logging.getLogger(__name__)
+
+# A lookup includes this batch if its ids are no longer those of the tables that were taken over.
+RENUMBERED = "renumbered"
+
+# The tables that point to the lookups by id, each with the column that identifies its rows.
+_ID_HOLDERS = {
+    "products": "product_id",
+    "keyed_events": "event_id",
+    "live_products": "product_id",
+    "product_conversion": "product_id",
+    "abandoned_carts": "product_id",
+}
+
+# The tables whose brand id follows from the name beside it.
+_NAME_HOLDERS = ("brand_daily_trends", "live_brand_trends")
+
+DEPENDENT_TABLES = (*_ID_HOLDERS, *_NAME_HOLDERS)
+
+_LOST = [lost for _, _, lost in LOOKUPS.values()]
+
 
 def draft_catalog(
     events: DataFrame, warehouse: Warehouse, counted: bool = False
@@ -29,18 +55,52 @@ def draft_catalog(
         attributes = dimensions.product_attributes(listings)
         rows = dimensions.dim_products(attributes, brands.read(), categories.read())
         if counted:
-            rows = counters.product_counters(rows, events)
+            rows = counters.listed_product_counters(rows, listings)
         products = warehouse.table("products").draft(rows)
     return {"brands": brands, "categories": categories, "products": products}
 
 
 def publish(drafts: Mapping[str, Snapshot], warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish finished drafts in quick succession, and return their rows by table name."""
-    for name, draft in drafts.items():
-        warehouse.table(name).publish(draft)
+    """Publish drafts in one step, and return their rows by table name.
+
+    If lookups are among them, every other table that points to those gets the new ids in the same step.
+    Rows whose brand or code is gone are added to ``lost_labels``, with the text that they had.
+    """
+    lookups = {name: replace(drafts[name], batches={RENUMBERED: 0}) for name in LOOKUPS if name in drafts}
+    carried = _carried_over(lookups, [name for name in DEPENDENT_TABLES if name not in drafts], warehouse)
+    warehouse.publish({**drafts, **lookups, **carried})
     return {name: draft.read() for name, draft in drafts.items()}
 
 
+def _carried_over(lookups: Mapping[str, Snapshot], names: list[str], warehouse: Warehouse) -> dict[str, Snapshot]:
+    drafts, losses = {}, []
+    for name in names:
+        table = warehouse.table(name)
+        if not table.exists() or (name in _NAME_HOLDERS and "brands" not in lookups):
+            continue
+        rows = table.read()
+        if name in _NAME_HOLDERS:
+            rows = with_month(views.keyed_trends(rows.drop("brand_id"), lookups["brands"].read()), "date")
+        else:
+            for lookup, draft in lookups.items():
+                rows = dimensions.renumbered(rows, lookup, warehouse.read(lookup), draft.read())
+            texts = (lost if lost in rows.columns else f"string(NULL) AS {lost}" for lost in _LOST)
+            losses.append(rows.selectExpr(f"'{name}' AS table_name", f"{_ID_HOLDERS[name]} AS row_id", *texts))
+        drafts[name] = table.draft(rows.drop(*_LOST), table.current().batches)
+    if losses:
+        table = warehouse.table("lost_labels")
+        lost = table.draft(reduce(DataFrame.union, losses).dropna("all", subset=_LOST))
+        if count := lost.read().count():
+            log.warning("%d rows lose a brand or category that the new lookups lack; see lost_labels", count)
+        drafts["lost_labels"] = replace(lost, folders=[*table.current().folders, *lost.folders])
+    return drafts
+
+
+def replace_lookups(warehouse: Warehouse, **lookups: DataFrame) -> dict[str, DataFrame]:
+    """``publish`` new rows for ``brands``, ``categories`` or both."""
+    return publish({name: warehouse.table(name).draft(rows) for name, rows in lookups.items()}, warehouse)
+
+
 def replace_catalog(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild ``brands``, ``categories`` and ``products``, and return the products."""
     return publish(draft_catalog(events, warehouse), warehouse)["products"]
@@ -67,7 +127,7 @@ def extend_lookups(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     def extend(lookup_name: str, table_name: str, find_new: Callable[..., DataFrame]) -> DataFrame:
         stored = warehouse.read(table_name)
         key, text = stored.columns[:2]
-        extended = warehouse.replace(table_name, stored.unionByName(find_new(events, stored)))
+        extended = warehouse.table(table_name).update(stored.unionByName(find_new(events, stored)))
         is_stored = F.col(key) <= stored.agg(F.max(key)).scalar()
         return extended.select(
             F.lit(lookup_name).alias("lookup_name"),

@@ -1,6 +1,7 @@
 """Building, refreshing and checking the stored report views."""
 
 import logging
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -61,6 +62,21 @@ def store_views(warehouse: Warehouse, names: Sequence[str] = tuple(VIEWS)) -> di
     return dict(zip(names, stored))
 
 
+def update_trends(warehouse: Warehouse) -> DataFrame:
+    """Recompute just the months of the stored trends whose events have changed, and return the trends.
+
+    The view records for each month a checksum of the names of the folders that it was computed from.
+    """
+    name, fact = "brand_daily_trends", warehouse.table("events").current()
+    trends, known = warehouse.table(name), warehouse.table(name).current()
+    months = sorted({*fact.months, *known.months})
+    states = {month: zlib.crc32(" ".join(fact.folders_of([month])).encode()) for month in months}
+    changed = [month for month in months if known.batches.get(month) != states[month]]
+    if changed or not known.version:
+        trends.replace_months(_monthly_trends(fact.read(changed), warehouse.read("brands")), changed, states)
+    return warehouse.register(name)
+
+
 def store_missing_views(warehouse: Warehouse, names: Sequence[str] = tuple(VIEWS)) -> None:
     """Store those of the named views that the warehouse doesn't have yet."""
     store_views(warehouse, [name for name in names if not warehouse.table(name).exists()])

@@ -1,36 +1,55 @@
 """Jobs that check the health of the events and of the stored tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.times import MonthRange
 from shoptrail.operators import audits, quality
+from shoptrail.plans import upkeep
 from shoptrail.queries import shared_sql as sql
-from shoptrail.queries.workspace import EXPORT_PERIOD
+from shoptrail.queries.workspace import EXPORT_PERIOD, STARTING_ROWS, input_name, take_over, with_fact
 from shoptrail.sources.shop import Shop
 from shoptrail.streaming.feed import MAX_CLOCK_GAP
 
-
-def _as_stored(shop: Shop) -> dict[str, DataFrame]:
-    return {
-        "brands": shop.brands(),
-        "categories": shop.categories(),
-        "products": shop.products(repeats=True),
-        "users": shop.users(repeats=True),
-        "sessions": shop.sessions(repeats=True),
-    }
-
-
-def _input_name(column: str) -> Column:
-    """A warehouse table's name in the data folder."""
-    name = F.col(column)
-    return F.when(name.isin(*quality.KEYS), F.concat(F.lit("stored_"), name)).otherwise(name)
+# Checks of keys must see the rows that were written twice.
+_AS_STORED = {
+    **STARTING_ROWS,
+    **{name: partial(STARTING_ROWS[name], repeats=True) for name in ("products", "users", "sessions")},
+}
+
+
+def audit_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check keys, references and totals, store a verdict, and list the counters that a recount contradicts."""
+    wrong = upkeep.audit(with_fact(spark, data_dir, warehouse_dir, *quality.KEYS, sources=_AS_STORED))
+    return wrong.withColumn("table_name", input_name("table_name"))
+
+
+AUDIT_WAREHOUSE_SQL = " UNION ALL ".join(
+    f"""SELECT DISTINCT '{table}' AS table_name, {key} AS row_id, '{counter}' AS counter_name,
+        {counter}::DECIMAL(22, 2) AS stored_value,
+        (SELECT {recount} WHERE {key} = kept.{key})::DECIMAL(22, 2) AS recounted_value
+    FROM {table} AS kept WHERE {counter} IS DISTINCT FROM (SELECT {recount} WHERE {key} = kept.{key})"""
+    for table, key, counter, recount in [
+        ("stored_products", "product_id", "total_views", "count(*) FILTER (event_type = 'view') FROM keyed_events"),
+        ("stored_products", "product_id", "total_carts", "count(*) FILTER (event_type = 'cart') FROM keyed_events"),
+        *(
+            (table, key, "total_purchases", "count(*) FILTER (event_type = 'purchase') FROM keyed_events")
+            for table, key in (("stored_products", "product_id"), ("stored_users", "user_id"))
+        ),
+        ("stored_users", "user_id", "total_events", "count(*) FROM keyed_events"),
+        ("stored_users", "user_id", "total_sessions", "count(DISTINCT session_id) FROM stored_sessions"),
+        ("stored_sessions", "session_id", "event_count", "count(*) FROM keyed_events"),
+        ("stored_sessions", "session_id", "total_revenue", f"{sql.REVENUE} FROM keyed_events"),
+    ]
+)
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find repeated or null keys in the stored tables, where nothing enforces them."""
-    violations = quality.check_keys(_as_stored(Shop(spark, data_dir)))
-    return violations.withColumn("table_name", _input_name("table_name"))
+    warehouse = take_over(spark, data_dir, warehouse_dir, *quality.KEYS, sources=_AS_STORED)
+    violations = quality.check_keys({name: warehouse.read(name) for name in quality.KEYS})
+    return violations.withColumn("table_name", input_name("table_name"))
 
 
 KEY_VIOLATIONS_SQL = " UNION ALL ".join(
@@ -47,11 +66,11 @@ KEY_VIOLATIONS_SQL = " UNION ALL ".join(
 )
 
 
-def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids in sessions, products and the keyed fact table that point to no row."""
-    shop = Shop(spark, data_dir)
-    orphans = quality.check_foreign_keys({**_as_stored(shop), "keyed_events": shop.keyed_events()})
-    return orphans.withColumn("child_table", _input_name("child_table"))
+def orphan_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Find ids in sessions, products and the fact table that point to no row."""
+    warehouse = with_fact(spark, data_dir, warehouse_dir, *quality.KEYS, sources=_AS_STORED)
+    orphans = quality.check_foreign_keys(upkeep.keyed_tables(warehouse))
+    return orphans.withColumn("child_table", input_name("child_table"))
 
 
 ORPHAN_ROWS_SQL = " UNION ALL ".join(
@@ -71,10 +90,10 @@ ORPHAN_ROWS_SQL = " UNION ALL ".join(
 )
 
 
-def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sum the stored product and user counters, to reconcile the two tables after an update."""
-    shop = Shop(spark, data_dir)
-    return audits.counter_totals(shop.products(), shop.users())
+    warehouse = take_over(spark, data_dir, warehouse_dir, "products", "users")
+    return audits.counter_totals(warehouse.read("products"), warehouse.read("users"))
 
 
 COUNTER_TOTALS_SQL = """

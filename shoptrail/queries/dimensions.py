@@ -1,18 +1,19 @@
 """Jobs that build, extend and label the dimensions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.operators import dimensions
-from shoptrail.plans.dimensions import extend_lookups, replace_catalog
+from shoptrail.plans.dimensions import extend_lookups, replace_catalog, replace_lookups
 from shoptrail.queries import shared_sql as sql
-from shoptrail.queries.workspace import open_warehouse, take_over
+from shoptrail.queries.workspace import before_renumbering, input_name, open_warehouse, take_over
 from shoptrail.sources.shop import Shop
 
 
 def dim_brands(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the brand dimension: the events' non-empty brands, numbered in text order."""
     brands = dimensions.dim_brands(Shop(spark, data_dir).events())
-    return open_warehouse(spark, warehouse_dir).replace("brands", brands)
+    return replace_lookups(before_renumbering(spark, data_dir, warehouse_dir), brands=brands)["brands"]
 
 
 DIM_BRANDS_SQL = """
@@ -24,7 +25,7 @@ FROM shop_events WHERE brand <> '' GROUP BY brand
 def dim_categories(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the category dimension: three levels per code, and a last row for "no category"."""
     categories = dimensions.dim_categories(Shop(spark, data_dir).events())
-    return open_warehouse(spark, warehouse_dir).replace("categories", categories)
+    return replace_lookups(before_renumbering(spark, data_dir, warehouse_dir), categories=categories)["categories"]
 
 
 DIM_CATEGORIES_SQL = """
@@ -68,7 +69,7 @@ GROUP BY product_id
 
 def dim_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the product dimension, with the newly numbered brands and categories it points to."""
-    return replace_catalog(Shop(spark, data_dir).events(), open_warehouse(spark, warehouse_dir))
+    return replace_catalog(Shop(spark, data_dir).events(), before_renumbering(spark, data_dir, warehouse_dir))
 
 
 DIM_PRODUCTS_SQL = f"""
@@ -81,10 +82,37 @@ LEFT JOIN ({DIM_BRANDS_SQL}) ON brand_name = brand
 """
 
 
-def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_lookups(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Renumber brands and categories, carry the new ids into products and keyed events, and list those."""
+    events = Shop(spark, data_dir).events()
+    warehouse = take_over(spark, data_dir, warehouse_dir, "brands", "categories", "products", "keyed_events")
+    replace_lookups(warehouse, brands=dimensions.dim_brands(events), categories=dimensions.dim_categories(events))
+    products, keyed = (
+        warehouse.read(name).selectExpr(f"'{name}' AS table_name", f"{key} AS row_id", "brand_id", "category_id")
+        for name, key in (("products", "product_id"), ("keyed_events", "event_id"))
+    )
+    row, texts = ["table_name", "row_id"], (F.max(name).alias(name) for name in ("lost_brand", "lost_category"))
+    rows = products.union(keyed).join(warehouse.read("lost_labels").groupBy(row).agg(*texts), row, "left")
+    return rows.withColumn("table_name", input_name("table_name"))
+
+
+REBUILD_LOOKUPS_SQL = f"""
+SELECT table_name, row_id, brand.brand_id,
+    coalesce(category.category_id, (SELECT count(*) FROM ({DIM_CATEGORIES_SQL}))) AS category_id,
+    if(brand.brand_id IS NULL, brand_name, NULL) AS lost_brand,
+    if(category.category_id IS NULL, category_code, NULL) AS lost_category
+FROM (SELECT 'stored_products' AS table_name, product_id AS row_id, brand_id, category_id FROM stored_products
+      UNION SELECT 'keyed_events', event_id, brand_id, category_id FROM keyed_events)
+LEFT JOIN stored_brands USING (brand_id) LEFT JOIN stored_categories USING (category_id)
+LEFT JOIN ({DIM_BRANDS_SQL}) AS brand USING (brand_name)
+LEFT JOIN ({DIM_CATEGORIES_SQL}) AS category USING (category_code)
+"""
+
+
+def product_labels(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every stored product its display name, category label and brand label."""
-    shop = Shop(spark, data_dir)
-    return dimensions.product_labels(shop.products(), shop.brands(), shop.categories())
+    tables = ("products", "brands", "categories")
+    return dimensions.product_labels(*map(take_over(spark, data_dir, warehouse_dir, *tables).read, tables))
 
 
 PRODUCT_LABELS_SQL = """

@@ -8,19 +8,12 @@ from shoptrail.functions.times import MonthRange
 from shoptrail.operators import facts
 from shoptrail.plans import build, dimensions, loading
 from shoptrail.queries import shared_sql as sql
-from shoptrail.queries.workspace import EXPORT_PERIOD, open_warehouse
-from shoptrail.sources.exports import CsvExports, archived_data_lines, restore_exports
-from shoptrail.sources.scratch import scratch_path
+from shoptrail.queries.workspace import EXPORT_PERIOD, before_renumbering, exports_of, open_warehouse, take_over
+from shoptrail.sources.exports import CsvExports, archived_data_lines
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.warehouse import MONTH
 
 
-def _exports(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> CsvExports:
-    location = scratch_path(spark, "exports")
-    restore_exports(Shop(spark, data_dir).csv_lines(), location)
-    return CsvExports(spark, location, names)
-
-
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -28,8 +21,8 @@ def build_warehouse(
     period: MonthRange = EXPORT_PERIOD,
 ) -> DataFrame:
     """Build all tables and views from the sound CSV exports, and report what each holds."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    return build.build_warehouse(_exports(spark, data_dir), warehouse, period)
+    warehouse = before_renumbering(spark, data_dir, warehouse_dir)
+    return build.build_warehouse(exports_of(spark, data_dir), warehouse, period)
 
 
 BUILD_WAREHOUSE_SQL = f"""
@@ -61,7 +54,7 @@ def load_csv_strict(
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Stage the exports by column position, each whole or not at all, and report rows per file."""
-    return loading.load_strict(_exports(spark, data_dir, names), open_warehouse(spark, warehouse_dir))
+    return loading.load_strict(exports_of(spark, data_dir, names), open_warehouse(spark, warehouse_dir))
 
 
 LOAD_CSV_STRICT_SQL = f"""
@@ -75,7 +68,7 @@ GROUP BY file_name
 
 def load_csv_lenient(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage every readable line by its file's header, with missing-value tokens as null."""
-    return loading.load_lenient(_exports(spark, data_dir), open_warehouse(spark, warehouse_dir))
+    return loading.load_lenient(exports_of(spark, data_dir), open_warehouse(spark, warehouse_dir))
 
 
 LOAD_CSV_LENIENT_SQL = sql.ROWS_BY_HEADER
@@ -88,7 +81,11 @@ def validate_csv_lines(
     period: MonthRange = EXPORT_PERIOD,
 ) -> DataFrame:
     """Quarantine and list every CSV line that the fact table would refuse, with the reason."""
-    lines, warehouse = archived_data_lines(Shop(spark, data_dir).csv_lines()), open_warehouse(spark, warehouse_dir)
+    shop, warehouse = Shop(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    if not shop.has("csv_lines"):
+        # Files are read in splits, which know no line numbers; the text identifies a line instead.
+        return loading.quarantine_lines(CsvExports(spark, data_dir).data_lines(), warehouse, period)
+    lines = archived_data_lines(shop.csv_lines())
     return loading.quarantine_lines(lines, warehouse, period).drop("line_text")
 
 
@@ -105,8 +102,8 @@ def load_event_fact(
     period: MonthRange = EXPORT_PERIOD,
 ) -> DataFrame:
     """Move the staged events into the monthly fact table, and report the rows per month."""
-    staging, warehouse = Shop(spark, data_dir).events(), open_warehouse(spark, warehouse_dir)
-    return loading.load_event_fact(staging, warehouse, period)
+    warehouse = take_over(spark, data_dir, warehouse_dir, "staging")
+    return loading.load_event_fact(warehouse.read("staging"), warehouse, period)
 
 
 LOAD_EVENT_FACT_SQL = f"""
@@ -123,8 +120,8 @@ GROUP BY event_month
 
 def load_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the four dimensions from the readable CSV lines, and report their key ranges."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    staging = loading.load_lenient(_exports(spark, data_dir), warehouse)
+    warehouse = before_renumbering(spark, data_dir, warehouse_dir)
+    staging = loading.load_lenient(exports_of(spark, data_dir), warehouse)
     return dimensions.replace_dimensions(staging, warehouse)
 
 
@@ -165,7 +162,7 @@ def reload_month(
     warehouse = open_warehouse(spark, warehouse_dir)
     if not warehouse.table("events").exists():
         loading.write_events(Shop(spark, data_dir).events(), warehouse)
-    return loading.reload_month(_exports(spark, data_dir), warehouse, month)
+    return loading.reload_month(exports_of(spark, data_dir), warehouse, month)
 
 
 RELOAD_MONTH_SQL = f"""
@@ -183,7 +180,6 @@ FULL JOIN (SELECT {sql.MONTH} AS event_month, count(*) AS new_rows, {sql.REVENUE
 
 def normalized_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the events as a keyed fact table, with category, brand and session ids for text."""
-    shop = Shop(spark, data_dir)
-    keyed = facts.normalized_events(shop.events(), shop.brands(), shop.categories())
-    warehouse = open_warehouse(spark, warehouse_dir)
+    warehouse = take_over(spark, data_dir, warehouse_dir, "events", "brands", "categories")
+    keyed = facts.normalized_events(*map(warehouse.read, ("events", "brands", "categories")))
     return warehouse.replace("keyed_events", facts.with_month(keyed)).drop(MONTH)

@@ -10,7 +10,7 @@ from shoptrail.operators.views import brand_days, session_segments
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries import views
 from shoptrail.queries.dimensions import PRODUCT_LABELS_SQL
-from shoptrail.queries.workspace import open_warehouse
+from shoptrail.queries.workspace import open_warehouse, take_over
 from shoptrail.sources.shop import Shop
 
 
@@ -23,6 +23,13 @@ def _stored(
     return table.read() if table.exists() else store(spark, data_dir, warehouse.folder.path)
 
 
+def _trends(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    """The stored trends of a kept warehouse. Without one, storing them for a single answer would be wasted."""
+    if path is None:
+        return brand_days(Shop(spark, data_dir).events())
+    return _stored(views.brand_daily_trends, spark, data_dir, path)
+
+
 def funnel_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Serve the sales funnel in stage order."""
     return reports.funnel_report(_stored(views.sales_funnel, spark, data_dir, warehouse_dir))
@@ -108,9 +115,9 @@ WHERE lower(brand) = 'quelvorn' AND date BETWEEN '2019-11-01' AND '2020-02-29'
 """
 
 
-def top_brands(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_brands(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, limit: int = 10) -> DataFrame:
     """Rank the brands with the most purchases, with their revenue."""
-    return reports.top_brands(brand_days(Shop(spark, data_dir).events()), limit)
+    return reports.top_brands(_trends(spark, data_dir, warehouse_dir), limit)
 
 
 TOP_BRANDS_SQL = """
@@ -122,9 +129,9 @@ QUALIFY list_position <= 10
 """
 
 
-def brand_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_purchase_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Total the purchases of every brand over the whole period."""
-    return reports.brand_purchase_totals(brand_days(Shop(spark, data_dir).events()))
+    return reports.brand_purchase_totals(_trends(spark, data_dir, warehouse_dir))
 
 
 BRAND_PURCHASE_TOTALS_SQL = """
@@ -133,9 +140,10 @@ FROM shop_events WHERE brand IS NOT NULL GROUP BY brand
 """
 
 
-def session_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_detail_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report the segments of the stored sessions, with revenue and with duration in minutes."""
-    return reports.session_detail_report(session_segments(Shop(spark, data_dir).sessions()))
+    sessions = take_over(spark, data_dir, warehouse_dir, "sessions").read("sessions")
+    return reports.session_detail_report(session_segments(sessions))
 
 
 SESSION_DETAIL_REPORT_SQL = f"""

@@ -5,18 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import counters, sessions, views
-from shoptrail.operators.facts import project_events
 from shoptrail.plans import reporting, updates
 from shoptrail.queries import shared_sql as sql
-from shoptrail.queries.workspace import open_warehouse, take_over
+from shoptrail.queries.workspace import STARTING_ROWS, take_over
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.warehouse import Warehouse
 
 # How each input of a view follows from the shop's tables.
 _VIEW_INPUTS = {
-    "events": lambda shop: project_events(shop.events()),
-    "brands": Shop.brands,
-    "categories": Shop.categories,
+    **STARTING_ROWS,
     "products": lambda shop: counters.product_counters(shop.products(), shop.events()),
     "sessions": lambda shop: sessions.build_sessions(shop.events()),
 }
@@ -24,9 +21,8 @@ _VIEW_INPUTS = {
 
 def _with_inputs(spark: SparkSession, data_dir: str, path: str | None, *names: str) -> Warehouse:
     """A warehouse that derives from the shop's tables whichever inputs of these views it lacks."""
-    shop = Shop(spark, data_dir)
     needed = {table for name in names for table in reporting.VIEWS[name].inputs}
-    return open_warehouse(spark, path, **{table: _VIEW_INPUTS[table](shop) for table in needed})
+    return take_over(spark, data_dir, path, *needed, sources=_VIEW_INPUTS)
 
 
 def _store(spark: SparkSession, data_dir: str, path: str | None, name: str) -> DataFrame:
@@ -98,8 +94,8 @@ BRAND_DAILY_TRENDS_SQL = sql.trends()
 
 def daily_product_stats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store views, carts and purchases per product and day."""
-    stats = views.daily_product_stats(Shop(spark, data_dir).events())
-    return open_warehouse(spark, warehouse_dir).store_view("daily_product_stats", stats)
+    warehouse = take_over(spark, data_dir, warehouse_dir, "events")
+    return warehouse.store_view("daily_product_stats", views.daily_product_stats(warehouse.read("events")))
 
 
 DAILY_PRODUCT_STATS_SQL = f"""
@@ -109,9 +105,9 @@ SELECT event_time::DATE AS date, product_id, {sql.stage_counts()} FROM shop_even
 
 def daily_brand_stats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store views, carts and purchases per brand name and day, from the keyed fact table."""
-    shop = Shop(spark, data_dir)
-    stats = views.daily_brand_stats(shop.keyed_events(), shop.brands())
-    return open_warehouse(spark, warehouse_dir).store_view("daily_brand_stats", stats)
+    warehouse = take_over(spark, data_dir, warehouse_dir, "keyed_events", "brands")
+    stats = views.daily_brand_stats(warehouse.read("keyed_events"), warehouse.read("brands"))
+    return warehouse.store_view("daily_brand_stats", stats)
 
 
 DAILY_BRAND_STATS_SQL = f"""

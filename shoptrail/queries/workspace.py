@@ -1,9 +1,16 @@
-"""What the jobs share: the shop's loading period, and the warehouse that a run works in."""
+"""What the jobs share: the shop's loading period, its exports, and the warehouse that a run works in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.functions.times import MonthRange
-from shoptrail.operators.facts import project_events
+from shoptrail.operators.dimensions import LOOKUPS, renumbered
+from shoptrail.operators.facts import project_events, with_month
+from shoptrail.operators.quality import KEYS
+from shoptrail.plans.dimensions import DEPENDENT_TABLES, RENUMBERED
+from shoptrail.sources.exports import CsvExports, restore_exports
 from shoptrail.sources.scratch import scratch_path
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.warehouse import Warehouse
@@ -11,8 +18,13 @@ from shoptrail.sources.warehouse import Warehouse
 # The months that the shop's exports are meant to cover.
 EXPORT_PERIOD = MonthRange("2019-10", "2020-04")
 
-_STARTING_ROWS = {
+Sources = Mapping[str, Callable[[Shop], DataFrame]]
+
+# How each table of a warehouse follows from the shop's tables, until it is published.
+STARTING_ROWS: Sources = {
+    "staging": Shop.events,
     "events": lambda shop: project_events(shop.events()),
+    "keyed_events": lambda shop: with_month(shop.keyed_events()),
     "brands": Shop.brands,
     "categories": Shop.categories,
     "products": Shop.products,
@@ -26,7 +38,52 @@ def open_warehouse(spark: SparkSession, path: str | None, **starting_rows: DataF
     return Warehouse(spark, path or scratch_path(spark, "warehouse"), starting_rows)
 
 
-def take_over(spark: SparkSession, data_dir: str, path: str | None, *tables: str) -> Warehouse:
-    """A warehouse in which the named tables start out as the shop's input tables."""
-    shop = Shop(spark, data_dir)
-    return open_warehouse(spark, path, **{name: _STARTING_ROWS[name](shop) for name in tables})
+def take_over(
+    spark: SparkSession, data_dir: str, path: str | None, *tables: str, sources: Sources = STARTING_ROWS
+) -> Warehouse:
+    """A warehouse in which the named tables, unless they are published, start out as the shop's.
+
+    Where the warehouse has renumbered a lookup, the shop's ids are translated to it.
+    """
+    shop, kept = Shop(spark, data_dir), open_warehouse(spark, path)
+
+    def starting_rows(name: str) -> DataFrame:
+        rows = sources[name](shop)
+        for lookup in LOOKUPS if path and name in DEPENDENT_TABLES else ():
+            if kept.table(lookup).includes(RENUMBERED):
+                rows = renumbered(rows, lookup, STARTING_ROWS[lookup](shop), kept.read(lookup)).select(rows.columns)
+        return rows
+
+    missing = [name for name in tables if not (path and kept.table(name).exists())]
+    return open_warehouse(spark, kept.folder.path, **{name: starting_rows(name) for name in missing})
+
+
+def with_fact(
+    spark: SparkSession, data_dir: str, path: str | None, *tables: str, sources: Sources = STARTING_ROWS
+) -> Warehouse:
+    """``take_over``, with the shop's keyed events as the fact table unless the warehouse has its own."""
+    fact = [] if open_warehouse(spark, path).table("events").exists() else ["keyed_events"]
+    return take_over(spark, data_dir, path, *tables, *fact, sources=sources)
+
+
+def before_renumbering(spark: SparkSession, data_dir: str, path: str | None) -> Warehouse:
+    """A warehouse that knows the old lookups, if it has published a table that points to them."""
+    kept, shop = open_warehouse(spark, path), Shop(spark, data_dir)
+    if not path or not any(kept.table(name).exists() for name in DEPENDENT_TABLES):
+        return kept
+    return take_over(spark, data_dir, path, *(name for name in LOOKUPS if shop.has(f"stored_{name}")))
+
+
+def exports_of(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> CsvExports:
+    """The CSV files in the folder; or, if it has the archive ``csv_lines``, that restored as files."""
+    shop, location = Shop(spark, data_dir), data_dir
+    if shop.has("csv_lines"):
+        location = scratch_path(spark, "exports")
+        restore_exports(shop.csv_lines(), location)
+    return CsvExports(spark, location, names)
+
+
+def input_name(column: str) -> Column:
+    """The name that the warehouse table in ``column`` has in a data folder."""
+    name = F.col(column)
+    return F.when(name.isin(*KEYS), F.concat(F.lit("stored_"), name)).otherwise(name)

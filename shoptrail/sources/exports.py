@@ -41,9 +41,13 @@ class CsvExports:
     location: str
     names: Sequence[str] | None = None
 
+    def listed(self) -> list[str]:
+        """The names of the exports."""
+        return list(self._entries())
+
     def file_names(self) -> DataFrame:
         """One row per export, including those without data lines."""
-        names = pa.array(list(self._entries()), pa.string())
+        names = pa.array(self.listed(), pa.string())
         return self.spark.createDataFrame(pa.table({"file_name": names}))
 
     def data_lines(self) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_total, or_zero, total
-from shoptrail.functions.events import STAGES, is_type, revenue, stage_counts
+from shoptrail.functions.events import STAGES, is_type, revenue
 from shoptrail.functions.times import day_of, month_label, month_start, rounded_seconds
-from shoptrail.operators.counters import product_totals, user_totals
+from shoptrail.operators.counters import product_counts, product_totals, user_totals
 from shoptrail.operators.ordering import top_per_group
 from shoptrail.operators.quality import first_fault
 from shoptrail.operators.reports import with_summary
@@ -65,7 +65,7 @@ def wrong_counters(products: DataFrame, users: DataFrame, sessions: DataFrame, e
     session_counts = sessions.groupBy("user_id").agg(F.count("*").alias("total_sessions"))
     by_session = events.groupBy("session_id").agg(F.count("*").alias("event_count"), revenue().alias("total_revenue"))
     return (
-        _differences("products", products, events.groupBy("product_id").agg(*stage_counts("total_")))
+        _differences("products", products, product_counts(events))
         .union(_differences("users", users, by_user.join(session_counts, "user_id", "full")))
         .union(_differences("sessions", sessions, by_session))
     )

@@ -20,8 +20,17 @@ def product_counters(products: DataFrame, events: DataFrame, reset: bool = True)
 
     Events of products that the table lacks are ignored.
     """
-    counts = events.groupBy("product_id").agg(*stage_counts("total_"))
-    return _apply_counts(products, counts, "product_id", reset)
+    return _apply_counts(products, product_counts(events), "product_id", reset)
+
+
+def product_counts(events: DataFrame) -> DataFrame:
+    """The three counters of each product that has events."""
+    return events.groupBy("product_id").agg(*stage_counts("total_"))
+
+
+def add_product_counts(products: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``product_counts`` to the stored totals, of which a null one counts as 0."""
+    return _apply_counts(products, counts, "product_id", reset=False)
 
 
 def listed_product_counters(products: DataFrame, listings: DataFrame) -> DataFrame:

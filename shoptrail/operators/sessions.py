@@ -47,30 +47,14 @@ def monthly_sessions(events: DataFrame) -> DataFrame:
     return as_pieces(monthly_spans(events))
 
 
-def extend_sessions(spans: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Sessions that carry their monthly ``spans``, so that parts of months can be added later.
-
-    ``known`` are earlier results for the same sessions. A session has one span per month at most.
-    """
-    key = ["session_id", "user_id"]
-    if known is not None:
-        spans = spans.unionByName(known.select(*key, F.inline("spans")))
-    monthly = spans.groupBy(*key, "month").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        *_summed_measures(),
-    )
-    span = F.struct(*(name for name in monthly.columns if name not in key))
-    return (
-        _with_duration(monthly)
-        .groupBy(key)
-        .agg(*_merged_measures(), F.collect_list(span).alias("spans"))
-    )
+def whole_sessions(spans: DataFrame) -> DataFrame:
+    """One row per session. Two users' sessions stay apart even if their 60-bit ids collide."""
+    return as_pieces(spans).groupBy("session_id", "user_id").agg(*_merged_measures())
 
 
 def build_sessions(events: DataFrame) -> DataFrame:
-    """One row per session. Two users' sessions stay apart even if their 60-bit ids collide."""
-    return monthly_sessions(events).groupBy("session_id", "user_id").agg(*_merged_measures())
+    """The ``whole_sessions`` of the events."""
+    return whole_sessions(monthly_spans(events))
 
 
 def merge_sessions(stored: DataFrame, *pieces: DataFrame) -> DataFrame:

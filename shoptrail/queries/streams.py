@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.functions.times import MonthRange
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.workspace import EXPORT_PERIOD, open_warehouse, take_over
-from shoptrail.schemas import SESSIONS
+from shoptrail.schemas import FEED
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.warehouse import MONTH, Warehouse
 from shoptrail.streaming import ingest, totals, windows
@@ -52,7 +52,7 @@ def stream_event_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Append the live feed to the monthly fact table, each event exactly once."""
     warehouse = open_warehouse(spark, warehouse_dir)
     _replay(ingest.event_fact, recorded_order(), data_dir, warehouse)
-    return warehouse.read("events")
+    return warehouse.read("events").select(*FEED.names, MONTH)
 
 
 STREAM_EVENT_FACT_SQL = f"SELECT *, {sql.MONTH} AS event_month FROM {sql.FEED_EVENTS}"
@@ -82,7 +82,7 @@ def stream_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """Keep a sessions table current from the live feed."""
     warehouse = open_warehouse(spark, warehouse_dir)
     _replay(totals.session_table, recorded_order(), data_dir, warehouse)
-    return totals.live_sessions(warehouse).read().select(SESSIONS.names)
+    return totals.live_sessions(warehouse)
 
 
 STREAM_SESSIONS_SQL = sql.sessions(sql.FEED_EVENTS)
@@ -94,7 +94,7 @@ def stream_product_counters(
     """Add live views, carts and purchases to the counters of the stored products."""
     warehouse = take_over(spark, data_dir, warehouse_dir, "products")
     _replay(totals.product_counters, recorded_order(), data_dir, warehouse)
-    return totals.live_products(warehouse).read()
+    return totals.live_products(warehouse)
 
 
 STREAM_PRODUCT_COUNTERS_SQL = f"""

@@ -13,8 +13,13 @@ from shoptrail.session import child_session
 # Jobs that must close time windows ignore events stamped further than this from their receipt.
 MAX_CLOCK_GAP = timedelta(hours=2)
 
-# How far first deliveries may be out of ``received_at`` order for those jobs.
-MAX_DISORDER = timedelta(minutes=10)
+# The session setting for the minutes by which first deliveries may be out of ``received_at`` order
+# for those jobs, and its default.
+DISORDER_SETTING = "spark.shoptrail.disorderMinutes"
+DISORDER_MINUTES = 10
+
+# Spark's watermark starts in 1970 and drops all before it, so it is given times that are this much later.
+CLOCK_SHIFT = timedelta(days=2000 * 365)
 
 # The session setting for a stream's number of state partitions. It is fixed at the first start.
 STATE_PARTITIONS_SETTING = "spark.shoptrail.statePartitions"
@@ -55,19 +60,25 @@ def read_feed(spark: SparkSession, folder: str, **source_options: str) -> DataFr
 
 def each_event_once(feed: DataFrame) -> DataFrame:
     """Drop redeliveries however late they come, at the price of remembering every event id."""
-    return feed.dropDuplicates(["event_id"])
+    return _thinned(feed).dropDuplicates(["event_id"])
+
+
+def max_disorder(spark: SparkSession) -> timedelta:
+    """The session's ``DISORDER_SETTING``."""
+    return timedelta(minutes=float(spark.conf.get(DISORDER_SETTING, str(DISORDER_MINUTES))))
 
 
 def timely_events(feed: DataFrame) -> DataFrame:
-    """Each event within ``MAX_CLOCK_GAP`` of its receipt once, watermarked on a column ``time``.
+    """Each event within ``MAX_CLOCK_GAP`` of its receipt once, watermarked on ``time``: its own plus ``CLOCK_SHIFT``.
 
     One event can be stamped that far ahead and the next that far behind, so the watermark trails
-    by twice the gap. Whatever it drops is then a redelivery, and state stays bounded.
+    by twice the gap. As long as the feed keeps to ``max_disorder``, whatever it drops is a
+    redelivery. ``replay.catch_up`` counts those rows, and state stays bounded.
     """
-    delay = 2 * MAX_CLOCK_GAP + MAX_DISORDER
+    delay = 2 * MAX_CLOCK_GAP + max_disorder(feed.sparkSession)
     return (
-        feed.where(F.abs(F.col("received_at") - F.col("event_time")) <= F.lit(MAX_CLOCK_GAP))
-        .withColumn("time", F.col("event_time").cast("timestamp_ltz"))
+        _thinned(feed.where(F.abs(F.col("received_at") - F.col("event_time")) <= F.lit(MAX_CLOCK_GAP)))
+        .withColumn("time", (F.col("event_time") + F.lit(CLOCK_SHIFT)).cast("timestamp_ltz"))
         .withWatermark("time", f"{delay.total_seconds():.0f} seconds")
         .dropDuplicates(["event_id", "time"])
     )
@@ -76,16 +87,8 @@ def timely_events(feed: DataFrame) -> DataFrame:
 def first_sightings(rows: DataFrame, group: Sequence[str], kinds: Sequence[Sequence[str]]) -> DataFrame:
     """One row for each distinct value that a group has had of each kind; other kinds' columns are null.
 
-    Streams can't count distinct values, but they can count these rows. A stream's ``distinct`` has
-    no partial step, so repeats are first removed from every Arrow batch: otherwise all rows of a
-    hot user or product would be shuffled to one task.
+    Streams can't count distinct values, but they can count these rows.
     """
-
-    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
     sightings = rows.withColumn("kind", F.explode(F.lit(list(range(len(kinds)))))).select(
         *group,
         *(
@@ -94,4 +97,18 @@ def first_sightings(rows: DataFrame, group: Sequence[str], kinds: Sequence[Seque
             for name in names
         ),
     )
-    return sightings.mapInArrow(distinct_in_batch, sightings.schema.toNullable()).distinct()
+    return _thinned(sightings).distinct()
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Rows without the repeats within each Arrow batch.
+
+    A stream's de-duplication has no partial step, so all copies of a hot row would go to one task.
+    """
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_in_batch, rows.schema.toNullable())

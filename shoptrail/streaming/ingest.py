@@ -7,15 +7,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.functions.times import MonthRange
 from shoptrail.operators import parsing
 from shoptrail.operators.facts import project_events
+from shoptrail.plans.deliveries import append_load, append_unseen
 from shoptrail.sources.warehouse import MONTH, Warehouse
-from shoptrail.streaming.feed import each_event_once
-from shoptrail.streaming.sinks import MicroBatch, appending, publishing
+from shoptrail.streaming.sinks import MicroBatch, keep_compact, publishing
 
 
 def event_fact(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each event of the feed to ``events`` once, in the month of its own time."""
-    rows = project_events(each_event_once(feed), "event_id", "received_at")
-    return appending(rows, warehouse, "event_fact", "events")
+    """Append each event of the feed to ``events`` once, in the month of its own time.
+
+    The table itself tells which events are known, so the stream keeps no state.
+    """
+    fact = warehouse.table("events")
+
+    def publish(batch: MicroBatch) -> None:
+        if batch.is_new_to(fact):
+            append_unseen(fact, batch.rows, batch.record)
+            keep_compact(fact)
+
+    return publishing(project_events(feed, "event_id", "received_at"), warehouse, "event_fact", publish)
 
 
 def csv_files(lines: DataFrame, warehouse: Warehouse, period: MonthRange | None) -> DataStreamWriter:
@@ -28,7 +37,8 @@ def csv_files(lines: DataFrame, warehouse: Warehouse, period: MonthRange | None)
         }
         for name, rows in outputs.items():
             if batch.is_new_to(warehouse.table(name)):
-                warehouse.table(name).append(rows, batch.record)
+                append_load(warehouse.table(name), rows, batch.record)
+                keep_compact(warehouse.table(name))
 
     parsed = parsing.without_sound_text(parsing.parse_by_position(lines, period))
     return publishing(parsed, warehouse, "csv_files", publish)

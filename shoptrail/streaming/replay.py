@@ -4,6 +4,7 @@ The stream is started for each delivery and stops once it has caught up, as a sc
 Every delivery after the first therefore resumes from the checkpoint.
 """
 
+import logging
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -14,16 +15,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.functions.times import elapsed
 from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.exports import CsvExports, restore_exports
-from shoptrail.streaming.feed import read_feed
+from shoptrail.streaming.feed import DISORDER_SETTING, read_feed
+
+log = logging.getLogger(__name__)
 
 DELIVERIES = 3
 
 Stream = Callable[[DataFrame], DataStreamWriter]
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Run a stream until it has taken up everything that is there now."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(writer: DataStreamWriter) -> int:
+    """Run a stream until it has taken up everything that is there now.
+
+    Returns the number of rows that came behind the watermark, and logs it if there are any.
+    """
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped:
+        log.warning("%d rows came behind the watermark: redeliveries, or beyond %s", dropped, DISORDER_SETTING)
+    return dropped
 
 
 def recorded_order() -> Column:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.ordering import top_per_group
-from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import spooled
 from shoptrail.sources.warehouse import Batches, Table, Warehouse
 
+# The folders that a stream's appends may leave in one month of a table before the small ones are merged.
+MAX_FOLDERS = 30
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -71,6 +73,7 @@ def appending(rows: DataFrame, warehouse: Warehouse, stream: str, table: str) ->
         batch, target = MicroBatch(stream, number, batch_rows), warehouse.table(table)
         if batch.is_new_to(target):
             target.append(batch_rows, batch.record)
+            keep_compact(target)
         else:
             # A replayed batch must still run, or the stream's state would miss it.
             batch_rows.write.format("noop").mode("append").save()
@@ -78,6 +81,11 @@ def appending(rows: DataFrame, warehouse: Warehouse, stream: str, table: str) ->
     return _writer(rows, warehouse, stream).foreachBatch(on_batch)
 
 
+def keep_compact(table: Table, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Bound the folders of a table that is appended to in every batch."""
+    table.compact(MAX_FOLDERS, condense)
+
+
 def _writer(rows: DataFrame, warehouse: Warehouse, stream: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", checkpoint_path(warehouse, stream))
 
@@ -86,28 +94,30 @@ def _writer(rows: DataFrame, warehouse: Warehouse, stream: str) -> DataStreamWri
 class KeyedTable:
     """A table too large to rewrite for every batch: changed rows are appended, and the newest wins.
 
-    After ``compact_every`` appends it is rewritten without the superseded rows.
+    Superseded rows go whenever folders are merged.
     """
 
     table: Table
     key: Sequence[str]
-    compact_every: int = 30
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        return self._newest(self.table.read())
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The newest rows of just the given keys."""
-        wanted = keys.select(*self.key).distinct()
-        return self._newest(lookup_join(self.table.read(), wanted, self.key, "left_semi"))
+        return self._newest(self.table.read()).drop("revision")
 
     def upsert(self, rows: DataFrame, batches: Batches | None = None) -> None:
-        """Insert new keys and supersede the rows of known ones."""
-        current = self.table.current()
-        if len(current.folders) > self.compact_every:
-            self.table.update(self.read().withColumn("revision", F.lit(0)))
-        self.table.append(rows.withColumn("revision", F.lit(current.version + 1)), batches)
+        """Insert new keys and supersede the rows of known ones, without reading the table."""
+        self.table.append(rows.withColumn("revision", F.lit(self.table.current().version + 1)), batches)
+        keep_compact(self.table, self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, self.key, [F.desc("revision")], 1, "age").drop("revision", "age")
+        return top_per_group(rows, self.key, [F.desc("revision")], 1, "age").drop("age")
+
+
+def upserting(totals: DataFrame, warehouse: Warehouse, target: KeyedTable) -> DataStreamWriter:
+    """A writer that upserts the running totals that each batch changes. The stream has the table's name."""
+
+    def publish(batch: MicroBatch) -> None:
+        if batch.is_new_to(target.table):
+            target.upsert(batch.rows, batch.record)
+
+    return publishing(totals, warehouse, target.table.folder.name, publish, mode="update")

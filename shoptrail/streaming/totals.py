@@ -7,13 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.functions.events import STAGES, amount_paid, has_session, is_type, stage_counts
 from shoptrail.functions.times import day_of, month_start
 from shoptrail.operators import counters, sessions, views
-from shoptrail.operators.dimensions import PRODUCT_COUNTERS
 from shoptrail.operators.facts import months_of, with_month
 from shoptrail.operators.views import TREND_KEY
 from shoptrail.schemas import MONEY
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.feed import each_event_once, first_sightings
-from shoptrail.streaming.sinks import KeyedTable, MicroBatch, publishing
+from shoptrail.streaming.sinks import KeyedTable, MicroBatch, publishing, upserting
 
 
 def sales_funnel(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -62,40 +61,39 @@ def brand_trends(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return publishing(days, warehouse, name, publish, mode="update")
 
 
-def live_sessions(warehouse: Warehouse) -> KeyedTable:
-    """The sessions of the feed, each with the monthly ``spans`` that later events extend."""
-    return KeyedTable(warehouse.table("live_sessions"), ["session_id", "user_id"])
-
-
 def session_table(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Upsert the sessions that each batch touches into ``live_sessions``."""
-    target = live_sessions(warehouse)
-
-    def publish(batch: MicroBatch) -> None:
-        if batch.is_new_to(target.table):
-            spans = sessions.monthly_spans(batch.rows)
-            known = target.lookup(spans) if target.table.exists() else None
-            target.upsert(sessions.extend_sessions(spans, known), batch.record)
+    """Upsert the sessions that each batch changes into ``live_sessions``, which has a row per month of each.
 
+    The running figures are in the stream's state, so a batch never reads the table.
+    """
     events = each_event_once(feed.where(has_session()).drop("brand", "category_code"))
-    return publishing(events, warehouse, "live_sessions", publish)
+    return upserting(sessions.monthly_spans(events), warehouse, _session_spans(warehouse))
 
 
-def live_products(warehouse: Warehouse) -> KeyedTable:
-    """The products whose counters include the feed."""
-    return KeyedTable(warehouse.table("live_products"), ["product_id"])
+def live_sessions(warehouse: Warehouse) -> DataFrame:
+    """One row per session of the feed, as of the last batch."""
+    return sessions.whole_sessions(_session_spans(warehouse).read())
 
 
 def product_counters(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add each batch to the counters of ``live_products``, which starts as a copy of ``products``."""
-    target = live_products(warehouse)
-    if not target.table.exists():
-        target.upsert(warehouse.read("products").fillna(0, PRODUCT_COUNTERS))
+    """Keep ``live_products``, a copy of ``products``, current by upserting the feed's totals beside it.
+
+    The running totals are in the stream's state, so a batch never reads either table.
+    """
+    if not warehouse.table("live_products").exists():
+        warehouse.replace("live_products", warehouse.read("products"))
+    events = each_event_once(feed.where(is_type(*STAGES)).select("event_id", "event_type", "product_id"))
+    return upserting(counters.product_counts(events), warehouse, _feed_counts(warehouse))
+
+
+def live_products(warehouse: Warehouse) -> DataFrame:
+    """The products with counters that include the feed, as of the last batch."""
+    return counters.add_product_counts(warehouse.read("live_products"), _feed_counts(warehouse).read())
+
+
+def _session_spans(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table("live_sessions"), ["session_id", "user_id", "month"])
 
-    def publish(batch: MicroBatch) -> None:
-        if batch.is_new_to(target.table):
-            touched = target.lookup(batch.rows)
-            target.upsert(counters.product_counters(touched, batch.rows, reset=False), batch.record)
 
-    events = feed.where(is_type(*STAGES)).select("event_id", "event_type", "product_id")
-    return publishing(each_event_once(events), warehouse, "live_products", publish)
+def _feed_counts(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table("live_product_counts"), ["product_id"])

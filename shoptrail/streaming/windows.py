@@ -14,7 +14,7 @@ from shoptrail.operators.ordering import top_per_group
 from shoptrail.operators.traffic import VISIT_GAP
 from shoptrail.schemas import MONEY, TIME
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.feed import MAX_CLOCK_GAP, MAX_DISORDER, stream_session, timely_events
+from shoptrail.streaming.feed import CLOCK_SHIFT, MAX_CLOCK_GAP, max_disorder, stream_session, timely_events
 from shoptrail.streaming.sinks import MicroBatch, appending, checkpoint_path, publishing
 
 CART_WAIT = timedelta(hours=1)
@@ -30,7 +30,7 @@ def trending_products(feed: DataFrame, warehouse: Warehouse, limit: int = 5) ->
         timely_events(feed.where(is_type("view")))
         .groupBy(F.window("time", "60 minutes", "15 minutes"), "product_id")
         .agg(F.count("*").alias("views"))
-        .select(F.col("window.start").cast(TIME).alias("window_start"), "product_id", "views")
+        .select((F.col("window.start").cast(TIME) - F.lit(CLOCK_SHIFT)).alias("window_start"), "product_id", "views")
     )
 
     def publish(batch: MicroBatch) -> None:
@@ -97,7 +97,7 @@ def cart_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             return
         recent = batch.rows.unionByName(waiting.read()) if waiting.exists() else batch.rows
         clock = recent.agg(F.max("received_at")).scalar()
-        is_due = clock - F.col("event_time") > F.lit(CART_WAIT + MAX_CLOCK_GAP + MAX_DISORDER)
+        is_due = clock - F.col("event_time") > F.lit(CART_WAIT + MAX_CLOCK_GAP + max_disorder(feed.sparkSession))
         if batch.is_new_to(alerts):
             alerts.append(_alerts(recent.where(is_due), recent), batch.record)
         waiting.update(recent.where(~is_due), batch.record)

@@ -1,12 +1,13 @@
 """Streams fed one delivery at a time, and restarted from their checkpoint for each."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from shoptrail import schemas
-from shoptrail.streaming import ingest, totals, windows
+from shoptrail.sources.warehouse import Snapshot
+from shoptrail.streaming import ingest, sinks, totals, windows
 from shoptrail.streaming.feed import read_feed
 from shoptrail.streaming.replay import catch_up
 from shoptrail.streaming.sinks import KeyedTable, MicroBatch
@@ -25,7 +26,7 @@ def deliver(spark, warehouse, tmp_path):
     def land_and_run(stream, *rows):
         inbox = str(tmp_path / "inbox")
         frame(spark, rows, schemas.FEED).write.mode("append").parquet(inbox)
-        catch_up(stream(read_feed(spark, inbox), warehouse))
+        return catch_up(stream(read_feed(spark, inbox), warehouse))
 
     return land_and_run
 
@@ -60,7 +61,7 @@ def test_a_late_event_corrects_a_past_brand_day(deliver, spark, warehouse):
 def test_a_session_grows_across_batches_but_not_across_months(deliver, warehouse):
     deliver(totals.session_table, event(event_id=1), event(at=40 * DAY, event_id=2))
     deliver(totals.session_table, event(event_id=1), event("purchase", at=-99.5, event_id=3))
-    sessions = totals.live_sessions(warehouse).read().drop("session_id", "spans")
+    sessions = totals.live_sessions(warehouse).drop("session_id")
     assert_same_rows(sessions, [(1, after(-99.5), 100, 3, True, 0)])
 
 
@@ -96,13 +97,51 @@ def test_a_product_that_fell_off_the_leaderboard_returns_with_all_its_views(deli
     assert_same_rows(board, [(after(-15 * MINUTE * back), 1, 1, 2) for back in range(4)])
 
 
-def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, warehouse):
-    keyed = KeyedTable(warehouse.table("counts"), ["id"], compact_every=2)
+def test_windows_before_1970_are_kept(deliver, warehouse):
+    early = datetime(1960, 5, 1, 12)
+    for stream in (windows.visits, windows.cart_alerts, windows.trending_products):
+        assert deliver(stream, event(at=early, event_id=1), event("cart", at=early, event_id=2)) == 0
+    assert_same_rows(windows.all_visits(warehouse), [(1, early, early, 2, 0)])
+    assert_same_rows(windows.all_cart_alerts(warehouse), [(2, 1, 1, early, None)])
+    assert max(warehouse.read("trending_products").collect()) == (early, 1, 1, 1, "1960-05")
+
+
+def test_rows_behind_the_watermark_are_counted(deliver):
+    deliver(windows.visits, event(at=DAY, event_id=1))
+    deliver(windows.visits, event(at=DAY, event_id=2))
+    assert deliver(windows.visits, event(event_id=3)) == 1
+
+
+def test_a_batch_of_running_totals_reads_no_table(deliver, spark, warehouse, monkeypatch):
+    warehouse.replace("products", frame(spark, [(1, None, None, None, 10), (2,)], schemas.PRODUCTS))
+    streams = (totals.session_table, totals.product_counters)
+    for stream in streams:
+        deliver(stream, event(event_id=1))
+    with monkeypatch.context() as patch:
+        patch.delattr(Snapshot, "read")
+        for stream in streams:
+            deliver(stream, event("cart", at=5, event_id=2))
+    assert_same_rows(totals.live_products(warehouse), [(1, None, None, None, 11, 1, 0), (2, None, None, None, 0, 0, 0)])
+    assert_same_rows(totals.live_sessions(warehouse).drop("session_id"), [(1, NOON, 5, 2, False, 0)])
+
+
+def test_the_streamed_fact_table_keeps_few_folders(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_FOLDERS", 2)
+    for number in range(5):
+        deliver(ingest.event_fact, event(event_id=number), event(event_id=0))
+        assert len(warehouse.table("events").current().folders) <= 2
+    assert_same_rows(warehouse.read("events").select("event_id"), [(number,) for number in range(5)])
+
+
+def test_a_keyed_table_merges_its_small_folders_and_keeps_the_newest_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_FOLDERS", 2)
+    keyed = KeyedTable(warehouse.table("counts"), ["id"])
+    keyed.upsert(spark.range(50_000).selectExpr("id", "-1 AS value"))
+    (large,) = keyed.table.current().folders
     for batch in range(5):
         keyed.upsert(spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS value"), {"feed": batch})
-    assert_same_rows(keyed.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
-    assert_same_rows(keyed.lookup(spark.range(2)), [(0, 0), (1, 1)])
-    assert len(keyed.table.current().folders) <= 3
+    assert_same_rows(keyed.read().where("id < 7"), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, -1)])
+    assert len(keyed.table.current().folders) == 2 and large in keyed.table.current().folders
 
 
 def test_a_stream_whose_checkpoint_was_lost_fails_instead_of_skipping_batches(spark, warehouse):

@@ -1,15 +1,17 @@
 """Graph algorithms as repeated joins and aggregations.
 
-No node's neighbours are ever gathered into one row, so a hub is just a skewed join key, which
-Spark splits. Each pass is written to the shared scratch folder and survives a lost executor.
+No node's neighbours are ever gathered into one row, and a hub's edges are spread over many tasks.
+Each pass is written to the shared scratch folder in place of the last, and survives a lost executor.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import or_zero, total
-from shoptrail.operators.skew import lookup_join
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import hot_key_rows, lookup_join
+from shoptrail.sources.scratch import Passes, materialize, spooled
 
 # Steps of a walk that run as one Spark plan between two convergence checks.
 _STEPS_PER_PASS = 6
@@ -19,6 +21,9 @@ _MAX_PASSES = 500
 _PATIENCE = 5
 _SHORTCUT_ALLOWANCE = 5_000_000
 
+# A hub has more edges than a hot key has rows, and one part in this many of all, which bounds their number.
+_MOST_HUBS = 100_000
+
 
 class ConvergenceError(RuntimeError):
     """An iteration didn't reach its tolerance, so there is no result that could be trusted."""
@@ -32,12 +37,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    links = materialize(links.where("node <> other").distinct())
+    passes, lowest, lowest_after = Passes(), Passes(), Passes()
+    links = passes.store(links.where("node <> other").distinct())
     while not _forms_stars(links):
-        large = _with_lowest_neighbour(_mirrored(links)).where("other > node")
-        lowered = _with_lowest_neighbour(large.selectExpr("other AS node", "lowest AS other"))
+        large = _with_lowest_neighbour(_mirrored(links), lowest).where("other > node")
+        lowered = _with_lowest_neighbour(large.selectExpr("other AS node", "lowest AS other"), lowest_after)
         small = lowered.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
-        links = materialize(small.distinct())
+        links = passes.store(small.distinct())
+    lowest.discard()
+    lowest_after.discard()
     return links.withColumnRenamed("other", "component")
 
 
@@ -45,9 +53,9 @@ def _mirrored(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
-def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
+def _with_lowest_neighbour(links: DataFrame, passes: Passes) -> DataFrame:
     lowest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
-    return lookup_join(links, materialize(lowest), ["node"])
+    return lookup_join(links, passes.store(lowest), ["node"])
 
 
 def _forms_stars(links: DataFrame) -> bool:
@@ -65,21 +73,16 @@ def page_rank(
     any node with probability 1 - ``damping``, and always from a node without edges. Both kinds of
     jump land evenly, so the scores are the normalized solution of x = 1 + damping * inflow(x).
     """
-    flows = materialize(
-        edges.select(
-            F.col("source").alias("giver"),
-            F.col("target").alias("taker"),
-            (F.col("share") * damping).alias("share"),
-        )
-    )
+    shares = edges.select("source", "target", F.col("share") * damping).toDF("giver", "taker", "share")
+    flows, passes = _Flows.along(materialize(shares)), Passes()
     ones = nodes.select("node", F.lit(1.0).alias("score"))
     # What a pass adds by itself. If a pass moves no score by more than a fraction of this,
     # every score is within that fraction of its limit.
-    fresh = materialize(_walk(ones, flows, ones, _STEPS_PER_PASS - 1)).toDF("node", "fresh")
+    fresh = materialize(flows.walk(ones, ones, _STEPS_PER_PASS - 1)).toDF("node", "fresh")
     start = fresh.withColumn("before", F.col("fresh") / (1 - damping**_STEPS_PER_PASS))
     for _ in range(_MAX_PASSES):
-        moved = _walk(start.selectExpr("node", "before AS score"), flows, ones, _STEPS_PER_PASS)
-        state = materialize(moved.join(start, "node"))
+        moved = flows.walk(start.selectExpr("node", "before AS score"), ones, _STEPS_PER_PASS)
+        state = passes.store(moved.join(start, "node"))
         sums = state.selectExpr(
             "sum(score) AS scores",
             "sum(fresh) / sum(fresh + before - score) AS scale",
@@ -102,15 +105,15 @@ def absorption_chance(endings: DataFrame, edges: DataFrame, tolerance: float = 1
     Among the walks that end in one pass, each node has some rate of success. Walks that are still
     ``open`` will succeed at an average of those rates, so the lowest and highest bound the error.
     """
-    endings, flows = _without_loops(
-        endings, edges.selectExpr("target AS giver", "source AS taker", "share")
-    )
+    passes, graphs = Passes(), (Passes(), Passes())
+    endings, flows = _without_loops(endings, edges.selectExpr("target AS giver", "source AS taker", "share"), graphs)
+    allowance = max(_SHORTCUT_ALLOWANCE, flows.size)
     state, reached = endings.selectExpr("node", "0D AS won", "1D AS open"), None
-    for passes in range(1, _MAX_PASSES):
+    for number in range(1, _MAX_PASSES):
         before = state.selectExpr("node", "won AS had_won", "open AS was_open")
-        moved = _walk(state, flows, endings.withColumn("open", F.lit(0.0)), _STEPS_PER_PASS)
+        moved = flows.walk(state, endings.withColumn("open", F.lit(0.0)), _STEPS_PER_PASS)
         rate = "if(open < was_open, least(1, greatest(0, (won - had_won) / (was_open - open))), NULL)"
-        state = materialize(moved.join(before, "node").selectExpr("node", "won", "open", f"{rate} AS rate"))
+        state = passes.store(moved.join(before, "node").selectExpr("node", "won", "open", f"{rate} AS rate"))
         seen = state.selectExpr(
             "coalesce(min(rate), 0) AS low",
             "coalesce(max(rate), 1) AS high",
@@ -125,110 +128,163 @@ def absorption_chance(endings: DataFrame, edges: DataFrame, tolerance: float = 1
             chance = F.when((F.col("won") > 0) | F.lit(seen.low > 0), F.least(expected, F.lit(1.0)))
             return state.select("node", or_zero(chance).alias("chance"))
         reached = seen.reached
-        if passes >= _PATIENCE:
+        if number >= _PATIENCE:
             slow = state.where(F.col("open") > F.col("won") * tolerance).select("node")
-            endings, flows = _shortcut(endings, flows, slow)
+            endings, flows = _without_loops(*_shortcut(endings, flows.edges, slow, allowance, number), graphs)
     raise ConvergenceError(f"walks are still open after {_MAX_PASSES} passes")
 
 
-def _walk(values: DataFrame, flows: DataFrame, constants: DataFrame, steps: int) -> DataFrame:
-    """Repeatedly set each node's values to its constants plus its shares of its givers' values."""
-    names = [name for name in constants.columns if name != "node"]
-    for _ in range(steps):
+@dataclass(frozen=True)
+class _Flows:
+    """Stored ``edges`` along which a ``giver`` passes a ``share`` of its values to a ``taker``.
+
+    A hub's edges are dealt into several ``lanes``, and only its values are repeated for each.
+    """
+
+    edges: DataFrame
+    size: int
+    hubs: DataFrame | None
+
+    @classmethod
+    def along(cls, edges: DataFrame) -> "_Flows":
+        size = edges.count()
+        lane_edges = max(hot_key_rows(edges), size // _MOST_HUBS)
+        if size <= lane_edges:
+            return cls(edges, size, None)
+        lanes = edges.groupBy("giver").agg(F.ceil(F.count("*") / lane_edges).alias("lanes"))
+        return cls(edges, size, materialize(lanes.where("lanes > 1")))
+
+    def walk(self, values: DataFrame, constants: DataFrame, steps: int) -> DataFrame:
+        """Repeatedly set each node's values to its constants plus its shares of its givers' values."""
+        names = [name for name in constants.columns if name != "node"]
+        for _ in range(steps):
+            shares = self.inflow(values).selectExpr("taker AS node", *(f"share * {name} AS {name}" for name in names))
+            values = shares.unionByName(constants).groupBy("node").sum(*names).toDF("node", *names)
+        return values
+
+    def inflow(self, values: DataFrame) -> DataFrame:
+        """Each edge with the values of its giver."""
+        edges, values, keys = self.edges, values.withColumnRenamed("node", "giver"), ["giver"]
+        if self.hubs is not None:
+            edges, values = (side.join(F.broadcast(self.hubs), "giver", "left") for side in (edges, values))
+            edges = edges.withColumn("lane", F.expr("pmod(xxhash64(taker), nvl(lanes, 1))")).drop("lanes")
+            values = values.withColumn("lane", F.expr("explode(sequence(0L, nvl(lanes, 1) - 1))")).drop("lanes")
+            keys.append("lane")
         # Hashing the nodes lets every step stream the same shuffled edges without sorting them.
-        inflow = flows.join(values.withColumnRenamed("node", "giver").hint("shuffle_hash"), "giver")
-        shares = inflow.selectExpr("taker AS node", *(f"share * {name} AS {name}" for name in names))
-        values = shares.unionByName(constants).groupBy("node").sum(*names).toDF("node", *names)
-    return values
+        return edges.join(values.hint("shuffle_hash"), keys)
 
 
-def _without_loops(endings: DataFrame, flows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _without_loops(endings: DataFrame, flows: DataFrame, stores: tuple[Passes, Passes]) -> tuple[DataFrame, _Flows]:
     """The same walks without the moves from a node to itself, which only delay the outcome."""
-    loops = flows.where("giver = taker").selectExpr("taker", "share AS stays")
-    leaves = 1 - or_zero("stays")
-    onward = flows.where("giver <> taker").join(loops, "taker", "left")
-    ending = endings.join(loops.withColumnRenamed("taker", "node"), "node", "left")
-    return (
-        materialize(ending.select("node", (F.col("won") / leaves).alias("won"))),
-        materialize(onward.select("giver", "taker", (F.col("share") / leaves).alias("share"))),
-    )
+    with spooled(flows) as stored:
+        loops = stored.where("giver = taker").selectExpr("taker", "share AS stays")
+        leaves = 1 - or_zero("stays")
+        onward = lookup_join(stored.where("giver <> taker"), loops, ["taker"], "left")
+        ending = endings.join(loops.withColumnRenamed("taker", "node"), "node", "left")
+        return (
+            stores[0].store(ending.select("node", (F.col("won") / leaves).alias("won"))),
+            _Flows.along(stores[1].store(onward.select("giver", "taker", (F.col("share") / leaves).alias("share")))),
+        )
 
 
-def _shortcut(endings: DataFrame, flows: DataFrame, slow: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The same walks, with each move between slow nodes fused with the move after it.
+def _shortcut(
+    endings: DataFrame, flows: DataFrame, slow: DataFrame, allowance: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The same walks, with moves between slow nodes fused with the moves after them.
 
-    This doubles the pace along long chains and in tight cycles. It is skipped where it would
-    multiply the number of edges.
+    This doubles the pace along long chains and in tight cycles. If it would make more than ``allowance``
+    edges, a part of the moves is fused that makes about so many, and another part in the next pass.
     """
     marked = flows
     for end in ("giver", "taker"):
-        marked = marked.join(slow.selectExpr(f"node AS {end}", f"true AS slow_{end}"), end, "left")
-    is_fused = F.coalesce(F.col("slow_giver") & F.col("slow_taker"), F.lit(False))
-    first = marked.where(is_fused).selectExpr("giver AS node", "taker", "share AS first_share")
+        marked = lookup_join(marked, slow.selectExpr(f"node AS {end}", f"true AS slow_{end}"), [end], "left")
+    is_slow = F.coalesce(F.col("slow_giver") & F.col("slow_taker"), F.lit(False))
     second = flows.withColumnRenamed("taker", "node")
-    (paths,) = first.join(second.groupBy("node").count(), "node").agg(total("count")).first()
-    if paths > max(_SHORTCUT_ALLOWANCE, flows.count()):
-        return endings, flows
+    arrivals = marked.where(is_slow).groupBy(F.col("giver").alias("node")).agg(F.count("*").alias("arrivals"))
+    (paths,) = arrivals.join(second.groupBy("node").count(), "node").agg(total(F.expr("1D * arrivals * count"))).first()
+    draw = F.pmod(F.xxhash64("giver", "taker", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    is_fused = is_slow & (draw * paths <= allowance)
+    first = marked.where(is_fused).selectExpr("giver AS node", "taker", "share AS first_share")
     fused = first.join(second, "node").selectExpr("giver", "taker", "first_share * share AS share")
     all_flows = marked.where(~is_fused).select(fused.columns).union(fused)
-    fused_wins = first.join(endings, "node").selectExpr("taker AS node", "first_share * won AS won")
-    return _without_loops(
+    fused_wins = lookup_join(first, endings, ["node"]).selectExpr("taker AS node", "first_share * won AS won")
+    return (
         endings.union(fused_wins).groupBy("node").agg(F.sum("won").alias("won")),
-        materialize(all_flows.groupBy("giver", "taker").agg(F.sum("share").alias("share"))),
+        all_flows.groupBy("giver", "taker").agg(F.sum("share").alias("share")),
     )
 
 
-def modularity_communities(
-    edges: DataFrame, resolution: float = 1.0, levels: int = 3, sweeps: int = 4
-) -> DataFrame:
+def modularity_communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 1e-3) -> DataFrame:
     """``node`` and ``community`` for every node of the weighted edges, taken as undirected.
 
     As in the Louvain method (Blondel and others, 2008), nodes move to the neighbouring community
-    that raises modularity most, and the communities then become the nodes of the next level. A
-    last sweep lets single nodes correct their place. A higher ``resolution`` gives smaller groups.
+    that raises modularity most, and the communities then become the nodes of the next level. At last
+    single nodes may correct their place. Sweeps and levels go on for as long as they raise modularity
+    by more than ``tolerance``. A higher ``resolution`` gives smaller groups.
     """
     mirrored = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
-    finest = links = _merged_links(mirrored)
+    finest = links = materialize(_merged_links(mirrored))
     (volume,) = links.agg(total("weight")).first()
-    penalty = F.lit(resolution / max(volume, 1))
+    search, coarse, merged = _CommunitySearch(max(volume, 1), resolution, tolerance), Passes(), Passes()
     members = None
-    for level in range(1, levels + 1):
+    while True:
+        level = Passes()
         alone = links.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community"))
-        placed = _move_nodes(alone, links, penalty, sweeps)
-        members = placed if members is None else _relabelled(members, "community", placed)
-        if level == levels or placed.where("node <> community").isEmpty():
-            break
-        links = _merged_links(_relabelled(_relabelled(links, "node", placed), "other", placed))
-    return _move_nodes(members, finest, penalty, 2).select("node", "community")
+        placed, gain = search.settle(level.store(alone), links, level)
+        members = merged.store(placed if members is None else _relabelled(members, "community", placed))
+        if gain > tolerance:
+            links = coarse.store(_merged_links(_between_communities(links, placed)))
+        level.discard()
+        if gain <= tolerance:
+            coarse.discard()
+            return search.settle(members, finest, merged)[0].select("node", "community")
 
 
 def _merged_links(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+    return links.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
 
 def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
     """Rows with the node in ``column`` replaced by its community."""
     labels = placed.selectExpr(f"node AS {column}", "community AS label")
-    return rows.join(labels, column).drop(column).withColumnRenamed("label", column)
+    return lookup_join(rows, labels, [column]).drop(column).withColumnRenamed("label", column)
+
+
+def _between_communities(links: DataFrame, placed: DataFrame) -> DataFrame:
+    return _relabelled(_relabelled(links, "node", placed), "other", placed)
 
 
-def _move_nodes(placed: DataFrame, links: DataFrame, penalty: Column, sweeps: int) -> DataFrame:
-    """Let nodes move to their best community, alternate halves at a time so that few swap places."""
-    for sweep in range(sweeps):
+@dataclass(frozen=True)
+class _CommunitySearch:
+    """Moving nodes between communities, in a graph whose mirrored links weigh ``volume``."""
+
+    volume: int
+    resolution: float
+    tolerance: float
+
+    def settle(self, placed: DataFrame, links: DataFrame, passes: Passes) -> tuple[DataFrame, float]:
+        """Sweep until that gains no more than the tolerance, and return the places with the whole gain."""
+        reached = [self._modularity(placed, links)]
+        while len(reached) < 2 or reached[-1] - reached[-2] > self.tolerance:
+            for half in (0, 1):
+                placed = passes.store(self._moved(placed, links, len(reached) - 1, half))
+            reached.append(self._modularity(placed, links))
+        return placed, reached[-1] - reached[0]
+
+    def _modularity(self, placed: DataFrame, links: DataFrame) -> float:
+        share = F.col("weight") / self.volume
+        inside = total(F.when(F.col("node") == F.col("other"), share))
+        terms = _between_communities(links, placed).groupBy("node")
+        return terms.agg((inside - self.resolution * F.sum(share) ** 2).alias("term")).agg(total("term")).first()[0]
+
+    def _moved(self, placed: DataFrame, links: DataFrame, sweep: int, half: int) -> DataFrame:
+        """Let one half of the nodes move to their best community; if all moved, many would just swap places."""
+        moving = links.where("node <> other").where(F.pmod(F.hash("node", F.lit(sweep)), F.lit(2)) == half)
         volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume")).toDF("other", "volume")
         staying = placed.selectExpr("node", "community AS other", "0 AS weight")
-        options = (
-            _relabelled(links.where("node <> other"), "other", placed)
-            .where(F.pmod(F.hash("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2)
-            .unionByName(staying)
-            .groupBy("node", "other")
-            .agg(F.sum("weight").alias("weight"))
-            .join(volumes, "other")
-            .join(placed, "node")
-        )
+        options = _merged_links(_relabelled(moving, "other", placed).unionByName(staying))
         is_home = F.col("other") == F.col("community")
         others_volume = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-        gain = F.col("weight") - penalty * F.col("degree") * others_volume
-        best = F.max(F.struct(gain, is_home, "other"))["other"]
-        placed = materialize(options.groupBy("node", "degree").agg(best.alias("community")))
-    return placed
+        gain = F.col("weight") - self.resolution / self.volume * F.col("degree") * others_volume
+        best = F.max(F.struct(gain, is_home, "other"))["other"].alias("community")
+        return options.join(volumes, "other").join(placed, "node").groupBy("node", "degree").agg(best)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -9,6 +10,9 @@ import pytest
 
 from shoptrail.functions.events import STAGES
 from shoptrail.operators import graphs, networks
+from shoptrail.operators.skew import HOT_KEY_SETTING
+from shoptrail.session import child_session
+from shoptrail.sources.scratch import Passes
 from shoptrail.sources.shop import Shop
 from tests.comparison import assert_same_rows
 from tests.shops import event, frame, token
@@ -109,3 +113,36 @@ def test_communities_fit_the_browsing_better_than_the_departments_do(spark, samp
     departments = [(row.category_code or "").split(".")[0] for row in found]
     assert modularity([row.community_id for row in found]) > modularity(departments) + 0.1
     assert np.mean([row.department_share or 0 for row in found]) > 0.75
+
+
+def test_communities_keep_merging_for_as_long_as_that_pays(spark):
+    # At so low a resolution the whole ring is one community, which only many levels can reach.
+    ring = spark.range(120).selectExpr("id AS source", "(id + 1) % 120 AS target", "1L AS weight")
+    assert graphs.modularity_communities(ring, resolution=0.001).select("community").distinct().count() == 1
+
+
+def test_a_slow_graph_converges_when_only_some_shortcuts_fit(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_SHORTCUT_ALLOWANCE", 0)
+    monkeypatch.setattr(graphs, "_MAX_PASSES", 25)
+    wins, losses = [1, 2, 3, 1, 3, 2], [7, 8, 9, 7, 9, 8]
+    assert_exact_chances(frame(spark, walk(1, wins * 300, "purchase") + walk(2, wins * 100 + losses * 300)))
+
+
+def test_a_hubs_edges_are_spread_over_tasks_in_each_step(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    session = child_session(spark, {**settings, HOT_KEY_SETTING: "50"})
+    flows = graphs._Flows.along(session.range(4000).selectExpr("id % 2 * id AS giver", "id AS taker", "0.5D AS share"))
+    values = ones = session.range(4000).selectExpr("id AS node", "1D AS score")
+    for _ in range(3):
+        tasks = Counter(flows.inflow(values).selectExpr("giver = 0", "spark_partition_id()").collect())
+        assert tasks.total() == 4000 and max(tasks.values()) < 1000
+        values = flows.walk(values, ones, 1)
+
+
+def test_a_pass_replaces_the_one_before_in_scratch(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    files = [Path(name.removeprefix("file:")) for name in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert_same_rows(passes.store(first.where("id > 1")), [(2,)])
+    assert not any(file.exists() for file in files)

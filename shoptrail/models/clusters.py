@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import stage_counts
+from shoptrail.operators.graphs import ConvergenceError
 from shoptrail.sources.scratch import spooled
 
 COUNTS = ("views", "carts", "purchases", "sessions")
@@ -22,8 +23,9 @@ _GRID_STEPS = 16
 _STARTS = 30
 _MAX_STEPS = 100
 
-# Refining stops once a step moves no more than this share of the users.
+# Refining stops once a step moves no more than this share of the users, and fails if none ever does.
 _SETTLED_SHARE = 0.005
+_MAX_REFINEMENTS = 1000
 
 
 def shopper_counts(events: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def _best_start(places: np.ndarray, weights: np.ndarray, clusters: int) -> list[
 
 def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
     """Lloyd's steps over all points. A missing centre is put on the worst-fitted point."""
-    for _ in range(_MAX_STEPS):
+    for _ in range(_MAX_REFINEMENTS):
         placed = points.withColumn("own", _nearest(centres))
         groups = sorted(placed.groupBy("own.cluster").agg(_mean_point()).collect())
         means = [mean for _, mean in groups]
@@ -128,9 +130,9 @@ def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
             moves = (_nearest(means)["cluster"] != F.col("own.cluster")).cast("int")
             (moved,) = placed.agg(F.sum(moves * F.col("users")) / F.sum("users")).first()
             if moved <= _SETTLED_SHARE:
-                break
+                return sorted(centres)
         centres = means
-    return sorted(centres)
+    raise ConvergenceError(f"the centres still move after {_MAX_REFINEMENTS} steps")
 
 
 def _mean_point() -> Column:

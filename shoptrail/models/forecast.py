@@ -16,8 +16,7 @@ from shoptrail.operators.merchandising import daily_brand_views
 from shoptrail.sources.scratch import materialize
 
 _WEEK = 7
-_HISTORY_DAYS = 16 * _WEEK
-_LEVEL_DAYS = 4 * _WEEK
+_LEVEL_WEEKS = 4
 _SHORT_HALF_LIFE, _LONG_HALF_LIFE = 5, 28
 
 # The number of recent views at which a brand's short and long memory count the same.
@@ -36,7 +35,7 @@ def forecast_brand_views(events: DataFrame, start: date, days: int = 14) -> Data
         .withColumn("age", F.datediff(F.lit(start), "date"))
     )
     age, views = F.col("age"), F.col("views")
-    shop_views = dict(daily.where(age.between(1, _HISTORY_DAYS)).groupBy(age).agg(F.sum(views)).collect())
+    shop_views = dict(daily.where(age > 0).groupBy(age).agg(F.sum(views)).collect())
     last_week = F.array(*(total(F.when(age == back, views)) for back in range(_WEEK, 0, -1)))
     shop_forecast = F.lit(_extrapolate(shop_views, days))
     forecasts = (
@@ -71,7 +70,7 @@ def _share(shop_views: dict[int, int]) -> Column:
     def faded(half_life: int) -> tuple[Column, float]:
         weighted = F.col("views") * F.pow(0.5, F.col("age") / half_life)
         # Decimals add up to the same sum in any order, which keeps forecasts reproducible.
-        own = total(F.when(F.col("age") <= _HISTORY_DAYS, weighted.cast("decimal(28,12)")))
+        own = total(weighted.cast("decimal(38,24)"))
         shop = sum(views * 0.5 ** (age / half_life) for age, views in sorted(shop_views.items()))
         return own.cast("double"), shop or 1.0
 
@@ -81,20 +80,21 @@ def _share(shop_views: dict[int, int]) -> Column:
 
 
 def _extrapolate(views_by_age: dict[int, int], days: int) -> list[float]:
-    """Continue a daily series as a weekly rhythm times a straight line (Theil, 1950; Sen, 1968)."""
+    """Continue a daily series as a weekly rhythm times a straight line (Theil, 1950; Sen, 1968).
+
+    Every whole week of the history counts, unless the shop had no view at all in it.
+    """
     known_days = max(views_by_age, default=1)
-    if known_days < _WEEK:
+    weeks = np.array(sorted({-age // _WEEK for age in views_by_age if -age // _WEEK * _WEEK >= -known_days}))
+    if not weeks.size:
         return [sum(views_by_age.values()) / known_days] * days
-    past, future = np.arange(-(known_days // _WEEK) * _WEEK, 0), np.arange(days)
-    views = np.array([views_by_age.get(-day, 0) for day in past], dtype=float)
+    by_week = np.array([[views_by_age.get(-week * _WEEK - day, 0) for day in range(_WEEK)] for week in weeks], float)
     # Pairs of the same weekday show the growth free of the rhythm.
-    growth = [(views[lag:] - views[:-lag]) / lag for lag in range(_LEVEL_DAYS, len(views), _WEEK)]
-    slope = np.median(np.concatenate(growth).reshape(-1, _WEEK), axis=0).mean() if growth else 0.0
-    by_week = np.array([week for week in views.reshape(-1, _WEEK) if week.any()])
-    if not by_week.size:
-        return [0.0] * days
+    later, earlier = np.nonzero(weeks[:, None] - weeks >= _LEVEL_WEEKS)
+    growth = (by_week[later] - by_week[earlier]) / (_WEEK * (weeks[later] - weeks[earlier]))[:, None]
+    slope = np.median(growth, axis=0).mean() if growth.size else 0.0
     means = by_week.mean(axis=1, keepdims=True)
     rhythm = np.median(by_week / np.maximum(means + slope * (np.arange(_WEEK) - 3), means / 2), axis=0)
-    recent = [day for day in past[-_LEVEL_DAYS:] if rhythm[day % _WEEK] > 0]
-    level = np.median([views[day] / rhythm[day % _WEEK] - slope * day for day in recent] or [0.0])
-    return np.maximum((level + slope * future) * rhythm[future % _WEEK], 0.0).tolist()
+    recent, future = [day for day in range(-_LEVEL_WEEKS * _WEEK, 0) if day >= -known_days], np.arange(days)
+    levels = [views_by_age.get(-day, 0) / rhythm[day % _WEEK] - slope * day for day in recent if rhythm[day % _WEEK]]
+    return np.maximum((np.median(levels or [0.0]) + slope * future) * rhythm[future % _WEEK], 0.0).tolist()

@@ -1,6 +1,6 @@
 """Will a known user come back within the next month?
 
-The model learns from the same question asked one and two months earlier. Its features describe how
+The model learns from the same question asked in every earlier month. Its features describe how
 recently, how often and for how long the user has been active.
 """
 
@@ -14,7 +14,6 @@ from shoptrail.functions.times import day_of
 from shoptrail.models.classifier import Classifier
 from shoptrail.sources.scratch import materialize
 
-_TRAINING_MONTHS = 2
 _RECENT_DAYS = (14, 30, 60)
 
 
@@ -50,12 +49,17 @@ def score_users(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
 
 def _histories(events: DataFrame, cutoff: date) -> DataFrame:
     """Each user's activity before, and return after, the cutoff and each earlier ``as_of`` date."""
-    dates = F.array(*(F.add_months(F.lit(cutoff), -back) for back in range(_TRAINING_MONTHS + 1)))
-    days = events.groupBy("user_id", day_of().alias("date")).agg(
-        F.max("event_time").alias("time"),
-        F.count("*").alias("events"),
-        F.count_if(is_type("purchase")).alias("purchases"),
+    days = materialize(
+        events.groupBy("user_id", day_of().alias("date")).agg(
+            F.max("event_time").alias("time"),
+            F.count("*").alias("events"),
+            F.count_if(is_type("purchase")).alias("purchases"),
+        )
     )
+    # The question is asked at the start of each month, counted back from the cutoff, that has any event.
+    months_back = days.where(F.col("date") < cutoff).select(F.ceil(F.months_between(F.lit(cutoff), "date")))
+    backs = sorted({0, *(back for (back,) in months_back.distinct().collect())})
+    dates = F.array(*(F.add_months(F.lit(cutoff), -back) for back in backs))
     age = F.datediff("as_of", "date")
     is_past = age > 0
     return (

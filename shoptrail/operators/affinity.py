@@ -35,7 +35,7 @@ def also_viewed(
     events: DataFrame, reach: timedelta = timedelta(minutes=5), limit: int = 10
 ) -> DataFrame:
     """For each product, the others that most users, two at least, viewed within ``reach`` of it."""
-    pairs = shared_pairs(events.where(has_session() & is_type("view")), ["user_id"], reach)
+    pairs = shared_pairs(events.where(has_session() & is_type("view")), ["user_id"], reach, partners=limit)
     partners = both_ways(pairs).toDF("product_id", "other_product_id", "shared_users")
     best = top_per_group(partners, ["product_id"], [F.desc("shared_users"), "other_product_id"], limit)
     return best.select("product_id", "list_position", "other_product_id", "shared_users")

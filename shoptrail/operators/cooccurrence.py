@@ -10,6 +10,10 @@ products. At most one witness of any pair is skipped that way. So a pair with tw
 proposed by the other, and the skipped one is then looked up. A product is owned if its cells hold
 more rows than it has elsewhere, which is when looking up costs less than listing; the rule follows
 Chiba and Nishizeki (1985). Nothing is capped.
+
+Two crowds of the same products do share a quadratic number of pairs. But products that stand alike
+in all crowds are *twins*: their crowd links are the same. Where only each product's best partners
+are wanted, the lowest twins *lead*, and a pair of two *followers* needs an ordinary link to matter.
 """
 
 from collections.abc import Sequence
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import SESSION
 from shoptrail.functions.times import MICROSECOND, microseconds, time_slice
+from shoptrail.operators.ordering import top_per_group
 from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import materialize
 
@@ -42,11 +47,14 @@ def shared_pairs(
     witness: Sequence[str],
     reach: timedelta | None = None,
     crowded_above: int = CROWDED_ABOVE,
+    partners: int | None = None,
 ) -> DataFrame:
     """``product_a`` below ``product_b`` with their ``witnesses``, for pairs that have at least two.
 
     ``rows`` have a session and a product, and ``witness`` names some of the session's columns. With
-    a ``reach``, two rows are linked only if their ``event_time`` differs by at most that much.
+    a ``reach``, two rows are linked only if their ``event_time`` differs by at most that much. Given a
+    number of ``partners``, pairs may be left out that are among so many of neither product's, by most
+    witnesses and then lowest id.
     """
     finder = _LinkFinder(list(witness), reach)
     placed = finder.in_cells(rows)
@@ -62,10 +70,20 @@ def shared_pairs(
         .groupBy(*_CELL, "crowd", "product_id")
         .agg(F.min("clock").alias("first"), F.max("clock").alias("last"))
     )
-    holdings = materialize(_holdings(sightings, ordinary, finder.witness))
-    not_owned = sightings.join(holdings.where(~F.col("owns")), [*witness, "product_id"], "left_semi")
-    proposed = materialize(finder.neighbours(ordinary).union(finder.in_lanes(not_owned)).distinct())
-    confirmed = finder.of_owners(proposed.select(_PAIR), sightings, holdings)
+    holdings = _holdings(sightings, ordinary, finder.witness)
+    if partners is None:
+        holdings = materialize(holdings.withColumn("leads", F.lit(True)))
+    else:
+        holdings = materialize(holdings.join(finder.leaders(sightings, partners + 1), "product_id", "left").fillna(False))
+
+    def listed(condition: str) -> DataFrame:
+        return sightings.join(holdings.where(f"NOT owns AND {condition}"), [*witness, "product_id"], "left_semi")
+
+    in_crowds = finder.in_lanes(listed("leads"), listed("true"))
+    if not holdings.where("NOT leads AND NOT owns").isEmpty():
+        in_crowds = in_crowds.union(finder.in_lanes(listed("NOT leads"), listed("leads")))
+    proposed = materialize(finder.neighbours(ordinary).union(in_crowds).distinct())
+    confirmed = finder.looked_up(proposed.select(_PAIR), sightings, holdings)
     return _seen_twice(proposed.union(confirmed))
 
 
@@ -105,8 +123,22 @@ class _LinkFinder:
             .withColumnRenamed("product_id", "product_a")
         )
 
-    def in_lanes(self, sightings: DataFrame) -> DataFrame:
-        """Links among crowded sightings, each found from its earlier or lower end only."""
+    def leaders(self, sightings: DataFrame, count: int) -> DataFrame:
+        """The lowest ``count`` products of each set of twins, marked by ``leads``.
+
+        Twins have the same cells and times. Times don't matter where all around a cell is within reach.
+        """
+        spans = sightings.groupBy(_CELL).agg(F.min("first").alias("start"), F.max("last").alias("end"))
+        around = self.toward(spans, -1, 0, 1).groupBy(_CELL)
+        spread = materialize(around.agg((F.max("end") - F.min("start") > self.ticks).alias("spread")))
+        place = [*_CELL, F.when(F.col("spread"), F.struct("first", "last"))]
+        # The sums of two independent 64-bit hashes stand for a product's set of places.
+        sums = (F.sum(F.xxhash64(F.lit(name), *place).cast("decimal(20,0)")).alias(name) for name in ("low", "high"))
+        places = lookup_join(sightings, spread, _CELL).groupBy("product_id").agg(*sums)
+        return top_per_group(places, ["low", "high"], ["product_id"], count).selectExpr("product_id", "true AS leads")
+
+    def in_lanes(self, sightings: DataFrame, others: DataFrame) -> DataFrame:
+        """Links from crowded sightings to others, each found from its earlier or lower end only."""
         keys = [*_CELL, "lane"]
         # The inputs are small next to the output, so Spark must not merge these partitions.
         tasks = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -115,16 +147,17 @@ class _LinkFinder:
             .withColumn("lane", F.pmod(F.hash("product_a"), F.lit(_LANES)))
             .repartition(tasks, *keys)
         )
-        right = _side(sightings, "b").withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+        right = _side(others, "b").withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
         forward = (F.col("step") > 0) | (F.col("product_a") < F.col("product_b"))
         return self._links(self._in_reach(left.join(right.hint("merge"), keys).where(forward)))
 
-    def of_owners(self, pairs: DataFrame, sightings: DataFrame, holdings: DataFrame) -> DataFrame:
-        """The links that owners have for the given pairs, searched from their rarer product."""
+    def looked_up(self, pairs: DataFrame, sightings: DataFrame, holdings: DataFrame) -> DataFrame:
+        """The unlisted links of the given pairs: owners' and between followers, searched from the rarer product."""
         questions = (
             both_ways(pairs)
-            .join(_side(holdings.where("owns"), "a"), "product_a")
+            .join(_side(holdings.where("owns OR NOT leads"), "a"), "product_a")
             .join(_side(holdings, "b"), [*self.witness, "product_b"])
+            .where("owns_a OR NOT leads_b")
             .selectExpr(
                 *self.witness,
                 "if(cells_a <= cells_b, product_a, product_b) AS product_a",
@@ -179,5 +212,5 @@ def _holdings(sightings: DataFrame, ordinary: DataFrame, witness: list[str]) ->
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
     """Rows whose per-product columns are named for one side of a pair."""
-    names = {name: f"{name}_{side}" for name in ("first", "last", "cells", "owns")}
+    names = {name: f"{name}_{side}" for name in ("first", "last", "cells", "owns", "leads")}
     return rows.withColumnsRenamed({"product_id": f"product_{side}", **names})

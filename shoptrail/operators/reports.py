@@ -1,8 +1,9 @@
 """What a dashboard shows: sorted, labelled answers from the stored views."""
 
+import operator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import exact_ratio
@@ -90,26 +91,35 @@ def brand_trend(
 ) -> DataFrame:
     """One brand's days between two optional, inclusive dates, oldest first.
 
-    The brand matches in any case, but spellings stay separate rows. No match gives no rows.
+    The brand matches in any case, but spellings stay separate rows. No match gives no rows. Only the
+    months between the dates are read, and one task sorts the result, which the calendar keeps small.
     """
     days = trends.where(F.lower("brand") == F.lower(F.lit(brand)))
-    if start is not None:
-        days = days.where(F.col("date") >= start)
-    if end is not None:
-        days = days.where(F.col("date") <= end)
+    for bound, is_within in ((start, operator.ge), (end, operator.le)):
+        if bound is not None:
+            days = days.where(is_within(F.col("date"), bound))
+            if "event_month" in trends.columns:
+                days = days.where(is_within(F.col("event_month"), bound.isoformat()[:7]))
     revenue = F.col("revenue").cast("double")
     figures = days.select(*TREND_KEY, "views", "carts", "purchases", revenue, "unique_users")
-    return figures.orderBy(*TREND_KEY)
+    return figures.repartition(1).sortWithinPartitions(*TREND_KEY)
 
 
 def brand_trend_summary(trend: DataFrame, brand: str) -> DataFrame:
     """One row on a ``brand_trend``: the brand as requested, its rows and the dates they cover."""
-    return trend.agg(
-        F.lit(brand).alias("requested_brand"),
-        F.count("*").alias("total_records"),
-        F.min("date").cast("string").alias("date_range_start"),
-        F.max("date").cast("string").alias("date_range_end"),
-    )
+    figures = (figure.alias(name) for name, figure in _trend_figures().items())
+    return trend.agg(F.lit(brand).alias("requested_brand"), *figures)
+
+
+def with_trend_summary(trend: DataFrame, brand: str) -> DataFrame:
+    """A ``brand_trend`` with its summary on every row, from the same scan."""
+    figures = {name: figure.over(Window.partitionBy()) for name, figure in _trend_figures().items()}
+    return trend.withColumns({"requested_brand": F.lit(brand), **figures})
+
+
+def _trend_figures() -> dict[str, Column]:
+    day = F.col("date").cast("string")
+    return {"total_records": F.count("*"), "date_range_start": F.min(day), "date_range_end": F.max(day)}
 
 
 def with_summary(rows: DataFrame, *summaries: DataFrame) -> DataFrame:

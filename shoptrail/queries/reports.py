@@ -102,8 +102,7 @@ def brand_trend(
 ) -> DataFrame:
     """Serve one brand's days between two dates, with the record count and the dates covered."""
     trends = _stored(views.brand_daily_trends, spark, data_dir, warehouse_dir)
-    trend = reports.brand_trend(trends, brand, start, end)
-    return reports.with_summary(trend, reports.brand_trend_summary(trend, brand))
+    return reports.with_trend_summary(reports.brand_trend(trends, brand, start, end), brand)
 
 
 BRAND_TREND_SQL = f"""

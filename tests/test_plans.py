@@ -33,6 +33,19 @@ def test_a_filter_on_the_month_prunes_partitions(shop, warehouse):
     assert re.search(r"PartitionFilters: \[.*event_month#\d+ = 2020-02", plan)
 
 
+def test_a_brand_trend_is_one_scan_of_its_own_months(shop):
+    (filters,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(jobs()["brand_trend"](shop.spark, shop.folder)))
+    assert ">= 2019-11" in filters and "<= 2020-02" in filters
+
+
+def test_a_small_merge_shuffles_only_the_sessions_that_it_touches(shop, warehouse):
+    stored = warehouse.replace("sessions", shop.sessions())
+    merged = sessions.upsert_sessions(stored, warehouse.replace("pieces", stored.limit(3)))
+    steps = re.findall(r"Exchange hash|BroadcastHashJoin .* Left(?:Semi|Anti)", plan_of(merged))
+    assert [step.split()[-1] for step in steps] == ["hash", "LeftSemi", "LeftAnti"]
+    assert merged.count() == stored.count()
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, shop):
     cautious = Shop(child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}), shop.folder)
     assert "BroadcastHashJoin" in plan_of(views.brand_daily_trends(shop.events(), shop.brands()))

@@ -45,9 +45,9 @@ def erase_users(
 ) -> DataFrame:
     """Erase the users last seen before a date, or those of a Parquet table, with their sessions and events."""
     warehouse = with_fact(spark, data_dir, warehouse_dir, "users", "sessions", "products")
-    if requests:
-        return upkeep.erase_users(spark.read.parquet(requests), warehouse)
-    return upkeep.erase_users(warehouse.read("users").where(F.col("last_seen") < instant(last_seen_before)), warehouse)
+    lapsed = warehouse.read("users").where(F.col("last_seen") < instant(last_seen_before))
+    figures = upkeep.erase_users(spark.read.parquet(requests) if requests else lapsed, warehouse)
+    return figures.withColumn("table_name", input_name("table_name"))
 
 
 ERASE_USERS_SQL = f"""

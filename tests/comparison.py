@@ -51,14 +51,16 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str):
-    """A result has the columns, types and rows of a DuckDB statement."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """A result has the columns, types and rows of a DuckDB statement. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [str(name).lower() for name in expected.types]
         columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def _same(found, wanted) -> bool:

@@ -19,19 +19,22 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# These need a kept warehouse or a folder that grows, and have tests of their own.
+RECURRING_JOBS = ("ingest_new_exports", "compact_events")
+
 CASES = [
     (name, folder)
     for name, job in JOBS.items()
     for folder in ("sample_dir", "odd_dir", "empty_dir")
-    if statement_of(job) or folder == "empty_dir"
+    if statement_of(job) or (folder == "empty_dir" and name not in RECURRING_JOBS)
 ]
 
 
-def check(spark, name: str, data_dir: str):
+def check(spark, name: str, data_dir: str, needs_rows: bool):
     job = JOBS[name]
     result = job(spark, data_dir)
     if statement_of(job):
-        assert_matches_sql(result, statement_of(job), data_dir)
+        assert assert_matches_sql(result, statement_of(job), data_dir) or not needs_rows, "both sides are empty"
     else:
         assert result.collect() == []
 
@@ -42,12 +45,12 @@ def checks(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     sessions = {"odd_dir": child_session(spark, AS_IF_LARGE)}
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            check, sessions.get(case["folder"], spark), case["name"], request.getfixturevalue(case["folder"])
-        )
-        for case in selected
-    }
+
+    def start(name: str, folder: str):
+        data_dir = request.getfixturevalue(folder)
+        return pool.submit(check, sessions.get(folder, spark), name, data_dir, needs_rows=folder == "sample_dir")
+
+    yield {(case["name"], case["folder"]): start(**case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 

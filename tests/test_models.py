@@ -164,6 +164,26 @@ def test_the_forecast_follows_a_growing_shop_where_a_repeated_week_lags(spark):
     assert errors["forecast"] < 0.01 * errors["baseline"]
 
 
+def test_a_brand_last_seen_half_a_year_ago_keeps_a_share(spark):
+    start = datetime(2020, 7, 1)
+    rows = [event(at=start - timedelta(days=age), brand="acme") for age in range(1, 200)]
+    rows.append(event(at=start - timedelta(days=180), brand="bygone"))
+    forecasts = forecast.forecast_brand_views(frame(spark, rows), start.date(), days=1)
+    assert 0 < forecasts.where("brand = 'bygone'").first().forecast_views < 0.01
+
+
+def test_returns_are_learnt_from_every_earlier_month(events):
+    dates = user_return._histories(events, APRIL).select("as_of").distinct().collect()
+    assert sorted(f"{row.as_of:%m}" for row in dates) == ["01", "02", "03", "04", "11", "12"]
+
+
+def test_centres_that_never_settle_are_an_error(events, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_REFINEMENTS", 1)
+    monkeypatch.setattr(clusters, "_SETTLED_SHARE", -1)
+    with pytest.raises(clusters.ConvergenceError):
+        clusters.fit_clusters(clusters.shopper_counts(events))
+
+
 def best_spread(points: np.ndarray, starts: int = 100) -> float:
     """The lowest sum of squares that plain k-means with five centres reaches from random starts."""
     random, best = np.random.default_rng(5), np.inf

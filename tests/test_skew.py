@@ -12,10 +12,10 @@ from shoptrail.cli import jobs
 from shoptrail.functions.events import SESSION
 from shoptrail.operators.cooccurrence import shared_pairs
 from shoptrail.operators.ordering import number_rows, with_next
-from shoptrail.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, lookup_join, per_key
+from shoptrail.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, fits_broadcast, lookup_join, per_key
 from shoptrail.session import child_session
 from tests.comparison import assert_matches_sql, assert_same_rows, statement_of
-from tests.shops import event, frame, token
+from tests.shops import event, frame, token, write_shop
 
 SPLITTING_JOBS = [
     "cart_recovery",
@@ -101,3 +101,22 @@ def test_a_basket_with_five_billion_pairs_is_counted_without_listing_them(spark)
     giant = spark.range(100_000).selectExpr("0L AS user_id", "'giant' AS user_session", "id AS product_id")
     small = spark.range(-1, 2).selectExpr("1L", "'small'", "id")
     assert_same_rows(shared_pairs(giant.union(small), SESSION), [(0, 1, 2)])
+
+
+def test_a_table_of_few_but_long_texts_is_not_broadcast(spark):
+    assert fits_broadcast(spark.range(100_000).selectExpr("string(id) AS code"))
+    assert not fits_broadcast(spark.range(100_000).selectExpr("lpad(id, 500, '0') AS code"))
+
+
+def test_best_partners_among_twins_equal_those_of_all_pairs(spark, tmp_path):
+    random = Random(5)
+    at_once = [event("view", product, product / 2, user) for user in (1, 2, 3) for product in range(user, 110, user)]
+    in_waves = [event("view", product, product % 3 * 250, 4) for product in range(240)]
+    browsing = [event("view", random.randrange(80, 110), 0, user) for user in range(5, 40) for _ in range(3)]
+    shop, job = write_shop(tmp_path, shop_events=at_once + in_waves + browsing), jobs()["also_viewed"]
+    assert_matches_sql(job(spark, shop), statement_of(job), shop)
+
+
+def test_two_crawlers_of_the_same_products_cost_linear_work(spark):
+    views = frame(spark, [event("view", product, product / 100, user) for user in (1, 2) for product in range(8000)])
+    assert shared_pairs(views, ["user_id"], timedelta(minutes=5), partners=10).count() == 11 * 8000 - 66

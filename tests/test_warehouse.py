@@ -81,6 +81,30 @@ def test_starting_rows_are_kept_by_the_first_append(spark, tmp_path):
     assert contents(table) == [("2020-01", 1), ("2020-02", 1)]
 
 
+def test_tables_published_together_change_at_once_or_not_at_all(spark, warehouse, monkeypatch):
+    def publish(rows: int):
+        warehouse.publish({name: warehouse.table(name).draft(spark.range(rows)) for name in ("one", "other")})
+
+    publish(1)
+    create_text = Folder.create_text
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "create_text", lambda folder, name, text: create_text(folder, name, text or 1 / 0))
+        publish(2)
+    assert [warehouse.read(name).count() for name in warehouse.table_names()] == [1, 1]
+    warehouse.table("one").append(spark.range(2))
+    assert [warehouse.read(name).count() for name in warehouse.table_names()] == [3, 1]
+
+
+def test_a_run_removes_only_the_superseded_folders_that_it_wrote(spark, warehouse):
+    (earlier,) = Warehouse(spark, warehouse.folder.path).replace("events", events_in(spark, 1)).inputFiles()
+    table = warehouse.table("events")
+    files = sorted(table.replace(events_in(spark, 1, 2)).inputFiles())
+    table.replace_months(events_in(spark, 1, product=2))
+    (remaining,) = table.clear_own_superseded()
+    assert remaining in earlier and contents(table) == [("2020-01", 2), ("2020-02", 1)]
+    assert [Path(file.removeprefix("file://")).exists() for file in (earlier, *files)] == [True, False, True]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

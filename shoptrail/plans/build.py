@@ -49,9 +49,8 @@ def build_warehouse(
         lambda: dimensions.draft_catalog(fact.read(), warehouse, counted=True),
         lambda: _draft_sessions_and_users(fact, warehouse),
     )
-    drafts = {"events": fact, **catalog, **people}
-    check_integrity({name: draft.read() for name, draft in drafts.items()})
-    tables = dimensions.publish(drafts, warehouse) | reporting.store_views(warehouse)
+    check_integrity({name: draft.read() for name, draft in (catalog | people).items()})
+    tables = dimensions.publish({"events": fact, **catalog, **people}, warehouse) | reporting.store_views(warehouse)
     log.info("published %s for the months %s", list(tables), fact.months)
     return _contents(tables)
 

@@ -20,7 +20,9 @@ def _stored(
     """The view that the job ``store`` keeps under its own name."""
     warehouse = open_warehouse(spark, path)
     table = warehouse.table(store.__name__)
-    return table.read() if table.exists() else store(spark, data_dir, warehouse.folder.path)
+    if not table.exists():
+        store(spark, data_dir, warehouse.folder.path)
+    return table.read()
 
 
 def _trends(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:

@@ -32,6 +32,9 @@ _EPOCHS = 3
 _STEPS = 600
 _LEARNING_RATE = 0.3
 
+# A sample of up to so many texts takes many passes, and keeps its features between them.
+_KEPT_FEATURE_ROWS = 2048
+
 # Beside each whole text, training sees one excerpt of up to so many words, to learn short texts too.
 _EXCERPT_WORDS = 12
 
@@ -86,8 +89,9 @@ def fit_language_id(sample: Sample) -> LanguageIdentifier:
     bits = codewords[labels]
     weights = np.zeros((1 << _FEATURE_BITS, codewords.shape[1]), np.float32)
     squares = np.full_like(weights, 1e-4)
+    kept = list(_feature_batches(texts)) if len(texts) <= _KEPT_FEATURE_ROWS else None
     for _ in range(max(_EPOCHS, _STEPS * _BATCH // max(len(texts), _BATCH))):
-        for batch, features in _feature_batches(texts):
+        for batch, features in kept or _feature_batches(texts):
             gradient = features.T @ (bits[batch] * arrays.sigmoid(-bits[batch] * (features @ weights)))
             squares += np.square(gradient)
             weights += _LEARNING_RATE * gradient / np.sqrt(squares)

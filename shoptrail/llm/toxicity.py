@@ -39,7 +39,7 @@ _MISSPELLING_WEIGHT = 0.2
 # how surely an insult's text is labelled toxic, and the log likelihood ratio that is convincing.
 _STEM_LENGTHS = (4, 5, 6, 7)
 _INSULT_PRECISION = 0.98
-_CONVINCING = 6.0
+_CONVINCING = 5.0
 
 
 @dataclass(frozen=True)
@@ -92,9 +92,12 @@ def fit_toxicity(sample: Sample, landmarks: int) -> ToxicityModel:
     if len(set(sample.labels)) < 2:
         return ToxicityModel()
     sentences = _Sentences.split(sample.texts)
+    stands_alone = np.bincount(sentences.text, minlength=len(sample.labels)) == 1
+    sentences = sentences.distinct(sample.labels)
     evidence = _evidence(sentences, sample.labels)
     clean = sentences.subset(sample.labels[sentences.text] == 0)
-    toxic = sentences.subset(_is_toxic_sentence(sentences, sample.labels, evidence))
+    is_blamed = stands_alone[sentences.text] | _stands_out(sentences, evidence)
+    toxic = sentences.subset((sample.labels[sentences.text] == 1) & is_blamed)
     if not len(toxic.text) or not len(clean.text):
         return ToxicityModel()
 
@@ -160,6 +163,12 @@ class _Sentences:
         words = self.words[np.repeat(keep, lengths)]
         return _Sentences(self.vocabulary, words, arrays.bounds_of(lengths[keep]), self.text[keep])
 
+    def distinct(self, labels: np.ndarray) -> "_Sentences":
+        """Each sentence once per label, so that the copies of one text are no evidence against its words."""
+        keys = arrays.reduce_lists(np.add, arrays.mix(self.words), self.bounds)
+        _, firsts = np.unique(arrays.hash_columns([keys, labels[self.text]]), return_index=True)
+        return self.subset(np.bincount(firsts, minlength=len(keys)) > 0)
+
     def worst_words(self, scores: np.ndarray) -> np.ndarray:
         """The word of each sentence that has the highest score."""
         ascending = np.argsort(scores, kind="stable")
@@ -190,14 +199,12 @@ def _evidence(sentences: _Sentences, labels: np.ndarray) -> np.ndarray:
     return np.where(own > 0, best, own)
 
 
-def _is_toxic_sentence(sentences: _Sentences, labels: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """A toxic text's only sentence, or those whose evidence convinces and is near the text's best."""
+def _stands_out(sentences: _Sentences, evidence: np.ndarray) -> np.ndarray:
+    """Whether a sentence's evidence convinces, and is at least half the best in its text."""
     strength = evidence[sentences.worst_words(evidence)]
     runs = arrays.run_bounds(sentences.text)
-    counts = np.diff(runs)
-    best = np.repeat(arrays.reduce_lists(np.maximum, strength, runs), counts)
-    stands_out = (strength >= np.maximum(_CONVINCING, best / 2)) | np.repeat(counts == 1, counts)
-    return stands_out & (labels[sentences.text] == 1)
+    best = np.repeat(arrays.reduce_lists(np.maximum, strength, runs), np.diff(runs))
+    return strength >= np.maximum(_CONVINCING, best / 2)
 
 
 def _highest(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:

@@ -6,7 +6,7 @@ Each pass is written to the shared scratch folder in place of the last, and surv
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import or_zero, total
@@ -279,12 +279,19 @@ class _CommunitySearch:
 
     def _moved(self, placed: DataFrame, links: DataFrame, sweep: int, half: int) -> DataFrame:
         """Let one half of the nodes move to their best community; if all moved, many would just swap places."""
-        moving = links.where("node <> other").where(F.pmod(F.hash("node", F.lit(sweep)), F.lit(2)) == half)
-        volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume")).toDF("other", "volume")
+
+        def moves(node: str) -> Column:
+            return F.pmod(F.hash(node, F.lit(sweep)), F.lit(2)) == half
+
+        moving = links.where("node <> other").where(moves("node"))
+        may_leave = ((F.count("*") == 1) & F.bool_or(moves("node"))).alias("may_leave")
+        volumes = placed.groupBy(F.col("community").alias("other")).agg(F.sum("degree").alias("volume"), may_leave)
         staying = placed.selectExpr("node", "community AS other", "0 AS weight")
         options = _merged_links(_relabelled(moving, "other", placed).unionByName(staying))
         is_home = F.col("other") == F.col("community")
         others_volume = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
         gain = F.col("weight") - self.resolution / self.volume * F.col("degree") * others_volume
         best = F.max(F.struct(gain, is_home, "other"))["other"].alias("community")
-        return options.join(volumes, "other").join(placed, "node").groupBy("node", "degree").agg(best)
+        # Of two lone nodes that both move, only the higher may join the lower.
+        allowed = options.join(volumes, "other").join(placed, "node").where("NOT may_leave OR other <= community")
+        return allowed.groupBy("node", "degree").agg(best)

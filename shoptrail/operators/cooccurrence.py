@@ -74,7 +74,8 @@ def shared_pairs(
     if partners is None:
         holdings = materialize(holdings.withColumn("leads", F.lit(True)))
     else:
-        holdings = materialize(holdings.join(finder.leaders(sightings, partners + 1), "product_id", "left").fillna(False))
+        leaders = finder.leaders(sightings, partners + 1)
+        holdings = materialize(holdings.join(leaders, "product_id", "left").fillna(False))
 
     def listed(condition: str) -> DataFrame:
         return sightings.join(holdings.where(f"NOT owns AND {condition}"), [*witness, "product_id"], "left_semi")

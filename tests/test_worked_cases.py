@@ -24,8 +24,8 @@ def day(offset: int) -> date:
 
 
 def row(kind="view", product=1, at=0, user=1, session: int | None = 1, price=None, code=None, **others) -> dict:
-    amount = None if price is None else Decimal(price)
-    return event(kind, product, at, user, user_session=session and token(session), price=amount, category_code=code, **others)
+    details = {"user_session": session and token(session), "price": None if price is None else Decimal(price)}
+    return event(kind, product, at, user, category_code=code, **details, **others)
 
 
 def sale(price, **details) -> dict:
@@ -73,12 +73,14 @@ CASES = {
         [(1, day(0), 20, 21, 2, 1)],
     ),
     "cohort_retention": (
-        [row(at=-2.5 * DAY), row(user=2), row(at=4.5 * DAY - TICK, user=3), sale(1, at=4.5 * DAY), row(at=21 * DAY, user=2)],
+        [row(at=-2.5 * DAY), row(user=2), row(at=4.5 * DAY - TICK, user=3), sale(1, at=4.5 * DAY)]
+        + [row(at=21 * DAY, user=2)],
         [(day(-2), 0, 3, 3, 0, 100), (day(-2), 1, 3, 1, 1, Decimal("33.33")), (day(-2), 3, 3, 1, 0, Decimal("33.33"))],
     ),
     "rolling_active_users": (
         [sale(1), *(row(at=offset * DAY, user=2) for offset in (6, 7, 29, 30))],
-        [(day(0), 1, 1, 1, 1), (day(6), 1, 2, 2, 1), (day(7), 1, 1, 2, 1), (day(29), 1, 1, 2, 1), (day(30), 1, 1, 1, 0)],
+        [(day(0), 1, 1, 1, 1), (day(6), 1, 2, 2, 1), (day(7), 1, 1, 2, 1), (day(29), 1, 1, 2, 1)]
+        + [(day(30), 1, 1, 1, 0)],
     ),
     "buyer_rfm_scores": (
         [sale(5), sale(5), sale(10, user=2), sale(None, at=DAY, user=3), row(at=3 * DAY, user=4)],
@@ -102,16 +104,17 @@ CASES = {
         + [("2020-02", "x", 1, "f", 0, 0, 6), ("2020-01", "Uncategorized", 1, "", 3, 100, None)],
     ),
     "product_price_history": (
-        [row(price=5), row(price=3), row(at=1), row(at=2, price=5), row(at=3, price=-1), row(at=4, price=5), row(product=2)],
+        [row(price=5), row(price=3), row(at=1), row(at=2, price=5), row(at=3, price=-1), row(at=4, price=5)]
+        + [row(product=2)],
         [(1, NOON, after(3), 5, 2), (1, after(3), after(4), -1, 1), (1, after(4), None, 5, 1)],
     ),
     "price_sensitivity": (
-        [row("view", product, offset * DAY, price=1 + offset % 2) for product in (1, 2) for offset in range(11 - product)]
+        [row("view", product, n * DAY, price=1 + n % 2) for product in (1, 2) for n in range(11 - product)]
         + [row("cart", 1, offset * DAY) for offset in range(0, 10, 2)],
         [(1, 10, -1 / math.log(2), 1.0)],
     ),
     "frequent_category_sets": (
-        [sale(1, user=user, code=code) for user, codes in enumerate(["abc", "abc", "abb", "Ab", [""]]) for code in codes],
+        [sale(1, user=n, code=code) for n, codes in enumerate(["abc", "abc", "abb", "Ab", [""]]) for code in codes],
         [(["a", "b"], 2, 3, 0.75)],
     ),
     "product_dimension_drift": (
@@ -139,7 +142,8 @@ CASES = {
     ),
     "key_violations": (
         {"stored_brands": [(1, "a"), (2, "a"), (3, "A")], "stored_users": [(None,), (5,), (5,), (5,), (6,)]},
-        [("stored_brands", "brand_name", "a", 2), ("stored_users", "user_id", None, 1), ("stored_users", "user_id", "5", 3)],
+        [("stored_brands", "brand_name", "a", 2), ("stored_users", "user_id", None, 1)]
+        + [("stored_users", "user_id", "5", 3)],
     ),
     "orphan_rows": (
         {"stored_products": [(1, None, 7)] * 2, "keyed_events": [row(user=4)], "stored_sessions": [(1, None, NOON)]},
@@ -147,14 +151,16 @@ CASES = {
     ),
     "event_profile": (
         [row(brand="", price=1), row(product=2, brand="a", code="x", session=None), row(at=FEBRUARY, brand="a")],
-        [("2020-01", 2, 2, 1, 1, 2, 0, 1, 1, 1), ("2020-02", 1, 1, 0, 1, 1, 0, 1, 1, 0), ("all", 3, 2, 1, 1, 2, 0, 2, 2, 1)],
+        [("2020-01", 2, 2, 1, 1, 2, 0, 1, 1, 1), ("2020-02", 1, 1, 0, 1, 1, 0, 1, 1, 0)]
+        + [("all", 3, 2, 1, 1, 2, 0, 2, 2, 1)],
     ),
     "duplicate_events": (
         [sale("2.5")] * 3 + [sale("2.5", category_id=1), row(session=None), row(session=None)],
         [("2020-01", "purchase", 4, 2, 2, 3, 5), ("2020-01", "view", 2, 1, 1, 2, 0)],
     ),
     "price_outliers": (
-        [row(price=10), row(price=10), sale(100), row(price="99.99"), row(price=1), row(price="1.01"), sale(0, product=2)],
+        [row(price=10), row(price=10), sale(100), row(price="99.99"), row(price=1), row(price="1.01")]
+        + [sale(0, product=2)],
         [(1, "2020-01", 100, 10, "too_high", 1, 1, 90), (1, "2020-01", 1, 10, "too_low", 1, 0, 0)]
         + [(2, "2020-01", 0, None, "not_positive", 1, 1, None)],
     ),
@@ -177,7 +183,7 @@ CASES = {
         [(1, 3, 1, 1, 3, Decimal("33.33"))],
     ),
     "brand_switching": (
-        [sale(1, at=at, brand=brand, code="x") for at, brand in [(0, "a"), (0, "a"), (1, "a"), (2, ""), (3, "b"), (3, "a")]],
+        [sale(1, at=at, brand=brand, code="x") for at, brand in zip([0, 0, 1, 2, 3, 3], [*"aaa", "", *"ba"])],
         [("x", "a", "a", 2, 1, Decimal("66.67")), ("x", "a", "b", 1, 1, Decimal("33.33"))],
     ),
     "product_revenue_classes": (

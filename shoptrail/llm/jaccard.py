@@ -9,6 +9,8 @@ is joined by the trees of ``signature_tree``:
    its holders to the cell of the lowest of them. Most sets share none and are done.
 3. A large cell is cut into tiles, and each pair of tiles is a task of bounded size. Two sets that
    meet in several cells count in the first of them only.
+4. Counting the links of n near copies takes n squared comparisons, but grouping them doesn't. For that
+   a large cell's tiles meet only its first, and then the sets outside its largest group meet all others.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Every limit in this module
 changes only the plan, never the result.
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
@@ -43,6 +45,9 @@ _SHARED_PER_SPARE = 12
 # What a set weighs in its tile beside its text, which bounds the number of short ones.
 _SET_BYTES = 2048
 
+# A cell of up to so many tiles is always joined whole.
+_FEW_TILES = 4
+
 Links = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -74,8 +79,10 @@ class Similarity:
         return sets
 
 
-def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every document.
+def near_duplicate_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links`` for every document.
 
     The component is named after the lowest id that links lead to, and ``n_links`` counts the documents
     linked directly, copies included. No list of pairs is ever made. Rows with the same id are one
@@ -83,18 +90,19 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     without an id is linked with nothing and has a null component.
     """
     corpus = _Corpus.profile(documents, similarity)
-    forest = materialize(corpus.join_tiles(_spanning_forest, "set_id long, root long, links long"))
-    components = connected_components(forest.select("set_id", "root")).toDF("set_id", "component")
+    places = corpus.places()
+    forest = corpus.forest(_all_meet(places)) if count_links else _forest_by_first_tiles(corpus, places)
     sets = materialize(
         corpus.sets.join(forest.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         .where("copies > 1 OR links > 0")
-        .join(components, "set_id", "left")
+        .join(_components(forest), "set_id", "left")
         .selectExpr("digest", "coalesce(component, set_id) AS component", "copies - 1 + nvl(links, 0) AS links")
     )
     grouped = lookup_join(corpus.members, sets, ["digest"], "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id", "nvl(links, 0) AS n_links"
     )
-    return grouped.union(corpus.profiles.where("doc_id IS NULL").selectExpr("doc_id", "size", "doc_id", "0L"))
+    grouped = grouped.union(corpus.profiles.where("doc_id IS NULL").selectExpr("doc_id", "size", "doc_id", "0L"))
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -106,13 +114,13 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     corpus = _Corpus.profile(documents, similarity)
     repeated = corpus.sets.where("copies > 1").select("digest", "set_id")
     copies = lookup_join(corpus.members, repeated, ["digest"]).where("doc_id > set_id")
-    pairs = corpus.join_tiles(_listed_pairs, "doc_id long, other_id long, jaccard double")
+    pairs = corpus.join_tiles(_all_meet(corpus.places()), _listed_pairs, "doc_id long, other_id long, jaccard double")
     return pairs.union(copies.selectExpr("doc_id", "set_id", "1D"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of linked documents, that with the lowest id. Rows without an id all stay."""
-    groups = near_duplicate_groups(documents, similarity)
+    groups = near_duplicate_groups(documents, similarity, count_links=False)
     repeats = documents.groupBy("doc_id").agg(F.count("*").alias("rows"))
     exceptions = materialize(
         groups.join(repeats, "doc_id")
@@ -163,17 +171,24 @@ class _Corpus:
         sets = members.where("size > 0").groupBy("digest").agg(lowest, F.count("*").alias("copies"))
         return cls(texts, similarity, profiles, members, materialize(sets.select("digest", "lowest.*", "copies")))
 
-    def join_tiles(self, report: Callable[[pa.Table, Links], pa.Table], schema: str) -> DataFrame:
-        """What ``report`` makes of the members and the links of each pair of tiles."""
-        similarity, placements = self.similarity, self._placements()
+    def forest(self, places: DataFrame) -> DataFrame:
+        """The stored ``_spanning_forest`` of all pairs of tiles."""
+        return materialize(self.join_tiles(places, _spanning_forest, "set_id long, root long, links long"))
+
+    def join_tiles(self, places: DataFrame, report: Callable[[pa.Table, Links], pa.Table], schema: str) -> DataFrame:
+        """What ``report`` makes of the members and the links of each pair of tiles.
+
+        A place puts a set into a ``tile`` of its cell, which meets all tiles numbered below its ``reach``.
+        """
+        by_set, similarity = places.groupBy("set_id", "version", "copies"), self.similarity
+        placements = materialize(by_set.agg(F.collect_list(F.struct("cell", "tile", "reach")).alias("places")))
         texts = self.texts.withColumnRenamed("doc_id", "set_id")
         members = (
             lookup_join(texts, placements.select("set_id", "version"), ["set_id", "version"], "left_semi")
             .dropDuplicates(["set_id"])
             .join(placements, "set_id")
             .select("set_id", "copies", "text", F.col("places.cell").alias("cells"), F.inline("places"))
-            .withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
             .select(
                 *("cell", "set_id", "copies", "tile"),
                 F.least("tile", "partner").alias("left"),
@@ -191,23 +206,23 @@ class _Corpus:
         tasks = members.repartition(partitions, "cell", "left", "right").groupBy("cell", "left", "right")
         return tasks.applyInArrow(join_tile_pair, schema)
 
-    def _placements(self) -> DataFrame:
-        """For every set that may have a link, its ``places``: the cells it goes to, with their tile counts."""
+    def places(self) -> DataFrame:
+        """A row for each set that may have a link and each ``cell`` that it goes to, with the cell's ``tiles``."""
         memberships = self._cells().select("*", F.explode("cells").alias("cell"))
         first = F.array_min("cells")
         # Sets that all have the same earlier cell have met there.
         have_met = (F.min(first) == F.max(first)) & (F.min(first) < F.col("cell"))
         cells = materialize(
             memberships.groupBy("cell")
-            .agg(
-                F.ceil(F.sum(F.col("bytes") + _SET_BYTES) / self.similarity.tile_bytes).alias("tiles"),
-                ((F.count("*") > 1) & ~have_met).alias("needed"),
-            )
+            .agg(self.tile_count().alias("tiles"), ((F.count("*") > 1) & ~have_met).alias("needed"))
             .where("needed")
             .drop("needed")
         )
-        placed = lookup_join(memberships.drop("cells"), cells, ["cell"]).groupBy("set_id", "version", "copies")
-        return materialize(placed.agg(F.collect_list(F.struct("cell", "tiles")).alias("places")))
+        return lookup_join(memberships.drop("cells"), cells, ["cell"])
+
+    def tile_count(self) -> Column:
+        """Aggregate: the tiles that some sets fill."""
+        return F.ceil(F.sum(F.col("bytes") + _SET_BYTES) / self.similarity.tile_bytes)
 
     def _cells(self) -> DataFrame:
         """The sets that share a probe beyond their spare ones, with the ``cells`` of those probes."""
@@ -234,6 +249,37 @@ class _Corpus:
         )
 
 
+def _tile(count: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), count)
+
+
+def _all_meet(places: DataFrame) -> DataFrame:
+    return places.withColumns({"tile": _tile("tiles"), "reach": F.col("tiles")})
+
+
+def _components(forest: DataFrame) -> DataFrame:
+    return connected_components(forest.select("set_id", "root")).toDF("set_id", "component")
+
+
+def _forest_by_first_tiles(corpus: _Corpus, places: DataFrame) -> DataFrame:
+    """A forest with the components of all links. It skips only pairs that are known to be connected."""
+    reach = F.expr(f"if(tile = 0 OR tiles <= {_FEW_TILES}, tiles, 1)")
+    forest = corpus.forest(_all_meet(places).withColumn("reach", reach))
+    large = places.where(F.col("tiles") > _FEW_TILES)
+    if large.isEmpty():
+        return forest
+    group = F.coalesce("component", "set_id")
+    large = materialize(large.join(_components(forest), "set_id", "left").withColumn("component", group))
+    sizes = large.groupBy("cell", "component").count()
+    largest = materialize(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("largest")))
+    marked = lookup_join(large, largest, ["cell"]).withColumn("strays", F.col("component") != F.col("largest"))
+    stray_tiles = materialize(marked.where("strays").groupBy("cell").agg(corpus.tile_count().alias("stray_tiles")))
+    tile = F.when(F.col("strays"), _tile("stray_tiles")).otherwise(F.col("stray_tiles") + _tile("tiles"))
+    reach = F.expr("stray_tiles + if(strays, tiles, 0)")
+    again = lookup_join(marked, stray_tiles, ["cell"]).withColumns({"tile": tile, "reach": reach})
+    return forest.union(corpus.forest(again))
+
+
 @dataclass(frozen=True)
 class _CommonShingles:
     """Sorted shingles, with the binary logarithm of their frequency and the cell of their holders."""

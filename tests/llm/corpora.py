@@ -69,7 +69,7 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
     return re.findall(pattern, (text or "").translate(_LOWER_CASE))
 
 
-def documents_of(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
+def documents_of(spark: SparkSession, texts: Iterable[str | None], ids: Iterable | None = None) -> DataFrame:
     """Documents in several partitions, numbered from 0 unless ``ids`` are given."""
     texts = list(texts)
     ids = range(len(texts)) if ids is None else ids

@@ -122,7 +122,8 @@ def test_odd_rows_are_scored_and_filters_keep_their_columns(spark, toxicity_mode
     assert all(0 <= row.score <= 1 for row in [*toxic.values(), *good.values()])
     assert [toxic[number].score for number in (0, 1, 2, 4)] == [0, 0, 0, 0] and good[0].score == good[1].score
     rows = by_id(documents).items()
-    assert by_id(toxicity.drop_toxic(documents, toxicity_model)) == {n: row for n, row in rows if not toxic[n].predicted}
+    harmless = by_id(toxicity.drop_toxic(documents, toxicity_model))
+    assert harmless == {n: row for n, row in rows if not toxic[n].predicted}
     assert by_id(quality.drop_poor(documents, quality_model)) == {n: row for n, row in rows if good[n].predicted}
 
 
@@ -150,7 +151,9 @@ def test_only_texts_without_letters_are_undetermined(spark, identifier):
     assert rows[0][1:] == ("und", 0.0, None, True) and all(0 <= row.score <= 1 for row in rows.values())
 
 
-@pytest.mark.parametrize("examples, expected", [([], ("und", 0.0, None, True)), ([("ka", "x")], ("x", 1.0, None, False))])
+@pytest.mark.parametrize(
+    "examples, expected", [([], ("und", 0.0, None, True)), ([("ka", "x")], ("x", 1.0, None, False))]
+)
 def test_a_model_may_know_no_language_or_one(spark, examples, expected):
     model = language_id.fit_language_id(sample_of(examples))
     assert language_id.identify_languages(documents_of(spark, ["words"]), model).first()[1:] == expected

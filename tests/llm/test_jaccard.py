@@ -84,7 +84,7 @@ def test_trees_prune_most_pairs_of_unrelated_sets(monkeypatch):
 
 @pytest.mark.parametrize(
     "similarity, most_common",
-    [(Similarity(4, 85), 10**6), (Similarity(5, 80, tile_bytes=20_000), 0), (Similarity(2, 60, tile_bytes=30_000), 150)],
+    [(Similarity(4, 85), 10**6), (Similarity(5, 80, 20_000), 0), (Similarity(2, 60, 30_000), 150)],
     ids=["one tile", "tiles and no common shingles", "tiles and some common shingles"],
 )
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity, most_common):
@@ -94,6 +94,22 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity, most_co
     assert sorted(map(tuple, groups.collect())) == all_groups(texts, similarity)
 
 
+def test_groups_without_link_counts_are_the_same(spark):
+    texts, similarity = tangled_texts(2), Similarity(4, 85, tile_bytes=6_000)
+    groups = near_duplicate_groups(documents_of(spark, texts), similarity, count_links=False)
+    assert sorted(map(tuple, groups.collect())) == [row[:3] for row in all_groups(texts, similarity)]
+
+
+def test_grouping_many_near_copies_sends_each_to_a_few_tasks_only(spark, monkeypatch):
+    places, forest = [], jaccard._Corpus.forest
+    monkeypatch.setattr(jaccard._Corpus, "forest", lambda corpus, rows: places.append(rows) or forest(corpus, rows))
+    original = prose(random.Random(0), 60)
+    copies = documents_of(spark, (f"{original} {number}" for number in range(3000)))
+    kept = drop_near_duplicates(copies, Similarity(tile_bytes=50_000))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(row.reach for rows in places for row in rows.collect()) < 3 * 3000
+
+
 def test_pairs_join_all_different_texts_and_tie_copies_to_the_first(spark):
     # The last three share 4 of 5 shingles, which is the threshold, and 4 of 6.
     texts = [*tangled_texts(1), "a b c d e f g h", "a b c d e f g h i", "z y a b c d e f g h"]
@@ -121,4 +137,5 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
 
 def test_the_job_groups_the_sample_corpus_exactly(spark, sample_dir):
     texts = [row.text for _, row in sorted(by_id(Corpus(spark, sample_dir).documents()).items())]
-    assert sorted(map(tuple, queries.near_duplicates(spark, sample_dir).collect())) == all_groups(texts, Similarity(4, 85))
+    groups = queries.near_duplicates(spark, sample_dir)
+    assert sorted(map(tuple, groups.collect())) == all_groups(texts, Similarity(4, 85))

@@ -31,7 +31,8 @@ def voted(text: str | None) -> int:
 def clustered_fingerprints() -> list[int]:
     chance = random.Random(0)
     centres = [chance.getrandbits(64) for _ in range(5)] * 60
-    return [signed(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(5)))) for centre in centres]
+    flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randrange(5))) for _ in centres)
+    return [signed(centre ^ flip) for centre, flip in zip(centres, flips)]
 
 
 def test_fingerprints_of_odd_rows_equal_plain_voting(spark):

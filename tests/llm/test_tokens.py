@@ -2,7 +2,7 @@
 
 import hashlib
 import struct
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +36,8 @@ joined_pieces = st.lists(st.integers(3, 31_999), max_size=12).map(lambda ids: ""
 @given(st.lists(st.text() | st.text(" ▁\n\ra=-.*e", max_size=70) | joined_pieces, min_size=1, max_size=5))
 def test_the_prefix_table_gives_the_librarys_ids(texts):
     ids, bounds = codec().encode(pa.array(texts), begin_and_end=True)
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library().encode(texts, add_bos=True, add_eos=True)
+    expected = library().encode(texts, add_bos=True, add_eos=True)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 @settings(database=None, deadline=None, max_examples=400)
@@ -72,7 +73,7 @@ def test_the_jobs_agree_with_the_library_on_the_sample_corpus(spark, sample_dir)
 def test_odd_rows_are_counted_by_each_tokenizer_in_one_cache(spark, tmp_path):
     json_path = str(Path(default_tokenizer()).with_name("byte_bpe_50k.json"))
     other = tokenizers.Tokenizer.from_file(json_path)
-    encoders = {default_tokenizer(): library().encode, json_path: lambda text: other.encode(text, add_special_tokens=False)}
+    encoders = {default_tokenizer(): library().encode, json_path: partial(other.encode, add_special_tokens=False)}
     for path, encode in encoders.items():
         counts = odd_results(count_tokens(odd_documents(spark), path, str(tmp_path)))
         for number, text in enumerate(text or "" for text in ODD_TEXTS):

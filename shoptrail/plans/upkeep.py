@@ -79,8 +79,8 @@ def erase_users(users: DataFrame, warehouse: Warehouse) -> DataFrame:
     A keyed event without a user goes with its session. All tables change in one step, so a run that is
     repeated subtracts nothing twice. Returns the main tables' rows and control totals before and after.
     """
-    tables = {name: warehouse.read(name) for name in warehouse.table_names()}
-    reported = ("users", "sessions", fact_name(warehouse), "products")
+    tables, fact = {name: warehouse.read(name) for name in warehouse.table_names()}, fact_name(warehouse)
+    reported = ("users", "sessions", fact, "products")
     before = materialize(_control_totals({name: tables[name] for name in reported}, "before"))
     with (
         spooled(users.select("user_id").distinct().withColumn("erased", F.lit(True))) as erased,
@@ -95,14 +95,20 @@ def erase_users(users: DataFrame, warehouse: Warehouse) -> DataFrame:
             gone = sessions.withColumn("session_erased", F.lit(True))
             keyed = lookup_join(marked["keyed_events"], gone, ["session_id"], "left")
             marked["keyed_events"] = keyed.withColumn("erased", F.expr("if(user_id IS NULL, session_erased, erased)"))
-        kept = {name: rows.where("erased IS NULL").select(tables[name].columns) for name, rows in marked.items()}
-        kept["products"] = counters.without_events(tables["products"], marked[fact_name(warehouse)].where("erased"))
+        changed = [
+            name
+            for name, rows in marked.items()
+            if not (warehouse.table(name).current().version and rows.where("erased").isEmpty())
+        ]
+        kept = {name: marked[name].where("erased IS NULL").select(tables[name].columns) for name in changed}
+        if fact in changed:
+            kept["products"] = counters.without_events(tables["products"], marked[fact].where("erased"))
 
         def draft(name: str) -> Snapshot:
             return warehouse.table(name).draft(kept[name], warehouse.table(name).current().batches)
 
         warehouse.publish(dict(zip(kept, run_together(warehouse.spark, *(partial(draft, name) for name in kept)))))
-    _clear_superseded(warehouse, kept)
+    _clear_superseded(warehouse, marked)
     after = _control_totals({name: warehouse.read(name) for name in reported}, "after")
     figures = ("rows_before", "rows_after", "total_before", "total_after")
     return before.join(after, "table_name").select("table_name", *figures)
@@ -147,4 +153,6 @@ def _clear_superseded(warehouse: Warehouse, names: Iterable[str]) -> None:
     remaining = [path for name in names for path in warehouse.table(name).clear_own_superseded()]
     if remaining:
         log.warning("%d superseded folders of earlier runs still hold old rows; see pending_removals", len(remaining))
-        warehouse.table("pending_removals").append(warehouse.spark.createDataFrame(pa.table({"path": remaining})))
+        table = warehouse.table("pending_removals")
+        paths = warehouse.spark.createDataFrame(pa.table({"path": remaining}))
+        table.replace(paths.union(table.read()).distinct() if table.exists() else paths)

@@ -153,8 +153,9 @@ def test_erasing_requested_users_leaves_no_row_of_theirs_and_subtracts_once(run,
     for name in ("users", "sessions", "keyed_events"):
         every_version = spark.read.parquet(warehouse.table(name).folder.path, recursiveFileLookup=True)
         assert {row.user_id for row in every_version.collect()} == {2}
-    assert warehouse.read("pending_removals").count() == 4
+    assert {warehouse.table(name).current().version for name in warehouse.table_names()} == {1}
     assert run("erase_users", shop, last_seen_before=date(2021, 1, 1)).where("rows_after > 0").count() == 1
+    assert warehouse.read("pending_removals").count() == 3
 
 
 def test_compaction_merges_only_scattered_months_and_keeps_their_rows(run, spark, warehouse, tmp_path):

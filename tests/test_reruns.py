@@ -28,6 +28,9 @@ STOPS = [
     ("load_csv_lenient", 1),
     ("load_dimensions", 4),
     ("load_event_fact", 1),
+    ("rebuild_lookups", 3),
+    ("erase_users", 3),
+    ("user_event_counters", 1),
     ("build_sessions", 1),
     ("merge_sessions", 1),
     ("update_product_counters", 1),

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -13,20 +14,22 @@ from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import scratch_path
 
 _ARCHIVE = "shoptrail-sources.zip"
+_SHIPPING = Lock()
 
 
 def ship_library() -> None:
     """Let the executors of the active session import this library, even if it isn't installed there."""
     spark = SparkSession.active()
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("shoptrail"), "shoptrail"):
-            archive.writestr(name, source)
-    folder = Folder(spark, scratch_path(spark, "library"))
-    folder.create_bytes(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    with _SHIPPING:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(files("shoptrail"), "shoptrail"):
+                archive.writestr(name, source)
+        folder = Folder(spark, scratch_path(spark, "library"))
+        folder.create_bytes(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
 def share(value: object) -> Broadcast:

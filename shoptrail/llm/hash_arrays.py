@@ -44,7 +44,7 @@ def write_shard(folder: str, shards: int, hashes: np.ndarray, values: np.ndarray
         "bounds": arrays.bounds_of(np.bincount(buckets, minlength=bucket_count)).astype(np.int32),
         "keys": keys[order],
         "codes": codes.indices.to_numpy().astype(np.min_scalar_type(len(distinct) - 1))[order],
-        "values": distinct.ravel(),
+        "values": distinct.ravel().astype(np.min_scalar_type(distinct.max())),
     }
     batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()})
     (store, path), name = _store(folder), f"{uuid4().hex}.arrow"

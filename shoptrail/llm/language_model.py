@@ -44,6 +44,7 @@ _SCORING_BLOCK_BYTES = 2 << 20
 _BYTES_PER_NEW_WORD = 64
 
 _MANIFEST = "model.json"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -103,14 +104,15 @@ def train_language_model(
     if home.names(_MANIFEST):
         raise FileExistsError(f"{home.path} already holds a model")
     vocabulary, train_tokens, distinct_tokens = _count_tokens(documents, f"{home.uri}/words", shard_entries)
-    shards = max(train_tokens // shard_entries + 1, len(vocabulary.files))
+    # The shards for each length. Single tokens are far fewer than the n-grams, which the tokens bound.
+    shards = [0, len(vocabulary.files), *[max(train_tokens // shard_entries + 1, len(vocabulary.files))] * (order - 1)]
     shared = share(vocabulary)
 
     def count_ngrams(block: pa.RecordBatch) -> pa.RecordBatch:
         _, ids, bounds = _numbered_tokens(block["text"], shared.value)
         stream, positions = _padded(ids, bounds, order - 1)
         keys = [stream[positions - before] for before in reversed(range(order))]
-        return tallies.parcels(np.stack([*keys, np.ones_like(ids)]), order, shards)
+        return tallies.parcels(np.stack([*keys, np.ones_like(ids)]), order, shards[order])
 
     rows = flat_map_texts(documents, count_ngrams, tallies.SCHEMA, _COUNTING_BLOCK_BYTES)
     for length in range(order, 0, -1):
@@ -118,7 +120,7 @@ def train_language_model(
     reports, ngrams, discounts = _reports(rows), [], []
     for length in range(1, order + 1):
         own = [report for report in reports if report["length"] == length]
-        ngrams.append(_table(f"{home.uri}/{length}-grams", shards, 1 if length == order else _COUNTS, own))
+        ngrams.append(_table(f"{home.uri}/{length}-grams", shards[length], 1 if length == order else _COUNTS, own))
         discounts.append(_discounts(_summed(own, "rare")))
     root = _summed([report for report in reports if report["length"] == 1], "context")
     model = LanguageModel(vocabulary, ngrams, discounts, root, train_tokens, distinct_tokens)
@@ -186,17 +188,17 @@ def _count_tokens(documents: DataFrame, folder: str, shard_entries: int) -> tupl
 
 
 def _store_ngrams(
-    folder: str, shards: int, length: int, shard: int, hashes: np.ndarray, tally: np.ndarray
+    folder: str, shards: list[int], length: int, shard: int, hashes: np.ndarray, tally: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Store one shard, and pass on what each of its n-grams adds to its suffix and to its context."""
-    file = write_shard(folder, shards, hashes, tally[length:], compact=True)
+    file = write_shard(folder, shards[length], hashes, tally[length:], compact=True)
     *tokens, own = tally[: length + 1, tally[length] > 0]
     as_context, zero = [own, own == 1, own == 2, own > 2], np.zeros(len(own), bool)
     rare = [int((own == count).sum()) for count in (1, 2, 3, 4)]
     yield _report(shard, file=file, length=length, rare=rare, context=[int(row.sum()) for row in as_context])
     if length > 1:
-        yield tallies.parcels(np.stack([*tokens[1:], ~zero, *[zero] * len(as_context)]), length - 1, shards)
-        yield tallies.parcels(np.stack([*tokens[:-1], zero, *as_context]), length - 1, shards)
+        for rows in ([*tokens[1:], ~zero, *[zero] * len(as_context)], [*tokens[:-1], zero, *as_context]):
+            yield tallies.parcels(np.stack(rows), length - 1, shards[length - 1])
 
 
 def _report(shard: int, **facts: object) -> pa.RecordBatch:
@@ -204,8 +206,14 @@ def _report(shard: int, **facts: object) -> pa.RecordBatch:
 
 
 def _reports(rows: DataFrame) -> list[dict]:
-    """Run the counting; one short row per stored file comes back."""
-    return [json.loads(row.report) for row in rows.select("report").collect()]
+    """Run the counting and release its shuffle files; one short row per stored file comes back."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return [json.loads(row.report) for row in rows.select("report").collect()]
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def _summed(reports: list[dict], name: str) -> list[int]:

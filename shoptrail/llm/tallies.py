@@ -42,8 +42,16 @@ def add_up(tally: np.ndarray, key_rows: int) -> tuple[np.ndarray, np.ndarray]:
 def parcels(tally: np.ndarray, key_rows: int, shards: int) -> pa.RecordBatch:
     """A tally, added up and split by shard."""
     hashes, summed = add_up(tally, key_rows)
-    targets = shard_of(hashes, shards)
+    targets = shard_of(hashes, shards).astype(np.min_scalar_type(shards))
+    # A parcel is sorted by its first row, and holds only the steps from one value of that to the next.
+    order = np.argsort(summed[0].view(np.uint64))
+    order = order[np.argsort(targets[order], kind="stable")]
     runs = arrays.run_bounds(targets)
+    for row in summed:
+        row[:] = row[order]
+    firsts = summed[0, runs[:-1]]
+    summed[0, 1:] = np.diff(summed[0])
+    summed[0, runs[:-1]] = firsts
     # Each row is split into its bytes of equal significance, which compress far better apart.
     widths = [(int(row.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for row in summed]
     widths[0] = max(widths[0], 1)
@@ -54,7 +62,7 @@ def parcels(tally: np.ndarray, key_rows: int, shards: int) -> pa.RecordBatch:
         for plane in planes:
             pieces += [stream.compress(plane[start:stop]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
         packed.append(b"".join([*pieces, stream.flush()]))
-    return pa.record_batch([targets[runs[:-1]], packed, [None] * len(packed)], schema=_ARROW_SCHEMA)
+    return pa.record_batch([targets[runs[:-1]].tolist(), packed, [None] * len(packed)], schema=_ARROW_SCHEMA)
 
 
 def report(shard: int, content: str) -> pa.RecordBatch:
@@ -95,4 +103,6 @@ def _unpack(parcel: bytes) -> np.ndarray:
     planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
     tally = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
     tally.transpose(0, 2, 1)[np.arange(8) < np.array(list(widths))[:, None]] = planes
-    return tally.view("<i8")[..., 0]
+    tally = tally.view("<i8")[..., 0]
+    np.cumsum(tally[0], out=tally[0])
+    return tally

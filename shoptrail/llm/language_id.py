@@ -27,6 +27,9 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # Texts whose dense features are held at a time, which is also one step of training.
 _BATCH = 32
 
+# Characters whose n-grams are hashed at a time, which bounds the memory that a long text takes.
+_STRETCH = 1 << 18
+
 # Training makes at least so many passes over the sample, and at least so many steps.
 _EPOCHS = 3
 _STEPS = 600
@@ -141,18 +144,20 @@ def _feature_batches(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
 def _features(texts: pa.Array) -> np.ndarray:
     """A unit row per text: the roots of its n-grams' frequencies. Anything but letters reads as a space."""
     points, bounds = code_points(surrounded(texts, " ", " " * (_LONGEST_NGRAM - 1)))
-    letters = np.maximum(folded_letters().take(points), ord(" "))
-    is_letter = letters != ord(" ")
-    # An n-gram starts at a letter or at the space before one; other positions count into a spare row.
-    row = np.where(is_letter | np.roll(is_letter, -1), arrays.owners(np.diff(bounds)), len(texts))
-    cells = np.empty((_LONGEST_NGRAM, len(letters)), np.int64)
-    hashes = np.zeros_like(letters)
-    for last in range(_LONGEST_NGRAM):
-        hashes = ((hashes ^ hashes >> 15) + np.roll(letters, -last)) * _HASH_MULTIPLIER
-        cells[last] = hashes >> (32 - _FEATURE_BITS)
-    cells += row << _FEATURE_BITS
-    counts = np.bincount(cells.ravel(), minlength=(len(texts) + 1) << _FEATURE_BITS)
-    counts = counts.reshape(len(texts) + 1, -1)[:-1].astype(np.float32)
+    counts = np.zeros((len(texts), 1 << _FEATURE_BITS), np.float32)
+    for start in range(0, len(points), _STRETCH):
+        stretch = points[start : start + _STRETCH + _LONGEST_NGRAM - 1]
+        letters = np.maximum(folded_letters().take(stretch), ord(" "))
+        is_letter, text = letters != ord(" "), arrays.owners(np.diff(np.clip(bounds - start, 0, len(letters))))
+        # An n-gram starts at a letter or at the space before one; other positions count into a spare row.
+        row = np.where(is_letter | np.roll(is_letter, -1), text, len(texts))
+        cells, hashes = np.empty((_LONGEST_NGRAM, len(letters)), np.int64), np.zeros_like(letters)
+        for last in range(_LONGEST_NGRAM):
+            hashes = ((hashes ^ hashes >> 15) + np.roll(letters, -last)) * _HASH_MULTIPLIER
+            cells[last] = hashes >> (32 - _FEATURE_BITS)
+        cells += row << _FEATURE_BITS
+        found = np.bincount(cells[:, :_STRETCH].ravel(), minlength=counts.size)
+        counts += found[: counts.size].reshape(counts.shape).astype(np.float32)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 

@@ -112,8 +112,8 @@ def fit_quality(sample: Sample) -> QualityModel:
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """One row per text: shares as the arcsine of their root, and sizes as logarithms."""
     points, bounds = code_points(texts)
-    cells = arrays.owners(np.diff(bounds)) * len(Kind) + character_kinds().take(points)
-    kinds = np.bincount(cells, minlength=len(texts) * len(Kind)).reshape(-1, len(Kind)).T
+    kind_of = character_kinds()[points]
+    kinds = np.array([np.bincount(each, minlength=len(Kind)) for each in np.split(kind_of, bounds[1:-1])]).T
     characters = np.diff(bounds) + _PRIOR_CHARACTERS
 
     words = Words.split(texts)

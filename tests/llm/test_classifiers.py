@@ -145,6 +145,13 @@ def test_languages_are_identified_and_a_foreign_one_is_ambiguous(spark, identifi
     assert foreign.ambiguous and foreign.lang_pred in SYLLABLES and not any(row.ambiguous for row in known)
 
 
+def test_a_long_texts_ngrams_are_the_same_in_any_stretches(monkeypatch):
+    texts = pa.array(["", prose(random.Random(0), 300), "x", prose(random.Random(1), 30, "east")])
+    whole = language_id._features(texts)
+    monkeypatch.setattr(language_id, "_STRETCH", 101)
+    assert (language_id._features(texts) == whole).all()
+
+
 def test_only_texts_without_letters_are_undetermined(spark, identifier):
     rows = odd_results(language_id.identify_languages(odd_documents(spark), identifier))
     assert {number for number, row in rows.items() if row.lang_pred not in SYLLABLES} == {0, 1, 2, 4}

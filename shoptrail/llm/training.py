@@ -4,11 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm import arrays
 from shoptrail.llm.text import whole_text
-from shoptrail.operators.ordering import top_per_group
+from shoptrail.sources.scratch import spooled
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -48,20 +50,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: S
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
     present = documents.select("doc_id", "text").dropna()
     lengths = present.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes"))
-    candidates = known.join(lengths, "doc_id")
-    class_sizes = dict(candidates.groupBy("label").count().limit(size.rows + 1).collect())
-    if len(class_sizes) > size.rows:
-        raise ValueError(f"{label} has more values than the sample has rows")
-    classes = sorted(class_sizes)
-    class_rows, class_bytes = (limit // max(len(classes), 1) for limit in (size.rows, size.text_bytes))
-
-    draw = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = (
-        top_per_group(candidates.where(F.col("bytes") <= class_bytes), ["label"], draw, class_rows)
-        .withColumn("bytes_so_far", F.sum("bytes").over(Window.partitionBy("label").orderBy(*draw)))
-        .where(F.col("bytes_so_far") <= class_bytes)
-        .select("doc_id", "label")
-    )
+    with spooled(known.join(lengths, "doc_id")) as candidates:
+        sizes = candidates.groupBy("label").count().limit(size.rows + 1).toArrow().sort_by("label")
+        if len(sizes) > size.rows:
+            raise ValueError(f"{label} has more values than the sample has rows")
+        chosen = _draw(candidates, sizes, *(limit // max(len(sizes), 1) for limit in (size.rows, size.text_bytes)))
     rows = (
         present.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
@@ -69,10 +62,25 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: S
         .toArrow()
         .sort_by("order")
     )
-    positions = {value: position for position, value in enumerate(classes)}
-    return Sample(
-        rows["text"].combine_chunks(),
-        np.array([positions[value] for value in rows["label"].to_pylist()], np.int64),
-        classes,
-        np.array([class_sizes[value] for value in classes], np.int64),
+    labels = pc.index_in(rows["label"], sizes["label"]).to_numpy().astype(np.int64)
+    return Sample(rows["text"].combine_chunks(), labels, sizes["label"].to_pylist(), sizes["count"].to_numpy())
+
+
+def _draw(candidates: DataFrame, sizes: pa.Table, class_rows: int, class_bytes: int) -> DataFrame:
+    """The ids with the lowest hashes in each class, as far as its rows and bytes reach.
+
+    Tasks keep only the hashes that are low enough to have a chance, so no class is gathered to be sorted.
+    """
+    spark = candidates.sparkSession
+    chance = (class_rows + 5 * class_rows**0.5) / F.col("count")
+    hopeful = (
+        candidates.join(F.broadcast(spark.createDataFrame(sizes)), "label")
+        .withColumn("lot", F.xxhash64("doc_id") / 2.0**64 + 0.5)
+        .where((F.col("lot") <= chance) & (F.col("bytes") <= class_bytes))
+        .toArrow()
+        .sort_by([("label", "ascending"), ("lot", "ascending"), ("doc_id", "ascending")])
     )
+    runs = arrays.run_bounds(hopeful["label"].to_numpy())
+    starts, bytes_before = np.repeat(runs[:-1], np.diff(runs)), arrays.bounds_of(hopeful["bytes"].to_numpy())
+    fits = (np.arange(len(starts)) - starts < class_rows) & (bytes_before[1:] - bytes_before[starts] <= class_bytes)
+    return spark.createDataFrame(hopeful.select(["doc_id", "label"]).filter(fits))

@@ -77,7 +77,7 @@ class Landmarks:
         profiles /= norms(words)
         values, vectors = np.linalg.eigh((profiles.T @ profiles).astype(np.float64))
         stable = values > 1e-4
-        return cls(row_of, profiles, vectors[:, stable] / np.sqrt(values[stable]))
+        return cls(row_of, profiles, (vectors[:, stable] / np.sqrt(values[stable])).astype(np.float32))
 
     def likeness(self, words: pa.Array) -> np.ndarray:
         """The kernel between each word and each landmark."""

@@ -91,21 +91,14 @@ def fit_toxicity(sample: Sample, landmarks: int) -> ToxicityModel:
     """``train_toxicity`` on a sample that has been fetched."""
     if len(set(sample.labels)) < 2:
         return ToxicityModel()
-    sentences = _Sentences.split(sample.texts)
-    stands_alone = np.bincount(sentences.text, minlength=len(sample.labels)) == 1
-    sentences = sentences.distinct(sample.labels)
-    evidence = _evidence(sentences, sample.labels)
-    clean = sentences.subset(sample.labels[sentences.text] == 0)
-    is_blamed = stands_alone[sentences.text] | _stands_out(sentences, evidence)
-    toxic = sentences.subset((sample.labels[sentences.text] == 1) & is_blamed)
-    if not len(toxic.text) or not len(clean.text):
+    toxic, clean_uses, margins = _label_sentences(sample)
+    pa.default_memory_pool().release_unused()
+    if not len(toxic.text) or not clean_uses.any():
         return ToxicityModel()
 
-    words, word_norms = sentences.vocabulary, norms(sentences.vocabulary)
+    words, word_norms = toxic.vocabulary, norms(toxic.vocabulary)
     random = np.random.default_rng(0)
-    clean_uses = np.bincount(clean.words, minlength=len(words))
     negatives = _highest(random.random(len(words)), clean_uses > 0, _CLEAN_WORDS_PER_ROUND)
-    margins = evidence
     for _ in range(_ROUNDS):
         witnessed = np.bincount(toxic.worst_words(margins), minlength=len(words))
         positives = _highest(witnessed, witnessed > 0, _MOST_TOXIC_WORDS)
@@ -165,7 +158,7 @@ class _Sentences:
 
     def distinct(self, labels: np.ndarray) -> "_Sentences":
         """Each sentence once per label, so that the copies of one text are no evidence against its words."""
-        keys = arrays.reduce_lists(np.add, arrays.mix(self.words), self.bounds)
+        keys = arrays.reduce_lists(np.add, arrays.mix(np.arange(len(self.vocabulary)))[self.words], self.bounds)
         _, firsts = np.unique(arrays.hash_columns([keys, labels[self.text]]), return_index=True)
         return self.subset(np.bincount(firsts, minlength=len(keys)) > 0)
 
@@ -176,6 +169,17 @@ class _Sentences:
         return ascending[arrays.reduce_lists(np.maximum, ranks[self.words], self.bounds)]
 
 
+def _label_sentences(sample: Sample) -> tuple[_Sentences, np.ndarray, np.ndarray]:
+    """The toxic sentences, and for each word its uses in clean ones and the evidence against it."""
+    sentences = _Sentences.split(sample.texts)
+    stands_alone = np.bincount(sentences.text, minlength=len(sample.labels)) == 1
+    sentences = sentences.distinct(sample.labels)
+    evidence, is_clean = _evidence(sentences, sample.labels), sample.labels[sentences.text] == 0
+    clean_uses = np.bincount(sentences.subset(is_clean).words, minlength=len(evidence))
+    is_blamed = stands_alone[sentences.text] | _stands_out(sentences, evidence)
+    return sentences.subset(~is_clean & is_blamed), clean_uses, evidence
+
+
 def _evidence(sentences: _Sentences, labels: np.ndarray) -> np.ndarray:
     """Per word, the log likelihood ratio that it is an insult, from the labels of the texts that use it.
 
@@ -224,14 +228,15 @@ def _misspelled(words: pa.Array, random: np.random.Generator) -> pa.Array:
 
 def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias under the squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
-    rows = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
+    rows = np.pad(features, [(0, 0), (0, 1)], constant_values=1)
+    rows *= signs[:, None]
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(0, 1 - rows @ weights) ** 2
+        return weights @ weights + costs @ np.maximum(0, 1 - rows @ weights.astype(rows.dtype)) ** 2
 
     weights = np.zeros(rows.shape[1])
     while True:
-        support = rows @ weights < 1
+        support = rows @ weights.astype(rows.dtype) < 1
         root = np.sqrt(costs[support])
         scaled = rows[support] * root[:, None]
         step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), root @ scaled) - weights

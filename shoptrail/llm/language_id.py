@@ -150,7 +150,7 @@ def _features(texts: pa.Array) -> np.ndarray:
         letters = np.maximum(folded_letters().take(stretch), ord(" "))
         is_letter, text = letters != ord(" "), arrays.owners(np.diff(np.clip(bounds - start, 0, len(letters))))
         # An n-gram starts at a letter or at the space before one; other positions count into a spare row.
-        row = np.where(is_letter | np.roll(is_letter, -1), text, len(texts))
+        row = np.where(is_letter | np.append(is_letter[1:], False), text, len(texts))
         cells, hashes = np.empty((_LONGEST_NGRAM, len(letters)), np.int64), np.zeros_like(letters)
         for last in range(_LONGEST_NGRAM):
             hashes = ((hashes ^ hashes >> 15) + np.roll(letters, -last)) * _HASH_MULTIPLIER

@@ -46,12 +46,17 @@ def per_key(rows: DataFrame, keys: Sequence[str], whole: Transform, split: Trans
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of skewed rows to a narrow ``table`` with one row per key.
 
-    A table that is measured and found small is broadcast. Of a larger one only the hot keys' rows
-    are, and the rest is joined by shuffling. ``table`` is read twice, so it should be stored.
+    A table that is measured and found small is broadcast, and a larger one takes a ``skewed_join``.
+    ``table`` is read twice, so it should be stored.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return skewed_join(rows, table, keys, how)
+
+
+def skewed_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup_join`` that broadcasts only the hot keys' rows of ``table``, and shuffles the rest."""
+    keys = list(keys)
     hot = _HotKeys.find(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arithmetic import exact_mean, percentage
 from shoptrail.functions.events import STAGES, amount_paid, is_type, stage_counts
 from shoptrail.functions.times import day_of, month_start
-from shoptrail.operators.dimensions import PRODUCT_COUNTERS, brand_ids, with_lookups
+from shoptrail.operators.dimensions import PRODUCT_COUNTERS, with_lookups
 from shoptrail.schemas import MONEY
 
 SEGMENTS = ("purchasers", "non_purchasers", "all_users")
@@ -148,7 +148,10 @@ def brand_days(events: DataFrame) -> DataFrame:
 
 def keyed_trends(days: DataFrame, brands: DataFrame) -> DataFrame:
     """``brand_days`` with the brand's id, which is null for an unknown brand."""
-    return days.join(brand_ids(brands), "brand", "left").select(*TREND_KEY, "brand_id", *TREND_MEASURES)
+    # Choosing the lowest id after the join needs no shuffle, since the days are already apart by brand.
+    named = days.join(brands, F.col("brand") == F.col("brand_name"), "left")
+    keyed = named.groupBy(*TREND_KEY, *TREND_MEASURES).agg(F.min("brand_id").alias("brand_id"))
+    return keyed.select(*TREND_KEY, "brand_id", *TREND_MEASURES)
 
 
 def brand_daily_trends(events: DataFrame, brands: DataFrame) -> DataFrame:

@@ -29,9 +29,11 @@ class View:
 
 
 def _monthly_trends(events: DataFrame, brands: DataFrame) -> DataFrame:
-    """The trends laid out for lookups: by month, and by brand and date within each file."""
-    trends = with_month(views.brand_daily_trends(events, brands), "date")
-    return trends.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "brand", "date")
+    """The trends laid out for lookups: by month, and by brand and date within each file.
+
+    The last aggregation's few partitions serve the write as they are.
+    """
+    return with_month(views.brand_daily_trends(events, brands), "date").sortWithinPartitions(MONTH, "brand", "date")
 
 
 _CATALOG = ("products", "brands", "categories")

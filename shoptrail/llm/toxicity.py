@@ -156,11 +156,11 @@ class _Sentences:
         words = self.words[np.repeat(keep, lengths)]
         return _Sentences(self.vocabulary, words, arrays.bounds_of(lengths[keep]), self.text[keep])
 
-    def distinct(self, labels: np.ndarray) -> "_Sentences":
-        """Each sentence once per label, so that the copies of one text are no evidence against its words."""
+    def are_first(self, labels: np.ndarray) -> np.ndarray:
+        """Whether each is the first sentence with its words and its text's label."""
         keys = arrays.reduce_lists(np.add, arrays.mix(np.arange(len(self.vocabulary)))[self.words], self.bounds)
         _, firsts = np.unique(arrays.hash_columns([keys, labels[self.text]]), return_index=True)
-        return self.subset(np.bincount(firsts, minlength=len(keys)) > 0)
+        return np.bincount(firsts, minlength=len(keys)) > 0
 
     def worst_words(self, scores: np.ndarray) -> np.ndarray:
         """The word of each sentence that has the highest score."""
@@ -170,20 +170,22 @@ class _Sentences:
 
 
 def _label_sentences(sample: Sample) -> tuple[_Sentences, np.ndarray, np.ndarray]:
-    """The toxic sentences, and for each word its uses in clean ones and the evidence against it."""
+    """The toxic sentences, and for each word its uses in clean ones and the evidence against it.
+
+    A repeated sentence counts once, so the copies of a toxic text are no evidence against its other words.
+    """
     sentences = _Sentences.split(sample.texts)
-    stands_alone = np.bincount(sentences.text, minlength=len(sample.labels)) == 1
-    sentences = sentences.distinct(sample.labels)
-    evidence, is_clean = _evidence(sentences, sample.labels), sample.labels[sentences.text] == 0
-    clean_uses = np.bincount(sentences.subset(is_clean).words, minlength=len(evidence))
-    is_blamed = stands_alone[sentences.text] | _stands_out(sentences, evidence)
-    return sentences.subset(~is_clean & is_blamed), clean_uses, evidence
+    is_first, is_clean = sentences.are_first(sample.labels), sample.labels[sentences.text] == 0
+    evidence = _evidence(sentences.subset(is_first), sample.labels)
+    clean_uses = np.bincount(sentences.subset(is_first & is_clean).words, minlength=len(evidence))
+    return sentences.subset(is_first & ~is_clean & _stands_out(sentences, evidence)), clean_uses, evidence
 
 
 def _evidence(sentences: _Sentences, labels: np.ndarray) -> np.ndarray:
     """Per word, the log likelihood ratio that it is an insult, from the labels of the texts that use it.
 
-    A word that its own texts don't speak against may borrow the evidence of its stem.
+    A word that its own texts don't speak against may borrow the evidence of its stem, for which
+    every form in a text counts.
     """
     rate = min(labels.mean(), 0.5)
     worth = np.log([(1 - _INSULT_PRECISION) / (1 - rate), _INSULT_PRECISION / rate])
@@ -193,7 +195,7 @@ def _evidence(sentences: _Sentences, labels: np.ndarray) -> np.ndarray:
     def summed(group_of: np.ndarray) -> np.ndarray:
         totals = np.zeros(len(group_of))
         for words, label in zip(used, labels[sentences.text[runs[:-1]]]):
-            totals[group_of[words]] += worth[label]
+            np.add.at(totals, group_of[words], worth[label])
         return totals[group_of]
 
     own = best = summed(np.arange(len(sentences.vocabulary)))
@@ -204,11 +206,12 @@ def _evidence(sentences: _Sentences, labels: np.ndarray) -> np.ndarray:
 
 
 def _stands_out(sentences: _Sentences, evidence: np.ndarray) -> np.ndarray:
-    """Whether a sentence's evidence convinces, and is at least half the best in its text."""
+    """Whether a sentence is its text's only one, or has convincing evidence of at least half the text's best."""
     strength = evidence[sentences.worst_words(evidence)]
     runs = arrays.run_bounds(sentences.text)
-    best = np.repeat(arrays.reduce_lists(np.maximum, strength, runs), np.diff(runs))
-    return strength >= np.maximum(_CONVINCING, best / 2)
+    counts = np.diff(runs)
+    best = np.repeat(arrays.reduce_lists(np.maximum, strength, runs), counts)
+    return np.repeat(counts == 1, counts) | (strength >= np.maximum(_CONVINCING, best / 2))
 
 
 def _highest(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:

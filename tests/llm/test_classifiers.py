@@ -82,6 +82,13 @@ def test_one_disguised_insult_at_the_end_of_a_long_text_is_found(toxicity_model,
     assert without < 0.5 < disguised
 
 
+def test_what_near_copies_add_to_a_toxic_text_is_not_blamed():
+    chance, examples = random.Random(3), every_fourth(insulting, 1, seed=0)
+    copies = [(f"{examples[0][0]}\nGreetings {prose(chance, 5)}", 1) for _ in range(6)]
+    model = toxicity.fit_toxicity(sample_of(examples + copies), landmarks=128)
+    assert (model.scores(pa.array(["Greetings", "idiot"])) >= 0.5).tolist() == [False, True]
+
+
 def test_single_labelled_sentences_are_enough_to_learn_from():
     # Made-up chat lines.
     kind = [f"{opening} a {noun}" for opening in ("you are", "what", "he is") for noun in ("friend", "genius", "hero")]

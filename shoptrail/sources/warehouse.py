@@ -80,6 +80,7 @@ class Table:
         self.folder = home / name
         self._own, self._starting_rows = own, starting_rows
         self._versions, self._releases = self.folder / "_versions", home / _RELEASES
+        self._seen_version = 0
 
     def current(self) -> Snapshot:
         """The latest published version; version 0 if there is none."""
@@ -221,7 +222,15 @@ class Table:
         return [self.folder / name for name in unused]
 
     def _last_version(self) -> int:
-        return int((self._versions.last_name(_VERSION_FILES) or "0").removesuffix(".json"))
+        """The version files are listed once; a long stream then only looks for the next."""
+        version = self._seen_version
+        if not (version and self._versions.has(_version_file(version))):
+            version = int((self._versions.last_name(_VERSION_FILES) or "0").removesuffix(".json"))
+        else:
+            while self._versions.has(_version_file(version + 1)):
+                version += 1
+        self._seen_version = version
+        return version
 
 
 class Warehouse:
@@ -233,11 +242,11 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._starting_rows = starting_rows or {}
-        self._own = OwnFolders()
+        self._own, self._tables = OwnFolders(), {}
 
     def table(self, name: str) -> Table:
         """The table of that name, which needn't exist yet."""
-        return Table(self.folder, name, self._own, self._starting_rows.get(name))
+        return self._tables.setdefault(name, Table(self.folder, name, self._own, self._starting_rows.get(name)))
 
     def table_names(self) -> list[str]:
         """The tables that can be read, published or taken over, sorted."""

@@ -5,22 +5,24 @@ picks the shard and a bucket in it, so a compact shard stores only the low half.
 to a bucket, about one lookup in 500 million then finds an entry that is another hash's.
 """
 
-import mmap
 import re
-import shutil
-import tempfile
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
+from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
 
 from shoptrail.llm import arrays
 
 _BUCKET_ENTRIES = 8
 
+# The shards that a worker keeps mapped, well below what operating systems allow a process.
+_MOST_MAPS = 30_000
+
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash. It never falls as the hash rises."""
@@ -70,15 +72,9 @@ class HashTable:
         runs = arrays.run_bounds(shards)
         for start, stop in zip(runs, runs[1:]):
             if (name := self.files[shards[start]]) is not None:
-                if name not in self._mapped:
-                    self._mapped[name] = _map_shard(self.folder, name)
-                self._search(self._mapped[name], distinct[start:stop], found[start:stop])
+                self._search(_map_shard(self.folder, name), distinct[start:stop], found[start:stop])
         return found.take(inverse, axis=0).T
 
-    @cached_property
-    def _mapped(self) -> dict[str, list[np.ndarray]]:
-        return {}
-
     def _search(self, shard: list[np.ndarray], hashes: np.ndarray, found: np.ndarray) -> None:
         bounds, keys, codes, values = shard
         buckets, wanted = _bucket_of(hashes, len(self.files), len(bounds) - 1), hashes.astype(keys.dtype)
@@ -103,15 +99,15 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", folder))
 
 
+@lru_cache(maxsize=_MOST_MAPS)
 def _map_shard(folder: str, name: str) -> list[np.ndarray]:
-    """A mounted file is mapped in place. A remote one is fetched into a nameless file that goes with its map."""
+    """A mounted file is mapped in place. A remote one is first fetched to the executor's Spark files."""
     store, path = _store(folder)
-    if isinstance(store, fs.LocalFileSystem):
-        with pa.memory_map(f"{path}/{name}") as file:
-            content = file.read_buffer()
-    else:
-        with store.open_input_stream(f"{path}/{name}") as remote, tempfile.TemporaryFile() as copy:
-            shutil.copyfileobj(remote, copy)
-            copy.flush()
-            content = pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
-    return [column.values.to_numpy() for column in pa.ipc.open_file(content).get_batch(0).columns]
+    is_mounted = isinstance(store, fs.LocalFileSystem)
+    file = Path(path if is_mounted else SparkFiles.getRootDirectory(), name)
+    if not is_mounted and not file.exists():
+        arriving = file.with_suffix(f".{uuid4().hex}").absolute()
+        fs.copy_files(f"{path}/{name}", str(arriving), source_filesystem=store)
+        arriving.replace(file)
+    with pa.memory_map(str(file)) as mapped:
+        return [column.values.to_numpy() for column in pa.ipc.open_file(mapped.read_buffer()).get_batch(0).columns]

@@ -108,7 +108,7 @@ def test_the_job_beats_unigrams_on_held_out_documents(spark, sample_dir):
 
 
 @pytest.mark.parametrize("mounted", [True, False])
-def test_a_stored_table_returns_its_rows_and_zeros(tmp_path, monkeypatch, mounted):
+def test_a_stored_table_returns_its_rows_and_zeros(spark, tmp_path, monkeypatch, mounted):
     if not mounted:
         monkeypatch.setattr(hash_arrays, "_store", lambda path: (fs.SubTreeFileSystem(path, fs.LocalFileSystem()), "t"))
     hashes, values = arrays.mix(np.arange(6000)), np.stack([np.arange(6000) % 300 + 1, np.full(6000, 1 << 40)])

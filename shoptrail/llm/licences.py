@@ -11,7 +11,7 @@ import json
 import random
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -40,6 +40,9 @@ _STEPS = 300
 _LEARNING_RATE = 1.0
 _RIDGE = 1e-5
 
+# Weights are summed as whole millionths, which gives the same total in any order.
+_WEIGHT_UNITS = 1e6
+
 
 @dataclass(frozen=True)
 class LicenceModel:
@@ -134,20 +137,23 @@ def _precedence(finding: Column) -> Column:
 def _classify_paragraphs(texts: DataFrame, model: LicenceModel) -> DataFrame:
     """The paragraphs of each distinct ``content`` whose likeliest class is a family."""
     spark, classes = texts.sparkSession, range(len(model.classes))
-    weights = [(ngram, row, model.weights[row].round(6).tolist()) for row, ngram in enumerate(model.ngrams)]
-    weights = _model_table(spark, weights, "ngram string, row int, weights array<decimal(8, 6)>")
-    families = [(label, model.classes[label], model.templates[label]) for label in classes[1:]]
-    families = _model_table(spark, families, "label int, family string, templates array<array<int>>")
-    # The intercept's row occurs once in each copy of a paragraph, so dividing by it undoes the copies.
-    logits = F.array(*(F.sum(F.col("weights")[label]) / F.count_if(F.col("row") == 0) for label in classes))
+    numbers, units = range(len(model.ngrams)), np.rint(model.weights * _WEIGHT_UNITS).astype(int).tolist()
+    ngrams = _model_table(spark, {"ngram string": model.ngrams, "row int": numbers})
+    weights = _model_table(spark, {"row int": numbers, "weights array<long>": units})
+    families = {"label int": classes, "family string": model.classes, "templates array<array<int>>": model.templates}
+    logits = F.array(*(F.sum(F.col("weights")[label]) / _WEIGHT_UNITS for label in classes))
     return (
         _paragraph_ngrams(texts, model)
-        .join(F.broadcast(weights), "ngram")
+        .join(F.broadcast(ngrams), "ngram")
         .groupBy("content", "paragraph")
-        .agg(logits.cast("array<double>").alias("logits"), F.collect_set("row").alias("rows"))
+        .agg(F.collect_set("row").alias("rows"))
+        .withColumn("row", F.explode("rows"))
+        .join(F.broadcast(weights), "row")
+        .groupBy("content", "paragraph", "rows")
+        .agg(logits.alias("logits"))
         .withColumn("top", F.array_max("logits"))
         .withColumn("label", F.expr("array_position(logits, top) - 1"))
-        .join(F.broadcast(families), "label")
+        .join(F.broadcast(_model_table(spark, families).where(F.col("family") != UNKNOWN)), "label")
         .selectExpr(
             *("content", "paragraph", "family"),
             "1 / aggregate(logits, 0D, (total, logit) -> total + exp(logit - top)) AS probability",
@@ -186,10 +192,10 @@ def _paragraph_ngrams(texts: DataFrame, model: LicenceModel) -> DataFrame:
     )
 
 
-def _model_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few thousand rows as a table that the JVM holds by itself, which ``createDataFrame`` would not give."""
-    names = re.findall(r"(?:^|, )([a-z]+) ", schema)
-    content = json.dumps([dict(zip(names, row)) for row in rows])
+def _model_table(spark: SparkSession, columns: Mapping[str, Sequence]) -> DataFrame:
+    """A few thousand rows, by column name and type, held by the JVM; ``createDataFrame`` would need Python workers."""
+    names, schema = [column.split()[0] for column in columns], ", ".join(columns)
+    content = json.dumps([dict(zip(names, row)) for row in zip(*columns.values())])
     single = spark.sql("SELECT * FROM VALUES (:content) AS model(content)", args={"content": content})
     return single.select(F.inline(F.from_json("content", f"array<struct<{schema}>>")))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.pieces import SPACE_MARK
 from shoptrail.llm.text import text_function, whole_text
 from shoptrail.llm.workers import share
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import skewed_join
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import materialize, scratch_path
 
@@ -94,7 +94,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_dir: str | Non
         .join(misses.withColumn("cached", F.lit(False)), "digest", "left")
         .fillna(True)
     )
-    return lookup_join(digests, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens", "cached")
+    return skewed_join(digests, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
 def _entries(cache: Folder) -> DataFrame:

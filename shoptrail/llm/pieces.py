@@ -29,8 +29,9 @@ from shoptrail.llm.workers import share, ship_library
 # How a SentencePiece vocabulary writes a space.
 SPACE_MARK = "▁"
 
-# What a worker remembers: this many pair tests, and as many segments of up to so many characters.
-_MEMO_ENTRIES = 600_000
+# What a worker remembers: so many pair tests, and so many segments of up to so many characters.
+_MEMO_PAIRS = 600_000
+_MEMO_SEGMENTS = 170_000
 _MEMO_SEGMENT_LENGTH = 32
 
 # Comes out differently under any model type or normalization that this module doesn't implement.
@@ -168,7 +169,7 @@ class PieceCodec:
                 end -= len(self._pieces[last[end]])
         packed = ids[::-1].tobytes()
         if len(segment) <= _MEMO_SEGMENT_LENGTH:
-            _remember(self._segment_memo, segment, packed)
+            _remember(self._segment_memo, segment, packed, _MEMO_SEGMENTS)
         return packed
 
     def _last_pieces(self, segment: str) -> list[int]:
@@ -182,7 +183,7 @@ class PieceCodec:
             fits = tested(before * none + id_)
             if fits is None:
                 fits = self._are_compatible(before, id_)
-                _remember(self._pair_memo, before * none + id_, fits)
+                _remember(self._pair_memo, before * none + id_, fits, _MEMO_PAIRS)
             if fits:
                 last[position + 1], settled = id_, position
         return last
@@ -203,8 +204,8 @@ class PieceCodec:
         return parts == pieces
 
 
-def _remember(memo: dict, key: object, value: object) -> None:
-    if len(memo) >= _MEMO_ENTRIES:
+def _remember(memo: dict, key: object, value: object, limit: int) -> None:
+    if len(memo) >= limit:
         memo.clear()
     memo[key] = value
 

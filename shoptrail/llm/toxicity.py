@@ -126,7 +126,7 @@ def _score(model: ToxicityModel) -> Column:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(texts))
 
-    return text_function(toxicity, "double", block_bytes=3 << 20)("text")
+    return text_function(toxicity, "double", block_bytes=2 << 20)("text")
 
 
 @dataclass(frozen=True)

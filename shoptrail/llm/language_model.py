@@ -92,31 +92,37 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, order: int = 3, folder: str | None = None, shard_entries: int = 750_000
+    documents: DataFrame,
+    order: int = 3,
+    folder: str | None = None,
+    shard_entries: int = 750_000,
+    fan_out: int = tallies.FAN_OUT,
 ) -> LanguageModel:
     """Count the n-grams of up to ``order`` tokens in all rows, and store them in a new ``folder``.
 
     The folder is by default one in the shared scratch space; the workers must be able to reach it.
-    A task holds about ``shard_entries`` n-grams at a time. Repeated rows count as often as they occur.
+    A task holds about ``shard_entries`` n-grams at a time, and deals them to about ``fan_out`` others at
+    most; neither changes a count. Repeated rows count as often as they occur.
     """
     spark = documents.sparkSession
     home = Folder(spark, folder or scratch_path(spark, "language-model"))
     if home.names(_MANIFEST):
         raise FileExistsError(f"{home.path} already holds a model")
-    vocabulary, train_tokens, distinct_tokens = _count_tokens(documents, f"{home.uri}/words", shard_entries)
+    vocabulary, train_tokens, distinct_tokens = _count_tokens(documents, f"{home.uri}/words", shard_entries, fan_out)
     # The shards for each length. Single tokens are far fewer than the n-grams, which the tokens bound.
     shards = [0, len(vocabulary.files), *[max(train_tokens // shard_entries + 1, len(vocabulary.files))] * (order - 1)]
-    shared = share(vocabulary)
+    routes, shared = [tallies.route(count, fan_out) for count in shards], share(vocabulary)
 
     def count_ngrams(block: pa.RecordBatch) -> pa.RecordBatch:
         _, ids, bounds = _numbered_tokens(block["text"], shared.value)
         stream, positions = _padded(ids, bounds, order - 1)
         keys = [stream[positions - before] for before in reversed(range(order))]
-        return tallies.parcels(np.stack([*keys, np.ones_like(ids)]), order, shards[order])
+        return tallies.parcels(np.stack([*keys, np.ones_like(ids)]), order, routes[order])
 
     rows = flat_map_texts(documents, count_ngrams, tallies.SCHEMA, _COUNTING_BLOCK_BYTES)
     for length in range(order, 0, -1):
-        rows = tallies.merge_shards(rows, length, partial(_store_ngrams, f"{home.uri}/{length}-grams", shards, length))
+        store = partial(_store_ngrams, f"{home.uri}/{length}-grams", routes, length)
+        rows = tallies.merge_shards(rows, length, routes[length], store)
     reports, ngrams, discounts = _reports(rows), [], []
     for length in range(1, order + 1):
         own = [report for report in reports if report["length"] == length]
@@ -165,14 +171,15 @@ def _padded(ids: np.ndarray, bounds: np.ndarray, padding: int) -> tuple[np.ndarr
     return stream, positions
 
 
-def _count_tokens(documents: DataFrame, folder: str, shard_entries: int) -> tuple[HashTable, int, int]:
+def _count_tokens(documents: DataFrame, folder: str, shard_entries: int, fan_out: int) -> tuple[HashTable, int, int]:
     (text_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
     expected = (text_bytes or 0) // _BYTES_PER_NEW_WORD
     shards = max(expected // shard_entries + 1, documents.sparkSession.sparkContext.defaultParallelism)
+    route = tallies.route(shards, fan_out)
 
     def count_tokens(block: pa.RecordBatch) -> pa.RecordBatch:
         tokens, _ = _tokens(block["text"])
-        return tallies.parcels(np.stack(np.unique(tokens, return_counts=True)), 1, shards)
+        return tallies.parcels(np.stack(np.unique(tokens, return_counts=True)), 1, route)
 
     def store_tokens(shard: int, hashes: np.ndarray, tally: np.ndarray) -> Iterator[pa.RecordBatch]:
         # Frequent tokens get low ids, which makes n-grams compress well.
@@ -182,23 +189,23 @@ def _count_tokens(documents: DataFrame, folder: str, shard_entries: int) -> tupl
         yield _report(shard, file=file, tokens=int(tally[1].sum()), distinct=len(hashes))
 
     rows = flat_map_texts(documents, count_tokens, tallies.SCHEMA, 2 * _COUNTING_BLOCK_BYTES)
-    reports = _reports(tallies.merge_shards(rows, 1, store_tokens))
+    reports = _reports(tallies.merge_shards(rows, 1, route, store_tokens))
     tokens, distinct = (sum(report[name] for report in reports) for name in ("tokens", "distinct"))
     return _table(folder, shards, 2, reports), tokens, distinct
 
 
 def _store_ngrams(
-    folder: str, shards: list[int], length: int, shard: int, hashes: np.ndarray, tally: np.ndarray
+    folder: str, routes: list[tallies.Route], length: int, shard: int, hashes: np.ndarray, tally: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Store one shard, and pass on what each of its n-grams adds to its suffix and to its context."""
-    file = write_shard(folder, shards[length], hashes, tally[length:], compact=True)
+    file = write_shard(folder, routes[length][-1], hashes, tally[length:], compact=True)
     *tokens, own = tally[: length + 1, tally[length] > 0]
     as_context, zero = [own, own == 1, own == 2, own > 2], np.zeros(len(own), bool)
     rare = [int((own == count).sum()) for count in (1, 2, 3, 4)]
     yield _report(shard, file=file, length=length, rare=rare, context=[int(row.sum()) for row in as_context])
     if length > 1:
         for rows in ([*tokens[1:], ~zero, *[zero] * len(as_context)], [*tokens[:-1], zero, *as_context]):
-            yield tallies.parcels(np.stack(rows), length - 1, shards[length - 1])
+            yield tallies.parcels(np.stack(rows), length - 1, routes[length - 1])
 
 
 def _report(shard: int, **facts: object) -> pa.RecordBatch:

@@ -4,14 +4,20 @@ A tally is a matrix with a column per entry: first the rows of its key, then tho
 As Spark rows, the n-grams of a corpus would take several times the space of the corpus. So each
 task sums its own tally, and ships it as one compressed parcel per shard of the key's hash. A hot
 key is then a single entry of each parcel.
+
+Split over very many shards, parcels would shrink to single entries. They then travel in hops: first
+to a coarse range of hashes, where parcels of many tasks are added up, and from there to finer ones.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
 from shoptrail.llm.hash_arrays import shard_of
@@ -23,6 +29,12 @@ _ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "parcel": pa.binary(), "report":
 # A task adds up what has arrived whenever that is so many entries more than it had before.
 _PENDING_ENTRIES = 1 << 20
 
+# A tally is split into about so many parcels at most. Beyond that, a further shuffle takes fewer bytes.
+FAN_OUT = 4096
+
+Route = list[int]
+Finish = Callable[[int, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
+
 
 def add_up(tally: np.ndarray, key_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes of the distinct keys, and the tally with one entry for each."""
@@ -39,9 +51,35 @@ def add_up(tally: np.ndarray, key_rows: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[firsts], summed
 
 
-def parcels(tally: np.ndarray, key_rows: int, shards: int) -> pa.RecordBatch:
-    """A tally, added up and split by shard."""
-    hashes, summed = add_up(tally, key_rows)
+def route(shards: int, fan_out: int = FAN_OUT) -> Route:
+    """The number of hash ranges in each shuffle: the fewest hops that rise by equal factors to ``shards``."""
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
+    hops = next(hops for hops in count(1) if fan_out**hops >= shards)
+    return [*(ceil(shards ** (hop / hops)) for hop in range(1, hops)), shards]
+
+
+def parcels(tally: np.ndarray, key_rows: int, hops: Route) -> pa.RecordBatch:
+    """A tally, added up and split for its first hop."""
+    return _pack(*add_up(tally, key_rows), hops[0])
+
+
+def report(shard: int, content: str) -> pa.RecordBatch:
+    """A row that reports on a finished shard."""
+    return pa.record_batch([[shard], [None], [content]], schema=_ARROW_SCHEMA)
+
+
+def merge_shards(rows: DataFrame, key_rows: int, hops: Route, finish: Finish) -> DataFrame:
+    """Add up the parcels of each shard, and return the rows that ``finish(shard, hashes, tally)`` makes."""
+    for coarse, fine in pairwise(hops):
+        # Lanes cut a range into groups of a shard's size. A repeated task gives its parcels the same lanes.
+        lanes = rows.groupBy("shard", F.pmod(F.xxhash64("parcel"), F.lit(ceil(hops[-1] / coarse))).alias("lane"))
+        rows = _merge(lanes, key_rows, lambda _, hashes, tally, fine=fine: [_pack(hashes, tally, fine)])
+    return _merge(rows.groupBy("shard"), key_rows, finish)
+
+
+def _pack(hashes: np.ndarray, summed: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One parcel for each shard that has entries. The tally ``summed`` is overwritten."""
     targets = shard_of(hashes, shards).astype(np.min_scalar_type(shards))
     # A parcel is sorted by its first row, and holds only the steps from one value of that to the next.
     order = np.argsort(summed[0].view(np.uint64))
@@ -65,16 +103,7 @@ def parcels(tally: np.ndarray, key_rows: int, shards: int) -> pa.RecordBatch:
     return pa.record_batch([targets[runs[:-1]].tolist(), packed, [None] * len(packed)], schema=_ARROW_SCHEMA)
 
 
-def report(shard: int, content: str) -> pa.RecordBatch:
-    """A row that reports on a finished shard."""
-    return pa.record_batch([[shard], [None], [content]], schema=_ARROW_SCHEMA)
-
-
-def merge_shards(
-    rows: DataFrame, key_rows: int, finish: Callable[[int, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
-) -> DataFrame:
-    """Add up the parcels of each shard, and return the rows that ``finish(shard, hashes, tally)`` makes."""
-
+def _merge(groups: GroupedData, key_rows: int, finish: Finish) -> DataFrame:
     def merge_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrived, pending = [], 0
         for batch in batches:
@@ -87,7 +116,7 @@ def merge_shards(
         if arrived:
             yield from finish(key[0].as_py(), *add_up(_drain(arrived), key_rows))
 
-    return rows.groupBy("shard").applyInArrow(merge_shard, SCHEMA)
+    return groups.applyInArrow(merge_shard, SCHEMA)
 
 
 def _drain(tallies: list[np.ndarray]) -> np.ndarray:

@@ -81,6 +81,14 @@ def test_scores_equal_the_plain_model_across_many_shards(spark, tmp_path, order)
         train_language_model(documents_of(spark, texts), order, folder)
 
 
+def test_counts_that_travel_in_hops_give_the_same_scores(spark):
+    texts = [prose(random.Random(number), 60) for number in range(80)] + ["the same pair " * 40] * 40
+    model = train_language_model(documents_of(spark, texts[10:]), shard_entries=300, fan_out=4)
+    scores, plain = by_id(score_documents(documents_of(spark, texts), model)), PlainKneserNey(texts[10:], 3)
+    for number, text in enumerate(texts):
+        assert figures(scores[number]) == plain.scores(text)
+
+
 def test_odd_rows_train_and_score(spark):
     documents = odd_documents(spark)
     scores = odd_results(score_documents(documents, train_language_model(documents)))
@@ -120,5 +128,12 @@ def test_a_stored_table_returns_its_rows_and_zeros(spark, tmp_path, monkeypatch,
 
 def test_parcels_carry_any_keys_and_large_counts():
     tally = np.array([[-1, 0, -1, 1 << 62], [1 << 40, 0, 5, 0], [0, 0, 0, 0]])
-    parts = [tallies._unpack(parcel) for parcel in tallies.parcels(tally, 1, 2)["parcel"].to_pylist()]
+    parts = [tallies._unpack(parcel) for parcel in tallies.parcels(tally, 1, [2])["parcel"].to_pylist()]
     assert sorted(np.hstack(parts).T.tolist()) == [[-1, (1 << 40) + 5, 0], [0, 0, 0], [1 << 62, 0, 0]]
+
+
+def test_parcels_stay_large_however_many_shards_there_are():
+    tally = np.stack([np.arange(100_000), np.ones(100_000, np.int64)])
+    assert tallies.route(tallies.FAN_OUT) == [tallies.FAN_OUT]
+    assert tallies.route(1_000_000) == [1000, 1_000_000]
+    assert len(tallies.parcels(tally, 1, tallies.route(1_000_000))) == 1000

@@ -3,12 +3,17 @@
 A table is a number of shards, each an Arrow file that one task writes. The high half of a hash
 picks the shard and a bucket in it, so a compact shard stores only the low half. With eight entries
 to a bucket, about one lookup in 500 million then finds an entry that is another hash's.
+
+A batch of lookups pays a fixed cost for each file that it touches, so neighbouring shards of a
+large table are afterwards bound into one file and searched together.
 """
 
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -17,13 +22,36 @@ from pyarrow import fs
 from pyspark import SparkFiles
 
 from shoptrail.llm import arrays
+from shoptrail.llm.workers import ship_library
+from shoptrail.sources.folders import Folder, OwnFolders
 
 _BUCKET_ENTRIES = 8
 
-# The shards that a worker keeps mapped, well below what operating systems allow a process.
+# Shards are bound down to so many files, as far as those stay within so many bytes.
+_FEW_FILES = 128
+_FILE_BYTES = 128 << 20
+
+# The files that a worker keeps mapped, well below what operating systems allow a process.
 _MOST_MAPS = 30_000
 
 
+class _Shards(NamedTuple):
+    """The content of a file. ``bounds`` cuts ``keys`` into buckets, and a key's code picks a row of ``values``.
+
+    ``shard_buckets`` and ``shard_rows`` are the bounds of each shard's buckets and rows.
+    """
+
+    shard_buckets: np.ndarray
+    shard_rows: np.ndarray
+    bounds: np.ndarray
+    keys: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
+
+
+_EMPTY_SHARD = _Shards(*map(arrays.bounds_of, ([1], [0], [0])), *np.empty((3, 0), np.uint8))
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash. It never falls as the hash rises."""
     return ((hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
@@ -42,52 +70,116 @@ def write_shard(folder: str, shards: int, hashes: np.ndarray, values: np.ndarray
     codes = pa.array(arrays.hash_columns(values)).dictionary_encode()
     distinct = np.empty((len(codes.dictionary), len(values)), np.int64)
     distinct[codes.indices.to_numpy()] = values.T
-    parts = {
-        "bounds": arrays.bounds_of(np.bincount(buckets, minlength=bucket_count)).astype(np.int32),
-        "keys": keys[order],
-        "codes": codes.indices.to_numpy().astype(np.min_scalar_type(len(distinct) - 1))[order],
-        "values": distinct.ravel().astype(np.min_scalar_type(distinct.max())),
-    }
-    batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()})
-    (store, path), name = _store(folder), f"{uuid4().hex}.arrow"
-    store.create_dir(path)
-    with store.open_output_stream(f"{path}/{name}") as file, pa.ipc.new_file(file, batch.schema) as writer:
-        writer.write(batch)
-    return name
+    shard = _Shards(
+        shard_buckets=arrays.bounds_of([bucket_count]),
+        shard_rows=arrays.bounds_of([len(distinct)]),
+        bounds=arrays.bounds_of(np.bincount(buckets, minlength=bucket_count)).astype(np.int32),
+        keys=keys[order],
+        codes=codes.indices.to_numpy().astype(np.min_scalar_type(len(distinct) - 1))[order],
+        values=distinct.ravel().astype(np.min_scalar_type(distinct.max())),
+    )
+    return _write_file(folder, shard)
 
 
 @dataclass(frozen=True)
 class HashTable:
-    """A stored table with ``width`` counts per hash. ``files`` has a name per shard, or None if it is empty."""
+    """A stored table with ``width`` counts per hash.
+
+    ``files`` has a name for every ``shards_per_file`` consecutive shards, or None if they are all empty.
+    """
 
     folder: str
-    files: tuple[str | None, ...]
+    files: Sequence[str | None]
     width: int
+    shards: int
+    shards_per_file: int = 1
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """A column of counts per hash, all 0 if it is absent. Each shard is searched once, in ascending order."""
+        """A column of counts per hash, all 0 if it is absent. Each file is searched once, in ascending order."""
         distinct, inverse = np.unique(hashes, return_inverse=True)
         found = np.zeros((len(distinct), self.width), np.int64)
-        shards = shard_of(distinct, len(self.files))
-        runs = arrays.run_bounds(shards)
-        for start, stop in zip(runs, runs[1:]):
-            if (name := self.files[shards[start]]) is not None:
-                self._search(_map_shard(self.folder, name), distinct[start:stop], found[start:stop])
+        files, places = np.divmod(shard_of(distinct, self.shards), self.shards_per_file)
+        runs = arrays.run_bounds(files)
+        for run in map(slice, runs, runs[1:]):
+            if (name := self.files[files[run.start]]) is not None:
+                self._search(_map_file(self.folder, name), places[run], distinct[run], found[run])
         return found.take(inverse, axis=0).T
 
-    def _search(self, shard: list[np.ndarray], hashes: np.ndarray, found: np.ndarray) -> None:
-        bounds, keys, codes, values = shard
-        buckets, wanted = _bucket_of(hashes, len(self.files), len(bounds) - 1), hashes.astype(keys.dtype)
+    def _search(self, file: _Shards, places: np.ndarray, hashes: np.ndarray, found: np.ndarray) -> None:
+        shard_buckets, shard_rows, bounds, keys, codes, values = file
+        first, wanted = shard_buckets[places], hashes.astype(keys.dtype)
+        buckets = first + _bucket_of(hashes, self.shards, shard_buckets[1:][places] - first)
         at, ends = bounds[buckets].astype(np.int64), bounds[buckets + 1]
         # A binary search of all buckets at once, for the last key that doesn't exceed the wanted one.
         for power in reversed(range(int((ends - at).max()).bit_length())):
             probe = at + (1 << power)
             at = np.where((probe < ends) & (keys.take(probe, mode="clip") <= wanted), probe, at)
         hits = np.flatnonzero((at < ends) & (keys.take(at, mode="clip") == wanted))
-        found[hits] = values.reshape(-1, self.width).take(codes[at[hits]], axis=0)
+        found[hits] = values.reshape(-1, self.width).take(shard_rows[places[hits]] + codes[at[hits]], axis=0)
+
+
+class TableDraft:
+    """A table in the making, for which tasks call ``write_shard`` with ``folder``."""
+
+    def __init__(self, home: Folder, name: str):
+        self._own = OwnFolders()
+        self._loose, self._bound = (self._own.new(home, f"{name}-") for _ in range(2))
+        self.folder = self._loose.uri
+
+    def finish(self, files: Sequence[str | None], width: int) -> HashTable:
+        """The table of these shards. If they are many, they are bound into larger files and removed."""
+        per_file = len(files) // _FEW_FILES if any(files) else 1
+        if per_file > 1:
+            per_file = min(per_file, _FILE_BYTES * len(files) // self._loose.size())
+        if per_file <= 1:
+            return HashTable(self.folder, files, width, len(files))
+        bound = self._bind([files[at : at + per_file] for at in range(0, len(files), per_file)])
+        self._own.remove(self._loose)
+        return HashTable(self._bound.uri, bound, width, len(files), per_file)
+
+    def _bind(self, runs: list[Sequence[str | None]]) -> list[str | None]:
+        source, target = self.folder, self._bound.uri
+        ship_library()
+
+        def bind_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                files = [_bind_files(source, names, target) for names in batch["names"].to_pylist()]
+                yield pa.record_batch({"number": batch["number"], "file": pa.array(files, pa.string())})
+
+        work = pa.table({"number": np.arange(len(runs)), "names": pa.array(runs, pa.list_(pa.string()))})
+        tasks = self._bound.spark.createDataFrame(work).repartition(len(runs))
+        return [file for _, file in sorted(tasks.mapInArrow(bind_shards, "number long, file string").collect())]
+
+
+def _bind_files(source: str, names: list[str | None], target: str) -> str | None:
+    """Write the shards of several files end to end as a new one, and return its name."""
+    if not any(names):
+        return None
+    store, path = _store(source)
+
+    def read(name: str) -> _Shards:
+        with store.open_input_file(f"{path}/{name}") as file:
+            return _content(file)
+
+    fields = list(zip(*(read(name) if name else _EMPTY_SHARD for name in names)))
+    chained = (arrays.bounds_of(np.concatenate(list(map(np.diff, bounds)))).astype(np.int32) for bounds in fields[:3])
+    return _write_file(target, _Shards(*chained, *map(np.concatenate, fields[3:])))
+
+
+def _write_file(folder: str, content: _Shards) -> str:
+    batch = pa.record_batch([pa.ListArray.from_arrays([0, len(part)], part) for part in content], list(content._fields))
+    (store, path), name = _store(folder), f"{uuid4().hex}.arrow"
+    store.create_dir(path)
+    with store.open_output_stream(f"{path}/{name}") as file, pa.ipc.new_file(file, batch.schema) as writer:
+        writer.write(batch)
+    return name
+
+
+def _content(file: pa.NativeFile) -> _Shards:
+    return _Shards(*(column.values.to_numpy() for column in pa.ipc.open_file(file.read_buffer()).get_batch(0).columns))
 
 
-def _bucket_of(hashes: np.ndarray, shards: int, buckets: int) -> np.ndarray:
+def _bucket_of(hashes: np.ndarray, shards: int, buckets: np.ndarray | int) -> np.ndarray:
     within_shard = (hashes >> 32) * np.uint64(shards) & np.uint64(0xFFFFFFFF)
     return (within_shard * np.uint64(buckets) >> 32).view(np.int64)
 
@@ -100,7 +192,7 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 @lru_cache(maxsize=_MOST_MAPS)
-def _map_shard(folder: str, name: str) -> list[np.ndarray]:
+def _map_file(folder: str, name: str) -> _Shards:
     """A mounted file is mapped in place. A remote one is first fetched to the executor's Spark files."""
     store, path = _store(folder)
     is_mounted = isinstance(store, fs.LocalFileSystem)
@@ -110,4 +202,4 @@ def _map_shard(folder: str, name: str) -> list[np.ndarray]:
         fs.copy_files(f"{path}/{name}", str(arriving), source_filesystem=store)
         arriving.replace(file)
     with pa.memory_map(str(file)) as mapped:
-        return [column.values.to_numpy() for column in pa.ipc.open_file(mapped.read_buffer()).get_batch(0).columns]
+        return _content(mapped)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays, tallies
-from shoptrail.llm.hash_arrays import HashTable, write_shard
+from shoptrail.llm.hash_arrays import HashTable, TableDraft, write_shard
 from shoptrail.llm.text import Words, flat_map_texts, per_document, struct_of, text_function
 from shoptrail.llm.workers import share
 from shoptrail.sources.folders import Folder
@@ -108,7 +108,8 @@ def train_language_model(
     home = Folder(spark, folder or scratch_path(spark, "language-model"))
     if home.names(_MANIFEST):
         raise FileExistsError(f"{home.path} already holds a model")
-    vocabulary, train_tokens, distinct_tokens = _count_tokens(documents, f"{home.uri}/words", shard_entries, fan_out)
+    drafts = [TableDraft(home, f"{length}-grams" if length else "words") for length in range(order + 1)]
+    vocabulary, train_tokens, distinct_tokens = _count_tokens(documents, drafts[0], shard_entries, fan_out)
     # The shards for each length. Single tokens are far fewer than the n-grams, which the tokens bound.
     shards = [0, len(vocabulary.files), *[max(train_tokens // shard_entries + 1, len(vocabulary.files))] * (order - 1)]
     routes, shared = [tallies.route(count, fan_out) for count in shards], share(vocabulary)
@@ -121,12 +122,12 @@ def train_language_model(
 
     rows = flat_map_texts(documents, count_ngrams, tallies.SCHEMA, _COUNTING_BLOCK_BYTES)
     for length in range(order, 0, -1):
-        store = partial(_store_ngrams, f"{home.uri}/{length}-grams", routes, length)
+        store = partial(_store_ngrams, drafts[length].folder, routes, length)
         rows = tallies.merge_shards(rows, length, routes[length], store)
     reports, ngrams, discounts = _reports(rows), [], []
     for length in range(1, order + 1):
         own = [report for report in reports if report["length"] == length]
-        ngrams.append(_table(f"{home.uri}/{length}-grams", shards[length], 1 if length == order else _COUNTS, own))
+        ngrams.append(_table(drafts[length], shards[length], 1 if length == order else _COUNTS, own))
         discounts.append(_discounts(_summed(own, "rare")))
     root = _summed([report for report in reports if report["length"] == 1], "context")
     model = LanguageModel(vocabulary, ngrams, discounts, root, train_tokens, distinct_tokens)
@@ -171,11 +172,13 @@ def _padded(ids: np.ndarray, bounds: np.ndarray, padding: int) -> tuple[np.ndarr
     return stream, positions
 
 
-def _count_tokens(documents: DataFrame, folder: str, shard_entries: int, fan_out: int) -> tuple[HashTable, int, int]:
+def _count_tokens(
+    documents: DataFrame, draft: TableDraft, shard_entries: int, fan_out: int
+) -> tuple[HashTable, int, int]:
     (text_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
     expected = (text_bytes or 0) // _BYTES_PER_NEW_WORD
     shards = max(expected // shard_entries + 1, documents.sparkSession.sparkContext.defaultParallelism)
-    route = tallies.route(shards, fan_out)
+    folder, route = draft.folder, tallies.route(shards, fan_out)
 
     def count_tokens(block: pa.RecordBatch) -> pa.RecordBatch:
         tokens, _ = _tokens(block["text"])
@@ -191,7 +194,7 @@ def _count_tokens(documents: DataFrame, folder: str, shard_entries: int, fan_out
     rows = flat_map_texts(documents, count_tokens, tallies.SCHEMA, 2 * _COUNTING_BLOCK_BYTES)
     reports = _reports(tallies.merge_shards(rows, 1, route, store_tokens))
     tokens, distinct = (sum(report[name] for report in reports) for name in ("tokens", "distinct"))
-    return _table(folder, shards, 2, reports), tokens, distinct
+    return _table(draft, shards, 2, reports), tokens, distinct
 
 
 def _store_ngrams(
@@ -227,9 +230,9 @@ def _summed(reports: list[dict], name: str) -> list[int]:
     return [sum(report[name][position] for report in reports) for position in range(4)]
 
 
-def _table(folder: str, shards: int, width: int, reports: list[dict]) -> HashTable:
+def _table(draft: TableDraft, shards: int, width: int, reports: list[dict]) -> HashTable:
     files = {report["shard"]: report["file"] for report in reports}
-    return HashTable(folder, tuple(files.get(shard) for shard in range(shards)), width)
+    return draft.finish([files.get(shard) for shard in range(shards)], width)
 
 
 def _discounts(rare: list[int]) -> list[float]:

@@ -12,6 +12,7 @@ from pyarrow import fs
 from shoptrail.llm import arrays, hash_arrays, queries, tallies
 from shoptrail.llm.language_model import LanguageModel, score_documents, train_language_model
 from shoptrail.llm.tables import Corpus
+from shoptrail.sources.folders import Folder
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, odd_documents, odd_results, prose, words_of
 
 BEGIN, END = "begin token", "end token"
@@ -81,9 +82,11 @@ def test_scores_equal_the_plain_model_across_many_shards(spark, tmp_path, order)
         train_language_model(documents_of(spark, texts), order, folder)
 
 
-def test_counts_that_travel_in_hops_give_the_same_scores(spark):
+def test_counts_that_travel_in_hops_and_are_bound_into_few_files_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_FEW_FILES", 3)
     texts = [prose(random.Random(number), 60) for number in range(80)] + ["the same pair " * 40] * 40
     model = train_language_model(documents_of(spark, texts[10:]), shard_entries=300, fan_out=4)
+    assert len(model.ngrams[-1].files) <= 4 < 4**2 < model.ngrams[-1].shards
     scores, plain = by_id(score_documents(documents_of(spark, texts), model)), PlainKneserNey(texts[10:], 3)
     for number, text in enumerate(texts):
         assert figures(scores[number]) == plain.scores(text)
@@ -123,7 +126,26 @@ def test_a_stored_table_returns_its_rows_and_zeros(spark, tmp_path, monkeypatch,
     values[:, 5000:] = 0
     parts = (np.flatnonzero(hash_arrays.shard_of(hashes[:5000], 3) == shard) for shard in range(3))
     files = tuple(hash_arrays.write_shard(str(tmp_path), 3, hashes[part], values[:, part], True) for part in parts)
-    assert (hash_arrays.HashTable(str(tmp_path), files, 2).lookup(hashes) == values).all()
+    assert (hash_arrays.HashTable(str(tmp_path), files, width=2, shards=3).lookup(hashes) == values).all()
+
+
+@pytest.mark.parametrize("file_bytes, fewest, most", [(1 << 20, 4, 4), (12_000, 6, 25)])
+def test_many_shards_are_bound_into_files_of_bounded_size(spark, tmp_path, monkeypatch, file_bytes, fewest, most):
+    monkeypatch.setattr(hash_arrays, "_FEW_FILES", 3)
+    monkeypatch.setattr(hash_arrays, "_FILE_BYTES", file_bytes)
+    hashes, draft = arrays.mix(np.arange(9000)), hash_arrays.TableDraft(Folder(spark, str(tmp_path)), "counts")
+    shard = hash_arrays.shard_of(hashes, 50)
+    # Empty shards stand first, between others and in a file of their own, and values differ in width.
+    filled = [number for number in range(48) if number % 5]
+    values = np.stack([np.arange(9000) % 7 + 1, 1 << shard]) * np.isin(shard, filled)
+    files = [None] * 50
+    for number in filled:
+        part = shard == number
+        files[number] = hash_arrays.write_shard(draft.folder, 50, hashes[part], values[:, part], True)
+    table = draft.finish(files, 2)
+    assert (table.lookup(hashes) == values).all()
+    assert fewest <= len(table.files) <= most
+    assert {file.name for file in tmp_path.rglob("*.arrow")} == set(table.files) - {None}
 
 
 def test_parcels_carry_any_keys_and_large_counts():

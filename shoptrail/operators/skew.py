@@ -64,6 +64,28 @@ def skewed_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return shuffled.unionByName(hot.keep(rows).join(F.broadcast(hot.keep(table)), keys, how))
 
 
+def sieved_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` ``lookup_join`` of wide rows, of which only likely matches are shuffled.
+
+    A table that is too large to broadcast is summed up in a Bloom filter that isn't. The fuller that
+    gets, the more rows reach the exact join behind it; the result is the same.
+    """
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError("how must be left_semi or left_anti")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    key_hash = _key_hash(rows, keys)
+    word = F.pmod(key_hash, F.lit(max(_setting(table, BROADCAST_SETTING, BROADCAST_ROWS), 1)))
+    # A key sets three bits of one 64-bit word, each chosen by six high bits of its hash.
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = materialize(table.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits")))
+    may_match = (word == sieve["sieve_word"]) & (sieve["sieve_bits"].bitwiseAND(bits) == bits)
+    joined = skewed_join(rows.join(F.broadcast(sieve), may_match, "left_semi"), table, keys, how)
+    return joined if how == "left_semi" else joined.unionByName(rows.join(F.broadcast(sieve), may_match, how))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a narrow table is small enough, in rows and in bytes, to be sent to every executor."""
     lengths = [f"nvl(sum(octet_length(`{name}`)), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
@@ -85,8 +107,7 @@ class _HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "_HotKeys | None":
-        # The cast makes another table's keys hash alike even if their type is narrower.
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        key_hash = _key_hash(rows, keys)
         share = _SAMPLED_ROWS_PER_HOT_KEY / max(hot_key_rows(rows), _SAMPLED_ROWS_PER_HOT_KEY)
         sizes = rows.select(key_hash.alias("hot_hash")).sample(share, seed=0).groupBy("hot_hash").count()
         large = materialize(sizes.where(F.col("count") > hot_key_rows(rows) * share))
@@ -96,10 +117,15 @@ class _HotKeys:
         return cls(key_hash, large.where(F.col("count") * _MOST_HOT_KEYS >= hot_rows).select("hot_hash"))
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.hashes), self.key_hash == F.col("hot_hash"), "left_semi")
+        return rows.join(F.broadcast(self.hashes), self.key_hash == self.hashes["hot_hash"], "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.hashes), self.key_hash == F.col("hot_hash"), "left_anti")
+        return rows.join(F.broadcast(self.hashes), self.key_hash == self.hashes["hot_hash"], "left_anti")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The cast makes another table's keys hash like those of ``rows`` even if their type differs."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

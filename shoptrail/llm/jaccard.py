@@ -30,7 +30,7 @@ from shoptrail.llm.signature_tree import Sets, similar_sets
 from shoptrail.llm.text import Words, blocks, flat_map_texts, struct_of, text_function, whole_text
 from shoptrail.llm.workers import share
 from shoptrail.operators.graphs import connected_components
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import lookup_join, sieved_join
 from shoptrail.sources.scratch import materialize
 
 # A shingle is common if so many texts of one block hold it. The most frequent of those are broadcast.
@@ -127,10 +127,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         .selectExpr("doc_id", "doc_id = component_id AS stays", "rows")
         .where("NOT stays OR rows > 1")
     )
-    kept = lookup_join(documents, exceptions.select("doc_id"), ["doc_id"], "left_anti")
+    kept = sieved_join(documents, exceptions.select("doc_id"), ["doc_id"], "left_anti")
     repeated = exceptions.where("stays").select("doc_id")
     if not repeated.isEmpty():
-        rows = lookup_join(documents, repeated, ["doc_id"], "left_semi")
+        rows = sieved_join(documents, repeated, ["doc_id"], "left_semi")
         once = rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text()).alias("row"))
         kept = kept.unionByName(once.select("row.*"))
     return kept.to(documents.schema.toNullable())
@@ -182,11 +182,11 @@ class _Corpus:
         """
         by_set, similarity = places.groupBy("set_id", "version", "copies"), self.similarity
         placements = materialize(by_set.agg(F.collect_list(F.struct("cell", "tile", "reach")).alias("places")))
-        texts = self.texts.withColumnRenamed("doc_id", "set_id")
+        texts, keys = self.texts.withColumnRenamed("doc_id", "set_id"), ["set_id", "version"]
         members = (
-            lookup_join(texts, placements.select("set_id", "version"), ["set_id", "version"], "left_semi")
-            .dropDuplicates(["set_id"])
-            .join(placements, "set_id")
+            sieved_join(texts, placements.select(keys), keys, "left_semi")
+            .dropDuplicates(keys)
+            .join(placements, keys)
             .select("set_id", "copies", "text", F.col("places.cell").alias("cells"), F.inline("places"))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
             .select(

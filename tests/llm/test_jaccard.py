@@ -10,6 +10,8 @@ from shoptrail.llm import arrays, jaccard, queries, signature_tree
 from shoptrail.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from shoptrail.llm.signature_tree import Sets, similar_sets
 from shoptrail.llm.tables import Corpus
+from shoptrail.operators.skew import BROADCAST_SETTING
+from shoptrail.session import child_session
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, odd_documents, prose, words_of
 
 
@@ -135,6 +137,12 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     assert sorted(kept.collect(), key=str) == sorted(set(documents.collect()), key=str)
 
 
+def test_dropping_keeps_the_same_rows_when_no_list_of_ids_can_be_broadcast(spark):
+    texts, session = tangled_texts(3), child_session(spark, {BROADCAST_SETTING: "10"})
+    kept = drop_near_duplicates(documents_of(session, texts))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in all_groups(texts, Similarity())})
+
+
 def test_the_job_groups_the_sample_corpus_exactly(spark, sample_dir):
     texts = [row.text for _, row in sorted(by_id(Corpus(spark, sample_dir).documents()).items())]
     groups = queries.near_duplicates(spark, sample_dir)

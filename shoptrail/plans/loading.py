@@ -1,7 +1,8 @@
 """Loading: from CSV exports to typed staging, and from there to the fact table."""
 
-from collections.abc import Collection, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,21 +30,9 @@ def accepted_files(
 
     Replaces ``quarantine`` with the faulty lines, and ``file_report`` with each file's verdict.
     """
-    with _parsed_once(parsing.parse_by_position(exports.data_lines(), period)) as parsed:
-        verdicts = (
-            parsed.withColumn("is_line", F.lit(True))
-            .unionByName(exports.file_names(), allowMissingColumns=True)
-            .groupBy("file_name")
-            .agg(F.count("is_line").alias("data_lines"), F.count("reject_reason").alias("bad_lines"))
-            .withColumn("accepted", F.col("bad_lines") == 0)
-        )
-        report, _ = run_together(
-            warehouse.spark,
-            lambda: warehouse.replace("file_report", verdicts),
-            lambda: warehouse.replace("quarantine", parsing.rejected_lines(parsed)),
-        )
-        refused = report.where(~F.col("accepted")).select("file_name")
-        yield lookup_join(parsing.sound_rows(parsed), refused, ["file_name"], "left_anti")
+    # Parsing the lines again would cost more than reading them back.
+    with spooled(parsing.without_sound_text(parsing.parse_by_position(exports.data_lines(), period))) as parsed:
+        yield _sound_files(parsed, exports, warehouse)
 
 
 def load_strict(exports: CsvExports, warehouse: Warehouse) -> DataFrame:
@@ -51,21 +40,20 @@ def load_strict(exports: CsvExports, warehouse: Warehouse) -> DataFrame:
 
     Staged rows keep their ``file_name``, from which ``loaded_rows`` is counted.
     """
-    with accepted_files(exports, warehouse) as rows:
-        staging = warehouse.replace("staging", rows)
+    parsed = parsing.parse_by_position(exports.data_lines())
+    staging = _stage(parsed, warehouse, lambda lines: _sound_files(lines, exports, warehouse))
     loaded = staging.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
     return warehouse.read("file_report").join(loaded, "file_name", "left").fillna(0)
 
 
 def load_lenient(exports: CsvExports, warehouse: Warehouse) -> DataFrame:
     """Replace ``staging`` with every sound line, read by header, and ``quarantine`` with the rest."""
-    with _parsed_once(parsing.parse_by_header(exports.data_lines(), exports.headers())) as parsed:
-        staging, _ = run_together(
-            warehouse.spark,
-            lambda: warehouse.replace("staging", parsing.sound_rows(parsed)),
-            lambda: warehouse.replace("quarantine", parsing.rejected_lines(parsed)),
-        )
-    return staging
+
+    def sound_lines(parsed: DataFrame) -> DataFrame:
+        warehouse.replace("quarantine", parsing.rejected_lines(parsed))
+        return parsing.sound_rows(parsed)
+
+    return _stage(parsing.parse_by_header(exports.data_lines(), exports.headers()), warehouse, sound_lines)
 
 
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse, period: MonthRange | None) -> DataFrame:
@@ -152,6 +140,36 @@ def reload_month(exports: CsvExports, warehouse: Warehouse, month: str) -> DataF
     return before.join(after, "event_month", "full").fillna(0)
 
 
-def _parsed_once(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Spool parsed lines, since parsing them again would cost more than reading them back."""
-    return spooled(parsing.without_sound_text(parsed))
+def _stage(parsed: DataFrame, warehouse: Warehouse, screen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace ``staging`` with the rows that ``screen`` returns after it has replaced ``quarantine``.
+
+    The parsed lines are drafted in the table's own folder. If none is faulty the draft is published as
+    it lies, so a sound delivery is written once.
+    """
+    staging = warehouse.table("staging")
+    draft = staging.draft(parsing.without_sound_text(parsed))
+    kept = screen(draft.read())
+    if warehouse.read("quarantine").isEmpty():
+        staging.publish(replace(draft, schema=kept.schema.toNullable()))
+    else:
+        staging.replace(kept)
+        staging.discard(draft)
+    return staging.read()
+
+
+def _sound_files(parsed: DataFrame, exports: CsvExports, warehouse: Warehouse) -> DataFrame:
+    """Replace ``file_report`` and ``quarantine``, and return the rows of the files without a faulty line."""
+    verdicts = (
+        parsed.withColumn("is_line", F.lit(True))
+        .unionByName(exports.file_names(), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.count("is_line").alias("data_lines"), F.count("reject_reason").alias("bad_lines"))
+        .withColumn("accepted", F.col("bad_lines") == 0)
+    )
+    report, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace("file_report", verdicts),
+        lambda: warehouse.replace("quarantine", parsing.rejected_lines(parsed)),
+    )
+    refused = report.where(~F.col("accepted")).select("file_name")
+    return lookup_join(parsing.sound_rows(parsed), refused, ["file_name"], "left_anti")

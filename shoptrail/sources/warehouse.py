@@ -128,6 +128,11 @@ class Table:
             folders = [target.name]
         return Snapshot(self.folder, rows.schema.toNullable(), folders, batches or {})
 
+    def discard(self, draft: Snapshot) -> None:
+        """Remove a draft of this run that won't be published."""
+        for folder in draft.folders:
+            self._own.remove(self.folder / folder)
+
     def publish(self, draft: Snapshot, awaits: str | None = None) -> None:
         """Make a draft the whole table, which then includes exactly the draft's batches."""
         version = self._last_version() + 1

@@ -15,7 +15,7 @@ from shoptrail.plans.loading import load_lenient, load_strict
 from shoptrail.session import child_session
 from shoptrail.sources.exports import CsvExports, archived_data_lines, restore_exports
 from shoptrail.sources.shop import Shop
-from shoptrail.sources.warehouse import Warehouse
+from shoptrail.sources.warehouse import Table, Warehouse
 from tests.comparison import assert_same_rows
 from tests.shops import HEADER, NOON, event, frame, token, write_shop
 
@@ -96,6 +96,21 @@ def test_a_missing_value_token_is_text_by_position_and_null_by_header(spark, fol
     assert load_lenient(exports, warehouse).select("event_type", "brand").collect() == [("NA", None)]
 
 
+@pytest.mark.parametrize("load", [load_strict, load_lenient])
+@pytest.mark.parametrize("price, files, writes", [("1", ["a.csv", "b.csv"], 1), ("free", ["a.csv"], 2)])
+def test_only_a_faulty_delivery_is_written_twice(spark, folder, warehouse, monkeypatch, load, price, files, writes):
+    (folder / "a.csv").write_text(f"{HEADER}\n{line()}\n")
+    (folder / "b.csv").write_text(f"{HEADER}\n{line(price=price)}\n")
+    drafted, draft = [], Table.draft
+    monkeypatch.setattr(Table, "draft", lambda table, *rest: drafted.append(table.folder.name) or draft(table, *rest))
+    monkeypatch.delattr("shoptrail.plans.loading.spooled")
+    load(CsvExports(spark, str(folder)), warehouse)
+    staging = warehouse.table("staging")
+    assert staging.read().columns == ["file_name", *schemas.STAGING.names]
+    assert sorted(row.file_name for row in staging.read().collect()) == files
+    assert drafted.count("staging") == writes and not staging.superseded_paths()
+
+
 def test_only_the_named_files_are_loaded(spark, folder, warehouse):
     for name in ("a [1].csv", "a 1.csv", "b.csv"):
         (folder / name).write_text(f"{HEADER}\n{line()}\n")

@@ -4,13 +4,15 @@ No node's neighbours are ever gathered into one row, and a hub's edges are sprea
 Each pass is written to the shared scratch folder in place of the last, and survives a lost executor.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import or_zero, total
-from shoptrail.operators.skew import hot_key_rows, lookup_join
+from shoptrail.operators.skew import hot_key_rows, lookup_join, skewed_join
 from shoptrail.sources.scratch import Passes, materialize, spooled
 
 # Steps of a walk that run as one Spark plan between two convergence checks.
@@ -24,6 +26,11 @@ _SHORTCUT_ALLOWANCE = 5_000_000
 # A hub has more edges than a hot key has rows, and one part in this many of all, which bounds their number.
 _MOST_HUBS = 100_000
 
+# A community's nodes are dealt into this many lanes, since a few communities may hold them all.
+_COMMUNITY_LANES = 1024
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class ConvergenceError(RuntimeError):
     """An iteration didn't reach its tolerance, so there is no result that could be trusted."""
@@ -135,24 +142,45 @@ def absorption_chance(endings: DataFrame, edges: DataFrame, tolerance: float = 1
 
 
 @dataclass(frozen=True)
-class _Flows:
-    """Stored ``edges`` along which a ``giver`` passes a ``share`` of its values to a ``taker``.
+class _Hubs:
+    """A hub's edges are dealt into several ``lanes``, and only its values are repeated for each."""
 
-    A hub's edges are dealt into several ``lanes``, and only its values are repeated for each.
-    """
+    lanes: DataFrame | None
+
+    @classmethod
+    def find(cls, edges: DataFrame, end: str, size: int) -> "_Hubs":
+        lane_edges = max(hot_key_rows(edges), size // _MOST_HUBS)
+        if size <= lane_edges:
+            return cls(None)
+        lanes = edges.groupBy(F.col(end).alias("node")).agg(F.ceil(F.count("*") / lane_edges).alias("lanes"))
+        lanes = materialize(lanes.where("lanes > 1"))
+        return cls(None if lanes.isEmpty() else lanes)
+
+    def join(self, edges: DataFrame, values: DataFrame, end: str, far_end: str) -> DataFrame:
+        """Each edge with the values of the ``node`` at its ``end``. Only the list of hubs is broadcast."""
+        values, keys = values.withColumnRenamed("node", end), [end]
+        if self.lanes is not None:
+            lanes = F.broadcast(self.lanes.withColumnRenamed("node", end))
+            edges, values = (side.join(lanes, end, "left") for side in (edges, values))
+            edges = edges.withColumn("lane", F.expr(f"pmod(xxhash64({far_end}), nvl(lanes, 1))")).drop("lanes")
+            values = values.withColumn("lane", F.expr("explode(sequence(0L, nvl(lanes, 1) - 1))")).drop("lanes")
+            keys.append("lane")
+        # Hashing the nodes lets every step stream the same shuffled edges without sorting them.
+        return edges.join(values.hint("shuffle_hash"), keys)
+
+
+@dataclass(frozen=True)
+class _Flows:
+    """Stored ``edges`` along which a ``giver`` passes a ``share`` of its values to a ``taker``."""
 
     edges: DataFrame
     size: int
-    hubs: DataFrame | None
+    hubs: _Hubs
 
     @classmethod
     def along(cls, edges: DataFrame) -> "_Flows":
         size = edges.count()
-        lane_edges = max(hot_key_rows(edges), size // _MOST_HUBS)
-        if size <= lane_edges:
-            return cls(edges, size, None)
-        lanes = edges.groupBy("giver").agg(F.ceil(F.count("*") / lane_edges).alias("lanes"))
-        return cls(edges, size, materialize(lanes.where("lanes > 1")))
+        return cls(edges, size, _Hubs.find(edges, "giver", size))
 
     def walk(self, values: DataFrame, constants: DataFrame, steps: int) -> DataFrame:
         """Repeatedly set each node's values to its constants plus its shares of its givers' values."""
@@ -164,14 +192,7 @@ class _Flows:
 
     def inflow(self, values: DataFrame) -> DataFrame:
         """Each edge with the values of its giver."""
-        edges, values, keys = self.edges, values.withColumnRenamed("node", "giver"), ["giver"]
-        if self.hubs is not None:
-            edges, values = (side.join(F.broadcast(self.hubs), "giver", "left") for side in (edges, values))
-            edges = edges.withColumn("lane", F.expr("pmod(xxhash64(taker), nvl(lanes, 1))")).drop("lanes")
-            values = values.withColumn("lane", F.expr("explode(sequence(0L, nvl(lanes, 1) - 1))")).drop("lanes")
-            keys.append("lane")
-        # Hashing the nodes lets every step stream the same shuffled edges without sorting them.
-        return edges.join(values.hint("shuffle_hash"), keys)
+        return self.hubs.join(self.edges, values, "giver", "taker")
 
 
 def _without_loops(endings: DataFrame, flows: DataFrame, stores: tuple[Passes, Passes]) -> tuple[DataFrame, _Flows]:
@@ -221,19 +242,40 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0, tolerance:
     that raises modularity most, and the communities then become the nodes of the next level. At last
     single nodes may correct their place. Sweeps and levels go on for as long as they raise modularity
     by more than ``tolerance``. A higher ``resolution`` gives smaller groups.
+
+    The nodes' places are always joined by shuffle: a broadcast would gather them all anew in every sweep.
     """
     mirrored = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
-    finest = links = materialize(_merged_links(mirrored))
+    with _releasing_shuffles(edges.sparkSession):
+        return _communities(materialize(_merged_links(mirrored)), resolution, tolerance)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each plan's shuffle files as it ends; else they pile up until a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _communities(links: DataFrame, resolution: float, tolerance: float) -> DataFrame:
+    finest = graph = _Graph.of(links)
     (volume,) = links.agg(total("weight")).first()
     search, coarse, merged = _CommunitySearch(max(volume, 1), resolution, tolerance), Passes(), Passes()
     members = None
     while True:
         level = Passes()
-        alone = links.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community"))
-        placed, gain = search.settle(level.store(alone), links, level)
-        members = merged.store(placed if members is None else _relabelled(members, "community", placed))
+        alone = graph.links.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community"))
+        placed, gain = search.settle(level.store(alone), graph, level)
+        members = merged.store(placed if members is None else _regrouped(members, placed))
         if gain > tolerance:
-            links = coarse.store(_merged_links(_between_communities(links, placed)))
+            graph = _Graph.of(coarse.store(_merged_links(graph.between_communities(placed))))
         level.discard()
         if gain <= tolerance:
             coarse.discard()
@@ -244,14 +286,42 @@ def _merged_links(links: DataFrame) -> DataFrame:
     return links.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
 
-def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
-    """Rows with the node in ``column`` replaced by its community."""
-    labels = placed.selectExpr(f"node AS {column}", "community AS label")
-    return lookup_join(rows, labels, [column]).drop(column).withColumnRenamed("label", column)
+def _regrouped(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """The members of communities that became nodes, each in the community where that node was placed."""
+    labels = placed.selectExpr("node AS community", "community AS label").hint("shuffle_hash")
+    return skewed_join(members, labels, ["community"]).drop("community").withColumnRenamed("label", "community")
+
 
+def _with_volumes(placed: DataFrame, moves: Column) -> DataFrame:
+    """Each node's community with its ``volume``, and whether it is a lone node that ``may_leave``."""
+    dealt = placed.withColumn("lane", F.pmod(F.xxhash64("node"), F.lit(_COMMUNITY_LANES)))
+    keys, whole = ["community", "lane"], Window.partitionBy("community")
+    may_leave = (F.sum("nodes").over(whole) == 1) & F.col("moves")
+    volumes = (
+        dealt.groupBy(keys)
+        .agg(F.sum("degree").alias("degrees"), F.count("*").alias("nodes"), F.bool_or(moves).alias("moves"))
+        .select(*keys, F.sum("degrees").over(whole).alias("volume"), may_leave.alias("may_leave"))
+    )
+    return dealt.join(volumes.hint("shuffle_hash"), keys).select("node", "community", "volume", "may_leave")
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Stored ``links`` from a ``node`` to an ``other``. They are mirrored, so both ends have the same hubs."""
+
+    links: DataFrame
+    hubs: _Hubs
+
+    @classmethod
+    def of(cls, links: DataFrame) -> "_Graph":
+        return cls(links, _Hubs.find(links, "node", links.count()))
 
-def _between_communities(links: DataFrame, placed: DataFrame) -> DataFrame:
-    return _relabelled(_relabelled(links, "node", placed), "other", placed)
+    def between_communities(self, placed: DataFrame) -> DataFrame:
+        """The links with both ends replaced by their communities."""
+        links, labels = self.links, placed.select("node", "community")
+        for end, far_end in (("node", "other"), ("other", "node")):
+            links = self.hubs.join(links, labels.withColumnRenamed("community", f"{end}_label"), end, far_end)
+        return links.selectExpr("node_label AS node", "other_label AS other", "weight")
 
 
 @dataclass(frozen=True)
@@ -262,36 +332,40 @@ class _CommunitySearch:
     resolution: float
     tolerance: float
 
-    def settle(self, placed: DataFrame, links: DataFrame, passes: Passes) -> tuple[DataFrame, float]:
+    def settle(self, placed: DataFrame, graph: _Graph, passes: Passes) -> tuple[DataFrame, float]:
         """Sweep until that gains no more than the tolerance, and return the places with the whole gain."""
-        reached = [self._modularity(placed, links)]
+        reached = [self._modularity(placed, graph)]
         while len(reached) < 2 or reached[-1] - reached[-2] > self.tolerance:
             for half in (0, 1):
-                placed = passes.store(self._moved(placed, links, len(reached) - 1, half))
-            reached.append(self._modularity(placed, links))
+                placed = passes.store(self._moved(placed, graph, len(reached) - 1, half))
+            reached.append(self._modularity(placed, graph))
         return placed, reached[-1] - reached[0]
 
-    def _modularity(self, placed: DataFrame, links: DataFrame) -> float:
-        share = F.col("weight") / self.volume
-        inside = total(F.when(F.col("node") == F.col("other"), share))
-        terms = _between_communities(links, placed).groupBy("node")
-        return terms.agg((inside - self.resolution * F.sum(share) ** 2).alias("term")).agg(total("term")).first()[0]
+    def _modularity(self, placed: DataFrame, graph: _Graph) -> float:
+        # A link also stands for its mirror image, which halves the shuffles.
+        one_way = graph.links.where("node <= other").withColumn("weight", F.expr("if(node = other, 1, 2) * weight"))
+        inside = _Graph(one_way, graph.hubs).between_communities(placed).where("node = other")
+        by_chance = self.resolution * (F.sum("degree") / self.volume) ** 2
+        terms = placed.groupBy("community").agg((-by_chance).alias("term")).select("term")
+        return terms.union(inside.select(F.col("weight") / self.volume)).agg(total("term")).first()[0]
 
-    def _moved(self, placed: DataFrame, links: DataFrame, sweep: int, half: int) -> DataFrame:
+    def _moved(self, placed: DataFrame, graph: _Graph, sweep: int, half: int) -> DataFrame:
         """Let one half of the nodes move to their best community; if all moved, many would just swap places."""
 
         def moves(node: str) -> Column:
             return F.pmod(F.hash(node, F.lit(sweep)), F.lit(2)) == half
 
-        moving = links.where("node <> other").where(moves("node"))
-        may_leave = ((F.count("*") == 1) & F.bool_or(moves("node"))).alias("may_leave")
-        volumes = placed.groupBy(F.col("community").alias("other")).agg(F.sum("degree").alias("volume"), may_leave)
-        staying = placed.selectExpr("node", "community AS other", "0 AS weight")
-        options = _merged_links(_relabelled(moving, "other", placed).unionByName(staying))
+        moving = graph.links.where("node <> other").where(moves("node"))
+        staying = placed.selectExpr("node", "node AS other", "0 AS weight")
+        ties = graph.hubs.join(moving.unionByName(staying), _with_volumes(placed, moves("node")), "other", "node")
+        ties = ties.selectExpr("node", "community AS other", "volume", "may_leave", "weight")
+        # Adding up the ties after the join, in its partitions, saves a shuffle.
+        ties = graph.hubs.join(ties, placed, "node", "other")
+        options = ties.groupBy(ties.drop("weight").columns).agg(F.sum("weight").alias("weight"))
         is_home = F.col("other") == F.col("community")
         others_volume = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
         gain = F.col("weight") - self.resolution / self.volume * F.col("degree") * others_volume
         best = F.max(F.struct(gain, is_home, "other"))["other"].alias("community")
         # Of two lone nodes that both move, only the higher may join the lower.
-        allowed = options.join(volumes, "other").join(placed, "node").where("NOT may_leave OR other <= community")
+        allowed = options.where("NOT may_leave OR other <= community")
         return allowed.groupBy("node", "degree").agg(best)

@@ -8,7 +8,7 @@ from shoptrail.functions.catalog import department, non_empty
 from shoptrail.functions.events import SESSION, STAGES, has_session, is_type, stage_order
 from shoptrail.operators import graphs
 from shoptrail.operators.ordering import top_per_group, with_next
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import lookup_join, skewed_join
 from shoptrail.sources.scratch import materialize
 
 # Tokens that stand for "no session" and so link nobody.
@@ -95,12 +95,12 @@ def product_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame
     placed = graphs.modularity_communities(edges, resolution).withColumnRenamed("node", "product_id")
     members = materialize(
         usual_categories(events)
-        .join(placed, "product_id", "left")
+        .join(placed.hint("shuffle_hash"), "product_id", "left")
         .withColumns({"community": F.coalesce("community", "product_id"), "department": department()})
     )
     known = F.col("department").isNotNull()
     leading = F.min(F.when(known, F.struct(-F.col("products"), "department", "products")))
-    communities = (
+    communities = materialize(
         members.groupBy("community", "department")
         .agg(F.count("*").alias("products"), F.min("product_id").alias("lowest"))
         .groupBy("community")
@@ -111,7 +111,8 @@ def product_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame
             (leading["products"] / F.sum(F.when(known, F.col("products")))).alias("department_share"),
         )
     )
-    return members.join(communities, "community").select(
+    # Both sides grow with the catalogue, so neither is broadcast.
+    return skewed_join(members, communities.hint("shuffle_hash"), ["community"]).select(
         "product_id",
         "community_id",
         "community_size",

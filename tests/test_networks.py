@@ -121,6 +121,31 @@ def test_communities_keep_merging_for_as_long_as_that_pays(spark):
     assert graphs.modularity_communities(ring, resolution=0.001).select("community").distinct().count() == 1
 
 
+def test_communities_are_found_in_a_catalogue_too_large_to_broadcast(spark):
+    # The smallest broadcast table takes 1 MB; one with a row for each of these products is over the limit.
+    session = child_session(spark, {"spark.sql.maxBroadcastTableSize": "1200k"})
+    settings = session.conf.getAll
+    pairs = session.range(30_000).selectExpr(
+        "timestamp_seconds(id) AS event_time",
+        "'view' AS event_type",
+        "id AS product_id",
+        "'garden.seeds' AS category_code",
+        "id div 2 AS user_id",
+        "string(id div 2) AS user_session",
+    )
+    found = networks.product_communities(pairs).select("product_id", "community_id", "community_size")
+    assert_same_rows(found, [(product, product - product % 2, 2) for product in range(30_000)])
+    assert session.conf.getAll == settings
+
+
+def test_hubs_and_large_communities_are_split_without_changing_the_result(spark):
+    stars = [(hub, hub + leaf) for hub in (100, 200) for leaf in range(1, 30)]
+    rows = [row for session, pair in enumerate([*stars, (100, 200), (1, 2)]) for row in walk(session, pair)]
+    found = networks.product_communities(frame(child_session(spark, {HOT_KEY_SETTING: "5"}), rows))
+    expected = [(hub + leaf, hub, 30) for hub in (100, 200) for leaf in range(30)] + [(1, 1, 2), (2, 1, 2)]
+    assert_same_rows(found.select("product_id", "community_id", "community_size"), expected)
+
+
 def test_a_slow_graph_converges_when_only_some_shortcuts_fit(spark, monkeypatch):
     monkeypatch.setattr(graphs, "_SHORTCUT_ALLOWANCE", 0)
     monkeypatch.setattr(graphs, "_MAX_PASSES", 25)
